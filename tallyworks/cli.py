@@ -58,7 +58,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyworks").setLevel(logging.INFO)
     spark, job = build_session(arguments.master), arguments.job
-    result = job(spark, arguments.data_dir, **{option.name: getattr(arguments, option.name) for option in _options(job)})
+    parameters = {option.name: getattr(arguments, option.name) for option in _options(job)}
+    result = job(spark, arguments.data_dir, **parameters)
     if not arguments.output_dir:
         result.show(SHOWN_ROWS)
         return

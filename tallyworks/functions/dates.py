@@ -3,12 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO 8601 in its extended form, and what its groups hold. The last three make up a zone's offset.
-ISO_8601 = (
-    r"\A(\d{4}-\d\d-\d\d)"
-    r"(?:T(\d\d:\d\d(?::\d\d(?:\.\d+)?)?)(Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?)?\z"
-)
-ISO_8601_PARTS = ("date", "time", "zone", "sign", "hours", "minutes")
+# ISO 8601 in its extended form: a date, perhaps with a time, and that perhaps with a zone.
+ISO_8601 = r"\A\d{4}-\d\d-\d\d(?:T\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+ISO_DATE_LENGTH = len("2025-06-30")
+ISO_MINUTE_LENGTH = len("2025-06-30T12:00")
 
 
 def _epoch() -> Column:
@@ -66,21 +64,19 @@ def effective_date() -> Column:
     return day_of(F.coalesce("completed_at", "started_at", "created_at"))
 
 
-def _iso_part(text: Column, part: str) -> Column:
-    return F.regexp_extract(text, ISO_8601, ISO_8601_PARTS.index(part) + 1)
-
-
 def iso_has_time(text: Column) -> Column:
-    return _iso_part(text, "time") != ""
+    return F.length(text) > ISO_DATE_LENGTH
 
 
 def iso_has_zone(text: Column) -> Column:
-    return _iso_part(text, "zone") != ""
+    time = F.substr(text, F.lit(ISO_DATE_LENGTH + 1))
+    return time.endswith("Z") | time.contains("+") | time.contains("-")
 
 
 def parse_iso(text: Column) -> Column:
     """An ISO 8601 date or date and time as a UTC timestamp, else null. Without a zone it is taken as UTC."""
-    local = F.rtrim(F.concat_ws(" ", _iso_part(text, "date"), _iso_part(text, "time"))).try_cast("timestamp_ntz")
-    hours, minutes = (F.zeroifnull(_iso_part(text, part).try_cast("int")) for part in ("hours", "minutes"))
-    minutes_ahead = F.when(_iso_part(text, "sign") == "-", -1).otherwise(1) * (hours * 60 + minutes)
-    return local - F.make_dt_interval(mins=minutes_ahead)
+    # Spark reads a zone only after seconds.
+    lacks_seconds = F.substring(text, ISO_MINUTE_LENGTH + 1, 1) != ":"
+    zoned = F.when(lacks_seconds, F.overlay(text, F.lit(":00"), ISO_MINUTE_LENGTH + 1, 0)).otherwise(text)
+    utc = F.when(iso_has_zone(text), instant_as_utc(zoned.try_cast("timestamp_ltz")))
+    return F.when(text.rlike(ISO_8601), utc.otherwise(text.try_cast("timestamp_ntz")))

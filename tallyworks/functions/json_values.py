@@ -1,5 +1,7 @@
 """Reading parsed JSON values (Spark variants). A member of the wrong shape counts as missing."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,11 @@ ANY_OBJECT = "struct<>"
 PREVIEW_CHARACTERS = 1000
 
 
+def object_schema(members: Iterable[str]) -> str:
+    """The schema of an object of which the named members, of any shape, are wanted."""
+    return "struct<" + ", ".join(f"`{member}`: variant" for member in dict.fromkeys(members)) + ">"
+
+
 def is_object(value: Column | str, path: str = "$") -> Column:
     return F.try_variant_get(value, path, ANY_OBJECT).isNotNull()
 

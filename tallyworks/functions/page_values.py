@@ -4,28 +4,42 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyworks.functions.json_values import json_scalar
+from tallyworks.functions.structs import record
 
-# The leaves of a property, by the name they have in flattened tables, with their JSON paths. Of text
-# in several fragments, the first one counts.
-PROPERTY_LEAVES = {
-    "title.plain_text": "$.title[0].plain_text",
-    "rich_text.plain_text": "$.rich_text[0].plain_text",
-    "url": "$.url",
-    "email": "$.email",
-    "date.start": "$.date.start",
-    "date.end": "$.date.end",
-    "unique_id.number": "$.unique_id.number",
-}
+# The parts of a property that are read. It has the members of its own type only, or several in odd cases.
+PROPERTY_SCHEMA = """struct<
+    title: array<struct<plain_text: variant>>, rich_text: array<struct<plain_text: variant>>, url: variant,
+    email: variant, date: struct<start: variant, end: variant>, unique_id: struct<number: variant>>"""
+PROPERTY_LEAVES = (
+    "title.plain_text",
+    "rich_text.plain_text",
+    "url",
+    "email",
+    "date.start",
+    "date.end",
+    "unique_id.number",
+)
+TEXT_TYPES = ("title", "rich_text")
+
+
+def typed_property(content: Column) -> Column:
+    return F.try_variant_get(content, "$", PROPERTY_SCHEMA)
 
 
 def page_property(name: str, properties: Column | str = "properties") -> Column:
-    """The property with exactly this name, else null."""
-    return F.try_element_at(properties, F.lit(name))
+    """The property with exactly this name, in the ``PROPERTY_SCHEMA``; else null."""
+    return typed_property(F.try_element_at(properties, F.lit(name)))
+
+
+def leaf_value(typed: Column, leaf: str) -> Column:
+    """One of the ``PROPERTY_LEAVES`` as text. Of text in several fragments, the first one counts."""
+    kind, _, field = leaf.partition(".")
+    part = F.get(typed[kind], 0) if kind in TEXT_TYPES else typed[kind]
+    return json_scalar(part[field] if field else part)
 
 
 def property_leaf(name: str, leaf: str, properties: Column | str = "properties") -> Column:
-    """One of the ``PROPERTY_LEAVES`` of a property, as text."""
-    return json_scalar(page_property(name, properties), PROPERTY_LEAVES[leaf])
+    return leaf_value(page_property(name, properties), leaf)
 
 
 def title_text(name: str, properties: Column | str = "properties") -> Column:
@@ -38,7 +52,7 @@ def rich_text(name: str, properties: Column | str = "properties") -> Column:
 
 def first_text(name: str) -> Column:
     """A property's rich text or, only if that has no fragment at all, its title."""
-    has_fragment = F.try_variant_get(page_property(name), "$.rich_text[0]", "variant").isNotNull()
+    has_fragment = F.array_size(page_property(name)["rich_text"]) > 0
     return F.when(has_fragment, rich_text(name)).otherwise(title_text(name))
 
 
@@ -56,16 +70,12 @@ def image_url(image: Column | str) -> Column:
     return json_scalar(image, "$.external.url")
 
 
-def _object(**members: Column | str) -> Column:
-    return F.struct(*[F.lit(value).alias(name) for name, value in members.items()])
-
-
 def title_payload(name: str, text: Column) -> Column:
     """The JSON request that sets the title property ``name`` to ``text``."""
-    title = _object(title=F.array(_object(type="text", text=_object(content=text))))
-    return F.to_json(_object(properties=F.create_map(F.lit(name), title)))
+    title = record(title=F.array(record(type="text", text=record(content=text))))
+    return F.to_json(record(properties=F.create_map(F.lit(name), title)))
 
 
 def cover_payload(url: Column) -> Column:
     """The JSON request that makes the image at ``url`` the cover."""
-    return F.to_json(_object(cover=_object(type="external", external=_object(url=url))))
+    return F.to_json(record(cover=record(type="external", external=record(url=url))))

@@ -22,19 +22,26 @@ RISK_STEPS = 10_000
 
 
 def standings(history: DataFrame, cutoff: date) -> DataFrame:
-    """How each running subscription stood at ``cutoff`` and at the quarters before, and if it was then ``canceled``."""
-    versions = subscription_versions(history).select("subscription_id", TOOK_EFFECT, "status", "period_start", "period_end")
+    """How each running subscription stood at ``cutoff`` and the quarters before, and if it was then ``canceled``."""
+    version = [TOOK_EFFECT, "status", "period_start", "period_end"]
     cutoffs = F.array(*[F.add_months(F.lit(cutoff), -HORIZON_MONTHS * back) for back in range(TRAINING_QUARTERS + 1)])
     day, status = day_of(TOOK_EFFECT), F.col("status")
     before, in_horizon = day < F.col("cutoff"), day < F.add_months("cutoff", HORIZON_MONTHS)
-    summaries = versions.distinct().withColumn("cutoff", F.explode(cutoffs)).groupBy("subscription_id", "cutoff").agg(
-        F.min(day).alias("first_day"),
-        F.count_if(before).alias("versions"),
-        F.count_if(before & (status == "past_due")).alias("past_due"),
-        F.count_if(before & (status == "paused")).alias("paused"),
-        F.max(F.when(before, F.struct(TOOK_EFFECT, "status", "period_start", "period_end"))).alias("last"),
-        F.count_if(before & (status == "canceled")).alias("ended"),
-        (F.count_if(in_horizon & (status == "canceled")) > 0).alias("canceled"),
+    summaries = (
+        subscription_versions(history)
+        .select("subscription_id", *version)
+        .distinct()
+        .withColumn("cutoff", F.explode(cutoffs))
+        .groupBy("subscription_id", "cutoff")
+        .agg(
+            F.min(day).alias("first_day"),
+            F.count_if(before).alias("versions"),
+            F.count_if(before & (status == "past_due")).alias("past_due"),
+            F.count_if(before & (status == "paused")).alias("paused"),
+            F.max(F.when(before, F.struct(*version))).alias("last"),
+            F.count_if(before & (status == "canceled")).alias("ended"),
+            (F.count_if(in_horizon & (status == "canceled")) > 0).alias("canceled"),
+        )
     )
     running = summaries.where((F.col("versions") > 0) & (F.col("ended") == 0))
     features = {name: F.zeroifnull(value.cast("double")) for name, value in risk_features().items()}

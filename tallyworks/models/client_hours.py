@@ -19,14 +19,19 @@ BACKTEST_MONTHS = 3
 # The settings tried: the weight of a month against the one after it, and a factor on the weighted mean.
 # Hours come in bursts, so the guess with the least absolute error lies somewhat below the mean.
 DECAYS = (0.0, 0.3, 0.5, 0.7, 0.85, 1.0)
-FACTORS = (0.8, 0.85, 0.9, 0.95, 1.0, 1.05, 1.1)
+FACTORS = (0.6, 0.7, 0.8, 0.9, 1.0, 1.1)
 
 
 def monthly_series(entries: DataFrame, month: date) -> DataFrame:
     """Per client with earlier entries: ``hours``, an array by months before ``month``, and the ``age`` of its first."""
-    aged = entries.where(F.col("client_id").isNotNull()).withColumn("back", months_apart(F.col("spent_date"), F.lit(month)))
     hours = [total("rounded_hours", F.col("back") == back) for back in range(WINDOW_MONTHS + BACKTEST_MONTHS + 1)]
-    return aged.groupBy("client_id").agg(F.array(*hours).alias("hours"), F.max("back").alias("age")).where(F.col("age") > 0)
+    return (
+        entries.where(F.col("client_id").isNotNull())
+        .withColumn("back", months_apart(F.col("spent_date"), F.lit(month)))
+        .groupBy("client_id")
+        .agg(F.array(*hours).alias("hours"), F.max("back").alias("age"))
+        .where(F.col("age") > 0)
+    )
 
 
 def smoothed(back: Column, decay: Column) -> Column:
@@ -60,7 +65,8 @@ def forecast_client_hours(
     really logged, beside that of repeating the last month.
     """
     folder = job_folder(spark, output_dir, "forecast_client_hours")
-    with scratch_table(monthly_series(current_entries(Tables(spark, data_dir)), month)) as series:
+    entries = current_entries(Tables(spark, data_dir).read("time_entries"))
+    with scratch_table(monthly_series(entries, month)) as series:
         decay, factor = best_setting(series)
         forecasts, quality = measured(
             series.select(

@@ -55,9 +55,12 @@ def predict_entry_task(
     later entries that have a task, beside that of always guessing the commonest one.
     """
     tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir, "predict_entry_task")
-    noted = skew_join(current_entries(tables).where(has_text("notes")), current_names(tables)["task_id"], "task_id", "left")
+    noted = current_entries(tables.read("time_entries")).where(has_text("notes"))
+    noted = skew_join(noted, current_names(tables)["task_id"], "task_id", "left")
     is_training = (F.col("task").isNotNull() & (F.col("spent_date") < cutoff)).eqNullSafe(True)
-    entries = noted.select(F.col("id").alias("time_entry_id"), "task", entry_terms().alias("terms"), is_training.alias("trains"))
+    entries = noted.select(
+        F.col("id").alias("time_entry_id"), "task", entry_terms().alias("terms"), is_training.alias("trains")
+    )
     with scratch_table(entries) as entries:
         model = load_or_fit(folder / f"model-{cutoff}", lambda: fit_task_model(entries.where("trains")), retrain)
         others = entries.where(~F.col("trains"))

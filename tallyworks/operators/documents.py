@@ -1,14 +1,30 @@
 """Turning JSON text into columns and rows."""
 
+import re
+import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.json_values import json_scalar
+from tallyworks.functions.json_values import json_scalar, object_schema
 
+# Starts with a Unicode noncharacter, which no document holds.
 END_MARK = "\ufdd0end"
 
+# The inside of a JSON string of printable ASCII without escapes. Java matches a list much faster than ranges.
+PLAIN_CHARACTERS = string.ascii_letters + string.digits + " " + string.punctuation.replace('"', "").replace("\\", "")
+PLAIN_TEXT = f"[{re.escape(PLAIN_CHARACTERS)}]*+"
+
+
+def extract(documents: DataFrame, *columns: Column | str) -> DataFrame:
+    """Select values out of parsed documents so that each is worked out once.
+
+    Spark would copy the expression behind a column into every later filter on it. Filters do not pass
+    through a generator, so the rows are handed on by one.
+    """
+    return documents.select(*columns).select(F.inline(F.array(F.struct("*"))))
+
 
 def with_json(rows: DataFrame, name: str, text: Column | str, schema: str) -> DataFrame:
     """Add the column ``name``: the JSON in ``text``, read with a declared schema.
@@ -17,8 +33,8 @@ def with_json(rows: DataFrame, name: str, text: Column | str, schema: str) -> Da
     without affecting its neighbours. Declare leaves as ``variant`` and read them with ``json_scalar``.
 
     Spark's parsers stop at the end of the first value and overlook what follows, so the text is parsed as
-    the first of two array elements, and counts only if the second one is reached. The result comes out of
-    a generator because filters do not pass through one: each document is parsed once, however it is used.
+    the first of two array elements, and counts only if the second one is reached. As in ``extract``, a
+    generator sees to it that each document is parsed once, however it is used.
     """
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
     is_whole = F.try_variant_get("_framed", "$[1]", "string") == END_MARK
@@ -26,10 +42,20 @@ def with_json(rows: DataFrame, name: str, text: Column | str, schema: str) -> Da
     return rows.withColumn("_framed", framed).withColumn(name, F.explode(F.array(document))).drop("_framed")
 
 
-def with_json_member(rows: DataFrame, name: str, text: Column | str, member: str) -> DataFrame:
-    """Add the column ``name``: the scalar that the JSON object in ``text`` holds under ``member``."""
-    parsed = with_json(rows, name, text, f"struct<`{member}`: variant>")
-    return parsed.withColumn(name, json_scalar(F.col(name)[member]))
+def with_json_member(rows: DataFrame, name: str, text: str, member: str) -> DataFrame:
+    """Add the column ``name``: the scalar that the JSON object in the column ``text`` holds under ``member``.
+
+    Most such objects are a few plain strings, led by the wanted one. A regular expression proves those valid
+    and reads them several times faster than the parser, which is left with the rest.
+    """
+    key = re.escape(member)
+    flat_object = rf'\A\{{"{key}":"({PLAIN_TEXT})"(?:,"(?!{key}"){PLAIN_TEXT}":"{PLAIN_TEXT}"){{0,15}}\}}\z'
+    matched = rows.withColumn("_plain", F.regexp_extract(text, flat_object, 1))
+    is_plain = F.col("_plain") != ""
+    may_be_object = ~is_plain & F.col(text).contains("}")
+    parsed = with_json(matched, "_object", F.when(may_be_object, F.col(text)), object_schema([member]))
+    value = F.when(is_plain, F.col("_plain")).otherwise(json_scalar(F.col("_object")[member]))
+    return parsed.withColumn(name, value).drop("_plain", "_object")
 
 
 def explode_json(rows: DataFrame, text: Column | str, members: Mapping[str, str]) -> DataFrame:
@@ -37,8 +63,7 @@ def explode_json(rows: DataFrame, text: Column | str, members: Mapping[str, str]
 
     ``members`` maps each new column to the scalar member of the element that fills it.
     """
-    element = ", ".join(f"`{member}`: variant" for member in dict.fromkeys(members.values()))
-    arrays = with_json(rows, "_elements", text, f"array<struct<{element}>>")
+    arrays = with_json(rows, "_elements", text, f"array<{object_schema(members.values())}>")
     elements = arrays.withColumn("_element", F.explode("_elements"))
     values = {name: json_scalar(F.col("_element")[member]) for name, member in members.items()}
     return elements.withColumns(values).drop("_elements", "_element")

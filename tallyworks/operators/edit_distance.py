@@ -22,10 +22,8 @@ def near_texts(texts: DataFrame) -> DataFrame:
     """From distinct ``(id, text)``: ``(id, other_id, distance)`` for each near pair, the lesser id first."""
     spread = texts.repartition(_task_count(texts), "id")
     signed = _deletion_signatures(spread).unionByName(_piece_signatures(spread))
-    matches = skew_join(
-        signed, signed.withColumnRenamed("id", "other_id"), "signature", condition=F.col("id") < F.col("other_id")
-    )
-    candidates = matches.select("id", "other_id").distinct()
+    matches = signed.alias("one").join(signed.alias("other"), "signature").where(F.col("one.id") < F.col("other.id"))
+    candidates = matches.select("one.id", F.col("other.id").alias("other_id")).distinct()
     others = texts.select(F.col("id").alias("other_id"), F.col("text").alias("other_text"))
     both = skew_join(skew_join(candidates, texts.select("id", "text"), "id"), others, "other_id")
     distance = F.levenshtein("text", "other_text", MAX_EDITS)
@@ -69,11 +67,15 @@ def _deletion_signatures(texts: DataFrame) -> DataFrame:
     """
     text, length = F.col("text"), F.length("text")
     first, second = F.col("first"), F.col("second")
+    between = F.substr(text, first + 1, second - first - 1)
+    remainder = F.concat(F.left(text, first - 1), between, F.substr(text, second + 1))
     # Positions past the end delete nothing, which yields the single deletions and the text itself.
-    cuts = texts.where(length <= LONG_TEXT + MAX_EDITS).withColumn("first", F.explode(F.sequence(F.lit(1), length + 1)))
-    cuts = cuts.withColumn("second", F.explode(F.sequence(first + 1, F.greatest(length, first) + 1)))
-    remainder = F.concat(F.left(text, first - 1), F.substr(text, first + 1, second - first - 1), F.substr(text, second + 1))
-    return cuts.select("id", F.xxhash64(remainder).alias("signature"))
+    return (
+        texts.where(length <= LONG_TEXT + MAX_EDITS)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), length + 1)))
+        .withColumn("second", F.explode(F.sequence(first + 1, F.greatest(length, first) + 1)))
+        .select("id", F.xxhash64(remainder).alias("signature"))
+    )
 
 
 def _piece_signatures(texts: DataFrame) -> DataFrame:
@@ -88,10 +90,14 @@ def _piece_signatures(texts: DataFrame) -> DataFrame:
         return F.floor(F.col("shorter") * piece / PIECES).cast("int")
 
     edited_pieces = F.lit([list(pair) for pair in combinations(range(PIECES), 2)])
-    cuts = texts.where(length > LONG_TEXT).withColumn("shorter", F.explode(F.sequence(length - MAX_EDITS, length)))
-    cuts = cuts.withColumn("edited", F.explode(edited_pieces)).withColumn("moved", F.explode(F.lit([-1, 0, 1])))
     first, second = F.col("edited")[0], F.col("edited")[1]
     before = F.left(text, start_of(first))
     between = F.substr(text, start_of(first + 1) + F.col("moved") + 1, start_of(second) - start_of(first + 1))
     after = F.right(text, F.col("shorter") - start_of(second + 1))
-    return cuts.select("id", F.xxhash64("shorter", "edited", before, between, after).alias("signature"))
+    return (
+        texts.where(length > LONG_TEXT)
+        .withColumn("shorter", F.explode(F.sequence(length - MAX_EDITS, length)))
+        .withColumn("edited", F.explode(edited_pieces))
+        .withColumn("moved", F.explode(F.lit([-1, 0, 1])))
+        .select("id", F.xxhash64("shorter", "edited", before, between, after).alias("signature"))
+    )

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.json_values import json_scalar
-from tallyworks.functions.page_values import PROPERTY_LEAVES, page_property
+from tallyworks.functions.page_values import PROPERTY_LEAVES, leaf_value, property_leaf, typed_property
+from tallyworks.functions.structs import record
 
 IMAGE_COLUMNS = ("cover.type", "cover.external.url", "icon.type", "icon.external.url")
 
@@ -24,9 +25,9 @@ def cell(column: str) -> Column:
     root, _, rest = column.partition(".")
     if column in IMAGE_COLUMNS:
         return json_scalar(root, f"$.{rest}")
-    for leaf, path in PROPERTY_LEAVES.items():
+    for leaf in PROPERTY_LEAVES:
         if root == "properties" and rest.endswith(f".{leaf}"):
-            return json_scalar(page_property(rest.removesuffix(f".{leaf}")), path)
+            return property_leaf(rest.removesuffix(f".{leaf}"), leaf)
     raise ValueError(f"{column!r} names no cell of a page")
 
 
@@ -39,21 +40,15 @@ def flatten(pages: DataFrame, columns: Sequence[str]) -> DataFrame:
 def all_cells(cover_icon: bool = True) -> Column:
     """A map of every cell that a page fills, whatever its properties are called."""
 
-    def entry(name: Column, value: Column) -> Column:
-        return F.struct(name.alias("key"), value.alias("value"))
+    def leaves(name: Column, typed: Column) -> Column:
+        names = {leaf: F.concat(F.lit("properties."), name, F.lit(f".{leaf}")) for leaf in PROPERTY_LEAVES}
+        return F.array(*[record(key=column, value=leaf_value(typed, leaf)) for leaf, column in names.items()])
 
-    def leaves(member: Column) -> Column:
-        return F.array(
-            *[
-                entry(F.concat(F.lit("properties."), member["key"], F.lit(f".{leaf}")), json_scalar(member["value"], path))
-                for leaf, path in PROPERTY_LEAVES.items()
-            ]
-        )
-
-    entries = F.coalesce(F.flatten(F.transform(F.map_entries("properties"), leaves)), F.array())
+    properties = F.transform_values("properties", lambda _, content: typed_property(content))
+    entries = F.coalesce(F.flatten(F.map_values(F.transform_values(properties, leaves))), F.array())
     if cover_icon:
-        entries = F.concat(entries, F.array(*[entry(F.lit(column), cell(column)) for column in IMAGE_COLUMNS]))
-    return F.map_from_entries(F.filter(entries, lambda candidate: candidate["value"].isNotNull()))
+        entries = F.concat(entries, F.array(*[record(key=column, value=cell(column)) for column in IMAGE_COLUMNS]))
+    return F.map_from_entries(F.filter(entries, lambda entry: entry["value"].isNotNull()))
 
 
 def pick_cells(cells: Column, names: Sequence[str] = (), pattern: str | None = None) -> Column:

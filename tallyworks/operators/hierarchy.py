@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.structs import record
 from tallyworks.operators.joins import skew_join
 from tallyworks.operators.ordered import with_max_before
 from tallyworks.sources.storage import materialize, materialize_measured
@@ -73,7 +74,10 @@ def _double_jumps(state: DataFrame) -> DataFrame:
 def _send_up(senders: DataFrame, measures: Sequence[str], stride: int) -> DataFrame:
     """Each node holds the sums of ``stride`` levels and adds them to the node ``stride`` levels up."""
     sent = senders.select(
-        F.col("jump").alias("node"), *measures, (F.col("levels") + stride).alias("levels"), F.lit(True).alias("received")
+        F.col("jump").alias("node"),
+        *measures,
+        (F.col("levels") + stride).alias("levels"),
+        F.lit(True).alias("received"),
     )
     merged = _double_jumps(senders.drop("received")).unionByName(sent, allowMissingColumns=True).groupBy("node")
     return merged.agg(*_merged(measures), F.max("jump").alias("jump"), F.bool_or("received").alias("received"))
@@ -100,7 +104,7 @@ def _loop_totals(nodes: DataFrame, on_loop: DataFrame, off_loop: DataFrame, meas
 
 def _places_on_loop(loop_nodes: DataFrame) -> DataFrame:
     """For each ``node``: ``head``, the least node of its loop, and ``place``, the steps that lead there."""
-    state = loop_nodes.select("node", F.col("parent").alias("jump"), F.col("node").alias("head"), F.lit(0).alias("place"))
+    state = loop_nodes.withColumns({"jump": F.col("parent"), "head": F.col("node"), "place": F.lit(0)})
     stride = 1
     while True:
         ahead = state.select(F.col("node").alias("jump"), F.struct("jump", "head", "place").alias("ahead"))
@@ -138,21 +142,21 @@ def trace_roots_in_array(rows: DataFrame, nodes: str, name: str) -> DataFrame:
     def first_jump(node: Column, index: Column) -> Column:
         has_parent = node["parent_id"].isNotNull()
         target = F.when(has_parent, index_of(node["parent_id"])).otherwise(index)
-        return F.struct(target.alias("to"), has_parent.cast("int").alias("steps"))
+        return record(to=target, steps=has_parent.cast("int"))
 
     def double(jumps: Column, _: Column) -> Column:
         def extend(jump: Column) -> Column:
             onward = F.get(jumps, jump["to"])
-            return F.struct(onward["to"].alias("to"), (jump["steps"] + onward["steps"]).alias("steps"))
+            return record(to=onward["to"], steps=jump["steps"] + onward["steps"])
 
         return F.transform(jumps, extend)
 
     def arrival(jump: Column) -> Column:
         end = F.get(tree, jump["to"])
         at_root = end.isNotNull() & end["parent_id"].isNull()
-        return F.when(at_root, F.struct(jump["steps"].alias("depth"), end["id"].alias("root_id")))
+        return F.when(at_root, record(depth=jump["steps"], root_id=end["id"]))
 
-    indexed = F.transform(tree, lambda node, index: F.struct(node["id"].alias("id"), index.alias("index")))
+    indexed = F.transform(tree, lambda node, index: record(id=node["id"], index=index))
     exponents = F.sequence(F.length(F.bin(F.size(tree))) - 1, F.lit(0), F.lit(-1))
     prepared = rows.withColumns(
         {

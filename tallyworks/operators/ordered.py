@@ -46,7 +46,8 @@ def with_max_before(rows: DataFrame, key: str, number: Column, value: Column, na
     earlier_blocks = Window.partitionBy(key).orderBy("_block").rowsBetween(*earlier)
     carried = rows.groupBy(key, "_block").agg(F.max(F.max(value)).over(earlier_blocks).alias("_carried"))
     local = F.max(value).over(Window.partitionBy(key, "_block").orderBy(number).rowsBetween(*earlier))
-    return rows.join(carried, [key, "_block"]).withColumn(name, F.greatest(local, "_carried")).drop("_block", "_carried")
+    joined = rows.join(carried, [key, "_block"])
+    return joined.withColumn(name, F.greatest(local, "_carried")).drop("_block", "_carried")
 
 
 def collapse_runs(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:

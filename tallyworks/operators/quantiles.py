@@ -48,10 +48,7 @@ def _blocks_with_quantiles(rows: DataFrame, quantiles: Mapping[str, Fraction], s
         }
     )
     places = [
-        F.struct(
-            F.lit(name).alias("_quantile"),
-            (F.ceil(F.col("row_count") * q.numerator / q.denominator) - F.col("_before")).alias("_place"),
-        )
+        record(_quantile=name, _place=F.ceil(F.col("row_count") * q.numerator / q.denominator) - F.col("_before"))
         for name, q in quantiles.items()
     ]
     wanted = blocks.select("*", F.inline(F.array(*places)))

@@ -51,8 +51,11 @@ def with_instalments(rows: DataFrame, first_days: Column, second_days: Column) -
 
 def instalment(index: Column) -> Column:
     """The amount of period ``index``, from the columns of ``with_instalments``."""
-    is_last = index == F.col("period_count") - 1
-    return F.when(index == 0, F.col("first_amount")).when(is_last, F.col("last_amount")).otherwise(F.col("regular_amount"))
+    return (
+        F.when(index == 0, F.col("first_amount"))
+        .when(index == F.col("period_count") - 1, F.col("last_amount"))
+        .otherwise(F.col("regular_amount"))
+    )
 
 
 def instalments() -> Column:

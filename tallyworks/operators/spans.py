@@ -2,9 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.structs import record
+
+
+def span(first: Column | int, last: Column | int, **measures: Column | float) -> Column:
+    """What something adds to every step from ``first`` to ``last``."""
+    return record(first=first, last=last, **measures)
+
 
 def sum_over_spans(spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Sum ``measures`` per key and ``step`` over the rows whose steps ``first`` to ``last`` include it.

@@ -30,7 +30,8 @@ def monthly_sketches(versions: DataFrame) -> DataFrame:
 def merge_sketches(sketches: DataFrame, *keys: Column | str) -> DataFrame:
     """Estimates for any selection of ``monthly_sketches``, in all or per ``keys``, such as the quarter."""
     estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(f"{name}_sketch", True)).alias(f"{name}_count") for name in COUNTED_COLUMNS
+        F.hll_sketch_estimate(F.hll_union_agg(f"{name}_sketch", True)).alias(f"{name}_count")
+        for name in COUNTED_COLUMNS
     ]
     return sketches.groupBy(*keys).agg(total("row_count").alias("row_count"), *estimates)
 
@@ -41,6 +42,6 @@ def approx_issues_worked(spark: SparkSession, data_dir: str, output_dir: str | N
     The monthly ``sketches`` are stored, so ``merge_sketches`` can answer for any range without the entries.
     """
     folder = job_folder(spark, output_dir, "approx_issues_worked")
-    sketches = (folder / "sketches").store(monthly_sketches(Tables(spark, data_dir).documents("time_entries")))
+    sketches = (folder / "sketches").store(monthly_sketches(Tables(spark, data_dir).read("time_entries")))
     months = merge_sketches(sketches, F.date_format("month", "yyyy-MM").alias("period"))
     return months.unionByName(merge_sketches(sketches).withColumn("period", F.lit("all")))

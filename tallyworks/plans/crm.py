@@ -70,7 +70,9 @@ def crm_value_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     named = shaped.join(tables.crm_objects(), "record_object_id", "left")
     return named.groupBy(F.col("singular_noun").alias("object_noun"), F.col("name").alias("attribute"), "shape").agg(
-        F.count("*").alias("row_count"), F.count_distinct("record_id").alias("records"), total("elements").alias("elements")
+        F.count("*").alias("row_count"),
+        F.count_distinct("record_id").alias("records"),
+        total("elements").alias("elements"),
     )
 
 
@@ -85,7 +87,8 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     text = folded(F.when(F.col("name") == "domains", F.col("domain")).otherwise(F.col("address")))
     links = materialize(elements.select("record_id", F.concat("name", F.lit(":"), text).alias("token")).dropna())
     clusters = connected_components(star_edges(links, "record_id", "token")).withColumnRenamed("node", "record_id")
-    return values.select("record_id").distinct().join(clusters, "record_id", "left").select(
+    records = values.select("record_id").distinct()
+    return records.join(clusters, "record_id", "left").select(
         "record_id",
         F.coalesce("component", "record_id").alias("cluster_id"),
         F.coalesce("size", F.lit(1)).alias("cluster_size"),

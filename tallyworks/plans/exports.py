@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.page_values import property_leaf, rich_text, title_text
 from tallyworks.functions.text import format_id, has_text
+from tallyworks.operators.documents import extract
 from tallyworks.sources.csv_files import write_csv
 from tallyworks.sources.pages import pages_of, read_batches
 from tallyworks.sources.storage import job_folder, measured
@@ -19,7 +20,8 @@ from tallyworks.sources.tables import Tables
 
 def company_rows(pages: DataFrame) -> DataFrame:
     """The last column is spelt as the consumers of the file expect it."""
-    return pages.select(
+    return extract(
+        pages,
         "page_id",
         title_text("Company Name").alias("name"),
         property_leaf("Website", "url").alias("url"),
@@ -28,7 +30,7 @@ def company_rows(pages: DataFrame) -> DataFrame:
 
 
 def invoice_rows(pages: DataFrame) -> DataFrame:
-    return pages.select("page_id", title_text("Invoice Number").alias("invoice_number"))
+    return extract(pages, "page_id", title_text("Invoice Number").alias("invoice_number"))
 
 
 def contact_email_slots(pages: DataFrame) -> DataFrame:
@@ -42,7 +44,8 @@ def contact_email_rows(pages: DataFrame) -> DataFrame:
 
 
 def meeting_rows(pages: DataFrame) -> DataFrame:
-    meetings = pages.select(
+    meetings = extract(
+        pages,
         "page_id",
         rich_text("Google Calendar Event ID").alias("event_id"),
         property_leaf("Date", "date.start").alias("start_date"),
@@ -52,8 +55,8 @@ def meeting_rows(pages: DataFrame) -> DataFrame:
 
 
 def task_rows(pages: DataFrame) -> DataFrame:
-    return pages.select(
-        "page_id", rich_text("Issue Identifier").alias("identifier"), rich_text("Issue ID").alias("issue_id")
+    return extract(
+        pages, "page_id", rich_text("Issue Identifier").alias("identifier"), rich_text("Issue ID").alias("issue_id")
     )
 
 

@@ -32,8 +32,13 @@ class IdentityChain:
     @classmethod
     def of(cls, tables: Tables) -> "IdentityChain":
         """Publish the two CRM views and build the chain on them."""
-        addresses = publish_email_addresses(tables).withColumnRenamed("email_address", "email")
-        return cls(tables.customers(), addresses, publish_companies(tables), tables.company_sheet(), tables.project_sheet())
+        return cls(
+            customers=tables.customers(),
+            addresses=publish_email_addresses(tables).withColumnRenamed("email_address", "email"),
+            companies=publish_companies(tables),
+            company_sheet=tables.company_sheet(),
+            project_sheet=tables.project_sheet(),
+        )
 
     def paths(self) -> DataFrame:
         """One row per way from a customer to a project. Repeated addresses and sheet rows multiply them."""
@@ -51,7 +56,8 @@ class IdentityChain:
         on_sheet = skew_join(self.companies, self.company_sheet.dropna().distinct(), "company_id", how)
         tracker_customers = on_sheet.select("domain", "linear_customer_id").distinct()
         projects = skew_join(tracker_customers, self.project_sheet.dropna().distinct(), "linear_customer_id", how)
-        return projects.select("domain", F.col("linear_customer_id").isNotNull().alias("on_sheet"), "project_id").distinct()
+        has_sheet_row = F.col("linear_customer_id").isNotNull()
+        return projects.select("domain", has_sheet_row.alias("on_sheet"), "project_id").distinct()
 
     def reach_of_emails(self) -> DataFrame:
         """For each customer email in the CRM: ``on_sheet`` (null without a company) and distinct ``projects``."""
@@ -65,7 +71,8 @@ class IdentityChain:
 
 def customer_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete path from a billing customer to a tracker project, repeats included."""
-    return IdentityChain.of(Tables(spark, data_dir)).paths().select(
+    paths = IdentityChain.of(Tables(spark, data_dir)).paths()
+    return paths.select(
         "customer_id",
         "email",
         "record_id",

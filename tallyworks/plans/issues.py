@@ -11,7 +11,7 @@ from tallyworks.functions.dates import day_of, micros_between
 from tallyworks.functions.numbers import total
 from tallyworks.operators.hierarchy import roll_up
 from tallyworks.operators.quantiles import exact_quantiles
-from tallyworks.operators.spans import sum_over_spans
+from tallyworks.operators.spans import span, sum_over_spans
 from tallyworks.operators.versions import filter_live, join_latest_child
 from tallyworks.sources.tables import Tables
 
@@ -94,11 +94,6 @@ def cycle_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycles.withColumn("rolling_points", F.avg("completed_points").over(last_three))
 
 
-def _span(first: Column | int, last: Column | int, **measures: Column | float) -> Column:
-    fields = {"first": first, "last": last, **measures}
-    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
-
-
 def cycle_burndown(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day of every cycle: the points in scope, and the points and issues that remain."""
     tables = Tables(spark, data_dir)
@@ -110,9 +105,9 @@ def cycle_burndown(spark: SparkSession, data_dir: str) -> DataFrame:
     points, last_day = F.zeroifnull("estimate"), cycle_day("ends_at")
     entered, last_open = F.greatest(cycle_day("created_at"), F.lit(0)), F.least(cycle_day("completed_at") - 1, last_day)
     spans = F.array(
-        _span(0, last_day, scope_points=0.0, remaining_points=0.0, remaining_issues=0),
-        _span(entered, last_day, scope_points=points, remaining_points=0.0, remaining_issues=0),
-        _span(entered, last_open, scope_points=0.0, remaining_points=points, remaining_issues=1),
+        span(0, last_day, scope_points=0.0, remaining_points=0.0, remaining_issues=0),
+        span(entered, last_day, scope_points=points, remaining_points=0.0, remaining_issues=0),
+        span(entered, last_open, scope_points=0.0, remaining_points=points, remaining_issues=1),
     )
     measures = ["scope_points", "remaining_points", "remaining_issues"]
     days = sum_over_spans(issues.select("cycle_id", "starts_at", F.inline(spans)), ["cycle_id", "starts_at"], measures)
@@ -137,9 +132,9 @@ def project_backlog_by_week(
     late = F.greatest(first_week_from(F.date_add("due_date", 1)), opened)
     last_open = F.least(first_week_from(day_of("completed_at")) - 1, F.lit(last_week))
     spans = F.array(
-        _span(opened, last_open, open_issues=1, open_points=F.zeroifnull("estimate"), in_progress=0, overdue=0),
-        _span(started, last_open, open_issues=0, open_points=0.0, in_progress=1, overdue=0),
-        _span(late, last_open, open_issues=0, open_points=0.0, in_progress=0, overdue=1),
+        span(opened, last_open, open_issues=1, open_points=F.zeroifnull("estimate"), in_progress=0, overdue=0),
+        span(started, last_open, open_issues=0, open_points=0.0, in_progress=1, overdue=0),
+        span(late, last_open, open_issues=0, open_points=0.0, in_progress=0, overdue=1),
     )
     measures = ["open_issues", "open_points", "in_progress", "overdue"]
     weeks = sum_over_spans(issues.select("project_id", F.inline(spans)), ["project_id"], measures)

@@ -1,10 +1,9 @@
 """Loading, flattening and checking the pages that the page service has listed."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks import defaults
@@ -49,8 +48,8 @@ def scan_page_batches(
     The responses are those of the log or, with ``json_dir``, the files ``<json_dir>/<page set>/*.json``. Those
     that cannot be read go to ``quarantine`` with the reason. A run replaces both tables.
     """
-    folder = job_folder(spark, output_dir, "scan_page_batches")
-    responses = responses_from_files(spark, json_dir) if json_dir else Tables(spark, data_dir).documents("page_responses")
+    tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir, "scan_page_batches")
+    responses = responses_from_files(spark, json_dir) if json_dir else tables.documents("page_responses")
     with cached(read_batches(responses)) as batches:
         pages = (folder / "pages").store(pages_of(batches), partition_by=["page_set"])
         rejects, counts = measured(unreadable(batches), unreadable=F.count("*"))
@@ -82,7 +81,9 @@ def flatten_pages(
     """
     pages = stored_pages(Tables(spark, data_dir))
     cells = pick_cells(all_cells(), columns, pattern).alias("cells")
-    flat = materialize(pages.select("response_id", "position", "page_set", "page_id", cells).sortWithinPartitions("page_set"))
+    flat = pages.select("response_id", "position", "page_set", "page_id", cells)
+    # Sorted files let the scan for one page set skip the others.
+    flat = materialize(flat.sortWithinPartitions("page_set"))
     write_wide_tables(flat, job_folder(spark, output_dir, "flatten_pages"))
     filled = flat.select("*", F.explode("cells").alias("column_name", "value"))
     return filled.select("response_id", "position", "column_name", "page_set", "page_id", "value")
@@ -94,16 +95,12 @@ def write_wide_tables(flat: DataFrame, folder: Location, max_columns: int = MAX_
     Beyond ``max_columns``, the rarest cells stay in the map ``other_cells``. Properties may differ in case
     alone; a table that has such columns must be read with ``spark.sql.caseSensitive``.
     """
-    usage = flat.select("page_set", F.explode_outer(F.map_keys("cells")).alias("name")).groupBy("page_set", "name").count()
-    layouts = defaultdict(list)
-    for row in first_per_key(usage, ["page_set"], [F.desc("count"), "name"], max_columns + 2, "place").collect():
-        layouts[row.page_set].append((row.place, row.name))
+    layouts = _commonest_cells(flat, max_columns + 1)
 
     def write(page_set: str) -> None:
-        by_use = [name for _, name in sorted(layouts[page_set]) if name is not None]
-        names = sorted(by_use[:max_columns])
+        names = sorted(layouts[page_set][:max_columns])
         values = [F.try_element_at("cells", F.lit(name)).alias(name) for name in names]
-        if len(by_use) > max_columns:
+        if len(layouts[page_set]) > max_columns:
             values.append(F.map_filter("cells", lambda name, _: ~name.isin(names)).alias("other_cells"))
         wide = flat.where(F.col("page_set") == page_set).select(F.col("page_id").alias("id"), *values)
         (folder / f"wide_{quote(page_set, safe='')}").store(wide)
@@ -112,6 +109,15 @@ def write_wide_tables(flat: DataFrame, folder: Location, max_columns: int = MAX_
         concurrently(folder.spark, write, layouts)
 
 
+def _commonest_cells(flat: DataFrame, most: int) -> dict[str, list[str]]:
+    """For each page set, the names of at most ``most`` cells, by falling use."""
+    names = flat.select("page_set", F.explode_outer(F.map_keys("cells")).alias("name"))
+    usage = names.groupBy("page_set", "name").agg(F.count("name").alias("uses"))
+    commonest = first_per_key(usage, ["page_set"], [F.desc("uses"), "name"], most, "place")
+    in_order = F.array_compact(F.sort_array(F.collect_list(F.struct("place", "name")))["name"])
+    return dict(commonest.groupBy("page_set").agg(in_order).collect())
+
+
 def discover_page_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The properties and types that each page set holds and how often they are filled, to catch drift."""
     pages = stored_pages(Tables(spark, data_dir))
@@ -148,19 +154,19 @@ def lookup_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_pages(stored_pages(tables), tables.read("page_responses").where(is_refusal))
 
 
-def written_value(page: str) -> Column:
-    """What the page in a reply holds in the field that the row's ``request`` sets."""
-    title = title_text(defaults.NAME_PROPERTY, f"{page}.properties")
-    return F.when(F.col("request") == SET_TITLE, title).otherwise(image_url(f"{page}.cover"))
-
-
 def merge_updates(snapshot: KeyedTable, responses: DataFrame) -> None:
     """Give stored books the name and cover of their last accepted updates. Only rows that change are written."""
     fields = {"name": SET_TITLE, "cover_url": SET_COVER}
-    updates = parse_responses(responses.where(F.col("request").isin(*fields.values())), "page")
-    update = F.struct(*RESPONSE_ORDER, written_value("page").alias("value"))
-    last = updates.where(F.col("page").isNotNull()).select("page_id", "request", update.alias("update")).groupBy("page_id")
-    last = last.agg(*[F.max(F.when(F.col("request") == kind, F.col("update"))).alias(kind) for kind in fields.values()])
+    request = F.col("request")
+    title = title_text(defaults.NAME_PROPERTY, "page.properties")
+    written = F.when(request == SET_TITLE, title).otherwise(image_url("page.cover"))
+    last = (
+        parse_responses(responses.where(request.isin(*fields.values())), "page")
+        .where(F.col("page").isNotNull())
+        .withColumn("update", F.struct(*RESPONSE_ORDER, written.alias("value")))
+        .groupBy("page_id")
+        .agg(*[F.max(F.when(request == kind, F.col("update"))).alias(kind) for kind in fields.values()])
+    )
     merged = {
         field: F.when(F.col(kind).isNotNull(), F.col(kind)["value"]).otherwise(F.col(field))
         for field, kind in fields.items()
@@ -224,7 +230,8 @@ def cursor_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("has_more") & F.col("cursor").isNotNull(), F.struct("pull_id", "cursor")).alias("next"),
         F.col("node.cursor").isNull().alias("is_start"),
     )
-    pulls = skew_join(batches, steps_from_start(links), "node", "left").groupBy("pull_id").agg(
+    walked = skew_join(batches, steps_from_start(links), "node", "left")
+    pulls = walked.groupBy("pull_id").agg(
         F.count("steps").alias("batches"),
         total("pages", F.col("steps").isNotNull()).alias("pages"),
         (F.count("node") - F.count("steps")).alias("stranded_batches"),

@@ -2,6 +2,10 @@
 
 from tallyworks.plans.common_sql import document, elements, scalar
 
+ISO_DAY = r"\d{4}-\d\d-\d\d"
+ISO_TIME = r"T\d\d:\d\d(:\d\d(\.\d+)?)?"
+ISO_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
+
 
 def leaf(name: str, path: str, page: str = "page") -> str:
     """The scalar at a path within one property of a page."""
@@ -25,10 +29,6 @@ def utc(text: str) -> str:
                      THEN try_cast({with_seconds} AS TIMESTAMP) END"""
 
 
-ISO_DAY = r"\d{4}-\d\d-\d\d"
-ISO_TIME = r"T\d\d:\d\d(:\d\d(\.\d+)?)?"
-ISO_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
-
 NAME = title("Name")
 COVER_TYPE = scalar("page", "$.cover.type")
 COVER_URL = scalar("page", "$.cover.external.url")
@@ -44,7 +44,8 @@ SELECT *, {scalar("page", "$.id")} AS page_id
 FROM (
     SELECT response_id, pull_id, page_set, received_at, unnest(results) AS page,
            generate_subscripts(results, 1)::INT - 1 AS position
-    FROM (SELECT * EXCLUDE (page), {elements("page", "$.results")} AS results FROM ({RESPONSES}) WHERE request = 'query')
+    FROM (SELECT * EXCLUDE (page), {elements("page", "$.results")} AS results FROM ({RESPONSES}))
+    WHERE request = 'query'
 )
 WHERE json_type(page) = 'OBJECT'
 """

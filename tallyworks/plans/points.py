@@ -33,7 +33,8 @@ CHARGE_CLASS = ("project_id", "charged_on", "in_progress")
 def chargeable_issues(tables: Tables) -> DataFrame:
     """Issues in a known state, with ``charged_on`` and ``in_progress``."""
     issues = tables.read("issues").join(tables.states(), "state_id")
-    return issues.withColumns({"charged_on": effective_date(), "in_progress": F.col("state_type").eqNullSafe("started")})
+    in_progress = F.col("state_type").eqNullSafe("started")
+    return issues.withColumns({"charged_on": effective_date(), "in_progress": in_progress})
 
 
 def points_per_class(issues: DataFrame) -> DataFrame:
@@ -47,11 +48,11 @@ def charge(periods: DataFrame, issues: DataFrame) -> DataFrame:
     return join_period(periods, issues, "project_id", F.col("charged_on"), always=F.col("in_progress"))
 
 
-def with_points(periods: DataFrame, keys: Sequence[str], links: DataFrame, classes: DataFrame) -> DataFrame:
-    """Add ``issues`` and ``points`` to customers' periods, which ``keys`` identify, counting each issue once."""
+def with_points(periods: DataFrame, links: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add ``issues`` and ``points`` to distinct periods of customers, counting each issue once per period."""
     charged = charge(skew_join(periods, links, "customer_id"), classes)
-    sums = charged.groupBy(*keys).agg(F.sum("issues").alias("issues"), F.sum("points").alias("points"))
-    return periods.join(sums, list(keys), "left").withColumns({name: F.zeroifnull(name) for name in ("issues", "points")})
+    with_idle_periods = charged.unionByName(periods, allowMissingColumns=True).groupBy(*periods.columns)
+    return with_idle_periods.agg(total("issues").alias("issues"), total("points").alias("points"))
 
 
 def billed_projects(tables: Tables, chain: IdentityChain, as_of: date, order: Sequence[str]) -> DataFrame:
@@ -129,7 +130,7 @@ def points_allowance_usage(spark: SparkSession, data_dir: str, as_of: date = def
     tables = Tables(spark, data_dir)
     running = running_subscriptions(tables, as_of).join(allowances(tables), "subscription_id", "left")
     links, classes = IdentityChain.of(tables).links(), points_per_class(chargeable_issues(tables))
-    return with_points(running, ["subscription_id"], links, classes).select(
+    return with_points(running, links, classes).select(
         "subscription_id",
         "customer_id",
         "allowance",
@@ -149,7 +150,7 @@ def points_by_billing_period(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["subscription_id", "period_start", "period_end"]
     periods = active_periods(tables).groupBy(*keys).agg(F.max_by("customer_id", TOOK_EFFECT).alias("customer_id"))
     issues = tables.read("issues").withColumns({"charged_on": effective_date(), "in_progress": F.lit(False)})
-    return with_points(periods, keys, IdentityChain.of(tables).links(), points_per_class(issues))
+    return with_points(periods, IdentityChain.of(tables).links(), points_per_class(issues))
 
 
 def points_double_counting(spark: SparkSession, data_dir: str, as_of: date = defaults.AS_OF) -> DataFrame:
@@ -161,7 +162,8 @@ def points_double_counting(spark: SparkSession, data_dir: str, as_of: date = def
     tables = Tables(spark, data_dir)
     issues = chargeable_issues(tables)
     periods = billed_projects(tables, IdentityChain.of(tables), as_of, BY_EFFECT)
-    counts = charge(periods, issues.select(*CHARGE_CLASS).distinct()).groupBy(*CHARGE_CLASS).agg(
+    charged = charge(periods, issues.select(*CHARGE_CLASS).distinct())
+    counts = charged.groupBy(*CHARGE_CLASS).agg(
         F.count("*").alias("appearances"),
         F.count_distinct("subscription_id").alias("subscriptions"),
         F.count_distinct("item_id").alias("subscription_items"),

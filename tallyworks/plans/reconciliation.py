@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import iso_has_time, iso_has_zone, parse_iso, seconds_between, week_of
 from tallyworks.functions.numbers import total
+from tallyworks.functions.structs import record
 from tallyworks.functions.text import email_domain, folded, has_text, website_host
 from tallyworks.operators.documents import explode_json
 from tallyworks.operators.joins import skew_join
@@ -24,11 +25,7 @@ def reconcile_task_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     tasks = task_rows(stored_pages(tables, "tasks")).distinct()
     issues = tables.read("issues")
-    issue = F.struct(
-        F.col("id").alias("matched_issue_id"),
-        F.col("identifier").alias("current_identifier"),
-        is_live().alias("issue_live"),
-    )
+    issue = record(matched_issue_id=F.col("id"), current_identifier=F.col("identifier"), issue_live=is_live())
     by_id = issues.select(F.col("id").cast("string").alias("issue_id"), issue.alias("by_id"))
     by_identifier = issues.where(has_text("identifier")).groupBy("identifier").agg(F.min(issue).alias("by_identifier"))
     matched = skew_join(skew_join(tasks, by_id, "issue_id", "left"), by_identifier, "identifier", "left")
@@ -72,19 +69,21 @@ def match_company_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_number_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice numbers that several pages carry, and the ranges that were skipped within a series."""
-    invoices = invoice_rows(stored_pages(Tables(spark, data_dir), "invoices")).withColumn("text", F.trim("invoice_number"))
-    numbered = invoices.where(F.col("page_id").isNotNull() & F.col("text").rlike(INVOICE_NUMBER))
-    used = numbered.groupBy(
-        F.regexp_extract("text", INVOICE_NUMBER, 1).alias("series"),
-        F.regexp_extract("text", INVOICE_NUMBER, 2).try_cast("bigint").alias("number"),
-    ).agg(F.count_distinct("page_id").alias("uses"))
+    invoices = invoice_rows(stored_pages(Tables(spark, data_dir), "invoices"))
+    text = F.trim("invoice_number")
+    series, digits = (F.regexp_extract(text, INVOICE_NUMBER, part) for part in (1, 2))
+    used = (
+        invoices.where(F.col("page_id").isNotNull() & text.rlike(INVOICE_NUMBER))
+        .groupBy(series.alias("series"), digits.try_cast("bigint").alias("number"))
+        .agg(F.count_distinct("page_id").alias("uses"))
+    )
 
-    def finding(name: str, first: Column, last: Column, pages: Column) -> Column:
-        return F.struct(first.alias("first_number"), last.alias("last_number"), F.lit(name).alias("finding"), pages.alias("pages"))
+    def finding(name: str, first: Column, last: Column, pages: Column | int) -> Column:
+        return record(first_number=first, last_number=last, finding=name, pages=pages)
 
     number, previous, uses = F.col("number"), F.col("previous"), F.col("uses")
     duplicate = F.when(uses > 1, finding("duplicate", number, number, uses))
-    gap = F.when(number > previous + 1, finding("gap", previous + 1, number - 1, F.lit(0)))
+    gap = F.when(number > previous + 1, finding("gap", previous + 1, number - 1, 0))
     in_order = with_previous(used, "series", ["number"], number_block("number"), "number", "previous")
     return in_order.select("series", F.inline(F.array_compact(F.array(duplicate, gap))))
 
@@ -103,8 +102,9 @@ def meeting_time_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     length = F.when(F.col("end") >= F.col("start"), seconds_between(F.col("start"), F.col("end")))
     earliest = [F.asc_nulls_last("start"), F.desc_nulls_last("seconds")]
-    events = first_per_key(times.withColumn("seconds", length), ["event_id"], earliest).where(F.col("start").isNotNull())
-    return events.groupBy(week_of("start").alias("week_start")).agg(
+    events = first_per_key(times.withColumn("seconds", length), ["event_id"], earliest)
+    dated = events.where(F.col("start").isNotNull())
+    return dated.groupBy(week_of("start").alias("week_start")).agg(
         F.count("*").alias("meetings"),
         F.count("seconds").alias("timed_meetings"),
         (total("seconds").cast("double") / 60).alias("minutes"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks import defaults
+from tallyworks.functions.structs import record
 from tallyworks.plans.identity import IdentityChain
 from tallyworks.plans.issues import issue_export, team_cycle_issues
 from tallyworks.plans.points import status_report, status_totals, tracker_report
@@ -76,11 +77,11 @@ def refresh_reports(
         if name in reports and not (run / name).exists():
             (folder / name).store(reports[name]())
             (run / name).write_text()
-        return F.struct(
-            F.lit(name).alias("output_name"),
-            F.lit("table" if name in reports else "view").alias("output_kind"),
-            F.lit(published(name).count()).cast("bigint").alias("row_count"),
-            F.lit((folder / name).path if name in reports else name).alias("location"),
+        return record(
+            output_name=name,
+            output_kind="table" if name in reports else "view",
+            row_count=F.lit(published(name).count()).cast("bigint"),
+            location=(folder / name).path if name in reports else name,
         )
 
     *independent, totals = reports

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_of, seconds_between
 from tallyworks.functions.numbers import total
+from tallyworks.functions.structs import record
 from tallyworks.operators.versions import SYNCED, VERSION_ORDER
 from tallyworks.plans.subscriptions import TOOK_EFFECT
 from tallyworks.sources.keyed_table import KeyedTable
@@ -86,7 +87,7 @@ def _known_ids(tables: Tables) -> DataFrame:
 def _references(tables: Tables, table: str) -> DataFrame:
     """``(link, target, id)`` for every referring column of every row, from one scan of the table."""
     links = [
-        F.struct(F.lit(f"{table}.{column}").alias("link"), F.lit(target).alias("target"), F.col(column).alias("id"))
+        record(link=f"{table}.{column}", target=target, id=F.col(column))
         for column, target in REFERENCES[table].items()
     ]
     return tables.read(table).where(REFERRING_PART.get(table, "true")).select(F.inline(F.array(*links)))
@@ -109,7 +110,8 @@ def reference_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     names = [f"{table}.{column}" for table, columns in REFERENCES.items() for column in columns]
     every_link = spark.range(1).select(F.explode(F.lit(names)).alias("link"))
-    return tally.unionByName(every_link, allowMissingColumns=True).groupBy("link").agg(
+    per_link = tally.unionByName(every_link, allowMissingColumns=True).groupBy("link")
+    return per_link.agg(
         total("row_count").alias("row_count"),
         total("row_count", F.col("known").isNull() & ~dangles).alias("null_rows"),
         total("row_count", dangles).alias("dangling_rows"),

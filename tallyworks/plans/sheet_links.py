@@ -7,6 +7,7 @@ and their hours are logged on the issues of tracker projects.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.numbers import total
 from tallyworks.functions.text import words
 from tallyworks.operators.documents import explode_json
 from tallyworks.operators.joins import skew_join
@@ -47,49 +48,61 @@ def _with_share(evidence: DataFrame, subject: str) -> DataFrame:
     return skew_join(evidence, totals, subject).withColumn("share", share).drop("all_entries")
 
 
+def _votes(evidence: DataFrame, sheet: DataFrame, key: str, name: str) -> DataFrame:
+    """As ``name``: the share of each client's ``entries`` that a sheet leads to each tracker customer."""
+    led = skew_join(evidence, sheet.dropna().distinct(), key)
+    votes = led.groupBy("client_id", "linear_customer_id").agg(F.sum("entries").alias("entries"))
+    return _with_share(votes, "client_id").withColumnRenamed("share", name)
+
+
 def _client_customers(work: DataFrame, namesakes: DataFrame, tables: Tables, keep: int) -> DataFrame:
-    """The tracker customers that each client most probably is, with a ``confidence`` and what it rests on."""
-    project_sheet = tables.project_sheet().dropna().distinct()
-    by_time = skew_join(work, project_sheet, "project_id").groupBy("client_id", "linear_customer_id")
-    by_time = _with_share(by_time.agg(F.sum("entries").alias("entries")), "client_id")
-    by_name = skew_join(namesakes, tables.company_sheet().dropna().distinct(), "company_id")
-    by_name = _with_share(by_name.groupBy("client_id", "linear_customer_id").agg(F.count("*").alias("entries")), "client_id")
-    both = by_time.withColumnRenamed("share", "time").unionByName(by_name.withColumnRenamed("share", "name"), True)
-    both = both.groupBy("client_id", "linear_customer_id").agg(F.max("time").alias("time"), F.max("name").alias("name"))
-    candidates = both.select(
-        "client_id",
-        "linear_customer_id",
-        (1 - (1 - F.zeroifnull("time")) * (1 - F.zeroifnull("name"))).alias("confidence"),
-        F.col("time").isNotNull().alias("has_projects"),
+    """The tracker customers that each client most probably is, by its hours and by its name, with a ``score``."""
+    by_time = _votes(work, tables.project_sheet(), "project_id", "time")
+    by_name = _votes(namesakes.withColumn("entries", F.lit(1)), tables.company_sheet(), "company_id", "name")
+    both_wrong = (1 - total("time")) * (1 - total("name"))
+    candidates = (
+        by_time.unionByName(by_name, allowMissingColumns=True)
+        .groupBy("client_id", "linear_customer_id")
+        .agg((1 - both_wrong).alias("score"), (F.count("time") > 0).alias("has_projects"))
     )
-    return first_per_key(candidates, ["client_id"], [F.desc("confidence"), "linear_customer_id"], keep)
+    return first_per_key(candidates, ["client_id", "has_projects"], [F.desc("score"), "linear_customer_id"], keep)
+
+
+def _company_proposals(namesakes: DataFrame, customers: DataFrame, tables: Tables) -> DataFrame:
+    """For companies that reach no project: the customers whose projects their namesake client works on."""
+    with_projects = tables.project_sheet().dropna().select("linear_customer_id").distinct()
+    linked = skew_join(tables.company_sheet(), with_projects, "linear_customer_id").select("company_id").distinct()
+    unlinked = skew_join(namesakes, linked, "company_id", "left_anti")
+    return skew_join(unlinked, customers.where("has_projects"), "client_id").withColumn("sheet", F.lit("company_ids"))
+
+
+def _project_proposals(work: DataFrame, customers: DataFrame, tables: Tables) -> DataFrame:
+    """For projects that no customer has: the customers of the clients that work on them, by their share."""
+    listed = tables.project_sheet().dropna().select("project_id").distinct()
+    unlisted = _with_share(skew_join(work, listed, "project_id", "left_anti"), "project_id")
+    proposals = skew_join(unlisted, customers, "client_id")
+    return proposals.withColumns({"sheet": F.lit("project_ids"), "score": F.col("score") * F.col("share")})
 
 
 def suggest_sheet_links(spark: SparkSession, data_dir: str, per_gap: int = 3) -> DataFrame:
     """The best few rows to add for each company that reaches no project and each project that no customer has.
 
     The first four columns are the row to add. ``score``, from 0 to 1, orders the review and ``rank`` the rivals
-    for one gap; ``client_id`` is the time-tracking client through which the link was found.
+    for one gap; ``client_id`` is the time-tracking client through which the link was found. A gap's best
+    customers are always among the best of one of its clients, so only those are looked at.
     """
     tables = Tables(spark, data_dir)
     evidence = [project_hours(tables, "client_id", where=F.col("client_id").isNotNull()), _client_companies(tables)]
     work, namesakes = concurrently(spark, materialize, evidence)
     customers = materialize(_client_customers(work, namesakes, tables, per_gap))
 
-    project_sheet = tables.project_sheet().dropna()
-    linked = skew_join(tables.company_sheet(), project_sheet.select("linear_customer_id").distinct(), "linear_customer_id")
-    loose_companies = skew_join(namesakes, linked.select("company_id").distinct(), "company_id", "left_anti")
-    company_rows = skew_join(loose_companies, customers.where("has_projects"), "client_id")
-    company_rows = company_rows.withColumns({"sheet": F.lit("company_ids"), "score": F.col("confidence")})
-
-    listed = project_sheet.select("project_id").distinct()
-    loose_projects = _with_share(skew_join(work, listed, "project_id", "left_anti"), "project_id")
-    project_rows = skew_join(loose_projects, customers, "client_id")
-    project_rows = project_rows.withColumns({"sheet": F.lit("project_ids"), "score": F.col("confidence") * F.col("share")})
-
     gap = ["sheet", "company_id", "project_id"]
-    proposals = company_rows.unionByName(project_rows, allowMissingColumns=True).groupBy(*gap, "linear_customer_id")
-    proposals = proposals.agg(F.max(F.struct("score", "client_id")).alias("best"))
+    proposals = (
+        _company_proposals(namesakes, customers, tables)
+        .unionByName(_project_proposals(work, customers, tables), allowMissingColumns=True)
+        .groupBy(*gap, "linear_customer_id")
+        .agg(F.max(F.struct("score", "client_id")).alias("best"))
+    )
     return first_per_key(proposals, gap, [F.desc("best.score"), "linear_customer_id"], per_gap, "rank").select(
         "sheet",
         F.col("company_id").alias("attio_company_id"),

@@ -111,7 +111,10 @@ def subscription_monthly_movement(spark: SparkSession, data_dir: str) -> DataFra
     )
     own_months = Window.partitionBy("id").orderBy("month")
     moves = month_ends.withColumns(
-        {"was_active": F.lag("is_active", default=False).over(own_months), "times": F.count_if("is_active").over(own_months)}
+        {
+            "was_active": F.lag("is_active", default=False).over(own_months),
+            "times": F.count_if("is_active").over(own_months),
+        }
     )
     turned_on = F.col("is_active") & ~F.col("was_active")
     months = moves.groupBy("month").agg(

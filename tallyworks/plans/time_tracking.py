@@ -29,19 +29,22 @@ def current_names(tables: Tables) -> dict[str, DataFrame]:
     }
 
 
-def current_entries(tables: Tables) -> DataFrame:
-    """The newest live version of every time entry."""
-    return latest_live_per_key(tables.read("time_entries"), ["id"])
+def with_identifier(entries: DataFrame) -> DataFrame:
+    """Add ``identifier``: that of the issue which the entry's external reference points to.
 
+    Done before versions are ranked, this spares the shuffles the reference's much longer text.
+    """
+    return with_json_member(entries, "identifier", "external_reference", "id")
 
-def reported_entries(tables: Tables) -> DataFrame:
-    """The newest live version of every time entry among those with a known ``task`` and ``client``."""
-    return latest_after_join(tables.read("time_entries"), current_names(tables), ["id"])
 
+def current_entries(versions: DataFrame) -> DataFrame:
+    """The newest live version of every time entry."""
+    return latest_live_per_key(versions, ["id"])
 
-def with_identifier(entries: DataFrame) -> DataFrame:
-    """Add ``identifier``: that of the issue which the entry's external reference points to."""
-    return with_json_member(entries, "identifier", "external_reference", "id")
+
+def reported_entries(versions: DataFrame, tables: Tables) -> DataFrame:
+    """The newest live version of every time entry among those with a known ``task`` and ``client``."""
+    return latest_after_join(versions, current_names(tables), ["id"])
 
 
 def project_hours(tables: Tables, *keys: str, where: Column) -> DataFrame:
@@ -50,7 +53,7 @@ def project_hours(tables: Tables, *keys: str, where: Column) -> DataFrame:
     An entry's project is that of its issue. Of several live issues with one identifier the one with the
     least id decides, so no entry is counted twice.
     """
-    entries = with_identifier(current_entries(tables).where(where)).where(F.col("identifier").isNotNull())
+    entries = current_entries(with_identifier(tables.read("time_entries"))).where(where)
     per_issue = entries.groupBy("identifier", *keys).agg(
         F.count("*").alias("entries"), total("rounded_hours").alias("hours")
     )
@@ -75,8 +78,8 @@ def issue_details(tables: Tables) -> DataFrame:
 
 
 def hours_report(entries: DataFrame, issues: DataFrame, *keep: str) -> DataFrame:
-    """Join named entries to ``issue_details``, keeping the further entry columns ``keep``."""
-    return skew_join(with_identifier(entries), issues, "identifier", "left").select(
+    """Join named entries ``with_identifier`` to ``issue_details``, keeping the further entry columns ``keep``."""
+    return skew_join(entries, issues, "identifier", "left").select(
         F.col("id").alias("time_entry_id"),
         "client",
         "task",
@@ -94,7 +97,8 @@ def hours_spent(spark: SparkSession, data_dir: str) -> DataFrame:
     empty issue columns if there is none.
     """
     tables = Tables(spark, data_dir)
-    return hours_report(reported_entries(tables), issue_details(tables))
+    entries = reported_entries(with_identifier(tables.read("time_entries")), tables)
+    return hours_report(entries, issue_details(tables))
 
 
 def current_time_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +142,8 @@ def client_hours_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``level`` tells a subtotal from a group whose month or task name is missing.
     """
-    entries = reported_entries(Tables(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    entries = reported_entries(tables.read("time_entries"), tables)
     finest = entries.groupBy("client_id", "client", month_of("spent_date").alias("month"), "task").agg(
         F.count("*").alias("entries"), total("rounded_hours").alias("hours")
     )
@@ -158,7 +163,7 @@ def client_hours_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def issue_hours_vs_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours logged on every live issue, by how many people and when, beside its estimated points."""
     tables = Tables(spark, data_dir)
-    entries = with_identifier(current_entries(tables))
+    entries = current_entries(with_identifier(tables.read("time_entries")))
     work = entries.groupBy("identifier").agg(
         F.count("*").alias("entries"),
         F.count_distinct("user_id").alias("people"),
@@ -181,15 +186,17 @@ def unlinked_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's hours by whether they link to a live issue and, if not, what is wrong with the link."""
     tables = Tables(spark, data_dir)
     spelling = F.upper(F.trim("identifier")).alias("spelling")
+    versions = with_identifier(tables.read("time_entries")).withColumn("has_reference", has_text("external_reference"))
     references = (
-        with_identifier(current_entries(tables))
-        .groupBy("client_id", has_text("external_reference").alias("has_reference"), "identifier")
+        current_entries(versions)
+        .groupBy("client_id", "has_reference", "identifier")
         .agg(F.count("*").alias("entries"), total("rounded_hours").alias("hours"))
     )
     issues = tables.read("issues")
     exact = issues.groupBy("identifier").agg(F.bool_or(is_live()).alias("issue_live"))
     alike = issues.select(spelling).distinct().withColumn("has_alike", F.lit(True))
-    matched = skew_join(skew_join(references, exact, "identifier", "left").select("*", spelling), alike, "spelling", "left")
+    matched = skew_join(references, exact, "identifier", "left")
+    matched = skew_join(matched.select("*", spelling), alike, "spelling", "left")
     link_state = (
         F.when(~F.col("has_reference"), "no_reference")
         .when(F.col("identifier").isNull(), "no_id")
@@ -213,11 +220,13 @@ def restated_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     by_arrival = Window.partitionBy("id").orderBy("arrived")
     version = F.struct(*VERSION_ORDER, "client_id", month_of("spent_date").alias("month"), "rounded_hours")
     history = latest_live_per_key(versions, ["id", "arrived"]).select(
-        "arrived", F.lead("arrived").over(by_arrival).alias("next_arrival"), F.max(version).over(by_arrival).alias("best")
+        "arrived",
+        F.lead("arrived").over(by_arrival).alias("next_arrival"),
+        F.max(version).over(by_arrival).alias("best"),
     )
-    holds_now = F.col("next_arrival").isNull()
-    held_at_close = (F.col("arrived") <= F.col("best.month")) & (holds_now | (F.col("next_arrival") > F.col("best.month")))
-    counted = history.where(F.col("best.month").isNotNull() & (holds_now | held_at_close))
+    month, holds_now = F.col("best.month"), F.col("next_arrival").isNull()
+    held_at_close = (F.col("arrived") <= month) & (holds_now | (F.col("next_arrival") > month))
+    counted = history.where(month.isNotNull() & (holds_now | held_at_close))
     months = counted.groupBy("best.client_id", "best.month").agg(
         total("best.rounded_hours", held_at_close).alias("hours_at_close"),
         total("best.rounded_hours", holds_now).alias("hours_now"),
@@ -227,7 +236,7 @@ def restated_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_user_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's hours and days worked per week, with a four-week average and the week's main client."""
-    entries = current_entries(Tables(spark, data_dir)).dropna(subset=["user_id", "spent_date"])
+    entries = current_entries(Tables(spark, data_dir).read("time_entries")).dropna(subset=["user_id", "spent_date"])
     weekday_bit = F.expr("shiftleft(1, weekday(spent_date))")
     per_client = entries.groupBy("user_id", week_of("spent_date").alias("week_start"), "client_id").agg(
         total("rounded_hours").alias("hours"), F.bit_or(weekday_bit).alias("weekdays")

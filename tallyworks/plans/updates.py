@@ -63,29 +63,32 @@ def needs_backfill(target: Column, source: Column) -> Column:
     return ~has_text(target) & has_text(source)
 
 
-def _title_change(target: str, source: str) -> Column:
-    """What a page's title update looks like. ``new_value`` is blank if it needs none."""
-    new_value = F.when(needs_backfill(title_text(target), first_text(source)), first_text(source))
-    return F.struct(F.lit(SET_TITLE).alias("request"), title_text(target).alias("old_value"), new_value.alias("new_value"))
+def _candidate(request: str, old_value: Column, new_value: Column) -> Column:
+    return F.struct(F.lit(request).alias("request"), old_value.alias("old_value"), new_value.alias("new_value"))
 
 
-def _cover_change(old_url: Column, new_url: Column) -> Column:
-    return F.struct(F.lit(SET_COVER).alias("request"), old_url.alias("old_value"), new_url.alias("new_value"))
+def _title_candidate(target: str, source: str) -> Column:
+    return _candidate(SET_TITLE, title_text(target), first_text(source))
 
 
-def _changes(pages: DataFrame, candidates: Sequence[Column], title_property: str = defaults.NAME_PROPERTY) -> DataFrame:
-    """One row per listing and update that it needs, with the request's ``payload``."""
-    rows = pages.select("page_id", F.struct(*LISTING_ORDER).alias("listed"), F.inline(F.array(*candidates)))
-    value = F.col("new_value")
-    payload = F.when(F.col("request") == SET_TITLE, title_payload(title_property, value)).otherwise(cover_payload(value))
-    return rows.where(has_text(value)).withColumn("payload", payload)
+def _cover_candidate(url_property: str) -> Column:
+    return _candidate(SET_COVER, image_url("cover"), property_leaf(url_property, "url"))
+
+
+def _changes(pages: DataFrame, candidates: Sequence[Column], target: str = defaults.NAME_PROPERTY) -> DataFrame:
+    """One row per listing and update that it needs, with the ``payload``. Only titles are spared when filled."""
+    rows = pages.withColumn("candidates", F.array(*candidates))
+    rows = rows.select("page_id", F.struct(*LISTING_ORDER).alias("listed"), F.inline_outer("candidates"))
+    is_title, value = F.col("request") == SET_TITLE, F.col("new_value")
+    needed = F.when(is_title, needs_backfill(F.col("old_value"), value)).otherwise(has_text(value))
+    payload = F.when(is_title, title_payload(target, value)).otherwise(cover_payload(value))
+    return rows.where(needed).withColumn("payload", payload)
 
 
 def planned_updates(tables: Tables) -> DataFrame:
     """The title and cover updates of all book pages, from one reading of the listings."""
-    title = _title_change(defaults.NAME_PROPERTY, defaults.BOOK_TITLE_PROPERTY)
-    cover = _cover_change(image_url("cover"), property_leaf(defaults.COVER_PROPERTY, "url"))
-    return _changes(book_pages(tables), [title, cover])
+    title = _title_candidate(defaults.NAME_PROPERTY, defaults.BOOK_TITLE_PROPERTY)
+    return _changes(book_pages(tables), [title, _cover_candidate(defaults.COVER_PROPERTY)])
 
 
 @dataclass(frozen=True)
@@ -125,22 +128,24 @@ def outcome_counts() -> dict[str, Column]:
 
 
 def title_backfill(target: str = defaults.NAME_PROPERTY, source: str = defaults.BOOK_TITLE_PROPERTY) -> WriteBack:
-    not_set = ~title_text(target, "reply.properties").eqNullSafe(F.col("new_value"))
-    error = response_fault("reply").when(not_set, "Name not set in response")
-    return WriteBack("backfill_titles", lambda pages: _changes(pages, [_title_change(target, source)], target), error)
+    candidate = _title_candidate(target, source)
+    is_set = title_text(target, "reply.properties").eqNullSafe(F.col("new_value"))
+    error = response_fault("reply").when(~is_set, "Name not set in response")
+    return WriteBack("backfill_titles", lambda pages: _changes(pages, [candidate], target), error)
 
 
 def cover_update(url_property: str = defaults.COVER_PROPERTY) -> WriteBack:
-    change = _cover_change(image_url("cover"), property_leaf(url_property, "url"))
-    error = response_fault("reply").when(~image_type("reply.cover").eqNullSafe("external"), "Cover not set in response")
-    return WriteBack("set_covers", lambda pages: _changes(pages, [change]), error)
+    candidate = _cover_candidate(url_property)
+    is_set = image_type("reply.cover").eqNullSafe("external")
+    error = response_fault("reply").when(~is_set, "Cover not set in response")
+    return WriteBack("set_covers", lambda pages: _changes(pages, [candidate]), error)
 
 
 def flat_cover_update(url_property: str = defaults.COVER_PROPERTY) -> WriteBack:
     columns = ["cover.external.url", property_column(url_property, "url")]
-    change = _cover_change(*map(quoted, columns))
+    candidate = _candidate(SET_COVER, *map(quoted, columns))
     error = F.when(~F.col("http_status").eqNullSafe(HTTP_OK), response_fault("reply"))
-    return WriteBack("set_covers_flat", lambda pages: _changes(flatten(pages, columns), [change]), error)
+    return WriteBack("set_covers_flat", lambda pages: _changes(flatten(pages, columns), [candidate]), error)
 
 
 def _run_and_export(

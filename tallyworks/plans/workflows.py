@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.json_values import json_scalar
+from tallyworks.functions.structs import record
 from tallyworks.functions.text import first_non_blank, has_text
 from tallyworks.operators.hierarchy import trace_roots_in_array
 from tallyworks.operators.ordered import time_block, with_previous
@@ -32,7 +33,7 @@ def workflow_roots(
     folder = job_folder(spark, output_dir, "workflow_roots")
     exports = parse_exports(exports_from_files(spark, json_dir)) if json_dir else parsed_exports(spark, data_dir)
     exports, counts = measured(exports, exports=F.count("*"), unreadable=F.count_if(F.col("workflows").isNull()))
-    roots = workflows_of(exports).select(first_non_blank(F.col("nodes.root_id")).alias("root_id"), "title")
+    roots = workflows_of(exports, ["root_id"]).select(first_non_blank(F.col("nodes.root_id")).alias("root_id"), "title")
     stored = (folder / "roots").store(roots)
     folder.report(**counts.get)
     return stored
@@ -60,7 +61,8 @@ def workflow_step_depths(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``depth`` and ``trigger_id`` are null for a step whose parents break off or run in a loop.
     """
-    workflows = trace_roots_in_array(workflows_of(parsed_exports(spark, data_dir)), "nodes", "traces")
+    workflows = workflows_of(parsed_exports(spark, data_dir), ["id", "parent_id", "root_id"])
+    workflows = trace_roots_in_array(workflows, "nodes", "traces")
     steps = workflows.select("export_id", "workflow_position", F.inline(F.arrays_zip("nodes", "traces")))
     stale = has_text("nodes.root_id") & (F.col("nodes.root_id") != F.col("traces.root_id")).eqNullSafe(True)
     return steps.select(
@@ -89,21 +91,26 @@ def workflow_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.struct(*members, F.size(nodes_of(workflow)).alias("nodes"))
 
     def tagged(workflows: str, side: str) -> Column:
-        return F.transform(workflows, lambda w, place: F.struct(F.lit(side).alias("side"), place.alias("place"), w.alias("w")))
+        return F.transform(workflows, lambda workflow, place: record(side=side, place=place, workflow=workflow))
+
+    def first_on(side: str) -> Column:
+        return F.min_by("workflow", F.when(F.col("side") == side, F.col("place"))).alias(side)
 
     exports = _outlines(spark, data_dir, outline)
-    pairs = with_previous(exports, "account_id", EXPORT_ORDER, time_block("exported_at"), "workflows", "before")
-    both_sides = pairs.select("export_id", "account_id", F.inline(F.concat(tagged("before", "old"), tagged("workflows", "new"))))
-    matched = both_sides.where(F.col("w.id").isNotNull()).groupBy("export_id", F.col("w.id").alias("workflow_id"), "account_id")
-    matched = matched.agg(*[F.min_by("w", F.when(F.col("side") == side, F.col("place"))).alias(side) for side in ("old", "new")])
-    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
-    return matched.where(~F.col("old").eqNullSafe(F.col("new"))).select(
-        "export_id",
-        "workflow_id",
-        "account_id",
-        change.alias("change"),
-        *[F.col(side)[field].alias(f"{side}_{field}") for field in ("title", "status", "nodes") for side in ("old", "new")],
+    matched = (
+        with_previous(exports, "account_id", EXPORT_ORDER, time_block("exported_at"), "workflows", "before")
+        .where(F.col("before").isNotNull())
+        .select("export_id", "account_id", F.inline(F.concat(tagged("before", "old"), tagged("workflows", "new"))))
+        .where(F.col("workflow.id").isNotNull())
+        .groupBy("export_id", F.col("workflow.id").alias("workflow_id"), "account_id")
+        .agg(first_on("old"), first_on("new"))
     )
+    old, new = F.col("old"), F.col("new")
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    side_by_side = {
+        f"{side}_{field}": F.col(side)[field] for field in ("title", "status", "nodes") for side in ("old", "new")
+    }
+    return matched.where(~old.eqNullSafe(new)).withColumns({"change": change, **side_by_side}).drop("old", "new")
 
 
 def workflow_app_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +118,7 @@ def workflow_app_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def outline(workflow: Column) -> Column:
         running = json_scalar(workflow["status"]).eqNullSafe("on")
-        return F.struct(running.alias("running"), nodes_of(workflow)["app"].alias("apps"))
+        return record(running=running, apps=nodes_of(workflow, ["app"])["app"])
 
     current = latest_per_key(_outlines(spark, data_dir, outline), ["account_id"], EXPORT_ORDER)
     workflows = current.select("account_id", F.posexplode("workflows").alias("place", "workflow"))

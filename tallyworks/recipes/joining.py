@@ -45,7 +45,7 @@ def attachments_with_live_issue(spark: SparkSession, data_dir: str) -> DataFrame
 def entry_versions_on_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry versions joined to the live issues that the JSON of their external reference names."""
     tables = Tables(spark, data_dir)
-    joined = skew_join(with_identifier(tables.documents("time_entries")), live_issues(tables), "identifier")
+    joined = skew_join(with_identifier(tables.read("time_entries")), live_issues(tables), "identifier")
     return joined.select("id", "rounded_hours", "issue_id")
 
 
@@ -86,4 +86,6 @@ def subscriptions_last_seen_active(spark: SparkSession, data_dir: str) -> DataFr
 
 def named_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time entry in the newest of its live versions whose task and client are known."""
-    return reported_entries(Tables(spark, data_dir)).select("id", "client", "task", "spent_date", "rounded_hours")
+    tables = Tables(spark, data_dir)
+    entries = reported_entries(tables.read("time_entries"), tables)
+    return entries.select("id", "client", "task", "spent_date", "rounded_hours")

@@ -5,9 +5,16 @@ from pyspark.sql import functions as F
 
 from tallyworks import defaults
 from tallyworks.functions.json_values import json_elements, json_scalar
-from tallyworks.functions.page_values import first_text, image_type, image_url, property_count, property_leaf, title_text
+from tallyworks.functions.page_values import (
+    first_text,
+    image_type,
+    image_url,
+    property_count,
+    property_leaf,
+    title_text,
+)
 from tallyworks.functions.text import first_non_blank, format_id, has_text, quoted, whole_number
-from tallyworks.operators.documents import explode_json, pivot_attributes, with_json
+from tallyworks.operators.documents import explode_json, extract, pivot_attributes, with_json
 from tallyworks.operators.flatten import flatten, property_column
 from tallyworks.plans.crm import values_of_object
 from tallyworks.plans.exports import contact_email_slots, invoice_rows, task_rows
@@ -20,7 +27,7 @@ from tallyworks.sources.workflows import workflows_of
 
 def referenced_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The issue identifier in each entry version's external reference; null unless it is a JSON scalar."""
-    return with_identifier(Tables(spark, data_dir).documents("time_entries")).select("id", "identifier")
+    return with_identifier(Tables(spark, data_dir).read("time_entries")).select("id", "identifier")
 
 
 def attribute_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +91,8 @@ def book_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A flat row for each listed book, with everything that the write-backs look at."""
-    return stored_pages(Tables(spark, data_dir), defaults.BOOK_PAGES).select(
+    return extract(
+        stored_pages(Tables(spark, data_dir), defaults.BOOK_PAGES),
         "page_id",
         title_text(defaults.NAME_PROPERTY).alias("name"),
         image_url("cover").alias("cover_url"),
@@ -118,11 +126,11 @@ def invoices_and_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first app that each workflow's nodes name, in the order of the document."""
-    workflows = workflows_of(parsed_exports(spark, data_dir))
+    workflows = workflows_of(parsed_exports(spark, data_dir), ["app"])
     return workflows.select("export_id", "workflow_position", first_non_blank(F.col("nodes.app")).alias("app"))
 
 
 def node_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed node collection of each workflow as rows of key and root id."""
-    nodes = workflows_of(parsed_exports(spark, data_dir)).select("export_id", F.inline_outer("nodes"))
+    nodes = workflows_of(parsed_exports(spark, data_dir), ["root_id"]).select("export_id", F.inline_outer("nodes"))
     return nodes.where(F.col("key").isNotNull()).select("export_id", F.col("key").alias("node_key"), "root_id")

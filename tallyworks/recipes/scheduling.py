@@ -24,7 +24,8 @@ def first_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each contract's first month ends, at the latest with the contract, and how many days it has."""
     last_day = F.least(F.date_sub(F.add_months("start_date", 1), 1), "end_date")
     contracts = _contracts(spark, data_dir).dropna(subset=["start_date", "end_date"])
-    return contracts.select("contract_id", last_day.alias("last_day"), days_inclusive("start_date", last_day).alias("days"))
+    days = days_inclusive("start_date", last_day)
+    return contracts.select("contract_id", last_day.alias("last_day"), days.alias("days"))
 
 
 def daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,15 +15,21 @@ RUNTIME_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column operation takes longer than building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("tallyworks").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("tallyworks")
     if master:
         builder = builder.master(master)
-    return prepare(builder.config(map=dict(settings or {})).getOrCreate())
+    return prepare(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:

@@ -1,15 +1,16 @@
 """Workflows and their nodes, read from the export files of the automation tool."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.json_values import json_elements, json_members, json_scalar
+from tallyworks.functions.json_values import json_elements, json_members, json_scalar, object_schema
 from tallyworks.operators.documents import with_json
 from tallyworks.sources.json_files import read_json_files
 
 EXPORT_SCHEMA = "struct<zaps: array<struct<id: variant, title: variant, status: variant, nodes: variant>>>"
 NODE_FIELDS = ("id", "parent_id", "root_id", "app")
-NODE_SCHEMA = "struct<id: variant, parent_id: variant, root_id: variant, app: variant>"
 
 
 def exports_from_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,13 +29,9 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     return parsed.withColumn("workflows", F.col("_export.zaps")).drop("_export")
 
 
-def workflows_of(parsed: DataFrame, in_document_order: bool = True) -> DataFrame:
-    """One row per workflow, with ``nodes`` as an array of ``position``, ``key`` and the ``NODE_FIELDS``.
-
-    Parsed JSON objects have their members sorted by name. The order in which the nodes were written
-    takes a second reading of the text, which ``in_document_order=False`` saves.
-    """
-    texts = F.from_json("body", "struct<zaps: array<string>>")["zaps"] if in_document_order else F.lit([""])
+def workflows_of(parsed: DataFrame, node_fields: Sequence[str] = NODE_FIELDS) -> DataFrame:
+    """One row per workflow, with its ``nodes_of`` in the order of the document."""
+    texts = F.from_json("body", "struct<zaps: array<string>>")["zaps"]
     listed = F.arrays_zip(F.col("workflows").alias("workflow"), texts.alias("text"))
     rows = parsed.select("export_id", "account_id", F.posexplode(listed).alias("workflow_position", "entry"))
     workflow = F.col("entry.workflow")
@@ -45,27 +42,29 @@ def workflows_of(parsed: DataFrame, in_document_order: bool = True) -> DataFrame
         json_scalar(workflow["id"]).alias("workflow_id"),
         json_scalar(workflow["title"]).alias("title"),
         json_scalar(workflow["status"]).alias("status"),
-        nodes_of(workflow, F.col("entry.text") if in_document_order else None).alias("nodes"),
+        nodes_of(workflow, node_fields, F.col("entry.text")).alias("nodes"),
     )
 
 
-def nodes_of(workflow: Column, text: Column | None = None) -> Column:
-    """The nodes of a parsed workflow, which come keyed in an object, or in an array and then keyed from 1.
+def nodes_of(workflow: Column, fields: Sequence[str] = (), text: Column | None = None) -> Column:
+    """The nodes of a parsed workflow as an array of ``position``, ``key`` and the scalar members ``fields``.
 
-    With the workflow's own JSON ``text``, keyed nodes are put in the order in which they stand there.
+    Nodes come keyed in an object, or in an array, where they are keyed from 1. Parsing sorts the members of an
+    object by name; given the workflow's own JSON ``text``, they are put back in the order they have there.
     """
 
     def node(position: Column, key: Column, value: Column) -> Column:
-        fields = [json_scalar(value[field]).alias(field) for field in NODE_FIELDS]
-        return F.when(value.isNotNull(), F.struct(position.alias("position"), key.alias("key"), *fields))
+        members = [json_scalar(value[field]).alias(field) for field in fields]
+        return F.when(value.isNotNull(), F.struct(position.alias("position"), key.alias("key"), *members))
 
-    keyed = json_members(workflow["nodes"], member=NODE_SCHEMA)
+    schema = object_schema(fields)
+    keyed = json_members(workflow["nodes"], member=schema)
     if text is not None:
         as_written = F.from_json(text, "struct<nodes: map<string, string>>")["nodes"]
         keyed = F.map_zip_with(as_written, keyed, lambda key, written, value: value)
     from_object = F.transform(F.map_entries(keyed), lambda entry, place: node(place, entry["key"], entry["value"]))
     from_array = F.transform(
-        json_elements(workflow["nodes"], element=NODE_SCHEMA),
+        json_elements(workflow["nodes"], element=schema),
         lambda value, place: node(place, (place + 1).cast("string"), value),
     )
     return F.array_compact(F.coalesce(from_array, from_object, F.array()))

@@ -119,7 +119,8 @@ def stream_call_health(
         F.count_if(status.isNull()).alias("unanswered"),
         F.count_if(~status.eqNullSafe(HTTP_OK)).alias("failed"),
     )
-    rates = counts.withColumns({"window_start": F.col("window.start"), "failure_rate": F.col("failed") / F.col("calls")})
+    failure_rate = F.col("failed") / F.col("calls")
+    rates = counts.withColumns({"window_start": F.col("window.start"), "failure_rate": failure_rate})
     catch_up(rates, folder, lambda changed, label: windows.replace(label, changed))
     return windows.read()
 

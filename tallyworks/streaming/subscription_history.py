@@ -38,7 +38,7 @@ def stream_allowance_alerts(
     def update(touched: DataFrame, label: str) -> None:
         with scratch_table(touched, spark) as touched:
             running = touched.select("subscription_id", "version.*").where("active").join(allowed, "subscription_id")
-            usage = with_points(running, ["subscription_id"], links, classes).withColumnRenamed("points", "points_used")
+            usage = with_points(running, links, classes).withColumnRenamed("points", "points_used")
             over = usage.withColumn("points_over", F.col("points_used") - F.col("allowance"))
             alerts.replace(label, over.where(F.col("points_over") > 0), keys=touched)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.numbers import total
 from tallyworks.operators.joins import semi_join_null_safe
 from tallyworks.operators.versions import VERSION_ORDER, filter_live, join_dimensions
-from tallyworks.plans.time_tracking import current_names, hours_report, issue_details
+from tallyworks.plans.time_tracking import current_names, hours_report, issue_details, with_identifier
 from tallyworks.session import concurrently
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.storage import job_folder, materialize, scratch_table
@@ -36,7 +36,7 @@ def stream_hours_spent(
     issues = issue_details(tables)
 
     def upsert(versions: DataFrame, label: str) -> None:
-        named = join_dimensions(versions, names).withColumn("time_entry_id", F.col("id"))
+        named = join_dimensions(with_identifier(versions), names).withColumn("time_entry_id", F.col("id"))
         report.replace(label, hours_report(report.newer_rows(named, VERSION_ORDER), issues, *VERSION_ORDER))
 
     catch_up(filter_live(arrivals or table_stream(tables, "time_entries", folder)), folder, upsert)

@@ -52,10 +52,10 @@ class Ledger:
 
     def settlements(self) -> DataFrame:
         """Per request: ``attempts``, the last ``http_status`` and the ``outcome`` that it stands for."""
-        outcome = F.when(F.col("http_status") == HTTP_OK, "accepted").when(is_transient(), "exhausted")
-        return latest_per_key(self.attempts(), REQUEST_KEY, ["attempt"]).select(
-            *REQUEST_KEY, F.col("attempt").alias("attempts"), "http_status", outcome.otherwise("rejected").alias("outcome")
-        )
+        accepted = F.col("http_status") == HTTP_OK
+        outcome = F.when(accepted, "accepted").when(is_transient(), "exhausted").otherwise("rejected")
+        last = latest_per_key(self.attempts(), REQUEST_KEY, ["attempt"])
+        return last.select(*REQUEST_KEY, F.col("attempt").alias("attempts"), "http_status", outcome.alias("outcome"))
 
     def _attempt(self, requests: DataFrame, transport: Transport, attempt: int) -> None:
         pending = requests.join(self.attempts().where(F.col("attempt") == attempt), REQUEST_KEY, "left_anti")
