@@ -1,25 +1,28 @@
 """Joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import seconds_between, time_slot
 
+# Eight bytes each.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", condition: Column | None = None
 ) -> DataFrame:
-    """An inner or left equi-join, with an optional further ``condition``, whose hot keys Spark can split.
+    """An equi-join, with an optional further ``condition``, whose hot keys Spark can split.
 
     Adaptive execution cuts an oversized join partition into pieces and gives each a copy of the other
     side, but only if both sides come straight from a shuffle. A side that was just grouped or ranked by
     the join key would reuse that partitioning and send the hot key to one task. Passing the keys through
     an expression that leaves them as they are gives each side a shuffle of its own. Spark still
-    broadcasts a side that it finds small enough.
+    broadcasts a side that it finds small enough. Unless the join is inner, only ``left`` can be split.
+
+    To rank by the join key, do so before the join: right after it, Spark would shuffle all rows of the key.
     """
     keys = [on] if isinstance(on, str) else list(on)
     opaque = {key: F.greatest(key, key) for key in keys}
@@ -31,13 +34,23 @@ def skew_join(
     return left.join(right.withColumnsRenamed(renamed), [*same_key, condition], how).drop(*renamed.values())
 
 
-def semi_join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left_semi", condition: Column | None = None
-) -> DataFrame:
+def semi_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
     """A semi or anti join in which null is a key like any other."""
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = reduce(and_, [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()])
-    return left.join(right.withColumnsRenamed(renamed), matches if condition is None else matches & condition, how)
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same_key, how)
+
+
+def prefilter(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Thin out a large table before it is joined with a batch, so that a small batch does not shuffle all of it.
+
+    If the batch has few rows, hashes of its keys are broadcast and only the rows that match one are kept. Otherwise
+    all rows are. Either way the result has every row with a key of the batch, and may have others.
+    """
+    if batch.count() > MAX_BROADCAST_KEYS:
+        return rows
+    wanted = F.broadcast(batch.select(F.xxhash64(*keys).alias("_wanted")))
+    return rows.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
 def in_period(day: Column) -> Column:

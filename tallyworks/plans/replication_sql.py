@@ -32,3 +32,14 @@ REFERENCE_AUDIT = "UNION ALL".join(
         audited("id_sheets.attio_company_id", "(SELECT record_id AS id FROM record_values)", "sheet = 'company_ids'"),
     ]
 )
+
+SORTED_SYNC_LAGS = """
+SELECT source, date_trunc('month', _fivetran_synced)::DATE AS month,
+       list_sort(list(date_diff('microsecond', changed_at, _fivetran_synced) / 1e6)) AS lags
+FROM (
+    SELECT 'time_entries' AS source, updated_at AS changed_at, _fivetran_synced FROM time_entries
+    UNION ALL
+    SELECT 'subscription_history', _fivetran_start, _fivetran_synced FROM subscription_history
+)
+WHERE changed_at IS NOT NULL GROUP BY ALL
+"""

@@ -80,7 +80,7 @@ def issue_details(tables: Tables) -> DataFrame:
 def hours_report(entries: DataFrame, issues: DataFrame, *keep: str) -> DataFrame:
     """Join named entries ``with_identifier`` to ``issue_details``, keeping the further entry columns ``keep``."""
     return skew_join(entries, issues, "identifier", "left").select(
-        F.col("id").alias("time_entry_id"),
+        "time_entry_id",
         "client",
         "task",
         "rounded_hours",
@@ -98,7 +98,7 @@ def hours_spent(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     entries = reported_entries(with_identifier(tables.read("time_entries")), tables)
-    return hours_report(entries, issue_details(tables))
+    return hours_report(entries.withColumnRenamed("id", "time_entry_id"), issue_details(tables))
 
 
 def current_time_names(spark: SparkSession, data_dir: str) -> DataFrame:

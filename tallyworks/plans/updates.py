@@ -40,7 +40,7 @@ from tallyworks.sources.pages import (
     response_fault,
     stored_pages,
 )
-from tallyworks.sources.storage import Location, job_folder, materialize, measured, scratch_folder
+from tallyworks.sources.storage import Location, job_folder, materialize, measured, scratch_folder, scratch_table
 from tallyworks.sources.tables import Tables
 from tallyworks.writeback.calls import Client, RateLimit
 from tallyworks.writeback.ledger import REQUEST_KEY, Ledger
@@ -113,11 +113,11 @@ class WriteBack:
 
     def run(self, tables: Tables, folder: Location, transport: Transport | None = None) -> DataFrame:
         """Send the changes, store their ``outcomes`` and report how many succeeded."""
-        changes = materialize(self.changes(book_pages(tables)))
-        ledger = Ledger(folder / "attempts")
-        ledger.deliver(changes, transport or LoggedReplies(tables.read("page_responses")))
-        outcomes, counts = measured(self.outcomes(changes, ledger), **outcome_counts())
-        stored = (folder / "outcomes").store(outcomes)
+        ledger = Ledger(folder, transport or LoggedReplies(tables.read("page_responses")))
+        with scratch_table(self.changes(book_pages(tables))) as changes:
+            ledger.deliver(changes)
+            outcomes, counts = measured(self.outcomes(changes, ledger), **outcome_counts())
+            stored = (folder / "outcomes").store(outcomes)
         folder.report(**counts.get)
         return stored
 
@@ -283,12 +283,12 @@ def preview_page_updates(spark: SparkSession, data_dir: str, titles: int = 5, co
 
 def _deliver_plan(tables: Tables, folder: Location, transport: Transport, max_attempts: int) -> DataFrame:
     """Deliver each page's most recently planned title and cover; set aside those that do not get through."""
-    changes = materialize(latest_per_key(planned_updates(tables), ["request", "page_id"], ["listed"]))
-    ledger = Ledger(folder / "attempts")
-    ledger.deliver(changes, transport, max_attempts)
+    ledger = Ledger(folder, transport)
     counts = {outcome: F.count_if(F.col("outcome") == outcome) for outcome in ("accepted", "rejected", "exhausted")}
-    settled, seen = measured(ledger.settlements().join(changes, REQUEST_KEY, "left_semi"), **counts)
-    settled = (folder / "outcomes").store(settled)
+    with scratch_table(latest_per_key(planned_updates(tables), ["request", "page_id"], ["listed"])) as changes:
+        ledger.deliver(changes, max_attempts)
+        settled, seen = measured(ledger.settlements().join(changes, REQUEST_KEY, "left_semi"), **counts)
+        settled = (folder / "outcomes").store(settled)
     (folder / "dead_letters").store(settled.where(F.col("outcome") != "accepted"))
     folder.report(**seen.get)
     return settled.drop("payload")

@@ -54,8 +54,9 @@ def next_title_updates(spark: SparkSession, data_dir: str, rows: int = 10) -> Da
 
 def cover_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each distinct cover request once, and return the ledger of what came back."""
-    tables, ledger = Tables(spark, data_dir), Ledger(scratch_folder(spark, "cover_attempts"))
-    ledger.deliver(cover_update().changes(book_pages(tables)), LoggedReplies(tables.read("page_responses")))
+    tables = Tables(spark, data_dir)
+    ledger = Ledger(scratch_folder(spark, "cover_attempts"), LoggedReplies(tables.read("page_responses")))
+    ledger.deliver(cover_update().changes(book_pages(tables)))
     return ledger.attempts().select("page_id", "payload", "http_status", "body")
 
 

@@ -19,6 +19,11 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line behind every column operation takes longer than building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams keep a row of state for every key they have seen, which belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 MAX_CONCURRENT_ACTIONS = 8

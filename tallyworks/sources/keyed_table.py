@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import semi_join_null_safe
+from tallyworks.operators.joins import prefilter, semi_join_null_safe
 from tallyworks.operators.versions import latest_per_key
 from tallyworks.sources.storage import Location, NewFolder, empty_table
 
@@ -74,12 +74,21 @@ class KeyedTable:
         if len(self._since_full_copy()) > self._compact_after:
             self._compact(label)
 
-    def newer_rows(self, versions: DataFrame, order: Sequence[str]) -> DataFrame:
-        """The newest of ``versions`` per key, less those for which the table holds one at least as new."""
+    def read_for(self, batch: DataFrame) -> DataFrame:
+        """At least the stored rows that have a key of ``batch``; see ``prefilter``."""
+        return prefilter(self.read(), batch, self._keys) if self._commits else self._empty
+
+    def newer_rows(self, versions: DataFrame, order: Sequence[str], batch: DataFrame | None = None) -> DataFrame:
+        """The newest of ``versions`` per key, less those for which the table holds a row at least as new.
+
+        ``batch`` can name a frame that has all of their keys and is cheaper to compute.
+        """
+        stored_keys = {key: f"_stored_{key}" for key in self._keys}
+        stored = self.read_for(batch or versions).select(*self._keys, F.struct(*order).alias("_stored"))
+        same_key = [F.col(key) == F.col(other) for key, other in stored_keys.items()]
+        outdated = [*same_key, F.struct(*order) <= F.col("_stored")]
         newest = latest_per_key(versions, self._keys, order)
-        stored = self.read().select(*self._keys, F.struct(*order).alias("_stored"))
-        outdated = F.col("_stored") >= F.struct(*order)
-        return semi_join_null_safe(newest, stored, self._keys, how="left_anti", condition=outdated)
+        return newest.join(stored.withColumnsRenamed(stored_keys), outdated, "left_anti")
 
     def _since_full_copy(self) -> list[Commit]:
         start = max(place for place, commit in enumerate(self._commits) if commit.kind == "full")

@@ -23,7 +23,7 @@ from tallyworks.sources.pages import (
     read_batches,
     unreadable,
 )
-from tallyworks.sources.storage import cached, job_folder, scratch_table
+from tallyworks.sources.storage import cached, job_folder, measured, scratch_table
 from tallyworks.sources.tables import Tables
 from tallyworks.streaming.runner import catch_up, table_stream
 from tallyworks.writeback.calls import TOO_MANY_REQUESTS
@@ -62,7 +62,7 @@ def stream_page_snapshot(
         with cached(batches) as batches:
             (folder / "quarantine" / f"load={label}").store(unreadable(batches))
             listings = pages_of(batches).where(F.col("page_id").isNotNull()).withColumn("listings", F.lit(1))
-            known = snapshot.read().join(listings.select("page_id").distinct(), "page_id", "left_semi")
+            known = snapshot.read_for(listings).join(listings.select("page_id").distinct(), "page_id", "left_semi")
             merged = listings.select(*snapshot.columns).unionByName(known).groupBy("page_id").agg(
                 F.sum("listings").alias("listings"), F.max_by(page, F.struct(*LISTING_ORDER)).alias("page")
             )
@@ -87,16 +87,21 @@ def stream_backfill_titles(
     arrivals: DataFrame | None = None,
     transport: Transport | None = None,
 ) -> DataFrame:
-    """Fill blank book titles as pages land, sending each distinct update once, and append to ``outcomes``."""
+    """Fill blank book titles as pages land, sending each distinct update once, and append to ``outcomes``.
+
+    A rehearsal keeps its progress in a folder of its own, so a later live run still starts at the beginning.
+    """
     tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir, "stream_backfill_titles")
     transport = transport or LoggedReplies(tables.read("page_responses"))
-    backfill, ledger, outcomes = title_backfill(), Ledger(folder / "attempts"), folder / "outcomes"
+    if transport.is_rehearsal:
+        folder = folder / "rehearsal"
+    backfill, ledger, outcomes = title_backfill(), Ledger(folder, transport), folder / "outcomes"
 
     def send(changes: DataFrame, _: str) -> None:
         keys = ["page_id", "book_title"]
         distinct = latest_per_key(changes.withColumn("book_title", F.col("new_value")), keys, ["listed"])
         with scratch_table(distinct.join(outcomes.load(TITLE_OUTCOME_SCHEMA), keys, "left_anti"), spark) as fresh:
-            ledger.deliver(fresh, transport)
+            ledger.deliver(fresh)
             judged = backfill.outcomes(fresh, ledger).select(*keys, "success", "error")
             judged.write.parquet(outcomes.path, mode="append")
 
@@ -147,8 +152,10 @@ def stream_verify_updates(
     verdicts, sightings = KeyedTable(folder / "verdicts", ["response_id"], VERDICT_SCHEMA), folder / "sightings"
 
     def judge(arrived: DataFrame, label: str) -> None:
+        arrived, extent = measured(arrived, first=F.min("slot") - 1, last=F.max("slot") + 1)
         arrived = (sightings / f"load={label}").store(arrived)
-        seen = sightings.load(SIGHTING_SCHEMA)
+        # The bounds reach the scan, which passes over the files of earlier times.
+        seen = sightings.load(SIGHTING_SCHEMA).where(F.col("slot").between(extent.get["first"], extent.get["last"]))
 
         def near_arrivals(rows: DataFrame, slots_after: int) -> DataFrame:
             slots = F.sequence(F.col("slot") - 1, F.col("slot") + slots_after)

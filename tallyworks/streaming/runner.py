@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tallyworks.session import scoped_settings
 from tallyworks.sources.schemas import TABLE_SCHEMAS
 from tallyworks.sources.storage import Location
 from tallyworks.sources.tables import Tables
@@ -14,6 +15,8 @@ CATCH_UP_BATCHES = 3
 MAX_BATCH_BYTES = 256 << 30
 LANDING_FILE_BYTES = 32 << 20
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def table_stream(tables: Tables, name: str, folder: Location) -> DataFrame:
     """The files of a table as a stream with its declared schema, including those that land later.
@@ -36,11 +39,16 @@ def table_stream(tables: Tables, name: str, folder: Location) -> DataFrame:
 def catch_up(stream: DataFrame, folder: Location, apply: Callable[[DataFrame, str], None]) -> None:
     """Hand ``apply`` each batch of new or changed rows, with a label, until nothing more has arrived.
 
-    After a stop the last batch comes again under the same label, so ``apply`` has to be safe to repeat.
+    After a stop the last batch comes again under the same label, so ``apply`` has to be safe to repeat. Spark
+    does not prune a batch's scan by what ``apply`` uses of it, so ``stream`` should hold the needed columns only.
     """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", (folder / "checkpoint").path)
     writer = writer.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
-    query = writer.trigger(availableNow=True).start()
+    # State keeps its first number of partitions for good. Unless one was chosen, go by the cores, not by 200.
+    spark = stream.sparkSession
+    partitions = spark.conf.get(SHUFFLE_PARTITIONS, None) or str(spark.sparkContext.defaultParallelism)
+    with scoped_settings(spark, {SHUFFLE_PARTITIONS: partitions}):
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -36,10 +36,12 @@ def stream_hours_spent(
     issues = issue_details(tables)
 
     def upsert(versions: DataFrame, label: str) -> None:
-        named = join_dimensions(with_identifier(versions), names).withColumn("time_entry_id", F.col("id"))
-        report.replace(label, hours_report(report.newer_rows(named, VERSION_ORDER), issues, *VERSION_ORDER))
+        entries = report.newer_rows(join_dimensions(with_identifier(versions), names), VERSION_ORDER, batch=versions)
+        report.replace(label, hours_report(entries, issues, *VERSION_ORDER))
 
-    catch_up(filter_live(arrivals or table_stream(tables, "time_entries", folder)), folder, upsert)
+    live = filter_live(arrivals or table_stream(tables, "time_entries", folder))
+    needed = ["task_id", "client_id", "rounded_hours", "external_reference", *VERSION_ORDER]
+    catch_up(live.select(F.col("id").alias("time_entry_id"), *needed), folder, upsert)
     return report.read().drop(*VERSION_ORDER)
 
 
@@ -57,10 +59,9 @@ def stream_daily_client_hours(
     totals = KeyedTable(folder / "totals", group, TOTAL_SCHEMA)
 
     def update(versions: DataFrame, label: str) -> None:
-        with scratch_table(entries.newer_rows(versions, VERSION_ORDER).select(*entries.columns)) as newer:
+        with scratch_table(entries.newer_rows(versions, VERSION_ORDER)) as newer:
             stored = entries.read()
-            replaced = stored.join(newer, "id", "left_semi")
-            touched = newer.unionByName(replaced).select(*group).distinct()
+            touched = newer.unionByName(stored.join(newer, "id", "left_semi")).select(*group).distinct()
             remaining = semi_join_null_safe(stored, touched, group).join(newer, "id", "left_anti")
             sums = newer.unionByName(remaining).groupBy(*group)
             sums = sums.agg(F.count("*").alias("entries"), total("rounded_hours").alias("hours"))
@@ -68,5 +69,6 @@ def stream_daily_client_hours(
             totals.replace(label, sums, keys=touched)
             entries.replace(label, newer)
 
-    catch_up(filter_live(arrivals or table_stream(Tables(spark, data_dir), "time_entries", folder)), folder, update)
+    live = filter_live(arrivals or table_stream(Tables(spark, data_dir), "time_entries", folder))
+    catch_up(live.select(*entries.columns), folder, update)
     return totals.read()

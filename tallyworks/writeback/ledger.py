@@ -31,24 +31,26 @@ class Ledger:
 
     Sending is a side effect, and Spark recomputes a frame for every action on it. So replies go straight to
     this table, everything else reads them from here, and an attempt that is here is never made again.
+    Rehearsals have a table of their own, so they do not keep a later live run from sending.
     """
 
-    def __init__(self, folder: Location):
-        self._folder = folder
+    def __init__(self, job_folder: Location, transport: Transport):
+        self._folder = job_folder / ("rehearsed_attempts" if transport.is_rehearsal else "attempts")
+        self._transport = transport
 
     def attempts(self) -> DataFrame:
         return self._folder.load(ATTEMPT_SCHEMA)
 
-    def deliver(self, changes: DataFrame, transport: Transport, max_attempts: int = 1) -> None:
+    def deliver(self, changes: DataFrame, max_attempts: int = 1) -> None:
         """Send each distinct request among ``changes`` until it is settled or has had ``max_attempts``."""
         addressed = changes.where(F.col("page_id").isNotNull())
         requests = addressed.groupBy(*REQUEST_KEY).agg(F.max("listed").alias("listed"))
-        self._attempt(requests, transport, 1)
+        self._attempt(requests, 1)
         for attempt in range(2, max_attempts + 1):
             unsettled = self.attempts().where((F.col("attempt") == attempt - 1) & is_transient())
             if unsettled.isEmpty():
                 break
-            self._attempt(requests.join(unsettled, REQUEST_KEY, "left_semi"), transport, attempt)
+            self._attempt(requests.join(unsettled, REQUEST_KEY, "left_semi"), attempt)
 
     def settlements(self) -> DataFrame:
         """Per request: ``attempts``, the last ``http_status`` and the ``outcome`` that it stands for."""
@@ -57,11 +59,11 @@ class Ledger:
         last = latest_per_key(self.attempts(), REQUEST_KEY, ["attempt"])
         return last.select(*REQUEST_KEY, F.col("attempt").alias("attempts"), "http_status", outcome.alias("outcome"))
 
-    def _attempt(self, requests: DataFrame, transport: Transport, attempt: int) -> None:
+    def _attempt(self, requests: DataFrame, attempt: int) -> None:
         pending = requests.join(self.attempts().where(F.col("attempt") == attempt), REQUEST_KEY, "left_anti")
         blank = empty_table(self._folder.spark, ATTEMPT_SCHEMA)
-        for wave in _waves(pending, transport.wave_size):
-            replies = transport.send(wave, attempt).withColumn("attempt", F.lit(attempt))
+        for wave in _waves(pending, self._transport.wave_size):
+            replies = self._transport.send(wave, attempt).withColumn("attempt", F.lit(attempt))
             rows = replies.unionByName(blank, allowMissingColumns=True).select(*blank.columns)
             rows.write.parquet(self._folder.path, mode="append")
 

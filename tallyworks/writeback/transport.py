@@ -15,9 +15,13 @@ SECONDS_PER_WAVE = 300
 
 
 class Transport(Protocol):
-    """``wave_size`` is how many requests to send before their replies are stored; ``None`` for all at once."""
+    """``wave_size`` is how many requests to send before their replies are stored; ``None`` for all at once.
+
+    ``is_rehearsal`` says that nothing reaches the service, so the attempts must not count as made.
+    """
 
     wave_size: int | None
+    is_rehearsal: bool
 
     def send(self, requests: DataFrame, attempt: int) -> DataFrame:
         """Answer each ``(request, page_id, payload, listed)`` with one row that adds ``http_status`` and ``body``.
@@ -30,6 +34,7 @@ class LoggedReplies:
     """Sends nothing: attempt k at a page is answered by the k-th reply that the response log holds for it."""
 
     wave_size = None
+    is_rehearsal = True
 
     def __init__(self, responses: DataFrame):
         self._updates = responses.where(F.col("request").isin(SET_TITLE, SET_COVER))
@@ -47,6 +52,8 @@ class ClientTransport:
     because payloads set absolute values.
     """
 
+    is_rehearsal = False
+
     def __init__(self, connect: Callable[[], Client], limit: RateLimit = RateLimit()):
         self._connect = connect
         self._limit = limit
@@ -64,6 +71,8 @@ class ClientTransport:
 class PacedReplay(ClientTransport):
     """A rehearsal: goes through the workers, pacing and backoff of a live run, but is answered from the log."""
 
+    is_rehearsal = True
+
     def __init__(self, responses: DataFrame, limit: RateLimit):
         super().__init__(lambda: lambda request: Reply(request["logged_status"], request["logged_body"]), limit)
         self._log = LoggedReplies(responses)

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from tallyworks.session import build_session
+from tests.messy import MessyTables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +27,24 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the generated tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def messy_rows():
+    return MessyTables(seed=1).all()
+
+
+@pytest.fixture(scope="session")
+def messy_dir(spark, messy_rows, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy_rows)
+
+
+@pytest.fixture
+def tables(spark, tmp_path_factory):
+    """Makes a data folder from rows given per table."""
+    return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
+@pytest.fixture
+def output_dir(tmp_path) -> str:
+    return str(tmp_path / "output")

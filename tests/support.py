@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import importlib.util
+import itertools
 import json
 import math
 from collections import Counter
@@ -76,3 +77,26 @@ def assert_matches_sql(frame, data_dir, sql):
 
 def summary_of(output_dir, job):
     return json.loads(Path(output_dir, job, "summary.json").read_text())
+
+
+def physical_plan(frame):
+    """The plan as text; after an action on this very frame, the one that adaptive execution ended with."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Stop(Exception):
+    """Stands for a crash."""
+
+
+def stop_at(monkeypatch, owner, method, call, after=False):
+    """Make the given call of a method raise ``Stop``, before or after it has done its work. Others pass."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def stopping(*arguments, **options):
+        if next(calls) != call:
+            return original(*arguments, **options)
+        if after:
+            original(*arguments, **options)
+        raise Stop
+
+    monkeypatch.setattr(owner, method, stopping)
