@@ -12,11 +12,11 @@ def load_or_fit(folder: Location, fit: Callable[[], PipelineModel | None], retra
 
     Even a new model is read back, so every run scores with the same thing, free of its training summary.
     """
-    pipeline, marker = folder / "pipeline", folder / "pipeline" / "_SAVED"
+    marker = folder / "_SAVED"
     if retrain or not marker.exists():
         model = fit()
         if model is None:
             return None
-        model.write().overwrite().save(pipeline.path)
+        model.write().overwrite().save(folder.path)
         marker.write_text()
-    return PipelineModel.load(pipeline.path)
+    return PipelineModel.load(folder.path)

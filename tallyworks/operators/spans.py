@@ -1,8 +1,8 @@
-"""Snapshots of things that are open over a range of days or weeks."""
+"""Things that last over a range of days or weeks."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.structs import record
@@ -23,3 +23,23 @@ def sum_over_spans(spans: DataFrame, keys: Sequence[str], measures: Sequence[str
     distinct_spans = spans.where(F.col("first") <= F.col("last")).groupBy(*keys, "first", "last").agg(*sums)
     steps = distinct_spans.repartition(*keys).withColumn("step", F.explode(F.sequence("first", "last")))
     return steps.groupBy(*keys, "step").agg(*sums)
+
+
+def merge_periods(periods: DataFrame, key: str) -> DataFrame:
+    """Join the overlapping ranges ``period_start`` to ``period_end`` of each key, so that no day is in two.
+
+    Only the longest range from each day is looked at, which leaves a key no more rows than there are days.
+    """
+    start, end = F.col("period_start"), F.col("period_end")
+    in_order = Window.partitionBy(key).orderBy("period_start")
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        periods.where(start <= end)
+        .groupBy(key, "period_start")
+        .agg(F.max(end).alias("period_end"))
+        .withColumn("_after_gap", start > reached)
+        .withColumn("_stretch", F.count_if("_after_gap").over(in_order))
+        .groupBy(key, "_stretch")
+        .agg(F.min(start).alias("period_start"), F.max(end).alias("period_end"))
+        .drop("_stretch")
+    )

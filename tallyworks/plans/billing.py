@@ -10,6 +10,7 @@ from tallyworks.functions.dates import days_inclusive, month_of
 from tallyworks.functions.numbers import MONEY_TOTAL, money_share, total
 from tallyworks.operators.joins import in_period, skew_join
 from tallyworks.operators.schedules import OK, amortization_schedule
+from tallyworks.operators.spans import merge_periods
 from tallyworks.plans.identity import IdentityChain
 from tallyworks.plans.subscriptions import active_periods
 from tallyworks.plans.time_tracking import project_hours
@@ -69,8 +70,10 @@ def customer_hourly_rate(spark: SparkSession, data_dir: str, as_of: date = defau
     periods = billed_periods(tables).where(F.col("customer_id").isNotNull() & (F.col("period_start") <= as_of))
     billed = periods.groupBy("customer_id").agg(F.sum("amount").alias("billed"))
     projects = project_hours(tables, where=F.col("spent_date") <= as_of)
-    linked = skew_join(IdentityChain.of(tables).links(), projects, "project_id")
-    worked = linked.groupBy("customer_id").agg(F.sum("hours").alias("hours"))
+    portfolios = IdentityChain.of(tables).portfolios()
+    linked = skew_join(portfolios.projects, projects, "project_id")
+    hours = linked.groupBy("portfolio").agg(F.sum("hours").alias("hours"))
+    worked = skew_join(portfolios.members, hours, "portfolio").drop("portfolio")
     customers = billed.join(worked, "customer_id", "left").withColumn("hours", F.zeroifnull("hours"))
     return customers.withColumn("hourly_rate", F.when(F.col("hours") > 0, F.col("billed") / F.col("hours")))
 
@@ -79,12 +82,13 @@ def uncovered_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours per project and month, and the part worked on days that no customer's subscription covered."""
     tables = Tables(spark, data_dir)
     days = project_hours(tables, "spent_date", where=F.col("spent_date").isNotNull())
-    paid = active_periods(tables).select("customer_id", "period_start", "period_end").distinct()
-    cover = skew_join(paid, IdentityChain.of(tables).links(), "customer_id").drop("customer_id").distinct()
+    portfolios = IdentityChain.of(tables).portfolios()
+    paid = merge_periods(skew_join(active_periods(tables), portfolios.members, "customer_id"), "portfolio")
+    cover = merge_periods(skew_join(paid, portfolios.projects, "portfolio"), "project_id")
     matched = skew_join(days, cover, "project_id", "left", condition=in_period(F.col("spent_date")))
-    checked = matched.groupBy(*days.columns).agg((F.count("period_start") == 0).alias("uncovered"))
-    return checked.groupBy("project_id", month_of("spent_date").alias("month")).agg(
+    uncovered = F.col("period_start").isNull()
+    return matched.groupBy("project_id", month_of("spent_date").alias("month")).agg(
         total("hours").alias("hours"),
-        total("entries", F.col("uncovered")).alias("uncovered_entries"),
-        total("hours", F.col("uncovered")).alias("uncovered_hours"),
+        total("entries", uncovered).alias("uncovered_entries"),
+        total("hours", uncovered).alias("uncovered_hours"),
     )

@@ -12,9 +12,25 @@ from pyspark.sql import functions as F
 from tallyworks.functions.text import folded, has_text
 from tallyworks.operators.joins import skew_join
 from tallyworks.plans.crm import publish_companies, publish_email_addresses
+from tallyworks.sources.storage import materialize
 from tallyworks.sources.tables import Tables
 
 
+@dataclass(frozen=True)
+class Portfolios:
+    """Customers and the projects that they reach, without a row for each pair of the two.
+
+    All customers whose email has the same single domain reach the same projects, and share a portfolio. An
+    email with several domains has one of its own. Reports add up per portfolio and hand the sums to its members.
+    """
+
+    members: DataFrame
+    """``customer_id`` and ``portfolio``, once for each customer whose email is in the CRM."""
+
+    projects: DataFrame
+    """Distinct ``portfolio``, ``on_sheet`` and ``project_id``."""
+
+
 @dataclass(frozen=True)
 class IdentityChain:
     """The five tables of the chain.
@@ -46,27 +62,26 @@ class IdentityChain:
         on_sheet = skew_join(self.companies, self.company_sheet, "company_id")
         return skew_join(people, skew_join(on_sheet, self.project_sheet, "linear_customer_id"), "domain")
 
-    def links(self) -> DataFrame:
-        """The distinct ``(customer_id, project_id)`` of ``paths``; repeats go before they can multiply."""
-        people = skew_join(self.customers, self._email_domains(), "email")
-        return skew_join(people, self.domain_projects(), "domain").select("customer_id", "project_id").distinct()
+    def portfolios(self, how: str = "inner") -> Portfolios:
+        """Who reaches which projects, each once. With ``how="left"``, paths that end at a company are kept too."""
+        emails = self.customers.select("email").distinct()
+        addresses = self.addresses.select("email", "domain").distinct()
+        known = materialize(skew_join(addresses, emails, "email", "left_semi"))
+        has_one_domain = F.min("domain") == F.max("domain")
+        name = F.when(has_one_domain, F.concat(F.lit("domain "), F.min("domain")))
+        names = known.groupBy("email").agg(name.otherwise(F.concat(F.lit("email "), "email")).alias("portfolio"))
+        domains = skew_join(known, names, "email").select("portfolio", "domain").distinct()
+        return Portfolios(
+            members=skew_join(self.customers, names, "email").drop("email"),
+            projects=skew_join(domains, self._domain_projects(how), "domain").drop("domain").distinct(),
+        )
 
-    def domain_projects(self, how: str = "inner") -> DataFrame:
-        """Distinct ``(domain, on_sheet, project_id)``. With ``how="left"``, also companies that lead nowhere."""
+    def _domain_projects(self, how: str) -> DataFrame:
+        """Repeats are removed at each step, before they can multiply."""
         on_sheet = skew_join(self.companies, self.company_sheet.dropna().distinct(), "company_id", how)
         tracker_customers = on_sheet.select("domain", "linear_customer_id").distinct()
         projects = skew_join(tracker_customers, self.project_sheet.dropna().distinct(), "linear_customer_id", how)
-        has_sheet_row = F.col("linear_customer_id").isNotNull()
-        return projects.select("domain", has_sheet_row.alias("on_sheet"), "project_id").distinct()
-
-    def reach_of_emails(self) -> DataFrame:
-        """For each customer email in the CRM: ``on_sheet`` (null without a company) and distinct ``projects``."""
-        domains = skew_join(self._email_domains(), self.customers.select("email").distinct(), "email", "left_semi")
-        reached = skew_join(domains, self.domain_projects("left"), "domain", "left").groupBy("email")
-        return reached.agg(F.bool_or("on_sheet").alias("on_sheet"), F.count_distinct("project_id").alias("projects"))
-
-    def _email_domains(self) -> DataFrame:
-        return self.addresses.select("email", "domain").distinct()
+        return projects.select("domain", F.col("linear_customer_id").isNotNull().alias("on_sheet"), "project_id")
 
 
 def customer_projects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,11 +107,15 @@ def identity_chain_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = IdentityChain.of(Tables(spark, data_dir))
     spelling = folded("email").alias("spelling")
     spellings = chain.addresses.select(spelling).distinct().withColumn("has_alike", F.lit(True))
-    reached = skew_join(chain.customers, chain.reach_of_emails(), "email", "left")
+    portfolios = chain.portfolios("left")
+    reach = portfolios.projects.groupBy("portfolio").agg(
+        F.bool_or("on_sheet").alias("on_sheet"), F.count("project_id").alias("projects")
+    )
+    reached = skew_join(chain.customers.join(portfolios.members, "customer_id", "left"), reach, "portfolio", "left")
     customers = skew_join(reached.select("*", spelling), spellings, "spelling", "left")
     stage = (
         F.when(~has_text("email"), "no_email")
-        .when(F.col("projects").isNull(), "no_person")
+        .when(F.col("portfolio").isNull(), "no_person")
         .when(F.col("on_sheet").isNull(), "no_company")
         .when(~F.col("on_sheet"), "no_sheet_row")
         .when(F.col("projects") == 0, "no_project")

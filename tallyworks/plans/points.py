@@ -37,20 +37,21 @@ def chargeable_issues(tables: Tables) -> DataFrame:
     return issues.withColumns({"charged_on": effective_date(), "in_progress": in_progress})
 
 
-def points_per_class(issues: DataFrame) -> DataFrame:
-    """``issues`` and ``points`` per ``CHARGE_CLASS``: at most two rows a day, however large a project is."""
-    in_project = issues.where(F.col("project_id").isNotNull())
-    return in_project.groupBy(*CHARGE_CLASS).agg(F.count("*").alias("issues"), total("estimate").alias("points"))
+def charge(periods: DataFrame, issues: DataFrame, key: str = "project_id") -> DataFrame:
+    """Pair periods with the issues, or sums of issues, of their ``key`` that are charged to them."""
+    return join_period(periods, issues, key, F.col("charged_on"), always=F.col("in_progress"))
 
 
-def charge(periods: DataFrame, issues: DataFrame) -> DataFrame:
-    """Pair periods of projects with the issues, or classes of issues, that are charged to them."""
-    return join_period(periods, issues, "project_id", F.col("charged_on"), always=F.col("in_progress"))
+def daily_points(issues: DataFrame, projects: DataFrame) -> DataFrame:
+    """``issues`` and ``points`` per portfolio and way of charging: two rows a day at most, whatever its size."""
+    per_project = issues.groupBy(*CHARGE_CLASS).agg(F.count("*").alias("issues"), F.sum("estimate").alias("points"))
+    per_portfolio = skew_join(per_project, projects, "project_id").groupBy("portfolio", "charged_on", "in_progress")
+    return per_portfolio.agg(F.sum("issues").alias("issues"), F.sum("points").alias("points"))
 
 
-def with_points(periods: DataFrame, links: DataFrame, classes: DataFrame) -> DataFrame:
-    """Add ``issues`` and ``points`` to distinct periods of customers, counting each issue once per period."""
-    charged = charge(skew_join(periods, links, "customer_id"), classes)
+def with_points(periods: DataFrame, members: DataFrame, days: DataFrame) -> DataFrame:
+    """Add ``issues`` and ``points`` to distinct periods of customers, from their portfolio's ``daily_points``."""
+    charged = charge(skew_join(periods, members, "customer_id"), days, "portfolio")
     with_idle_periods = charged.unionByName(periods, allowMissingColumns=True).groupBy(*periods.columns)
     return with_idle_periods.agg(total("issues").alias("issues"), total("points").alias("points"))
 
@@ -129,8 +130,9 @@ def points_allowance_usage(spark: SparkSession, data_dir: str, as_of: date = def
     """The points each active subscription has used in its period against its allowance, each issue once."""
     tables = Tables(spark, data_dir)
     running = running_subscriptions(tables, as_of).join(allowances(tables), "subscription_id", "left")
-    links, classes = IdentityChain.of(tables).links(), points_per_class(chargeable_issues(tables))
-    return with_points(running, links, classes).select(
+    portfolios = IdentityChain.of(tables).portfolios()
+    days = daily_points(chargeable_issues(tables), portfolios.projects)
+    return with_points(running, portfolios.members, days).select(
         "subscription_id",
         "customer_id",
         "allowance",
@@ -150,7 +152,8 @@ def points_by_billing_period(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["subscription_id", "period_start", "period_end"]
     periods = active_periods(tables).groupBy(*keys).agg(F.max_by("customer_id", TOOK_EFFECT).alias("customer_id"))
     issues = tables.read("issues").withColumns({"charged_on": effective_date(), "in_progress": F.lit(False)})
-    return with_points(periods, IdentityChain.of(tables).links(), points_per_class(issues))
+    portfolios = IdentityChain.of(tables).portfolios()
+    return with_points(periods, portfolios.members, daily_points(issues, portfolios.projects))
 
 
 def points_double_counting(spark: SparkSession, data_dir: str, as_of: date = defaults.AS_OF) -> DataFrame:

@@ -1,8 +1,8 @@
 """Write-backs: filling blank book titles and setting book covers in the page service.
 
 A job sends through the ``transport`` it is given. Without one it is a rehearsal that is answered from the
-logged replies. Its folder holds the ledger of ``attempts``, so a run in the same ``output_dir`` sends only
-what is not there yet.
+logged replies. Its folder holds the ``outcomes``, also as ``csv``, and the ledger of ``attempts``, so a run in
+the same ``output_dir`` sends only what is not there yet.
 """
 
 from collections.abc import Callable, Sequence
@@ -153,7 +153,7 @@ def _run_and_export(
 ) -> DataFrame:
     folder = job_folder(tables.spark, output_dir, write_back.name)
     results = write_back.run(tables, folder, transport).select("page_id", *columns)
-    write_csv(results, folder / "results")
+    write_csv(results, folder / "csv")
     return results
 
 

@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 RUNTIME_SETTINGS = {
     # Split the hot partitions of a join even if the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of a hot key compress well, so their partition looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A document that repeats a member name is still valid JSON.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

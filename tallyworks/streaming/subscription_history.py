@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks import defaults
 from tallyworks.plans.identity import IdentityChain
-from tallyworks.plans.points import chargeable_issues, points_per_class, with_points
+from tallyworks.plans.points import chargeable_issues, daily_points, with_points
 from tallyworks.plans.subscriptions import TOOK_EFFECT, allowances, is_active_on, subscription_versions
 from tallyworks.session import concurrently
 from tallyworks.sources.keyed_table import KeyedTable
@@ -32,13 +32,14 @@ def stream_allowance_alerts(
     """
     tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir, "stream_allowance_alerts")
     alerts = KeyedTable(folder / "alerts", ["subscription_id"], ALERT_SCHEMA)
-    fixed = [allowances(tables), IdentityChain.of(tables).links(), points_per_class(chargeable_issues(tables))]
-    allowed, links, classes = concurrently(spark, materialize, fixed)
+    portfolios = IdentityChain.of(tables).portfolios()
+    fixed = [allowances(tables), portfolios.members, daily_points(chargeable_issues(tables), portfolios.projects)]
+    allowed, members, days = concurrently(spark, materialize, fixed)
 
     def update(touched: DataFrame, label: str) -> None:
         with scratch_table(touched, spark) as touched:
             running = touched.select("subscription_id", "version.*").where("active").join(allowed, "subscription_id")
-            usage = with_points(running, links, classes).withColumnRenamed("points", "points_used")
+            usage = with_points(running, members, days).withColumnRenamed("points", "points_used")
             over = usage.withColumn("points_over", F.col("points_used") - F.col("allowance"))
             alerts.replace(label, over.where(F.col("points_over") > 0), keys=touched)
 

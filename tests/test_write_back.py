@@ -65,7 +65,7 @@ def test_failures_become_rows_and_nothing_is_sent_twice(spark, tables, tmp_path,
     ]
     assert calls_in(log) == ["404", "ignores", "ok", "raises"]
     assert summary_of(output_dir, "backfill_titles") == {"total": 6, "successful": 2, "failed": 4}
-    assert spark.read.csv(f"{output_dir}/backfill_titles/results", header=True).columns == outcomes.columns
+    assert spark.read.csv(f"{output_dir}/backfill_titles/csv", header=True).columns == outcomes.columns
     failures = spark.read.parquet(f"{output_dir}/backfill_titles/attempts").select("failure").dropna()
     assert rows_of(failures) == [("TimeoutError: no answer",)]
 
