@@ -33,6 +33,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         time_tracking.hours_spent,
         time_tracking.current_time_names,
         time_tracking.stale_entry_audit,
+        time_tracking.doubled_hours,
         time_tracking.client_hours_rollup,
         time_tracking.issue_hours_vs_estimate,
         time_tracking.unlinked_hours,
@@ -58,6 +59,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         crm.similar_company_names,
         identity.customer_projects,
         identity.identity_chain_gaps,
+        identity.shadowed_domains,
         sheet_links.suggest_sheet_links,
     ),
     "Subscriptions and points": (
@@ -74,6 +76,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     ),
     "Billing": (
         billing.amortize,
+        billing.short_final_periods,
         billing.revenue_by_month,
         billing.deferred_revenue,
         billing.customer_hourly_rate,

@@ -52,7 +52,9 @@ def best_setting(series: DataFrame) -> tuple[float, float]:
     trials = trials.withColumn("mean", smoothed(F.col("back"), F.col("decay")))
     error = F.abs(F.col("factor") * F.col("mean") - F.get("hours", F.col("back")))
     scores = trials.withColumn("factor", F.explode(F.lit(list(FACTORS)))).groupBy("decay", "factor")
-    best = scores.agg(F.sum(error).cast("float").alias("error")).orderBy("error", "decay", "factor").first()
+    # Single precision makes equal sums tie whatever the order in which they were added up.
+    errors = scores.agg(total(error, is_finite(error)).cast("float").alias("error"))
+    best = errors.orderBy("error", "decay", "factor").first()
     return (best.decay, best.factor) if best else (1.0, 1.0)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks import defaults
+from tallyworks.functions.billing_dates import SHORTEST_MONTH
 from tallyworks.functions.dates import days_inclusive, month_of
 from tallyworks.functions.numbers import MONEY_TOTAL, money_share, total
 from tallyworks.operators.joins import in_period, skew_join
@@ -32,6 +33,16 @@ def amortize(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.select("contract_id", "period_index", "period_start", "period_end", "amount", "status")
 
 
+def short_final_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts whose schedule ends in a few days that are charged like a month, to check before invoicing.
+
+    That happens when a short month has pulled the billing day back for the rest of the term.
+    """
+    days = days_inclusive("period_start", "period_end")
+    short = billed_periods(Tables(spark, data_dir)).where((F.col("period_index") > 0) & (days < SHORTEST_MONTH))
+    return short.select("contract_id", "customer_id", "period_start", "period_end", days.alias("days"), "amount")
+
+
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: the contracts and amounts billed, the totals booked, and the balance still to bill."""
     month = month_of("period_start")

@@ -54,6 +54,11 @@ FROM priced
 
 BILLED_PERIODS = f"SELECT * FROM ({AMORTIZE}) JOIN contracts USING (contract_id) WHERE status = 'ok'"
 
+SHORT_FINAL_PERIODS = f"""
+SELECT contract_id, customer_id, period_start, period_end, (period_end - period_start + 1)::INT AS days, amount
+FROM ({BILLED_PERIODS}) WHERE period_index > 0 AND period_end + 1 < period_start + INTERVAL 1 MONTH
+"""
+
 REVENUE_BY_MONTH = f"""
 SELECT *, (sum(booked - billed) OVER (ORDER BY month))::DECIMAL(28, 2) AS unbilled
 FROM (

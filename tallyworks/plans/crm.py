@@ -22,6 +22,12 @@ def values_of_object(tables: Tables, noun: str) -> DataFrame:
     return tables.read("record_values").join(objects, "record_object_id", "left_semi")
 
 
+def company_domains(tables: Tables) -> DataFrame:
+    """``company_id`` and ``domain`` for all domains of all companies, where the view has only the greatest."""
+    values = values_of_object(tables, "Company").where(F.col("name") == "domains")
+    return explode_json(values, "value", {"domain": "domain"}).select(F.col("record_id").alias("company_id"), "domain")
+
+
 def publish_email_addresses(tables: Tables) -> DataFrame:
     values = tables.read("record_values").where(F.col("name") == "email_addresses")
     addresses = explode_json(values, "value", {"email_address": "email_address", "domain": "email_domain"})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.text import folded, has_text
 from tallyworks.operators.joins import skew_join
-from tallyworks.plans.crm import publish_companies, publish_email_addresses
+from tallyworks.plans.crm import company_domains, publish_companies, publish_email_addresses
 from tallyworks.sources.storage import materialize
 from tallyworks.sources.tables import Tables
 
@@ -127,3 +127,17 @@ def identity_chain_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("stage") == "linked", F.col("projects")).otherwise(0).alias("projects"),
         ((F.col("stage") == "no_person") & F.col("has_alike").isNotNull()).alias("fixable_email"),
     )
+
+
+def shadowed_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Domains of billing customers that a company lists but that link to none, as the view keeps one per company.
+
+    ``customers`` says how many are affected, and ``company_id`` is the least of the ``companies`` to correct.
+    """
+    tables = Tables(spark, data_dir)
+    chain = IdentityChain.of(tables)
+    people = skew_join(chain.customers, chain.addresses.select("email", "domain").distinct(), "email")
+    used = people.groupBy("domain").agg(F.count("*").alias("customers"))
+    listed = company_domains(tables).groupBy("domain")
+    listed = listed.agg(F.count_distinct("company_id").alias("companies"), F.min("company_id").alias("company_id"))
+    return used.join(listed, "domain").join(chain.companies.select("domain").distinct(), "domain", "left_anti")

@@ -1,7 +1,7 @@
 """The links from billing customers to tracker projects as DuckDB SQL."""
 
-from tallyworks.plans.common_sql import folded
-from tallyworks.plans.crm_sql import COMPANIES, EMAIL_ADDRESSES
+from tallyworks.plans.common_sql import folded, scalar
+from tallyworks.plans.crm_sql import ATTRIBUTE_ELEMENTS, COMPANIES, EMAIL_ADDRESSES
 
 PARTIAL_PATHS = f"""
 SELECT customer.id AS customer_id, email, record_id, address.domain, company_id, company_name,
@@ -31,3 +31,11 @@ FROM (
     FROM ({PARTIAL_PATHS}) GROUP BY customer_id, email
 )
 """
+
+SHADOWED_DOMAINS = f"""
+SELECT domain, count(DISTINCT customer_id) AS customers, count(DISTINCT listed.record_id) AS companies,
+       min(listed.record_id) AS company_id
+FROM ({PARTIAL_PATHS}) path JOIN ({ATTRIBUTE_ELEMENTS}) listed ON {scalar("element", "$.domain")} = domain
+WHERE path.company_id IS NULL AND singular_noun = 'Company' AND name = 'domains'
+GROUP BY domain
+"""

@@ -7,11 +7,10 @@ from tallyworks.functions.dates import iso_has_time, iso_has_zone, parse_iso, se
 from tallyworks.functions.numbers import total
 from tallyworks.functions.structs import record
 from tallyworks.functions.text import email_domain, folded, has_text, website_host
-from tallyworks.operators.documents import explode_json
 from tallyworks.operators.joins import skew_join
 from tallyworks.operators.ordered import number_block, with_previous
 from tallyworks.operators.versions import first_per_key, is_live
-from tallyworks.plans.crm import publish_companies, publish_email_addresses, values_of_object
+from tallyworks.plans.crm import company_domains, publish_companies, publish_email_addresses
 from tallyworks.plans.exports import company_rows, contact_email_rows, invoice_rows, meeting_rows, task_rows
 from tallyworks.sources.pages import stored_pages
 from tallyworks.sources.tables import Tables
@@ -60,9 +59,8 @@ def match_company_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A crosswalk from company pages to the CRM companies that list their website's host among their domains."""
     tables = Tables(spark, data_dir)
     sites = company_rows(stored_pages(tables, "companies")).select("page_id", "url").distinct()
-    values = values_of_object(tables, "Company").where(F.col("name") == "domains")
-    hosts = explode_json(values, "value", {"domain": "domain"}).groupBy(folded("domain").alias("host"))
-    hosts = hosts.agg(F.count_distinct("record_id").alias("companies"), F.min("record_id").alias("company_id"))
+    hosts = company_domains(tables).groupBy(folded("domain").alias("host"))
+    hosts = hosts.agg(F.count_distinct("company_id").alias("companies"), F.min("company_id").alias("company_id"))
     matched = skew_join(sites.withColumn("host", website_host("url")), hosts, "host", "left")
     return matched.select("page_id", "url", "host", F.zeroifnull("companies").alias("companies"), "company_id")
 

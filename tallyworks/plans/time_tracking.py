@@ -137,6 +137,16 @@ def stale_entry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def doubled_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identifiers that several live issues share, and the hours that the hours report therefore lists too often."""
+    tables = Tables(spark, data_dir)
+    uses = filter_live(tables.read("issues")).groupBy("identifier").agg(F.count("*").alias("issues"))
+    entries = reported_entries(with_identifier(tables.read("time_entries")), tables)
+    work = entries.groupBy("identifier").agg(F.count("*").alias("entries"), total("rounded_hours").alias("hours"))
+    shared = uses.where(F.col("issues") > 1).join(work, "identifier")
+    return shared.withColumn("excess_hours", F.col("hours") * (F.col("issues") - 1))
+
+
 def client_hours_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported hours by client, month and task name, with subtotals and a grand total, for invoicing.
 

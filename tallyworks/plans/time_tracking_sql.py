@@ -68,6 +68,13 @@ FROM newest LEFT JOIN shown ON shown.id = newest.id
 WHERE newest.fault IS NOT NULL
 """
 
+DOUBLED_HOURS = f"""
+SELECT linear_identifier AS identifier, max(times) AS issues, count(*) AS entries,
+       coalesce(sum(rounded_hours), 0) AS hours, coalesce(sum(rounded_hours * (times - 1)), 0) AS excess_hours
+FROM (SELECT time_entry_id, linear_identifier, rounded_hours, count(*) AS times FROM ({HOURS_SPENT}) GROUP BY ALL)
+WHERE times > 1 GROUP BY ALL
+"""
+
 CLIENT_HOURS_ROLLUP = f"""
 SELECT CASE grouping(client_id, month, task) WHEN 0 THEN 'task' WHEN 1 THEN 'month' WHEN 3 THEN 'client'
        ELSE 'total' END AS level,

@@ -73,10 +73,6 @@ class Location:
         table = self.spark.read.schema(rows.schema).parquet(self.path)
         return table.select(*rows.columns) if partition_by else table
 
-    def is_stored(self) -> bool:
-        """Whether a write to this folder ran to its end."""
-        return (self / "_SUCCESS").exists()
-
     def load(self, schema: str) -> DataFrame:
         """The Parquet table here; an empty one if nothing was written yet."""
         if not self.exists():

@@ -67,22 +67,26 @@ class RateLimit:
     first_backoff: float = 1.0
     max_backoff: float = 60.0
 
+    def backoff(self, failures: int) -> float:
+        """The pause after this many failures in a row. It doubles with each."""
+        return min(self.first_backoff * 2 ** min(failures - 1, 64), self.max_backoff) if failures else 0.0
+
 
 class PacedClient:
     """Holds one worker to its even share of a rate limit, so that the workers need not talk to each other.
 
     Each refusal in a row doubles the pause, unless the service names a longer one. A worker waits a full
     interval before its first call, so a restarted task cannot exceed the share, and a little more the higher
-    its number, so that the workers take turns.
+    its number, so that the workers take turns. One that makes a later ``attempt`` starts with a pause as well.
     """
 
-    def __init__(self, client: Client, limit: RateLimit, clock: Any = time):
+    def __init__(self, client: Client, limit: RateLimit, attempt: int = 1, clock: Any = time):
         task = TaskContext.get()
         turn = task.partitionId() % limit.workers if task else 0
         self._client, self._limit, self._clock = client, limit, clock
         self._interval = limit.workers / limit.per_second
-        self._backoff = 0.0
-        self._ready_at = clock.monotonic() + self._interval + turn / limit.per_second
+        self._refusals = 0
+        self._ready_at = clock.monotonic() + limit.backoff(attempt - 1) + self._interval + turn / limit.per_second
 
     def __call__(self, request: Mapping[str, Any]) -> tuple[int | None, str | None, float]:
         """Send when it is this worker's turn; return status, body and the time of sending."""
@@ -93,11 +97,11 @@ class PacedClient:
         self._ready_at = self._clock.monotonic() + self._interval
         reply = self._client(request)
         if reply.http_status == TOO_MANY_REQUESTS:
-            self._backoff = min(2 * self._backoff or self._limit.first_backoff, self._limit.max_backoff)
-            pause = max(self._backoff, reply.retry_after or 0.0, self._interval)
+            self._refusals += 1
+            pause = max(self._limit.backoff(self._refusals), reply.retry_after or 0.0, self._interval)
             self._ready_at = self._clock.monotonic() + pause
         else:
-            self._backoff = 0.0
+            self._refusals = 0
         return reply.http_status, reply.body, sent_at
 
 

@@ -65,7 +65,7 @@ class ClientTransport:
         connect, limit = self._connect, self._limit
         queues = requests.repartition(limit.workers, "page_id").sortWithinPartitions("listed").drop("listed")
         results = "http_status int, body string, sent_at double"
-        return apply_capturing_errors(queues, lambda: PacedClient(connect(), limit), results)
+        return apply_capturing_errors(queues, lambda: PacedClient(connect(), limit, attempt), results)
 
 
 class PacedReplay(ClientTransport):

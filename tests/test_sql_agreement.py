@@ -1,5 +1,7 @@
 """Every job and recipe that SQL can state returns exactly the columns and rows of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyworks.catalog import JOBS
@@ -15,22 +17,33 @@ SENSITIVE_TO_NO_INPUT = """
     scan_page_batches summarize_outcomes throttled_write_back reference_audit upsert_time_entries
     stream_daily_client_hours stream_call_health subscription_monthly_movement""".split()
 
+CASES = [
+    *[(name, kind) for name in STATED for kind in ("generated", "messy")],
+    *[(name, "empty") for name in SENSITIVE_TO_NO_INPUT],
+]
+
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_generated_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    result = STATED[name](spark, data_dir)
+def compare(spark, job, data_dir):
+    result = job(spark, data_dir)
     plan = physical_plan(result)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    assert_matches_sql(result, data_dir, sql_of(STATED[name]))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_messy_tables(spark, messy_dir, name):
-    assert_matches_sql(STATED[name](spark, messy_dir), messy_dir, sql_of(STATED[name]))
-
-
-@pytest.mark.parametrize("name", SENSITIVE_TO_NO_INPUT)
-def test_on_empty_tables(spark, tmp_path, name):
-    data_dir = write_tables(tmp_path)
-    assert_matches_sql(STATED[name](spark, data_dir), data_dir, sql_of(STATED[name]))
+    assert_matches_sql(result, data_dir, sql_of(job))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, messy_dir, tmp_path_factory):
+    """Runs the selected cases side by side, each in a session of its own. Most of their time goes into planning."""
+    folders = {
+        "generated": str(data_root / "sf0.01"),
+        "messy": messy_dir,
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, spark.newSession(), STATED[case[0]], folders[case[1]]) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_result_equals_its_statement(comparisons, case):
+    comparisons[case].result()

@@ -136,8 +136,10 @@ def test_refusals_double_the_pause_until_a_call_gets_through():
     clock.sleep = lambda seconds: setattr(clock, "now", clock.now + seconds)
     refused, accepted = Reply(429, None), Reply(200, "{}")
     replies = iter([refused, refused, refused, Reply(429, None, retry_after=30), accepted, refused, accepted])
-    client = PacedClient(lambda _: next(replies), RateLimit(4, 2, first_backoff=1, max_backoff=3), clock)
+    limit = RateLimit(per_second=4, workers=2, first_backoff=1, max_backoff=3)
+    client = PacedClient(lambda _: next(replies), limit, clock=clock)
     assert [client({})[2] for _ in range(7)] == [0.5, 1.5, 3.5, 6.5, 36.5, 37.0, 38.0]
+    assert PacedClient(lambda _: accepted, limit, attempt=3, clock=clock)({})[2] == 40.5
 
 
 def test_the_http_client_patches_the_page_and_returns_refusals(monkeypatch):
