@@ -1,9 +1,10 @@
 """Finding all texts that are at most two edits apart, without comparing all pairs.
 
-Each distinct text gets signatures such that two near texts are certain to share one. Only texts that do
-are compared, so the result is exact.
+Each distinct text gets signatures such that two near texts are certain to share one, and few others do. Only
+texts that share one are compared, so the result is exact.
 """
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -15,42 +16,34 @@ from tallyworks.sources.storage import materialize
 MAX_EDITS = 2
 LONG_TEXT = 40
 PIECES = 8
+CROWDED_SIGNATURE = 64
 COPIES_PER_CHUNK = 512
 
 
-def near_texts(texts: DataFrame) -> DataFrame:
-    """From distinct ``(id, text)``: ``(id, other_id, distance)`` for each near pair, the lesser id first."""
-    spread = texts.repartition(_task_count(texts), "id")
-    signed = _deletion_signatures(spread).unionByName(_piece_signatures(spread))
-    matches = signed.alias("one").join(signed.alias("other"), "signature").where(F.col("one.id") < F.col("other.id"))
-    candidates = matches.select("one.id", F.col("other.id").alias("other_id")).distinct()
-    others = texts.select(F.col("id").alias("other_id"), F.col("text").alias("other_text"))
-    both = skew_join(skew_join(candidates, texts.select("id", "text"), "id"), others, "other_id")
-    distance = F.levenshtein("text", "other_text", MAX_EDITS)
-    return both.select("id", "other_id", distance.alias("distance")).where(F.col("distance") >= 0)
-
-
 def near_rows(rows: DataFrame) -> DataFrame:
-    """Like ``near_texts`` for rows that may share a text. Copies are matched once and then multiplied out.
+    """From ``(id, text)``: ``(id, other_id, distance)`` for each near pair, the lesser id first.
 
-    The copies of a text are cut into chunks, so the pairs of a very common text come from many tasks.
+    Copies of a text are matched once and then multiplied out. They are cut into chunks for that, so the pairs
+    of a very common text come from many tasks.
     """
     rows = materialize(rows.select("id", "text"))
     texts = rows.groupBy("text").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     texts = materialize(texts.withColumn("chunks", F.ceil(F.col("copies") / COPIES_PER_CHUNK)))
     equal = texts.where(F.col("copies") > 1).select("id", F.col("id").alias("other_id"), F.lit(0).alias("distance"))
-    text_pairs = near_texts(texts).unionByName(equal)
+    text_pairs = _near_texts(texts.select("id", "text")).unionByName(equal)
 
     copies = skew_join(rows.withColumnRenamed("id", "row"), texts, "text")
     other_copies = copies.select(
         F.col("id").alias("other_id"), F.pmod(F.hash("row"), "chunks").alias("chunk"), F.col("row").alias("other_row")
     )
     tiles = skew_join(text_pairs, texts.select(F.col("id").alias("other_id"), "chunks"), "other_id")
-    tiles = skew_join(copies.select("id", "row"), tiles, "id")
-    tiles = tiles.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    pairs = tiles.repartition(_task_count(rows), "other_id", "chunk").join(other_copies, ["other_id", "chunk"])
-    return pairs.where((F.col("distance") > 0) | (F.col("row") < F.col("other_row"))).select(
-        F.least("row", "other_row").alias("id"), F.greatest("row", "other_row").alias("other_id"), "distance"
+    return (
+        skew_join(copies.select("id", "row"), tiles, "id")
+        .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .repartition(_task_count(rows), "other_id", "chunk")
+        .join(other_copies, ["other_id", "chunk"])
+        .where((F.col("distance") > 0) | (F.col("row") < F.col("other_row")))
+        .select(F.least("row", "other_row").alias("id"), F.greatest("row", "other_row").alias("other_id"), "distance")
     )
 
 
@@ -59,22 +52,54 @@ def _task_count(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def _near_texts(texts: DataFrame) -> DataFrame:
+    signed = _signatures(texts)
+    matches = signed.alias("one").join(signed.alias("other"), "signature").where(F.col("one.id") < F.col("other.id"))
+    candidates = matches.select("one.id", F.col("other.id").alias("other_id")).distinct()
+    both = skew_join(skew_join(candidates, texts, "id"), texts.toDF("other_id", "other_text"), "other_id")
+    distance = F.levenshtein("text", "other_text", MAX_EDITS)
+    return both.select("id", "other_id", distance.alias("distance")).where(F.col("distance") >= 0)
+
+
+def _signatures(texts: DataFrame) -> DataFrame:
+    """``(id, signature)`` for texts of any length.
+
+    Long texts that share boilerplate crowd onto the same signatures. Those on one differ only in the pieces that
+    it leaves out, so these pieces are signed in turn, as a shorter text in the ``context`` of that signature.
+    """
+    parts, work = [], texts.withColumn("context", F.lit(0).cast("bigint"))
+    while True:
+        spread = work.repartition(_task_count(work), "id")
+        parts.append(_deletion_signatures(spread))
+        if work.where(F.length("text") > LONG_TEXT).isEmpty():
+            return reduce(DataFrame.unionByName, parts)
+        pieces = _piece_signatures(spread)
+        use = pieces.groupBy("signature").agg(F.count("*").alias("texts"), F.bool_or("own_cut").alias("is_cut"))
+        shared = materialize(skew_join(pieces, use.where((F.col("texts") > 1) & F.col("is_cut")), "signature"))
+        crowded = F.col("texts") > CROWDED_SIGNATURE
+        parts.append(shared.where(~crowded).select("id", "signature"))
+        work = shared.where(crowded).select("id", F.col("left_out").alias("text"), F.col("signature").alias("context"))
+
+
+def _between(start: Column, end: Column) -> Column:
+    """The part of ``text`` from one offset up to another."""
+    return F.substr("text", start + 1, end - start)
+
+
 def _deletion_signatures(texts: DataFrame) -> DataFrame:
     """Everything that up to two deletions leave of a short text.
 
     Texts that share such a remainder are at most four edits apart, so a common word such as "Ltd" brings
     no crowd of candidates together.
     """
-    text, length = F.col("text"), F.length("text")
-    first, second = F.col("first"), F.col("second")
-    between = F.substr(text, first + 1, second - first - 1)
-    remainder = F.concat(F.left(text, first - 1), between, F.substr(text, second + 1))
-    # Positions past the end delete nothing, which yields the single deletions and the text itself.
+    first, second, length = F.col("first"), F.col("second"), F.length("text")
+    remainder = F.concat(F.left("text", first), _between(first + 1, second), F.substr("text", second + 2))
+    # Offsets past the end delete nothing, which yields the single deletions and the text itself.
     return (
         texts.where(length <= LONG_TEXT + MAX_EDITS)
-        .withColumn("first", F.explode(F.sequence(F.lit(1), length + 1)))
-        .withColumn("second", F.explode(F.sequence(first + 1, F.greatest(length, first) + 1)))
-        .select("id", F.xxhash64(remainder).alias("signature"))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), length)))
+        .withColumn("second", F.explode(F.sequence(first + 1, F.greatest(length, first + 1))))
+        .select("id", F.xxhash64("context", remainder).alias("signature"))
     )
 
 
@@ -83,21 +108,27 @@ def _piece_signatures(texts: DataFrame) -> DataFrame:
 
     Cut the shorter of two near texts into pieces: the edits touch at most two. What lies before those is
     the same in both texts, as is what lies after, and what lies between has moved by at most one place.
+    ``own_cut`` marks the signatures that a text has as the shorter of the two.
     """
-    text, length = F.col("text"), F.length("text")
+    length, shorter, moved = F.length("text"), F.col("shorter"), F.col("moved")
 
-    def start_of(piece: Column) -> Column:
-        return F.floor(F.col("shorter") * piece / PIECES).cast("int")
+    def offset(piece: Column) -> Column:
+        return F.floor(shorter * piece / PIECES).cast("int")
 
-    edited_pieces = F.lit([list(pair) for pair in combinations(range(PIECES), 2)])
     first, second = F.col("edited")[0], F.col("edited")[1]
-    before = F.left(text, start_of(first))
-    between = F.substr(text, start_of(first + 1) + F.col("moved") + 1, start_of(second) - start_of(first + 1))
-    after = F.right(text, F.col("shorter") - start_of(second + 1))
+    first_start, first_end = offset(first), offset(first + 1) + moved
+    second_start, second_end = offset(second) + moved, offset(second + 1) + length - shorter
+    kept = F.left("text", first_start), _between(first_end, second_start), _between(second_end, length)
     return (
         texts.where(length > LONG_TEXT)
         .withColumn("shorter", F.explode(F.sequence(length - MAX_EDITS, length)))
-        .withColumn("edited", F.explode(edited_pieces))
+        .withColumn("edited", F.explode(F.lit([list(pair) for pair in combinations(range(PIECES), 2)])))
         .withColumn("moved", F.explode(F.lit([-1, 0, 1])))
-        .select("id", F.xxhash64("shorter", "edited", before, between, after).alias("signature"))
+        .where((moved == 0) | (second > first + 1))
+        .select(
+            "id",
+            F.xxhash64("context", "shorter", "edited", *kept).alias("signature"),
+            F.concat(_between(first_start, first_end), _between(second_start, second_end)).alias("left_out"),
+            ((shorter == length) & (moved == 0)).alias("own_cut"),
+        )
     )

@@ -1,6 +1,8 @@
 import random
 from itertools import combinations
 
+import pytest
+
 from tallyworks.operators import edit_distance
 from tallyworks.plans.crm import similar_company_names
 from tallyworks.plans.crm_sql import COMPANIES
@@ -24,7 +26,9 @@ def all_near_pairs(texts):
     ]
 
 
-def test_no_near_pair_is_missed_at_any_length(spark, monkeypatch):
+@pytest.mark.parametrize("crowd", [1, 64], ids=["always refined", "seldom refined"])
+def test_no_near_pair_is_missed_at_any_length(spark, monkeypatch, crowd):
+    monkeypatch.setattr(edit_distance, "CROWDED_SIGNATURE", crowd)
     monkeypatch.setattr(edit_distance, "COPIES_PER_CHUNK", 4)
     chance, letters = random.Random(3), "abé 🚧"
 
@@ -40,6 +44,12 @@ def test_no_near_pair_is_missed_at_any_length(spark, monkeypatch):
     assert_same_rows(rows_of(found), all_near_pairs(texts))
 
 
+def test_shared_boilerplate_brings_no_crowd_onto_one_signature(spark):
+    text = "concat('The Worshipful Company of Long Names and Sons, branch ', left(md5(string(id)), 8)) AS text"
+    signatures = edit_distance._signatures(spark.range(300).selectExpr("id", text))
+    assert signatures.groupBy("signature").count().where(f"count > {edit_distance.CROWDED_SIGNATURE}").isEmpty()
+
+
 def test_similar_company_names_equal_comparing_all_pairs(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     names = [(key, name.strip(" ").lower()) for key, name, _ in run_sql(data_dir, COMPANIES)[1] if name]
