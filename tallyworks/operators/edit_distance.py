@@ -52,8 +52,13 @@ def _task_count(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def _never_broadcast(signatures: DataFrame) -> DataFrame:
+    """Spark takes exploded rows to be no larger than their source, but there are hundreds of signatures per text."""
+    return signatures.hint("merge")
+
+
 def _near_texts(texts: DataFrame) -> DataFrame:
-    signed = _signatures(texts)
+    signed = _never_broadcast(_signatures(texts))
     matches = signed.alias("one").join(signed.alias("other"), "signature").where(F.col("one.id") < F.col("other.id"))
     candidates = matches.select("one.id", F.col("other.id").alias("other_id")).distinct()
     both = skew_join(skew_join(candidates, texts, "id"), texts.toDF("other_id", "other_text"), "other_id")
@@ -73,7 +78,7 @@ def _signatures(texts: DataFrame) -> DataFrame:
         parts.append(_deletion_signatures(spread))
         if work.where(F.length("text") > LONG_TEXT).isEmpty():
             return reduce(DataFrame.unionByName, parts)
-        pieces = _piece_signatures(spread)
+        pieces = _never_broadcast(_piece_signatures(spread))
         use = pieces.groupBy("signature").agg(F.count("*").alias("texts"), F.bool_or("own_cut").alias("is_cut"))
         shared = materialize(skew_join(pieces, use.where((F.col("texts") > 1) & F.col("is_cut")), "signature"))
         crowded = F.col("texts") > CROWDED_SIGNATURE

@@ -27,8 +27,11 @@ class Portfolios:
     members: DataFrame
     """``customer_id`` and ``portfolio``, once for each customer whose email is in the CRM."""
 
+    domains: DataFrame
+    """Distinct ``portfolio`` and ``domain``."""
+
     projects: DataFrame
-    """Distinct ``portfolio``, ``on_sheet`` and ``project_id``."""
+    """Distinct ``portfolio`` and ``project_id``."""
 
 
 @dataclass(frozen=True)
@@ -62,8 +65,8 @@ class IdentityChain:
         on_sheet = skew_join(self.companies, self.company_sheet, "company_id")
         return skew_join(people, skew_join(on_sheet, self.project_sheet, "linear_customer_id"), "domain")
 
-    def portfolios(self, how: str = "inner") -> Portfolios:
-        """Who reaches which projects, each once. With ``how="left"``, paths that end at a company are kept too."""
+    def portfolios(self) -> Portfolios:
+        """Who reaches which projects. Repeats are removed at each step, before they can multiply."""
         emails = self.customers.select("email").distinct()
         addresses = self.addresses.select("email", "domain").distinct()
         known = materialize(skew_join(addresses, emails, "email", "left_semi"))
@@ -71,18 +74,15 @@ class IdentityChain:
         name = F.when(has_one_domain, F.concat(F.lit("domain "), F.min("domain")))
         names = known.groupBy("email").agg(name.otherwise(F.concat(F.lit("email "), "email")).alias("portfolio"))
         domains = skew_join(known, names, "email").select("portfolio", "domain").distinct()
+        on_sheet = skew_join(self.companies, self.company_sheet.distinct(), "company_id")
+        accounts = skew_join(domains, on_sheet, "domain").select("portfolio", "linear_customer_id").distinct()
+        projects = skew_join(accounts, self.project_sheet.dropna().distinct(), "linear_customer_id")
         return Portfolios(
             members=skew_join(self.customers, names, "email").drop("email"),
-            projects=skew_join(domains, self._domain_projects(how), "domain").drop("domain").distinct(),
+            domains=domains,
+            projects=projects.select("portfolio", "project_id").distinct(),
         )
 
-    def _domain_projects(self, how: str) -> DataFrame:
-        """Repeats are removed at each step, before they can multiply."""
-        on_sheet = skew_join(self.companies, self.company_sheet.dropna().distinct(), "company_id", how)
-        tracker_customers = on_sheet.select("domain", "linear_customer_id").distinct()
-        projects = skew_join(tracker_customers, self.project_sheet.dropna().distinct(), "linear_customer_id", how)
-        return projects.select("domain", F.col("linear_customer_id").isNotNull().alias("on_sheet"), "project_id")
-
 
 def customer_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete path from a billing customer to a tracker project, repeats included."""
@@ -99,6 +99,19 @@ def customer_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _reach(chain: IdentityChain, portfolios: Portfolios) -> DataFrame:
+    """For each portfolio that has a company: whether one is ``on_sheet``, and the number of ``projects``."""
+    listed = chain.company_sheet.dropna().select("company_id", F.lit(True).alias("listed")).distinct()
+    domains = chain.companies.join(listed, "company_id", "left").groupBy("domain")
+    domains = domains.agg((F.count("listed") > 0).alias("on_sheet"))
+    return (
+        skew_join(portfolios.domains, domains, "domain")
+        .unionByName(portfolios.projects, allowMissingColumns=True)
+        .groupBy("portfolio")
+        .agg(F.bool_or("on_sheet").alias("on_sheet"), F.count("project_id").alias("projects"))
+    )
+
+
 def identity_chain_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each billing customer's chain breaks, since the points reports drop such customers silently.
 
@@ -107,10 +120,8 @@ def identity_chain_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = IdentityChain.of(Tables(spark, data_dir))
     spelling = folded("email").alias("spelling")
     spellings = chain.addresses.select(spelling).distinct().withColumn("has_alike", F.lit(True))
-    portfolios = chain.portfolios("left")
-    reach = portfolios.projects.groupBy("portfolio").agg(
-        F.bool_or("on_sheet").alias("on_sheet"), F.count("project_id").alias("projects")
-    )
+    portfolios = chain.portfolios()
+    reach = _reach(chain, portfolios)
     reached = skew_join(chain.customers.join(portfolios.members, "customer_id", "left"), reach, "portfolio", "left")
     customers = skew_join(reached.select("*", spelling), spellings, "spelling", "left")
     stage = (

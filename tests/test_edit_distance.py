@@ -6,7 +6,7 @@ import pytest
 from tallyworks.operators import edit_distance
 from tallyworks.plans.crm import similar_company_names
 from tallyworks.plans.crm_sql import COMPANIES
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, physical_plan, rows_of, run_sql
 
 
 def within(one, other, edits):
@@ -56,5 +56,6 @@ def test_similar_company_names_equal_comparing_all_pairs(spark, data_root):
     expected = all_near_pairs([(key, name) for key, name in names if name])
     found = similar_company_names(spark, data_dir)
     assert found.dtypes == [("company_id", "bigint"), ("other_company_id", "bigint"), ("distance", "int")]
+    assert "SortMergeJoin [signature" in physical_plan(found)
     assert {distance for _, _, distance in expected} == {0, 1, 2}
     assert_same_rows(rows_of(found), expected)
