@@ -34,6 +34,7 @@ def _options(job: Job) -> list[inspect.Parameter]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, with an option for each parameter of its function."""
     parser = argparse.ArgumentParser(prog="tallyworks", description="Run a job or recipe.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in {**JOBS, **RECIPES}.items():

@@ -46,6 +46,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
+    """Elapsed microseconds, as a whole number."""
     return (seconds_between(start, end) * 1_000_000).cast("bigint")
 
 
@@ -65,10 +66,12 @@ def effective_date() -> Column:
 
 
 def iso_has_time(text: Column) -> Column:
+    """Whether valid ISO 8601 text goes on after the date."""
     return F.length(text) > ISO_DATE_LENGTH
 
 
 def iso_has_zone(text: Column) -> Column:
+    """Whether valid ISO 8601 text ends in ``Z`` or an offset."""
     time = F.substr(text, F.lit(ISO_DATE_LENGTH + 1))
     return time.endswith("Z") | time.contains("+") | time.contains("-")
 

@@ -15,10 +15,12 @@ def object_schema(members: Iterable[str]) -> str:
 
 
 def is_object(value: Column | str, path: str = "$") -> Column:
+    """Whether there is an object at ``path``; never null."""
     return F.try_variant_get(value, path, ANY_OBJECT).isNotNull()
 
 
 def is_array(value: Column | str, path: str = "$") -> Column:
+    """Whether there is an array at ``path``; never null."""
     return json_elements(value, path, ANY_OBJECT).isNotNull()
 
 

@@ -14,6 +14,7 @@ def total(value: Column | str, where: Column | None = None) -> Column:
 
 
 def is_finite(value: Column) -> Column:
+    """Whether a double is neither infinite nor NaN, which Spark orders above infinity."""
     return F.abs(value) < float("inf")
 
 

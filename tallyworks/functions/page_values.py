@@ -23,6 +23,7 @@ TEXT_TYPES = ("title", "rich_text")
 
 
 def typed_property(content: Column) -> Column:
+    """The JSON of one property, read with the ``PROPERTY_SCHEMA``."""
     return F.try_variant_get(content, "$", PROPERTY_SCHEMA)
 
 
@@ -39,14 +40,17 @@ def leaf_value(typed: Column, leaf: str) -> Column:
 
 
 def property_leaf(name: str, leaf: str, properties: Column | str = "properties") -> Column:
+    """The ``leaf_value`` of the property with this name."""
     return leaf_value(page_property(name, properties), leaf)
 
 
 def title_text(name: str, properties: Column | str = "properties") -> Column:
+    """The first fragment of a property's title."""
     return property_leaf(name, "title.plain_text", properties)
 
 
 def rich_text(name: str, properties: Column | str = "properties") -> Column:
+    """The first fragment of a property's rich text."""
     return property_leaf(name, "rich_text.plain_text", properties)
 
 
@@ -57,6 +61,7 @@ def first_text(name: str) -> Column:
 
 
 def property_count(properties: Column | str = "properties") -> Column:
+    """How many properties a page has, empty ones included."""
     return F.coalesce(F.array_size(F.map_keys(properties)), F.lit(0))
 
 

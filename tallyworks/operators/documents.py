@@ -46,7 +46,7 @@ def with_json_member(rows: DataFrame, name: str, text: str, member: str) -> Data
     """Add the column ``name``: the scalar that the JSON object in the column ``text`` holds under ``member``.
 
     Most such objects are a few plain strings, led by the wanted one. A regular expression proves those valid
-    and reads them several times faster than the parser, which is left with the rest.
+    and reads them in less than half the time of the parser, which is left with the rest.
     """
     key = re.escape(member)
     flat_object = rf'\A\{{"{key}":"({PLAIN_TEXT})"(?:,"(?!{key}"){PLAIN_TEXT}":"{PLAIN_TEXT}"){{0,15}}\}}\z'

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import seconds_between, time_slot
 
-# Eight bytes each.
+# A key is broadcast as a hash of eight bytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
 

@@ -16,10 +16,12 @@ BLOCK_SECONDS = 3600
 
 
 def number_block(number: Column | str) -> Column:
+    """The block of a whole number: 65,536 consecutive ones share it."""
     return F.shiftright(number, BLOCK_BITS)
 
 
 def time_block(timestamp: str) -> Column:
+    """The block of a timestamp: its hour."""
     return time_slot(F.col(timestamp), BLOCK_SECONDS)
 
 

@@ -23,6 +23,7 @@ def is_live() -> Column:
 
 
 def filter_live(rows: DataFrame) -> DataFrame:
+    """The rows whose deleted flag is false. The test reaches the Parquet scan."""
     return rows.where(is_live())
 
 

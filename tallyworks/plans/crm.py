@@ -29,12 +29,14 @@ def company_domains(tables: Tables) -> DataFrame:
 
 
 def publish_email_addresses(tables: Tables) -> DataFrame:
+    """Replace the view ``email_addresses`` and return it. Nothing is trimmed, folded or de-duplicated."""
     values = tables.read("record_values").where(F.col("name") == "email_addresses")
     addresses = explode_json(values, "value", {"email_address": "email_address", "domain": "email_domain"})
     return replace_view(addresses.select("record_id", "email_address", "domain"), "email_addresses")
 
 
 def publish_companies(tables: Tables) -> DataFrame:
+    """Replace the view ``companies`` and return it. Name and domain are chosen independently of each other."""
     attributes = {"company_name": ("name", "value"), "domain": ("domains", "domain")}
     records = pivot_attributes(values_of_object(tables, "Company"), "record_id", attributes)
     return replace_view(records.withColumnRenamed("record_id", "company_id"), "companies")

@@ -30,20 +30,24 @@ def company_rows(pages: DataFrame) -> DataFrame:
 
 
 def invoice_rows(pages: DataFrame) -> DataFrame:
+    """The number of each invoice page, as it was typed."""
     return extract(pages, "page_id", title_text("Invoice Number").alias("invoice_number"))
 
 
 def contact_email_slots(pages: DataFrame) -> DataFrame:
+    """A ``Primary`` and a ``Secondary`` row for each contact page, filled or not."""
     email_types = ["Primary", "Secondary"]
     wide = pages.select("page_id", *[property_leaf(f"{kind} Email", "email").alias(kind) for kind in email_types])
     return wide.unpivot("page_id", email_types, "email_type", "email")
 
 
 def contact_email_rows(pages: DataFrame) -> DataFrame:
+    """The ``contact_email_slots`` that hold any text."""
     return contact_email_slots(pages).where(has_text("email"))
 
 
 def meeting_rows(pages: DataFrame) -> DataFrame:
+    """Event id, start and end of each meeting page that has an event id, even an empty one."""
     meetings = extract(
         pages,
         "page_id",
@@ -55,6 +59,7 @@ def meeting_rows(pages: DataFrame) -> DataFrame:
 
 
 def task_rows(pages: DataFrame) -> DataFrame:
+    """The issue identifier and issue id of each task page, as text."""
     return extract(
         pages, "page_id", rich_text("Issue Identifier").alias("identifier"), rich_text("Issue ID").alias("issue_id")
     )

@@ -102,10 +102,10 @@ def customer_projects(spark: SparkSession, data_dir: str) -> DataFrame:
 def _reach(chain: IdentityChain, portfolios: Portfolios) -> DataFrame:
     """For each portfolio that has a company: whether one is ``on_sheet``, and the number of ``projects``."""
     listed = chain.company_sheet.dropna().select("company_id", F.lit(True).alias("listed")).distinct()
-    domains = chain.companies.join(listed, "company_id", "left").groupBy("domain")
-    domains = domains.agg((F.count("listed") > 0).alias("on_sheet"))
+    companies = chain.companies.join(listed, "company_id", "left")
+    company_reach = companies.groupBy("domain").agg((F.count("listed") > 0).alias("on_sheet"))
     return (
-        skew_join(portfolios.domains, domains, "domain")
+        skew_join(portfolios.domains, company_reach, "domain")
         .unionByName(portfolios.projects, allowMissingColumns=True)
         .groupBy("portfolio")
         .agg(F.bool_or("on_sheet").alias("on_sheet"), F.count("project_id").alias("projects"))

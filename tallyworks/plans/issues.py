@@ -21,6 +21,7 @@ SUNDAY = 6
 
 
 def live_issues(tables: Tables) -> DataFrame:
+    """The issues that are not deleted, with their id as ``issue_id``."""
     return filter_live(tables.read("issues")).withColumnRenamed("id", "issue_id")
 
 

@@ -64,6 +64,7 @@ def billed_projects(tables: Tables, chain: IdentityChain, as_of: date, order: Se
 
 
 def tracker_report(tables: Tables, chain: IdentityChain, as_of: date) -> DataFrame:
+    """The rows of ``points_tracker``, from a chain whose views are already published."""
     return charge(billed_projects(tables, chain, as_of, BY_CREATION), chargeable_issues(tables)).select(
         "company_name",
         "company_id",
@@ -84,6 +85,7 @@ def tracker_report(tables: Tables, chain: IdentityChain, as_of: date) -> DataFra
 
 
 def status_report(tables: Tables, chain: IdentityChain, as_of: date) -> DataFrame:
+    """The rows of ``subscription_status``, from a chain whose views are already published."""
     rows = charge(billed_projects(tables, chain, as_of, BY_EFFECT), chargeable_issues(tables)).select(
         F.col("identifier").alias("Linear Issue ID"),
         F.col("state_name").alias("Issue Status"),
@@ -97,6 +99,7 @@ def status_report(tables: Tables, chain: IdentityChain, as_of: date) -> DataFram
 
 
 def status_totals(report: DataFrame) -> DataFrame:
+    """The points of a status report per status; null for a status without any estimate."""
     return report.groupBy("Issue Status").agg(F.sum("Points Assigned").alias("Points Assigned"))
 
 

@@ -30,6 +30,7 @@ def subscription_versions(history: DataFrame) -> DataFrame:
 
 
 def is_active() -> Column:
+    """Whether the status of a version is exactly ``active``; never null."""
     return F.col("status").eqNullSafe("active")
 
 

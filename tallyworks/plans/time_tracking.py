@@ -32,7 +32,7 @@ def current_names(tables: Tables) -> dict[str, DataFrame]:
 def with_identifier(entries: DataFrame) -> DataFrame:
     """Add ``identifier``: that of the issue which the entry's external reference points to.
 
-    Done before versions are ranked, this spares the shuffles the reference's much longer text.
+    Done before versions are ranked, this keeps the much longer JSON text out of the shuffles.
     """
     return with_json_member(entries, "identifier", "external_reference", "id")
 

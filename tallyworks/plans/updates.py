@@ -23,6 +23,7 @@ from tallyworks.functions.page_values import (
     title_payload,
     title_text,
 )
+from tallyworks.functions.structs import record
 from tallyworks.functions.text import has_text, quoted
 from tallyworks.operators.flatten import flatten, property_column
 from tallyworks.operators.joins import skew_join
@@ -55,6 +56,7 @@ REHEARSAL_LIMIT = RateLimit(per_second=50_000, workers=8, first_backoff=0.001, m
 
 
 def book_pages(tables: Tables) -> DataFrame:
+    """Every listing of a book page in the response log."""
     return stored_pages(tables, defaults.BOOK_PAGES)
 
 
@@ -64,7 +66,7 @@ def needs_backfill(target: Column, source: Column) -> Column:
 
 
 def _candidate(request: str, old_value: Column, new_value: Column) -> Column:
-    return F.struct(F.lit(request).alias("request"), old_value.alias("old_value"), new_value.alias("new_value"))
+    return record(request=request, old_value=old_value, new_value=new_value)
 
 
 def _title_candidate(target: str, source: str) -> Column:
@@ -76,7 +78,7 @@ def _cover_candidate(url_property: str) -> Column:
 
 
 def _changes(pages: DataFrame, candidates: Sequence[Column], target: str = defaults.NAME_PROPERTY) -> DataFrame:
-    """One row per listing and update that it needs, with the ``payload``. Only titles are spared when filled."""
+    """One row per listing and update that it needs, with the ``payload``. Covers are always rewritten."""
     rows = pages.withColumn("candidates", F.array(*candidates))
     rows = rows.select("page_id", F.struct(*LISTING_ORDER).alias("listed"), F.inline_outer("candidates"))
     is_title, value = F.col("request") == SET_TITLE, F.col("new_value")
@@ -128,6 +130,7 @@ def outcome_counts() -> dict[str, Column]:
 
 
 def title_backfill(target: str = defaults.NAME_PROPERTY, source: str = defaults.BOOK_TITLE_PROPERTY) -> WriteBack:
+    """Copy the property ``source`` into the title property ``target`` where that is blank."""
     candidate = _title_candidate(target, source)
     is_set = title_text(target, "reply.properties").eqNullSafe(F.col("new_value"))
     error = response_fault("reply").when(~is_set, "Name not set in response")
@@ -135,6 +138,7 @@ def title_backfill(target: str = defaults.NAME_PROPERTY, source: str = defaults.
 
 
 def cover_update(url_property: str = defaults.COVER_PROPERTY) -> WriteBack:
+    """Make the image that a URL property names the cover, also on pages that have it already."""
     candidate = _cover_candidate(url_property)
     is_set = image_type("reply.cover").eqNullSafe("external")
     error = response_fault("reply").when(~is_set, "Cover not set in response")
@@ -142,6 +146,7 @@ def cover_update(url_property: str = defaults.COVER_PROPERTY) -> WriteBack:
 
 
 def flat_cover_update(url_property: str = defaults.COVER_PROPERTY) -> WriteBack:
+    """Like ``cover_update``, but from the flattened table and without looking at the body of the reply."""
     columns = ["cover.external.url", property_column(url_property, "url")]
     candidate = _candidate(SET_COVER, *map(quoted, columns))
     error = F.when(~F.col("http_status").eqNullSafe(HTTP_OK), response_fault("reply"))

@@ -30,5 +30,6 @@ def write_csv(rows: DataFrame, folder: Location) -> DataFrame:
 
 
 def read_csv(folder: Location, schema: StructType | str) -> DataFrame:
+    """Read what ``write_csv`` wrote. Values may span lines, so each file is read by one task."""
     reader = folder.spark.read.schema(schema).options(**DIALECT)
     return reader.options(multiLine=True, nullValue=NULL_MARKER).csv(folder.path)

@@ -85,6 +85,7 @@ def unreadable(batches: DataFrame) -> DataFrame:
 
 
 def listed_pages(responses: DataFrame, page_set: str | None = None) -> DataFrame:
+    """The pages in the readable listings among ``responses``, which may be a stream."""
     return pages_of(read_batches(responses, page_set))
 
 

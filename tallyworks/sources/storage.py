@@ -93,6 +93,7 @@ class NewFolder(Location):
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows that Spark knows to be empty, so that it drops joins and unions with it."""
     fields = StructType.fromDDL(schema).fields
     return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
 

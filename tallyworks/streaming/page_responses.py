@@ -151,7 +151,7 @@ def stream_verify_updates(
     folder = job_folder(spark, output_dir, "stream_verify_updates")
     verdicts, sightings = KeyedTable(folder / "verdicts", ["response_id"], VERDICT_SCHEMA), folder / "sightings"
 
-    def judge(arrived: DataFrame, label: str) -> None:
+    def update(arrived: DataFrame, label: str) -> None:
         arrived, extent = measured(arrived, first=F.min("slot") - 1, last=F.max("slot") + 1)
         arrived = (sightings / f"load={label}").store(arrived)
         # The bounds reach the scan, which passes over the files of earlier times.
@@ -177,5 +177,5 @@ def stream_verify_updates(
         title_text(defaults.NAME_PROPERTY, "page.properties").alias("title"),
         image_url("page.cover").alias("cover_url"),
     )
-    catch_up(accepted, folder, judge)
+    catch_up(accepted, folder, update)
     return verdicts.read()

@@ -22,6 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Reply(NamedTuple):
+    """What the service answered, and for how many seconds it asked to be left alone, if it did."""
+
     http_status: int | None
     body: str | None
     retry_after: float | None = None

@@ -12,8 +12,8 @@ from tallyworks.sources.schemas import TABLE_SCHEMAS
 from tallyworks.writeback.ledger import Ledger
 from tallyworks.writeback.transport import ClientTransport
 from tests.builders import book, day, issue, linked_customer, listing, reply, response, subscription, version
+from tests.service import FAST, calls_in, service
 from tests.support import arrow_table, assert_matches_sql, rows_of, sql_of, stop_at
-from tests.test_write_back import FAST, calls_in, service
 
 
 @pytest.fixture

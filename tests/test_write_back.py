@@ -1,9 +1,7 @@
-"""Sending updates. The service is played by functions that run in the tasks and note their calls in files."""
+"""Sending updates: what is sent, how often and how fast, and what becomes of failures."""
 
 import io
-import json
 import urllib.error
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -12,31 +10,9 @@ from tallyworks.plans import updates
 from tallyworks.writeback.calls import HttpClient, PacedClient, RateLimit, Reply
 from tallyworks.writeback.transport import ClientTransport
 from tests.builders import book, listing, reply
+from tests.service import FAST, calls_in, service
 from tests.support import Stop, assert_same_rows, rows_of, stop_at, summary_of
 
-FAST = RateLimit(per_second=1000, workers=2, first_backoff=0.001)
-
-
-def service(log: Path):
-    """Sets titles, except on pages whose id says how the call goes wrong."""
-
-    def call(request):
-        with open(log, "a") as calls:
-            calls.write(request["page_id"] + "\n")
-        if request["page_id"] == "raises":
-            raise TimeoutError("no answer")
-        if request["page_id"].isdigit():
-            return Reply(int(request["page_id"]), "{}")
-        sent = json.loads(request["payload"])["properties"]["Name"]["title"][0]["text"]["content"]
-        title = "other" if request["page_id"] == "ignores" else sent
-        return Reply(200, json.dumps({"properties": {"Name": {"title": [{"plain_text": title}]}}}))
-
-    return lambda: call
-
-
-def calls_in(log: Path):
-    return sorted(log.read_text().split()) if log.exists() else []
-
 
 def untitled(*page_ids):
     return [listing(1, *[book(page_id, title="Title") for page_id in page_ids])]
@@ -82,6 +58,15 @@ def test_a_stopped_run_resumes_with_the_unsent_waves(spark, tables, tmp_path, ou
     assert calls_in(log) == page_ids
 
 
+def test_a_lost_worker_costs_repeated_calls_but_no_outcome(spark, tables, tmp_path, output_dir):
+    log, page_ids = tmp_path / "calls", [*(f"page-{number}" for number in range(9)), "crashes"]
+    transport = ClientTransport(service(log), FAST)
+    outcomes = updates.backfill_titles(spark, tables(page_responses=untitled(*page_ids)), output_dir, transport)
+    assert_same_rows(rows_of(outcomes.select("page_id", "success")), [(page_id, True) for page_id in page_ids])
+    assert calls_in(log).count("crashes") == 2
+    assert spark.read.parquet(f"{output_dir}/backfill_titles/attempts").count() == len(page_ids)
+
+
 def test_a_rehearsal_does_not_keep_a_later_live_run_from_sending(spark, tables, tmp_path, output_dir):
     log, data_dir = tmp_path / "calls", tables(page_responses=untitled("ok"))
     assert rows_of(updates.backfill_titles(spark, data_dir, output_dir).select("error")) == [("No response",)]
