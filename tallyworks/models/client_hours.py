@@ -16,10 +16,12 @@ from tallyworks.sources.tables import Tables
 WINDOW_MONTHS = 12
 BACKTEST_MONTHS = 3
 
-# The settings tried: the weight of a month against the one after it, and a factor on the weighted mean.
-# Hours come in bursts, so the guess with the least absolute error lies somewhat below the mean.
+# The settings tried: the weight of a month against the one after it, a factor on the weighted mean for growth, and
+# hours taken off it. Work comes in bursts, so the guess with the least absolute error lies a little below the mean.
 DECAYS = (0.0, 0.3, 0.5, 0.7, 0.85, 1.0)
-FACTORS = (0.6, 0.7, 0.8, 0.9, 1.0, 1.1)
+FACTORS = (0.8, 0.9, 1.0, 1.1, 1.2)
+OFFSETS = (0.0, 1.0, 2.0, 3.0, 5.0)
+PLAIN_MEAN = {"decay": 1.0, "factor": 1.0, "offset": 0.0}
 
 
 def monthly_series(entries: DataFrame, month: date) -> DataFrame:
@@ -45,17 +47,28 @@ def smoothed(back: Column, decay: Column) -> Column:
     return F.when(is_finite(mean * max(FACTORS)) & (mean > 0), mean).otherwise(0.0)
 
 
-def best_setting(series: DataFrame) -> tuple[float, float]:
-    """The decay and factor that would have forecast the last few months of the history best."""
-    trials = series.withColumn("back", F.explode(F.sequence(F.lit(1), F.lit(BACKTEST_MONTHS))))
-    trials = trials.where(F.col("age") > F.col("back")).withColumn("decay", F.explode(F.lit(list(DECAYS))))
-    trials = trials.withColumn("mean", smoothed(F.col("back"), F.col("decay")))
-    error = F.abs(F.col("factor") * F.col("mean") - F.get("hours", F.col("back")))
-    scores = trials.withColumn("factor", F.explode(F.lit(list(FACTORS)))).groupBy("decay", "factor")
-    # Single precision makes equal sums tie whatever the order in which they were added up.
-    errors = scores.agg(total(error, is_finite(error)).cast("float").alias("error"))
-    best = errors.orderBy("error", "decay", "factor").first()
-    return (best.decay, best.factor) if best else (1.0, 1.0)
+def adjusted(mean: Column, factor: Column | float, offset: Column | float) -> Column:
+    """The forecast that a smoothed mean gives."""
+    return F.greatest(mean * factor - offset, F.lit(0.0))
+
+
+def best_setting(series: DataFrame) -> dict[str, float]:
+    """The ``decay``, ``factor`` and ``offset`` that would have forecast the last few months of the history best."""
+    error = F.abs(adjusted(F.col("mean"), F.col("factor"), F.col("offset")) - F.get("hours", F.col("back")))
+    best = (
+        series.withColumn("back", F.explode(F.sequence(F.lit(1), F.lit(BACKTEST_MONTHS))))
+        .where(F.col("age") > F.col("back"))
+        .withColumn("decay", F.explode(F.lit(list(DECAYS))))
+        .withColumn("mean", smoothed(F.col("back"), F.col("decay")))
+        .withColumn("factor", F.explode(F.lit(list(FACTORS))))
+        .withColumn("offset", F.explode(F.lit(list(OFFSETS))))
+        .groupBy(*PLAIN_MEAN)
+        # Single precision makes equal sums tie whatever the order in which they were added up.
+        .agg(total(error, is_finite(error)).cast("float").alias("error"))
+        .orderBy("error", *PLAIN_MEAN)
+        .first()
+    )
+    return {name: best[name] for name in PLAIN_MEAN} if best else PLAIN_MEAN
 
 
 def forecast_client_hours(
@@ -69,17 +82,18 @@ def forecast_client_hours(
     folder = job_folder(spark, output_dir, "forecast_client_hours")
     entries = current_entries(Tables(spark, data_dir).read("time_entries"))
     with scratch_table(monthly_series(entries, month)) as series:
-        decay, factor = best_setting(series)
+        setting = best_setting(series)
+        mean = smoothed(F.lit(0), F.lit(setting["decay"]))
         forecasts, quality = measured(
             series.select(
                 "client_id",
                 F.col("hours")[1].alias("last_month_hours"),
                 F.col("hours")[0].alias("actual_hours"),
-                (factor * smoothed(F.lit(0), F.lit(decay))).alias("forecast_hours"),
+                adjusted(mean, setting["factor"], setting["offset"]).alias("forecast_hours"),
             ),
             absolute_error=F.sum(F.abs(F.col("forecast_hours") - F.col("actual_hours"))),
             baseline_error=F.sum(F.abs(F.col("last_month_hours") - F.col("actual_hours"))),
         )
         stored = (folder / "forecasts").store(forecasts)
-    folder.report(decay=decay, factor=factor, **quality.get)
+    folder.report(**setting, **quality.get)
     return stored
