@@ -10,6 +10,9 @@ from tallyworks.functions.dates import seconds_between, time_slot
 # A key is broadcast as a hash of eight bytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# Beyond this many rows, a key on the right of a left join counts as hot.
+MAX_MATCHES = 10_000
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", condition: Column | None = None
@@ -34,6 +37,19 @@ def skew_join(
     return left.join(right.withColumnsRenamed(renamed), [*same_key, condition], how).drop(*renamed.values())
 
 
+def fan_out_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A left join in which a key may be hot on the right as well.
+
+    A count of the right side's keys tells. If one is hot, the matches come from an inner join, of which both
+    sides can be split, and the rows without a match are added in a second pass.
+    """
+    uses = right.where(F.col(key).isNotNull()).groupBy(key).count()
+    if uses.where(F.col("count") > MAX_MATCHES).isEmpty():
+        return skew_join(left, right, key, "left")
+    unmatched = skew_join(left, uses, key, "left_anti")
+    return skew_join(left, right, key).unionByName(unmatched, allowMissingColumns=True)
+
+
 def semi_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
     """A semi or anti join in which null is a key like any other."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -7,7 +7,7 @@ from tallyworks.functions.dates import day_of, month_of, week_of
 from tallyworks.functions.numbers import total
 from tallyworks.functions.text import has_text
 from tallyworks.operators.documents import with_json_member
-from tallyworks.operators.joins import skew_join
+from tallyworks.operators.joins import fan_out_left_join, skew_join
 from tallyworks.operators.versions import (
     DELETED,
     SYNCED,
@@ -79,7 +79,7 @@ def issue_details(tables: Tables) -> DataFrame:
 
 def hours_report(entries: DataFrame, issues: DataFrame, *keep: str) -> DataFrame:
     """Join named entries ``with_identifier`` to ``issue_details``, keeping the further entry columns ``keep``."""
-    return skew_join(entries, issues, "identifier", "left").select(
+    return fan_out_left_join(entries, issues, "identifier").select(
         "time_entry_id",
         "client",
         "task",

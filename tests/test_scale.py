@@ -4,16 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators import joins
-from tallyworks.operators.joins import prefilter, skew_join
+from tallyworks.operators.joins import fan_out_left_join, prefilter, skew_join
 from tallyworks.operators.versions import latest_per_key
 from tallyworks.plans.exports import task_rows
 from tallyworks.plans.issues import team_cycle_issues
 from tallyworks.plans.time_tracking import hours_spent
+from tallyworks.plans.time_tracking_sql import HOURS_SPENT
 from tallyworks.session import scoped_settings
 from tallyworks.sources import tables as table_sources
 from tallyworks.sources.pages import listed_pages
 from tallyworks.sources.tables import Tables
-from tests.support import physical_plan
+from tests.support import assert_matches_sql, physical_plan
 
 # With these, Spark treats kilobytes as it would treat gigabytes.
 AS_IF_LARGE = {
@@ -43,6 +44,19 @@ def test_a_hot_key_is_split_even_against_a_side_that_was_just_ranked(spark, how)
     assert "skew=true" in physical_plan(split) and "skew=true" not in physical_plan(plain)
 
 
+def test_a_key_that_is_hot_on_the_right_of_a_left_join_is_split(spark):
+    matches = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS fact")
+    rows = spark.createDataFrame([(0,), (0,), (1,), (3,), (None,)], "key bigint")
+    counts = fan_out_left_join(rows, matches, "key").agg(F.count("*"), F.count_if(F.col("fact") != 0))
+    assert tuple(counts.collect()[0]) == (60_003, 60_001)
+    assert "skew=true" in physical_plan(counts)
+
+
+def test_the_hours_report_is_the_same_when_identifiers_count_as_hot(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_MATCHES", 1)
+    assert_matches_sql(hours_spent(spark, messy_dir), messy_dir, HOURS_SPENT)
+
+
 def test_the_keys_of_a_batch_are_broadcast_only_while_they_are_few(spark, monkeypatch):
     assert prefilter(spark.range(100), spark.range(5), ["id"]).count() == 5
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 4)
