@@ -69,7 +69,8 @@ def property_values(
 ) -> DataFrame:
     """One column of the flattened pages, for a property that is named at run time."""
     column = property_column(name, leaf)
-    return flatten(stored_pages(Tables(spark, data_dir)), [column]).select("page_set", "page_id", quoted(column))
+    flat = flatten(stored_pages(Tables(spark, data_dir)), [column])
+    return flat.select("page_set", "page_id", quoted(column).alias("value"))
 
 
 def contact_email_columns_as_rows(spark: SparkSession, data_dir: str) -> DataFrame:

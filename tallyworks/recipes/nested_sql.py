@@ -31,7 +31,7 @@ NUMBERED_INVOICES = f"SELECT * FROM ({EXPORT_INVOICES}) WHERE invoice_number IS
 TASKS_WITH_IDENTIFIER = f"SELECT * FROM ({EXPORT_TASKS}) WHERE identifier <> ''"
 
 PROPERTY_VALUES = f"""
-SELECT page_set, page_id, {leaf("remoteImageUrl", "url")} AS "properties.remoteImageUrl.url" FROM ({LISTED_PAGES})
+SELECT page_set, page_id, {leaf("remoteImageUrl", "url")} AS value FROM ({LISTED_PAGES})
 """
 
 CONTACT_EMAIL_COLUMNS_AS_ROWS = CONTACT_EMAIL_SLOTS

@@ -38,8 +38,8 @@ def open_issues_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def issues_with_headings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The issues under spreadsheet headings, which may hold spaces and dots."""
-    headings = {"identifier": "Issue ID", "title": "Title", "estimate": "Est. Points", "due_date": "Due On"}
+    """The issues under spreadsheet headings, which may hold spaces."""
+    headings = {"identifier": "Issue ID", "title": "Title", "estimate": "Points Assigned", "due_date": "Due On"}
     return Tables(spark, data_dir).read("issues").select(*headings).toDF(*headings.values())
 
 

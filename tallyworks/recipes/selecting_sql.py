@@ -15,7 +15,7 @@ SELECT id AS issue_id, identifier, title, due_date FROM issues WHERE {LIVE} AND
 """
 
 ISSUES_WITH_HEADINGS = """
-SELECT identifier AS "Issue ID", title AS "Title", estimate AS "Est. Points", due_date AS "Due On" FROM issues
+SELECT identifier AS "Issue ID", title AS "Title", estimate AS "Points Assigned", due_date AS "Due On" FROM issues
 """
 
 ENTRIES_WITH_DELAY = f"""

@@ -1,6 +1,7 @@
 """Jobs that keep stored results current as rows arrive.
 
 A job takes the streaming DataFrame ``arrivals``, by default the files of its source table, works through what
-has arrived, and returns the stored result. Run again with the same ``output_dir``, it goes on where it stopped.
+has arrived, and returns the stored result. Run again with the same ``output_dir``, it goes on where it stopped;
+what is stored there belongs to one set of parameters, so others need another folder.
 Replicated rows can be weeks late and all of them count, so no job sets a watermark.
 """
