@@ -51,16 +51,20 @@ def upsert_time_entries(
     """Keep the table ``current``, with the newest version of every time entry, by merging load after load.
 
     The ``boundaries`` cut the rows into loads by their arrival. Deleted versions are kept with their flag,
-    and a late row never replaces a newer one, so neither the order of loads nor a repeat matters. The last
-    load is still open: it is named after its size, and merged again once it has grown.
+    and a late row never replaces a newer one, so neither the order of loads nor a repeat matters. A load is
+    open until a row beyond its end has arrived: so long, it is named after its size and merged again as it grows.
     """
     versions = Tables(spark, data_dir).read("time_entries")
     folder = job_folder(spark, output_dir, "upsert_time_entries")
     table = KeyedTable(folder / "current", ["id"], TABLE_SCHEMAS["time_entries"])
     for since, until in pairwise([None, *sorted(boundaries), None]):
+        name = f"{since or 'start'}_to_{until or 'now'}"
+        if table.has(name):
+            continue
         load = versions.where(F.col(SYNCED) >= since) if since else versions
         load = load.where(F.col(SYNCED) < until) if until else load
-        merge_load(table, f"{since or 'start'}_to_{until or f'row_{load.count()}'}", load)
+        is_open = until is None or versions.where(F.col(SYNCED) >= until).isEmpty()
+        merge_load(table, f"{name}_{load.count()}_rows" if is_open else name, load)
     return table.read()
 
 

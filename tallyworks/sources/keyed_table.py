@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,12 +21,12 @@ class Commit(NamedTuple):
     label: str
 
     def marker(self) -> str:
-        return f"{self.number:012d}.{self.kind}.{self.folder}.{self.label}"
+        return f"{self.number:012d}.{self.kind}.{self.folder}.{quote(self.label, safe='')}"
 
     @classmethod
     def from_marker(cls, name: str) -> "Commit":
         number, kind, folder, label = name.split(".", 3)
-        return cls(int(number), kind, folder, label)
+        return cls(int(number), kind, folder, unquote(label))
 
 
 class KeyedTable:

@@ -35,7 +35,10 @@ class Ledger:
     """
 
     def __init__(self, job_folder: Location, transport: Transport):
-        self._folder = job_folder / ("rehearsed_attempts" if transport.is_rehearsal else "attempts")
+        live = job_folder / "attempts"
+        if transport.is_rehearsal and live.exists():
+            raise ValueError(f"A rehearsal would overwrite the outcomes of the live run in {job_folder.path}")
+        self._folder = job_folder / "rehearsed_attempts" if transport.is_rehearsal else live
         self._transport = transport
 
     def attempts(self) -> DataFrame:

@@ -62,10 +62,11 @@ def test_a_stopped_upsert_resumes_with_the_first_unmerged_load(spark, messy_dir,
     assert len(list(Path(output_dir, "upsert_time_entries", "current", "commits").glob("0*"))) == 3
 
 
-def test_the_open_load_is_merged_again_when_it_has_grown(spark, tables, output_dir):
+@pytest.mark.parametrize("boundary", [date(2025, 1, 1), date(2025, 7, 1)], ids=["last load", "end not reached"])
+def test_an_open_load_is_merged_again_when_it_has_grown(spark, tables, output_dir, boundary):
     versions = [version(1, 1, notes="first"), version(1, 2, deleted=True)]
-    upsert_time_entries(spark, tables(time_entries=versions[:1]), output_dir)
-    current = upsert_time_entries(spark, tables(time_entries=versions), output_dir)
+    upsert_time_entries(spark, tables(time_entries=versions[:1]), output_dir, [boundary])
+    current = upsert_time_entries(spark, tables(time_entries=versions), output_dir, [boundary])
     assert rows_of(current.select("notes", "_fivetran_deleted")) == [(None, True)]
 
 

@@ -61,10 +61,10 @@ def test_commits_replace_and_remove_all_rows_of_a_key(spark, tmp_path):
     assert rows_of(table.read()) == []
     table.replace("first", rows(("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5)))
     table.replace("second", rows(("a", 6), (None, 7)), keys=rows(("a", 0), ("b", 0)))
-    table.replace("third", rows(("a", 8), ("a", 8)))
+    table.replace("2025/06/30 12:00", rows(("a", 8), ("a", 8)))
     reopened = KeyedTable(Location(spark, tmp_path), ["key"], SCHEMA)
     assert_same_rows(rows_of(reopened.read()), [("a", 8), ("a", 8), (None, 7), ("c", 5)])
-    assert reopened.has("second") and not reopened.has("fourth")
+    assert reopened.has("second") and reopened.has("2025/06/30 12:00") and not reopened.has("fourth")
 
 
 def test_a_stop_during_a_commit_leaves_the_previous_table(spark, tmp_path, monkeypatch):

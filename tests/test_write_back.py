@@ -67,11 +67,13 @@ def test_a_lost_worker_costs_repeated_calls_but_no_outcome(spark, tables, tmp_pa
     assert spark.read.parquet(f"{output_dir}/backfill_titles/attempts").count() == len(page_ids)
 
 
-def test_a_rehearsal_does_not_keep_a_later_live_run_from_sending(spark, tables, tmp_path, output_dir):
+def test_a_rehearsal_neither_blocks_nor_overwrites_a_live_run(spark, tables, tmp_path, output_dir):
     log, data_dir = tmp_path / "calls", tables(page_responses=untitled("ok"))
     assert rows_of(updates.backfill_titles(spark, data_dir, output_dir).select("error")) == [("No response",)]
     live = updates.backfill_titles(spark, data_dir, output_dir, ClientTransport(service(log), FAST))
     assert rows_of(live.select("success")) == [(True,)] and calls_in(log) == ["ok"]
+    with pytest.raises(ValueError, match="live run"):
+        updates.backfill_titles(spark, data_dir, output_dir)
 
 
 def test_no_client_is_made_when_no_page_qualifies(spark, tables):
