@@ -16,6 +16,9 @@ from tallyworks.sources.storage import job_folder
 
 SHOWN_ROWS = 20
 
+# "none" suits jobs that keep tables of their own, of which the result would be one more copy.
+RESULT_FORMATS = ("parquet", "csv", "none")
+
 # How to read a job parameter, by its type. Any other is given as the ``module:name`` of an object.
 OPTION_STYLES: dict[Any, dict[str, Any]] = {
     str: {},
@@ -43,7 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--data-dir", required=True, help="folder of the source tables")
         command.add_argument("--output-dir", help="where to write; without it, the first rows are shown")
-        command.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="of the result")
+        command.add_argument("--format", choices=RESULT_FORMATS, default="parquet", help="of the stored result")
         command.add_argument("--master", help="Spark master, unless spark-submit names one")
         for option in _options(job):
             if option.name != "output_dir":
@@ -67,5 +70,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     folder = job_folder(spark, arguments.output_dir, job.__name__) / "result"
     if arguments.format == "csv":
         write_csv(result, folder)
-    else:
+    elif arguments.format == "parquet":
         folder.store(result)

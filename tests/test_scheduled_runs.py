@@ -95,6 +95,11 @@ def test_the_command_line_passes_parameters_and_stores_the_result(spark, messy_d
     assert set(stored.collect()) == in_march != by_default
 
 
+def test_the_command_line_can_leave_the_writing_to_the_job(spark, messy_dir, output_dir):
+    cli.main(["export_tasks", "--data-dir", messy_dir, "--output-dir", output_dir, "--format", "none"])
+    assert sorted(path.name for path in Path(output_dir, "export_tasks").glob("[!.]*")) == ["csv", "summary.json"]
+
+
 def test_the_command_line_lists_every_job():
     listed = cli.build_parser().format_help()
     assert all(name in listed for name in JOBS)
