@@ -119,13 +119,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return scratch_folder(rows.sparkSession, "step").store(rows)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and also return aggregates of the rows, taken in the same pass."""
     rows, observation = measured(rows, **measures)
     return materialize(rows), observation.get
 
 
-def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+def measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates to ``rows`` that the first action on them fills in."""
     observation = Observation()
     return rows.observe(observation, *[value.alias(name) for name, value in measures.items()]), observation

@@ -44,9 +44,9 @@ def sql_of(job):
 def run_sql(data_dir, sql):
     """The columns, with Spark's names for their types, and the rows of a query over a data folder."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = database.sql(sql)
         types = [str(kind).lower() for kind in result.types]
         return list(zip(result.columns, [DUCKDB_TYPES.get(kind, kind) for kind in types])), result.fetchall()
