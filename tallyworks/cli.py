@@ -5,7 +5,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from typing import Any
 
 from tallyworks.catalog import JOBS, Job
@@ -13,21 +13,28 @@ from tallyworks.recipes.catalog import RECIPES
 from tallyworks.session import build_session
 from tallyworks.sources.csv_files import write_csv
 from tallyworks.sources.storage import job_folder
+from tallyworks.sources.views import publish_view
 
 SHOWN_ROWS = 20
 
 # "none" suits jobs that keep tables of their own, of which the result would be one more copy.
 RESULT_FORMATS = ("parquet", "csv", "none")
 
+
+def day(text: str) -> date:
+    """An ISO date, or ``today`` in UTC."""
+    return datetime.now(UTC).date() if text == "today" else date.fromisoformat(text)
+
+
 # How to read a job parameter, by its type. Any other is given as the ``module:name`` of an object.
 OPTION_STYLES: dict[Any, dict[str, Any]] = {
     str: {},
     str | None: {},
     int: {"type": int},
     bool: {"action": "store_true"},
-    date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    date: {"type": day, "metavar": "YYYY-MM-DD|today"},
     Sequence[str]: {"nargs": "+"},
-    Sequence[date]: {"nargs": "+", "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    Sequence[date]: {"nargs": "+", "type": day, "metavar": "YYYY-MM-DD|today"},
 }
 OBJECT_STYLE = {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"}
 
@@ -44,9 +51,10 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("--data-dir", required=True, help="folder of the source tables")
+        command.add_argument("--data-dir", required=True, help="folder of the source tables, or catalog:DATABASE")
         command.add_argument("--output-dir", help="where to write; without it, the first rows are shown")
         command.add_argument("--format", choices=RESULT_FORMATS, default="parquet", help="of the stored result")
+        command.add_argument("--view", help="publish the stored Parquet result in the catalog under this name")
         command.add_argument("--master", help="Spark master, unless spark-submit names one")
         for option in _options(job):
             if option.name != "output_dir":
@@ -58,7 +66,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. Its result goes to ``<output dir>/<job>/result``, beside whatever else it writes."""
-    arguments = build_parser().parse_args(argv)
+    parser = build_parser()
+    arguments = parser.parse_args(argv)
+    if arguments.view and not (arguments.output_dir and arguments.format == "parquet"):
+        parser.error("--view needs --output-dir and the format parquet")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyworks").setLevel(logging.INFO)
     spark, job = build_session(arguments.master), arguments.job
@@ -72,3 +83,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         write_csv(result, folder)
     elif arguments.format == "parquet":
         folder.store(result)
+        if arguments.view:
+            publish_view(folder, arguments.view)

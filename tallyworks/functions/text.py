@@ -33,8 +33,9 @@ def whole_number(value: Column) -> Column:
 
 
 def format_id(prefix: str, number: Column) -> Column:
-    """``prefix`` followed by the number; null if there is no number."""
-    return F.concat(F.lit(prefix), number.cast("string"))
+    """``prefix`` followed by the number in plain digits; null if the value is no whole number."""
+    digits = F.regexp_extract(number.cast("string"), r"\A(-?[0-9]+)(?:\.0+)?\z", 1)
+    return F.concat(F.lit(prefix), F.nullif(digits, F.lit("")))
 
 
 def recode(value: Column, labels: Mapping[str, str]) -> Column:

@@ -1,7 +1,8 @@
 """CSV exports of the page sets.
 
 An export replaces the folder ``csv`` with one row per listing, values untouched, and returns the rows as they
-read back. Responses that cannot be read are skipped, and counted in ``summary.json``.
+read back. Responses that cannot be read are skipped, and counted in ``summary.json``. With ``pages_dir``, the ``pages``
+table of ``scan_page_batches`` is read in place of the response log, and no response is parsed again.
 """
 
 from collections.abc import Callable
@@ -13,7 +14,7 @@ from tallyworks.functions.page_values import property_leaf, rich_text, title_tex
 from tallyworks.functions.text import format_id, has_text
 from tallyworks.operators.documents import extract
 from tallyworks.sources.csv_files import write_csv
-from tallyworks.sources.pages import pages_of, read_batches
+from tallyworks.sources.pages import pages_of, read_batches, stored_pages
 from tallyworks.sources.storage import job_folder, measured
 from tallyworks.sources.tables import Tables
 
@@ -66,36 +67,58 @@ def task_rows(pages: DataFrame) -> DataFrame:
 
 
 def _export(
-    tables: Tables, output_dir: str | None, job: str, page_set: str, rows_of: Callable[[DataFrame], DataFrame]
+    tables: Tables,
+    output_dir: str | None,
+    pages_dir: str | None,
+    job: str,
+    page_set: str,
+    rows_of: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     folder = job_folder(tables.spark, output_dir, job)
-    batches = read_batches(tables.documents("page_responses"), page_set).drop("body")
+    if pages_dir:
+        return write_csv(rows_of(stored_pages(tables, page_set, pages_dir)), folder / "csv")
+    batches = read_batches(tables.read("page_responses"), page_set).drop("body")
     batches, counts = measured(batches, responses=F.count("*"), unreadable=F.count_if(F.col("batch").isNull()))
     written = write_csv(rows_of(pages_of(batches)), folder / "csv")
     folder.report(**counts.get)
     return written
 
 
-def export_companies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_companies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pages_dir: str | None = None
+) -> DataFrame:
     """Export the company pages with their name, website and ``COM-`` number."""
-    return _export(Tables(spark, data_dir), output_dir, "export_companies", "companies", company_rows)
+    tables = Tables(spark, data_dir)
+    return _export(tables, output_dir, pages_dir, "export_companies", "companies", company_rows)
 
 
-def export_invoices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_invoices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pages_dir: str | None = None
+) -> DataFrame:
     """Export the invoice pages with their invoice numbers."""
-    return _export(Tables(spark, data_dir), output_dir, "export_invoices", "invoices", invoice_rows)
+    tables = Tables(spark, data_dir)
+    return _export(tables, output_dir, pages_dir, "export_invoices", "invoices", invoice_rows)
 
 
-def export_contact_emails(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_contact_emails(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pages_dir: str | None = None
+) -> DataFrame:
     """Export one row per email address of a contact page, labelled ``Primary`` or ``Secondary``."""
-    return _export(Tables(spark, data_dir), output_dir, "export_contact_emails", "contacts", contact_email_rows)
+    tables = Tables(spark, data_dir)
+    return _export(tables, output_dir, pages_dir, "export_contact_emails", "contacts", contact_email_rows)
 
 
-def export_meetings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_meetings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pages_dir: str | None = None
+) -> DataFrame:
     """Export the meeting pages that have a calendar event id, with their start and end as written."""
-    return _export(Tables(spark, data_dir), output_dir, "export_meetings", "meetings", meeting_rows)
+    tables = Tables(spark, data_dir)
+    return _export(tables, output_dir, pages_dir, "export_meetings", "meetings", meeting_rows)
 
 
-def export_tasks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_tasks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pages_dir: str | None = None
+) -> DataFrame:
     """Export all task pages with the identifier and id of the issue that they refer to."""
-    return _export(Tables(spark, data_dir), output_dir, "export_tasks", "tasks", task_rows)
+    tables = Tables(spark, data_dir)
+    return _export(tables, output_dir, pages_dir, "export_tasks", "tasks", task_rows)

@@ -4,7 +4,7 @@ from tallyworks.plans.pages_sql import leaf, pages, rich_text, title
 
 EXPORT_COMPANIES = f"""
 SELECT page_id, {title("Company Name")} AS name, {leaf("Website", "url")} AS url,
-       'COM-' || {leaf("ID", "unique_id.number")} AS campany_id
+       'COM-' || nullif(regexp_extract({leaf("ID", "unique_id.number")}, '^(-?[0-9]+)([.]0+)?$', 1), '') AS campany_id
 FROM {pages("companies")}
 """
 

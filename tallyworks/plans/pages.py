@@ -11,18 +11,21 @@ from tallyworks.functions.dates import parse_iso
 from tallyworks.functions.json_values import ANY_OBJECT, is_filled, is_true, json_members, json_scalar
 from tallyworks.functions.numbers import total
 from tallyworks.functions.page_values import image_type, image_url, property_count, title_text
+from tallyworks.operators.documents import extract
 from tallyworks.operators.flatten import all_cells, pick_cells
 from tallyworks.operators.hierarchy import steps_from_start
 from tallyworks.operators.joins import skew_join
-from tallyworks.operators.versions import first_per_key
+from tallyworks.operators.versions import first_per_key, latest_per_key
 from tallyworks.session import concurrently, scoped_settings
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.pages import (
+    LISTING_ORDER,
     QUERY,
     RESPONSE_ORDER,
     SET_COVER,
     SET_TITLE,
     latest_listings,
+    listed_pages,
     pages_of,
     parse_responses,
     read_batches,
@@ -34,10 +37,10 @@ from tallyworks.sources.storage import Location, cached, job_folder, materialize
 from tallyworks.sources.tables import Tables
 
 CLIENT_ERROR = 400
-MAX_WIDE_COLUMNS = 1000
 BOOK_SNAPSHOT_SCHEMA = """
     page_id string, name string, cover_url string, listed_name string, listed_cover_url string,
-    last_edited_time string, properties map<string, variant>"""
+    last_edited_time string, properties map<string, variant>, received_at timestamp_ntz, response_id bigint,
+    position int"""
 
 
 def scan_page_batches(
@@ -49,7 +52,7 @@ def scan_page_batches(
     that cannot be read go to ``quarantine`` with the reason. A run replaces both tables.
     """
     tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir, "scan_page_batches")
-    responses = responses_from_files(spark, json_dir) if json_dir else tables.documents("page_responses")
+    responses = responses_from_files(spark, json_dir) if json_dir else tables.read("page_responses")
     with cached(read_batches(responses)) as batches:
         pages = (folder / "pages").store(pages_of(batches), partition_by=["page_set"])
         rejects, counts = measured(unreadable(batches), unreadable=F.count("*"))
@@ -89,19 +92,17 @@ def flatten_pages(
     return filled.select("response_id", "position", "column_name", "page_set", "page_id", "value")
 
 
-def write_wide_tables(flat: DataFrame, folder: Location, max_columns: int = MAX_WIDE_COLUMNS) -> None:
-    """Write the ``cells`` maps of each page set as the table ``wide_<page set>``.
+def write_wide_tables(flat: DataFrame, folder: Location) -> None:
+    """Write the ``cells`` maps of each page set as the table ``wide_<page set>``, with a column for every name.
 
-    Beyond ``max_columns``, the rarest cells stay in the map ``other_cells``. Properties may differ in case
-    alone; a table that has such columns must be read with ``spark.sql.caseSensitive``.
+    Only the tables' column names are collected. Properties may differ in case alone; a table that has such columns
+    must be read with ``spark.sql.caseSensitive``.
     """
-    layouts = _commonest_cells(flat, max_columns + 1)
+    names = flat.select("page_set", F.explode_outer(F.map_keys("cells")).alias("name"))
+    layouts = dict(names.groupBy("page_set").agg(F.collect_set("name")).collect())
 
     def write(page_set: str) -> None:
-        names = sorted(layouts[page_set][:max_columns])
-        values = [F.try_element_at("cells", F.lit(name)).alias(name) for name in names]
-        if len(layouts[page_set]) > max_columns:
-            values.append(F.map_filter("cells", lambda name, _: ~name.isin(names)).alias("other_cells"))
+        values = [F.try_element_at("cells", F.lit(name)).alias(name) for name in sorted(layouts[page_set])]
         wide = flat.where(F.col("page_set") == page_set).select(F.col("page_id").alias("id"), *values)
         (folder / f"wide_{quote(page_set, safe='')}").store(wide)
 
@@ -109,15 +110,6 @@ def write_wide_tables(flat: DataFrame, folder: Location, max_columns: int = MAX_
         concurrently(folder.spark, write, layouts)
 
 
-def _commonest_cells(flat: DataFrame, most: int) -> dict[str, list[str]]:
-    """For each page set, the names of at most ``most`` cells, by falling use."""
-    names = flat.select("page_set", F.explode_outer(F.map_keys("cells")).alias("name"))
-    usage = names.groupBy("page_set", "name").agg(F.count("name").alias("uses"))
-    commonest = first_per_key(usage, ["page_set"], [F.desc("uses"), "name"], most, "place")
-    in_order = F.array_compact(F.sort_array(F.collect_list(F.struct("place", "name")))["name"])
-    return dict(commonest.groupBy("page_set").agg(in_order).collect())
-
-
 def discover_page_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The properties and types that each page set holds and how often they are filled, to catch drift."""
     pages = stored_pages(Tables(spark, data_dir))
@@ -137,14 +129,14 @@ def discover_page_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_pages(pages: DataFrame, ids: DataFrame) -> DataFrame:
     """The page set, name and cover from the last listing of each ``page_id`` in ``ids``."""
-    snapshot = latest_listings(
-        pages,
-        "page_set",
-        title_text(defaults.NAME_PROPERTY).alias("name"),
-        image_type("cover").alias("cover_type"),
-        image_url("cover").alias("cover_url"),
-    )
-    return snapshot.join(ids.select("page_id").distinct(), "page_id", "left_semi")
+    summary = {
+        "page_set": F.col("page_set"),
+        "name": title_text(defaults.NAME_PROPERTY),
+        "cover_type": image_type("cover"),
+        "cover_url": image_url("cover"),
+    }
+    listings = extract(pages.withColumns(summary), "page_id", *LISTING_ORDER, *summary)
+    return latest_listings(skew_join(listings, ids.select("page_id").distinct(), "page_id"), *summary)
 
 
 def lookup_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +146,19 @@ def lookup_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_pages(stored_pages(tables), tables.read("page_responses").where(is_refusal))
 
 
+def merge_listings(snapshot: KeyedTable, responses: DataFrame, merged: Location, reload: bool) -> None:
+    """Store the books that are new or listed anew. Only responses that ``merged`` does not name yet are parsed."""
+    listings = responses.where((F.col("request") == QUERY) & (F.col("page_set") == defaults.BOOK_PAGES))
+    unseen = listings.join(merged.load("response_id bigint"), "response_id", "left_anti")
+    name, cover_url = title_text(defaults.NAME_PROPERTY), image_url("cover")
+    books = listed_pages(listings if reload else unseen).where(F.col("page_id").isNotNull())
+    values = {"name": name, "cover_url": cover_url, "listed_name": name, "listed_cover_url": cover_url}
+    books = books.withColumns(values).select(*snapshot.columns)
+    latest = latest_per_key(books, ["page_id"], LISTING_ORDER) if reload else snapshot.newer_rows(books, LISTING_ORDER)
+    snapshot.replace("listings", latest)
+    unseen.select("response_id").write.parquet(merged.path, mode="append")
+
+
 def merge_updates(snapshot: KeyedTable, responses: DataFrame) -> None:
     """Give stored books the name and cover of their last accepted updates. Only rows that change are written."""
     fields = {"name": SET_TITLE, "cover_url": SET_COVER}
@@ -180,22 +185,13 @@ def merge_page_updates(
 ) -> DataFrame:
     """Bring the stored ``snapshot`` of book pages up to date with the accepted title and cover updates.
 
-    The listings are read on the first run only, or again with ``reload``. The result tells which names and
-    covers now differ from the listing.
+    Each listing is read once, in the first run after it arrived, or again with ``reload``. The result tells which
+    names and covers now differ from the listing.
     """
     tables = Tables(spark, data_dir)
     folder = job_folder(spark, output_dir, "merge_page_updates")
     snapshot = KeyedTable(folder / "snapshot", ["page_id"], BOOK_SNAPSHOT_SCHEMA)
-    if reload or not snapshot.has("listings"):
-        books = latest_listings(
-            stored_pages(tables, defaults.BOOK_PAGES),
-            title_text(defaults.NAME_PROPERTY).alias("name"),
-            image_url("cover").alias("cover_url"),
-            "last_edited_time",
-            "properties",
-        )
-        as_listed = {"listed_name": F.col("name"), "listed_cover_url": F.col("cover_url")}
-        snapshot.replace("listings", books.withColumns(as_listed))
+    merge_listings(snapshot, tables.read("page_responses"), folder / "merged_listings", reload)
     merge_updates(snapshot, tables.read("page_responses"))
     return snapshot.read().select(
         "page_id",
@@ -214,7 +210,7 @@ def cursor_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     is_listing = (F.col("request") == QUERY) & F.col("pull_id").isNotNull()
     outline = f"struct<results: array<{ANY_OBJECT}>, next_cursor: variant, has_more: variant>"
-    responses = parse_responses(Tables(spark, data_dir).documents("page_responses").where(is_listing), "batch", outline)
+    responses = parse_responses(Tables(spark, data_dir).read("page_responses").where(is_listing), "batch", outline)
     responses = responses.select(
         "pull_id",
         *RESPONSE_ORDER,

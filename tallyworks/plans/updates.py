@@ -2,7 +2,8 @@
 
 A job sends through the ``transport`` it is given. Without one it is a rehearsal that is answered from the
 logged replies. Its folder holds the ``outcomes``, also as ``csv``, and the ledger of ``attempts``, so a run in
-the same ``output_dir`` sends only what is not there yet.
+the same ``output_dir`` sends only what the pages do not have yet. Outcomes say whether they were ``rehearsed``. With
+``pages_dir``, the books are those of the ``pages`` table of ``scan_page_batches`` instead of the response log's.
 """
 
 from collections.abc import Callable, Sequence
@@ -41,7 +42,15 @@ from tallyworks.sources.pages import (
     response_fault,
     stored_pages,
 )
-from tallyworks.sources.storage import Location, job_folder, materialize, measured, scratch_folder, scratch_table
+from tallyworks.sources.storage import (
+    Location,
+    cached,
+    job_folder,
+    materialize,
+    measured,
+    scratch_folder,
+    scratch_table,
+)
 from tallyworks.sources.tables import Tables
 from tallyworks.writeback.calls import Client, RateLimit
 from tallyworks.writeback.ledger import REQUEST_KEY, Ledger
@@ -49,15 +58,16 @@ from tallyworks.writeback.transport import ClientTransport, LoggedReplies, Paced
 
 OUTCOME_SCHEMA = """
     page_id string, listed struct<received_at: timestamp_ntz, response_id: bigint, position: int>, request string,
-    old_value string, new_value string, success boolean, error string, http_status int, response_preview string"""
+    old_value string, new_value string, success boolean, error string, http_status int, response_preview string,
+    rehearsed boolean"""
 
 # Lets a rehearsal of the throttled job pass through a large log quickly.
 REHEARSAL_LIMIT = RateLimit(per_second=50_000, workers=8, first_backoff=0.001, max_backoff=0.004)
 
 
-def book_pages(tables: Tables) -> DataFrame:
-    """Every listing of a book page in the response log."""
-    return stored_pages(tables, defaults.BOOK_PAGES)
+def book_pages(tables: Tables, pages_dir: str | None = None) -> DataFrame:
+    """Every listing of a book page in the response log, or in a loaded page table."""
+    return stored_pages(tables, defaults.BOOK_PAGES, pages_dir)
 
 
 def needs_backfill(target: Column, source: Column) -> Column:
@@ -113,13 +123,14 @@ class WriteBack:
             F.when(F.col("error").isNotNull(), F.left("body", F.lit(PREVIEW_CHARACTERS))).alias("response_preview"),
         )
 
-    def run(self, tables: Tables, folder: Location, transport: Transport | None = None) -> DataFrame:
-        """Send the changes, store their ``outcomes`` and report how many succeeded."""
-        ledger = Ledger(folder, transport or LoggedReplies(tables.read("page_responses")))
-        with scratch_table(self.changes(book_pages(tables))) as changes:
+    def run(self, tables: Tables, books: DataFrame, folder: Location, transport: Transport | None = None) -> DataFrame:
+        """Send the changes that ``books`` need, store their ``outcomes`` and report how many succeeded."""
+        transport = transport or LoggedReplies(tables.read("page_responses"))
+        ledger = Ledger(folder, transport)
+        with scratch_table(self.changes(books)) as changes:
             ledger.deliver(changes)
             outcomes, counts = measured(self.outcomes(changes, ledger), **outcome_counts())
-            stored = (folder / "outcomes").store(outcomes)
+            stored = (folder / "outcomes").store(outcomes.withColumn("rehearsed", F.lit(transport.is_rehearsal)))
         folder.report(**counts.get)
         return stored
 
@@ -154,10 +165,15 @@ def flat_cover_update(url_property: str = defaults.COVER_PROPERTY) -> WriteBack:
 
 
 def _run_and_export(
-    write_back: WriteBack, tables: Tables, output_dir: str | None, transport: Transport | None, *columns: Column | str
+    write_back: WriteBack,
+    tables: Tables,
+    pages_dir: str | None,
+    output_dir: str | None,
+    transport: Transport | None,
+    *columns: Column | str,
 ) -> DataFrame:
     folder = job_folder(tables.spark, output_dir, write_back.name)
-    results = write_back.run(tables, folder, transport).select("page_id", *columns)
+    results = write_back.run(tables, book_pages(tables, pages_dir), folder, transport).select("page_id", *columns)
     write_csv(results, folder / "csv")
     return results
 
@@ -169,13 +185,15 @@ def backfill_titles(
     transport: Transport | None = None,
     target: str = defaults.NAME_PROPERTY,
     source: str = defaults.BOOK_TITLE_PROPERTY,
+    pages_dir: str | None = None,
 ) -> DataFrame:
     """Fill the blank titles of book pages from another property, and record how each update went.
 
     An update succeeds only if the page in the reply carries exactly the new title.
     """
     columns = F.col("old_value").alias("current_name"), F.col("new_value").alias("book_title"), "success", "error"
-    return _run_and_export(title_backfill(target, source), Tables(spark, data_dir), output_dir, transport, *columns)
+    tables = Tables(spark, data_dir)
+    return _run_and_export(title_backfill(target, source), tables, pages_dir, output_dir, transport, *columns)
 
 
 def set_covers(
@@ -184,13 +202,15 @@ def set_covers(
     output_dir: str | None = None,
     transport: Transport | None = None,
     url_property: str = defaults.COVER_PROPERTY,
+    pages_dir: str | None = None,
 ) -> DataFrame:
     """Set the covers of book pages from a URL property, and record how each update went.
 
     An update succeeds if the page in the reply has an external cover, whatever its address.
     """
     columns = F.col("new_value").alias("cover_url"), "success", "error"
-    return _run_and_export(cover_update(url_property), Tables(spark, data_dir), output_dir, transport, *columns)
+    tables = Tables(spark, data_dir)
+    return _run_and_export(cover_update(url_property), tables, pages_dir, output_dir, transport, *columns)
 
 
 def set_covers_flat(
@@ -199,26 +219,33 @@ def set_covers_flat(
     output_dir: str | None = None,
     transport: Transport | None = None,
     url_property: str = defaults.COVER_PROPERTY,
+    pages_dir: str | None = None,
 ) -> DataFrame:
     """Set the covers of book pages from a column of the flattened table. Any accepted call is a success."""
     columns = F.col("new_value").alias("cover_url"), "success"
-    return _run_and_export(flat_cover_update(url_property), Tables(spark, data_dir), output_dir, transport, *columns)
+    tables = Tables(spark, data_dir)
+    return _run_and_export(flat_cover_update(url_property), tables, pages_dir, output_dir, transport, *columns)
 
 
 def stored_outcomes(tables: Tables, output_dir: str | None, write_backs: Sequence[WriteBack]) -> DataFrame:
     """The outcomes that the write-backs left in ``output_dir``, with their name as ``job``. Nothing is sent.
 
-    Without an ``output_dir``, the outcomes are those of a rehearsal against the logged replies.
+    Without an ``output_dir``, the outcomes are those of a rehearsal against the logged replies. A folder in which
+    none of the write-backs has left outcomes raises ``FileNotFoundError``, or it would read as free of failures.
     """
-
-    def outcomes(write_back: WriteBack) -> DataFrame:
-        if output_dir:
-            rows = (job_folder(tables.spark, output_dir, write_back.name) / "outcomes").load(OUTCOME_SCHEMA)
-        else:
-            rows = write_back.run(tables, scratch_folder(tables.spark, write_back.name))
-        return rows.withColumn("job", F.lit(write_back.name))
-
-    return reduce(DataFrame.unionByName, concurrently(tables.spark, outcomes, write_backs))
+    spark = tables.spark
+    if output_dir:
+        folders = [job_folder(spark, output_dir, write_back.name) / "outcomes" for write_back in write_backs]
+        if not any(folder.exists() for folder in folders):
+            raise FileNotFoundError(f"No write-back has stored outcomes in {output_dir}")
+        outcomes = [folder.load(OUTCOME_SCHEMA) for folder in folders]
+    else:
+        with cached(book_pages(tables)) as books:
+            outcomes = concurrently(
+                spark, lambda job: job.run(tables, books, scratch_folder(spark, job.name)), write_backs
+            )
+    named = [rows.withColumn("job", F.lit(write_back.name)) for rows, write_back in zip(outcomes, write_backs)]
+    return reduce(DataFrame.unionByName, named)
 
 
 def summarize_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -242,15 +269,18 @@ def failed_updates(spark: SparkSession, data_dir: str, output_dir: str | None =
     return failed.select("request", "page_id", "new_value", "error", "http_status", "response_preview")
 
 
-def verify_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def verify_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, read_backs: DataFrame | None = None
+) -> DataFrame:
     """Check every successful update against the last time its page was read back.
 
     ``present`` says that the page has a title or a cover at all, ``matches`` that it is the one written.
-    A read-back that is missing or failed shows an empty page.
+    A read-back that is missing or failed shows an empty page. ``read_backs`` are fresh replies, in the shape of the
+    response log, to use in its place.
     """
     tables = Tables(spark, data_dir)
     written = stored_outcomes(tables, output_dir, [title_backfill(), cover_update()]).where("success")
-    reads = tables.read("page_responses").where(F.col("request") == GET_PAGE)
+    reads = (read_backs or tables.read("page_responses")).where(F.col("request") == GET_PAGE)
     pages = parse_responses(latest_per_key(reads, ["page_id"], RESPONSE_ORDER), "page").select(
         "page_id",
         title_text(defaults.NAME_PROPERTY, "page.properties").alias("title"),
@@ -293,10 +323,10 @@ def _deliver_plan(tables: Tables, folder: Location, transport: Transport, max_at
     with scratch_table(latest_per_key(planned_updates(tables), ["request", "page_id"], ["listed"])) as changes:
         ledger.deliver(changes, max_attempts)
         settled, seen = measured(ledger.settlements().join(changes, REQUEST_KEY, "left_semi"), **counts)
-        settled = (folder / "outcomes").store(settled)
+        settled = (folder / "outcomes").store(settled.withColumn("rehearsed", F.lit(transport.is_rehearsal)))
     (folder / "dead_letters").store(settled.where(F.col("outcome") != "accepted"))
     folder.report(**seen.get)
-    return settled.drop("payload")
+    return settled.drop("payload", "rehearsed")
 
 
 def retry_page_updates(

@@ -20,7 +20,7 @@ EXPORT_ORDER = ("exported_at", "export_id")
 
 def parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the exports table with their parsed ``workflows``."""
-    return parse_exports(Tables(spark, data_dir).documents("workflow_exports"))
+    return parse_exports(Tables(spark, data_dir).read("workflow_exports"))
 
 
 def workflow_roots(

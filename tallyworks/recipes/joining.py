@@ -50,9 +50,8 @@ def entry_versions_on_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_project_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct pairs of a billing customer and a project that the identity chain connects."""
-    portfolios = IdentityChain.of(Tables(spark, data_dir)).portfolios()
-    return skew_join(portfolios.members, portfolios.projects, "portfolio").select("customer_id", "project_id")
+    """A billing customer and a project, once for each path by which the identity chain connects them."""
+    return IdentityChain.of(Tables(spark, data_dir)).paths().select("customer_id", "project_id")
 
 
 def issues_worked_in_cycle(spark: SparkSession, data_dir: str) -> DataFrame:

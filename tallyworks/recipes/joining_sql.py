@@ -2,7 +2,7 @@
 
 from tallyworks.plans import time_tracking_sql
 from tallyworks.plans.common_sql import LIVE, lookup
-from tallyworks.plans.identity_sql import CUSTOMER_LINKS
+from tallyworks.plans.identity_sql import CUSTOMER_PROJECTS
 from tallyworks.plans.points_sql import STATED_ISSUES
 
 ISSUES_WITH_TEAM = f"SELECT issues.id, identifier, team_key FROM issues JOIN {lookup('team')} team ON team.id = team_id"
@@ -25,7 +25,7 @@ SELECT time_entries.id, rounded_hours, issues.id AS issue_id
 FROM time_entries JOIN issues ON identifier = {time_tracking_sql.IDENTIFIER} WHERE issues.{LIVE}
 """
 
-CUSTOMER_PROJECT_LINKS = CUSTOMER_LINKS
+CUSTOMER_PROJECT_LINKS = f"SELECT customer_id, linear_project_id AS project_id FROM ({CUSTOMER_PROJECTS})"
 
 ISSUES_WORKED_IN_CYCLE = f"""
 SELECT issue_id AS id, cycle_number, coalesce(completed_at, started_at, created_at)::DATE AS charged_on,

@@ -1,12 +1,10 @@
 """The parts of a write-back, one at a time. All are answered from the logged replies."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks import defaults
-from tallyworks.functions.json_values import json_preview
+from tallyworks.functions.json_values import is_object, json_preview
 from tallyworks.functions.page_values import cover_payload, title_payload
 from tallyworks.functions.text import has_text
 from tallyworks.operators.documents import with_json
@@ -60,15 +58,17 @@ def cover_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.attempts().select("page_id", "payload", "http_status", "body")
 
 
-def decoded_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run Python code on every reply to an update. Where it raises, the row is marked and the job goes on."""
+def replayed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay every logged update through a client that raises where no reply came. The error becomes a row."""
 
-    def count_members(reply: dict) -> tuple[int]:
-        return (len(json.loads(reply["body"]).keys()),)
+    def call(request: dict) -> tuple[int]:
+        if request["logged_status"] is None:
+            raise TimeoutError("no reply")
+        return (request["logged_status"],)
 
-    replies = _logged_replies(spark, data_dir, SET_TITLE, SET_COVER).select("response_id", "body")
-    decoded = apply_capturing_errors(replies, lambda: count_members, "members int")
-    return decoded.select("response_id", "members", F.col("failure").isNotNull().alias("raised"))
+    logged = _logged_replies(spark, data_dir, SET_TITLE, SET_COVER)
+    requests = logged.select("response_id", "page_id", F.col("http_status").alias("logged_status"))
+    return apply_capturing_errors(requests, lambda: call, "http_status int").drop("logged_status")
 
 
 def checked_cover_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +80,8 @@ def checked_cover_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reply_cover_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cover in each reply to a cover update, as compact JSON that is short enough for an audit log."""
-    cover = "struct<cover: struct<type: variant, external: struct<url: variant>>>"
-    replies = with_json(_logged_replies(spark, data_dir, SET_COVER), "reply", "body", cover)
-    return replies.select("response_id", json_preview("reply.cover").alias("preview"))
+    replies = with_json(_logged_replies(spark, data_dir, SET_COVER), "reply", "body", "struct<cover: variant>")
+    return replies.select("response_id", F.when(is_object("reply.cover"), json_preview("reply.cover")).alias("preview"))
 
 
 def named_books(spark: SparkSession, data_dir: str) -> DataFrame:

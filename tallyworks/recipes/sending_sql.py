@@ -21,10 +21,9 @@ SELECT DISTINCT page_id, payload, http_status, body
 FROM ({OUTCOMES}) WHERE request = 'set_cover' AND page_id IS NOT NULL
 """
 
-DECODED_REPLIES = f"""
-SELECT response_id, CASE WHEN json_type(reply) = 'OBJECT' THEN len(json_keys(reply))::INT END AS members,
-       members IS NULL AS raised
-FROM (SELECT *, {document("body")} AS reply FROM page_responses) WHERE request IN ('set_title', 'set_cover')
+REPLAYED_CALLS = """
+SELECT response_id, page_id, http_status, CASE WHEN http_status IS NULL THEN 'TimeoutError: no reply' END AS failure
+FROM page_responses WHERE request IN ('set_title', 'set_cover')
 """
 
 CHECKED_COVER_REPLIES = f"""
@@ -33,11 +32,7 @@ FROM (SELECT *, NULL AS new_value FROM ({RESPONSES})) WHERE request = 'set_cover
 """
 
 REPLY_COVER_PREVIEWS = f"""
-SELECT response_id, left(CASE WHEN json_type(cover) = 'OBJECT' THEN '{{' || concat_ws(',',
-           '"type":' || json_extract(cover, '$.type'),
-           CASE WHEN json_type(cover, '$.external') = 'OBJECT'
-                THEN concat('"external":{{', '"url":' || json_extract(cover, '$.external.url'), '}}') END
-       ) || '}}' END, 1000) AS preview
+SELECT response_id, left(CASE WHEN json_type(cover) = 'OBJECT' THEN json_normalize(cover) END, 1000) AS preview
 FROM (SELECT *, json_extract({document("body")}, '$.cover') AS cover FROM page_responses) WHERE request = 'set_cover'
 """
 

@@ -1,10 +1,12 @@
 """Folders in which each file is one JSON document."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import instant_as_utc
 from tallyworks.session import prepare
+from tallyworks.sources.storage import Location
 
 
 def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -12,13 +14,27 @@ def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The body is the file's whole text, so documents may span lines, and are judged by the same parser as
     those stored in tables. ``file_id`` is a hash of the path; ``folder_name`` is the file's own folder.
+
+    Spark's readers pass over empty files and over names that begin with ``_`` or a dot. Each such ``.json`` file
+    gets a row without a body, so that it is counted and set aside like any other that cannot be read.
     """
     reader = prepare(spark).read.option("recursiveFileLookup", True)
-    path = F.col("_metadata.file_path")
-    encoded_folder = F.replace(F.element_at(F.split(path, "/"), -2), F.lit("+"), F.lit("%2B"))
-    return reader.text(folder, wholetext=True).select(
-        F.xxhash64(path).alias("file_id"),
-        F.url_decode(encoded_folder).alias("folder_name"),
-        instant_as_utc(F.col("_metadata.file_modification_time")).alias("modified_at"),
-        F.col("value").alias("body"),
+    texts = reader.text(folder, wholetext=True)
+    path = F.col("_metadata.file_path").alias("path")
+    modified_at = instant_as_utc(F.col("_metadata.file_modification_time")).alias("modified_at")
+    read = texts.select(path, modified_at, F.col("value").alias("body"))
+
+    listed, top = texts.inputFiles(), Location(spark, folder)
+    depths = {name.count("/") for name in listed} or {0}
+    for depth in range(max(depths) - min(depths) + 2):
+        listed += top.glob("*/" * depth + "[_.]*.json")
+    names = pa.table({"path": pa.array([name for name in listed if name.endswith(".json")], pa.string())})
+    # The two listings differ in how they spell a URI without a host.
+    same_spelling = F.replace("path", F.lit(":///"), F.lit(":/")).alias("path")
+    scanned = reader.format("binaryFile").load(folder).select(path).select(same_spelling)
+    skipped = spark.createDataFrame(names).select(same_spelling).join(scanned, "path", "left_anti")
+
+    encoded_folder = F.replace(F.element_at(F.split("path", "/"), -2), F.lit("+"), F.lit("%2B"))
+    return read.unionByName(skipped, allowMissingColumns=True).select(
+        F.xxhash64("path").alias("file_id"), F.url_decode(encoded_folder).alias("folder_name"), "modified_at", "body"
     )

@@ -4,13 +4,18 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import prefilter, semi_join_null_safe
 from tallyworks.operators.versions import latest_per_key
 from tallyworks.sources.storage import Location, NewFolder, empty_table
 
+BUCKETS = 1024
+
+# A new full copy is written once the changes to it have this share of its size.
+REWRITE_SHARE = 0.25
+
 
 class Commit(NamedTuple):
     """A finished write. Its marker is an empty file whose name holds these fields."""
@@ -34,8 +39,9 @@ class KeyedTable:
 
     A commit writes only the rows that change, into a folder of its own, and counts once its marker exists.
     A stop at any point therefore leaves the previous table readable. Reading lays the changes over the
-    last full copy; every ``compact_after`` changes, a new full copy is written. Commits carry a label,
-    such as the name of a load, by which a restarted job tells what is done.
+    last full copy. Every ``compact_after`` changes are merged, and with the full copy too once they have grown to a
+    share of it. Files are sorted by a hash bucket of the key, so a read for some keys skips the other buckets' pages.
+    Commits carry a label, such as the name of a load, by which a restarted job tells what is done.
     """
 
     def __init__(self, folder: Location, keys: Sequence[str], schema: str, compact_after: int = 16):
@@ -51,18 +57,15 @@ class KeyedTable:
     def has(self, label: str) -> bool:
         return any(commit.label == label for commit in self._commits)
 
-    def read(self) -> DataFrame:
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The current rows, of all buckets or of the given ones."""
         if not self._commits:
             return self._empty
         full, *changes = self._since_full_copy()
-        rows = self._load([full])
+        rows = self._load([full], buckets)
         if changes:
-            changed = self._load(changes)
-            kept = semi_join_null_safe(rows, changed, self._keys, how="left_anti")
-            if len(changes) > 1:
-                age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("_commit")))
-                changed = changed.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-            rows = kept.unionByName(changed)
+            kept = semi_join_null_safe(rows, self._load(changes, buckets), self._keys, how="left_anti")
+            rows = kept.unionByName(self._last_changes(changes, buckets))
         return rows.where(~F.col("_removed")).drop("_commit", "_removed")
 
     def replace(self, label: str, rows: DataFrame, keys: DataFrame | None = None) -> None:
@@ -77,7 +80,10 @@ class KeyedTable:
 
     def read_for(self, batch: DataFrame) -> DataFrame:
         """At least the stored rows that have a key of ``batch``; see ``prefilter``."""
-        return prefilter(self.read(), batch, self._keys) if self._commits else self._empty
+        if not self._commits:
+            return self._empty
+        buckets = batch.agg(F.collect_set(self._bucket())).first()[0]
+        return prefilter(self.read(buckets), batch, self._keys)
 
     def newer_rows(self, versions: DataFrame, order: Sequence[str], batch: DataFrame | None = None) -> DataFrame:
         """The newest of ``versions`` per key, less those for which the table holds a row at least as new.
@@ -93,23 +99,44 @@ class KeyedTable:
 
     def _since_full_copy(self) -> list[Commit]:
         start = max(place for place, commit in enumerate(self._commits) if commit.kind == "full")
-        return self._commits[start:]
-
-    def _load(self, commits: Sequence[Commit]) -> DataFrame:
-        reader = self._folder.spark.read.schema(f"{self._schema}, _removed boolean, _commit bigint")
-        return reader.parquet(*[(self._folder / commit.folder).path for commit in commits])
+        full, *changes = self._commits[start:]
+        merged = [place for place, commit in enumerate(changes) if commit.kind == "merged"]
+        return [full, *changes[max(merged, default=0) :]]
+
+    def _bucket(self) -> Column:
+        keys = [F.col(key).cast(self._empty.schema[key].dataType) for key in self._keys]
+        return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
+
+    def _load(self, commits: Sequence[Commit], buckets: Sequence[int] | None) -> DataFrame:
+        reader = self._folder.spark.read.schema(f"{self._schema}, _removed boolean, _commit bigint, _bucket int")
+        rows = reader.parquet(*[(self._folder / commit.folder).path for commit in commits])
+        if buckets is not None:
+            rows = rows.where(f"_bucket IS NULL OR _bucket IN ({', '.join(map(str, buckets or [-1]))})")
+        return rows.drop("_bucket")
+
+    def _last_changes(self, changes: Sequence[Commit], buckets: Sequence[int] | None = None) -> DataFrame:
+        changed = self._load(changes, buckets)
+        if len(changes) == 1:
+            return changed
+        age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("_commit")))
+        return changed.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         folder = NewFolder(self._folder, "rows")
         commit = Commit(len(self._commits), kind, folder.name, label)
-        rows.withColumn("_commit", F.lit(commit.number).cast("bigint")).write.parquet(folder.path)
+        rows = rows.withColumns({"_commit": F.lit(commit.number).cast("bigint"), "_bucket": self._bucket()})
+        rows.sortWithinPartitions("_bucket").write.parquet(folder.path)
         (self._folder / "commits" / commit.marker()).write_text()
         self._commits.append(commit)
         self._written[commit.number] = folder
 
     def _compact(self, label: str) -> None:
-        """Write a full copy. Files of the copy before it stay for running readers; older own ones go."""
-        oldest_needed = self._since_full_copy()[0].number
-        self._commit(self.read().withColumn("_removed", F.lit(False)), "full", label)
-        for number in [number for number in self._written if number < oldest_needed]:
+        """Merge the changes, or write a full copy. Files read until now stay for running readers; older own ones go."""
+        in_use = self._since_full_copy()
+        full_size, *sizes = [(self._folder / commit.folder).size() for commit in in_use]
+        if sum(sizes) >= REWRITE_SHARE * full_size:
+            self._commit(self.read().withColumn("_removed", F.lit(False)), "full", label)
+        else:
+            self._commit(self._last_changes(in_use[1:]), "merged", label)
+        for number in self._written.keys() - {commit.number for commit in (*in_use, self._commits[-1])}:
             self._written.pop(number).remove()

@@ -21,6 +21,9 @@ HTTP_OK = 200
 PAGE_SCHEMA = """struct<
     id: variant, last_edited_time: variant, cover: variant, icon: variant, properties: map<string, variant>>"""
 BATCH_SCHEMA = f"struct<results: array<{PAGE_SCHEMA}>>"
+LISTING_SCHEMA = """
+    response_id bigint, pull_id bigint, page_set string, received_at timestamp_ntz, position int, page_id string,
+    last_edited_time string, cover variant, icon variant, properties map<string, variant>"""
 
 RESPONSE_ORDER = ("received_at", "response_id")
 LISTING_ORDER = (*RESPONSE_ORDER, "position")
@@ -89,9 +92,12 @@ def listed_pages(responses: DataFrame, page_set: str | None = None) -> DataFrame
     return pages_of(read_batches(responses, page_set))
 
 
-def stored_pages(tables: Tables, page_set: str | None = None) -> DataFrame:
-    """The ``listed_pages`` of the response log."""
-    return listed_pages(tables.documents("page_responses"), page_set)
+def stored_pages(tables: Tables, page_set: str | None = None, pages_dir: str | None = None) -> DataFrame:
+    """The ``listed_pages`` of the response log, or those that were loaded into the table in ``pages_dir`` before."""
+    if pages_dir is None:
+        return listed_pages(tables.read("page_responses"), page_set)
+    pages = tables.spark.read.schema(LISTING_SCHEMA).parquet(pages_dir)
+    return pages if page_set is None else pages.where(F.col("page_set") == page_set)
 
 
 def latest_listings(pages: DataFrame, *columns: Column | str) -> DataFrame:

@@ -46,6 +46,16 @@ class Location:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
 
+    def modified(self) -> int:
+        """When this file was last written, in milliseconds."""
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).getModificationTime()
+
+    def glob(self, pattern: str) -> list[str]:
+        """The full paths below this folder that match a Hadoop glob pattern."""
+        file_system, path = (self / pattern)._resolve()
+        return [status.getPath().toUri().toString() for status in file_system.globStatus(path) or []]
+
     def names(self) -> list[str]:
         """Sorted names of the folder's entries; none if the folder does not exist."""
         file_system, path = self._resolve()

@@ -13,8 +13,7 @@ from tallyworks.sources.storage import Location
 
 MAX_BROADCAST_BYTES = 4 << 20
 
-# Spark reads at least this much of a file in one task.
-MIN_SPLIT_BYTES = 4 << 20
+CATALOG_PREFIX = "catalog:"
 
 
 class SchemaMismatch(ValueError):
@@ -24,6 +23,8 @@ class SchemaMismatch(ValueError):
 class Tables:
     """The tables of one data folder, each a Parquet file or folder called ``<name>.parquet``.
 
+    Given ``catalog:<database>`` in place of a folder, they are the tables of that database in Spark's catalog.
+
     Nothing is filtered on reading: the jobs differ in whether deleted rows and old versions count.
     Small tables are renamed so that their key has the name by which other tables refer to it.
     """
@@ -31,31 +32,34 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = prepare(spark)
         self._folder = Location(spark, data_dir)
+        self._database = data_dir.removeprefix(CATALOG_PREFIX) if str(data_dir).startswith(CATALOG_PREFIX) else None
 
     def location(self, name: str) -> Location:
-        return self._folder / f"{name}.parquet"
+        """Where a table's files are. In the catalog, that needs a table that is kept as files."""
+        if not self._database:
+            return self._folder / f"{name}.parquet"
+        details = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [f"{self._database}.{name}"])
+        return Location(self.spark, {row[0]: row[1] for row in details.collect()}["Location"])
 
     def read(self, name: str) -> DataFrame:
+        if self._database:
+            return self.spark.table(f"{self._database}.{name}").to(StructType.fromDDL(TABLE_SCHEMAS[name]))
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.location(name).path)
 
-    def documents(self, name: str) -> DataFrame:
-        """A table of JSON documents, spread over all cores if its files are too small to be split.
-
-        JSON compresses so well that a file of one split can hold seconds of parsing.
-        """
-        rows = self.read(name)
-        if self.location(name).size() > 2 * MIN_SPLIT_BYTES:
-            return rows
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, rows.columns[0])
+    def _as_stored(self, name: str) -> DataFrame | None:
+        if self._database:
+            table = f"{self._database}.{name}"
+            return self.spark.table(table) if self.spark.catalog.tableExists(table) else None
+        return self.spark.read.parquet(self.location(name).path) if self.location(name).exists() else None
 
     def check(self, names: Iterable[str]) -> None:
         """Raise ``SchemaMismatch`` listing every declared column that the files lack or type otherwise."""
         problems = []
         for name in names:
-            if not self.location(name).exists():
+            if (stored := self._as_stored(name)) is None:
                 problems.append(f"{name} is missing")
                 continue
-            found = dict(self.spark.read.parquet(self.location(name).path).dtypes)
+            found = dict(stored.dtypes)
             for field in StructType.fromDDL(TABLE_SCHEMAS[name]):
                 declared, actual = field.dataType.simpleString(), found.get(field.name, "missing")
                 if actual != declared:
@@ -68,7 +72,7 @@ class Tables:
 
     @cached_property
     def _lookups_fit_in_memory(self) -> bool:
-        return self.location("lookups").size() <= MAX_BROADCAST_BYTES
+        return not self._database and self.location("lookups").size() <= MAX_BROADCAST_BYTES
 
     def small(self, rows: DataFrame) -> DataFrame:
         """Mark rows made from ``lookups`` alone for broadcast if that table's files are small enough."""

@@ -22,16 +22,19 @@ def table_stream(tables: Tables, name: str, folder: Location) -> DataFrame:
     """The files of a table as a stream with its declared schema, including those that land later.
 
     A table that is a single file is first cut into several, in ``landing``, since a batch takes whole files.
-    That is done once: a table that grows has to be a folder.
+    That is done once: a table that grows has to be a folder, and a file that has changed raises ``ValueError``.
     """
     source = tables.location(name)
     size = source.size()
     if source.is_file():
-        source = folder / "landing"
-        if not (source / "_LANDED").exists():
+        marker, source = f"_LANDED-{size}-{source.modified()}", folder / "landing"
+        landed = [entry for entry in source.names() if entry.startswith("_LANDED")]
+        if landed and marker not in landed:
+            raise ValueError(f"The file of {name} changed after the stream began; a table that grows must be a folder")
+        if not landed:
             files_per_batch = math.ceil(size / CATCH_UP_BATCHES / LANDING_FILE_BYTES)
             source.store(tables.read(name).repartition(CATCH_UP_BATCHES * files_per_batch))
-            (source / "_LANDED").write_text()
+            (source / marker).write_text()
     files = len(source.load(TABLE_SCHEMAS[name]).inputFiles())
     batches = max(CATCH_UP_BATCHES, math.ceil(size / MAX_BATCH_BYTES))
     reader = tables.spark.readStream.schema(TABLE_SCHEMAS[name])

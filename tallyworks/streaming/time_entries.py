@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import total
-from tallyworks.operators.joins import semi_join_null_safe
+from tallyworks.operators.joins import prefilter, semi_join_null_safe
 from tallyworks.operators.versions import VERSION_ORDER, filter_live, join_dimensions
 from tallyworks.plans.time_tracking import current_names, hours_report, issue_details, with_identifier
 from tallyworks.session import concurrently
@@ -60,13 +60,13 @@ def stream_daily_client_hours(
 
     def update(versions: DataFrame, label: str) -> None:
         with scratch_table(entries.newer_rows(versions, VERSION_ORDER)) as newer:
-            stored = entries.read()
-            touched = newer.unionByName(stored.join(newer, "id", "left_semi")).select(*group).distinct()
-            remaining = semi_join_null_safe(stored, touched, group).join(newer, "id", "left_anti")
-            sums = newer.unionByName(remaining).groupBy(*group)
-            sums = sums.agg(F.count("*").alias("entries"), total("rounded_hours").alias("hours"))
-            # Totals go first: until the entries are stored too, a repeat of the batch finds the same changes.
-            totals.replace(label, sums, keys=touched)
+            replaced = entries.read_for(newer).join(newer, "id", "left_semi")
+            with scratch_table(newer.unionByName(replaced).select(*group).distinct()) as touched:
+                in_groups = semi_join_null_safe(prefilter(entries.read(), touched, group), touched, group)
+                sums = newer.unionByName(in_groups.join(newer, "id", "left_anti")).groupBy(*group)
+                sums = sums.agg(F.count("*").alias("entries"), total("rounded_hours").alias("hours"))
+                # Totals go first: until the entries are stored too, a repeat of the batch finds the same changes.
+                totals.replace(label, sums, keys=touched)
             entries.replace(label, newer)
 
     live = filter_live(arrivals or table_stream(Tables(spark, data_dir), "time_entries", folder))

@@ -2,18 +2,17 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
-from tallyworks.operators.flatten import all_cells, cell
+from tallyworks.operators.flatten import cell
 from tallyworks.plans.exports import export_companies
-from tallyworks.plans.pages import flatten_pages, merge_page_updates, scan_page_batches, write_wide_tables
+from tallyworks.plans.pages import flatten_pages, merge_page_updates, scan_page_batches
 from tallyworks.plans.workflows import workflow_roots
 from tallyworks.recipes.nested import book_titles
+from tallyworks.recipes.sending import reply_cover_previews
 from tallyworks.session import scoped_settings
 from tallyworks.sources.keyed_table import KeyedTable
-from tallyworks.sources.pages import stored_pages
-from tallyworks.sources.storage import Location
-from tallyworks.sources.tables import Tables
 from tests.builders import book, fragments, listing, reply, response
 from tests.support import Stop, assert_same_rows, rows_of, stop_at, summary_of
 
@@ -84,12 +83,11 @@ def test_columns_are_picked_by_name_or_pattern(spark, tables):
         cell("properties.Notes.checkbox")
 
 
-def test_cells_beyond_the_widest_table_are_kept_in_a_map(spark, tables, tmp_path):
-    pages = stored_pages(Tables(spark, tables(page_responses=[listing(1, NOTED, {"id": "q", "icon": NOTED["icon"]})])))
-    write_wide_tables(pages.withColumn("cells", all_cells()), Location(spark, tmp_path), max_columns=1)
-    rows = {row["id"]: row for row in wide_rows(spark, f"{tmp_path}/wide_books")}
-    assert rows["q"] == {"id": "q", "icon.type": "emoji", "other_cells": {}}
-    assert sorted(rows["p"]["other_cells"].values()) == ["", "A", "u"]
+def test_every_cell_of_a_very_wide_page_gets_a_column(spark, tables, output_dir):
+    page = {"id": "p", "properties": {f"Link {n}": {"type": "url", "url": str(n)} for n in range(1010)}}
+    flatten_pages(spark, tables(page_responses=[listing(1, page)]), output_dir)
+    (row,) = pq.read_table(f"{output_dir}/flatten_pages/wide_books").to_pylist()
+    assert row == {"id": "p", **{f"properties.Link {n}.url": str(n) for n in range(1010)}}
 
 
 def test_a_title_is_used_only_if_the_rich_text_has_no_fragment(spark, tables):
@@ -132,3 +130,36 @@ def test_the_root_id_is_the_first_in_the_document_in_files_of_many_lines(spark,
     roots = workflow_roots(spark, tables(), output_dir, json_dir=str(landed))
     assert_same_rows(rows_of(roots), [("100000", "keyed"), ("2", "listed"), (None, "bare")])
     assert summary_of(output_dir, "workflow_roots") == {"exports": 2, "unreadable": 1}
+
+
+def test_files_that_spark_passes_over_are_set_aside_and_exports_read_the_rest(spark, tables, tmp_path, output_dir):
+    landed = tmp_path / "landed" / "companies"
+    landed.mkdir(parents=True)
+    for name, text in {"a b.json": '{"results": [{"id": "a"}]}', "empty one.json": "", "_hidden.json": "{}"}.items():
+        (landed / name).write_text(text)
+    scan_page_batches(spark, tables(), output_dir, json_dir=str(landed.parent))
+    quarantine = spark.read.parquet(f"{output_dir}/scan_page_batches/quarantine")
+    assert rows_of(quarantine.select("page_set", "reason")) == [("companies", "Invalid response")] * 2
+    exported = export_companies(spark, tables(), pages_dir=f"{output_dir}/scan_page_batches/pages")
+    assert rows_of(exported) == [("a", None, None, None)]
+
+
+def test_only_whole_numbers_make_a_company_number(spark, tables):
+    expected = {"": None, "NA": None, True: None, 1.5: None, 1e3: "COM-1000", 12345678901: "COM-12345678901"}
+    pages = [{"id": str(number), "properties": {"ID": {"unique_id": {"number": number}}}} for number in expected]
+    exported = export_companies(spark, tables(page_responses=[listing(1, *pages, page_set="companies")]))
+    assert dict(rows_of(exported.select("page_id", "campany_id"))) == {str(key): expected[key] for key in expected}
+
+
+def test_a_later_merge_takes_in_the_listings_that_arrived_since(spark, tables, output_dir):
+    first = [listing(5, book("a", "Old"), book("b", "Kept"))]
+    merge_page_updates(spark, tables(page_responses=first), output_dir)
+    since = [listing(6, book("a", "New")), listing(1, book("b", "Outdated"), book("c", "Late"))]
+    merged = merge_page_updates(spark, tables(page_responses=first + since), output_dir)
+    assert sorted(rows_of(merged.select("page_id", "name"))) == [("a", "New"), ("b", "Kept"), ("c", "Late")]
+
+
+def test_a_preview_keeps_every_member_of_a_cover(spark, tables):
+    page = {"id": "a", "cover": {"type": "file", "file": {"url": "u"}}}
+    ((_, preview),) = rows_of(reply_cover_previews(spark, tables(page_responses=[reply(1, "set_cover", page)])))
+    assert json.loads(preview) == page["cover"]

@@ -7,10 +7,14 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyworks import cli
 from tallyworks.sources.csv_files import write_csv
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.storage import Location, scratch_folder, scratch_table
-from tests.support import Stop, assert_same_rows, rows_of, stop_at
+from tallyworks.sources.tables import Tables
+from tallyworks.streaming.runner import table_stream
+from tests.builders import attribute, linked_customer
+from tests.support import Stop, assert_same_rows, rows_made, rows_of, stop_at, write_tables
 
 SCHEMA = "key string, value int"
 AWKWARD_TEXTS = ['a"b', " x ", "NA", "", None, "a,b", "a\nb", "a\r\nb", '""', "\ufeffx", *'\r\\"#\0\t']
@@ -89,3 +93,33 @@ def test_compaction_keeps_the_rows_and_removes_only_files_of_its_own_run(spark,
     assert_same_rows(rows_of(table.read()), [("kept", 0), ("0", 4), ("1", 5)])
     assert earlier.exists() and len(list(Path(tmp_path).glob("rows-*"))) == 5
     assert table.has("load 0")
+
+
+def test_a_small_batch_reads_and_rewrites_little_of_a_large_table(spark, tmp_path):
+    rows = spark.range(400_000, numPartitions=1).selectExpr("string(id) AS key", "int(id) AS value")
+    table = KeyedTable(Location(spark, tmp_path), ["key"], SCHEMA, compact_after=2)
+    table.replace("all", rows)
+    table.replace("change", rows.where("value = 7").withColumn("value", F.lit(-7)))
+    table.replace("removal", rows.limit(0), keys=rows.where("value = 8"))
+    assert [marker.name.split(".")[1] for marker in sorted(tmp_path.glob("commits/0*"))][-1] == "merged"
+    found = table.read_for(spark.createDataFrame([("7",), ("8",)], "key string"))
+    assert rows_of(found) == [("7", -7)] and sum(rows_made(found, "Scan parquet")) < 100_000
+
+
+def test_a_single_file_that_changed_under_a_stream_is_refused(spark, tables, tmp_path):
+    data_dir, folder = tables(record_values=[attribute(1, "name", [])]), Location(spark, tmp_path)
+    for _ in range(2):
+        table_stream(Tables(spark, data_dir), "record_values", folder)
+    write_tables(data_dir, record_values=[attribute(1, "name", []), attribute(2, "name", [])])
+    with pytest.raises(ValueError, match="changed"):
+        table_stream(Tables(spark, data_dir), "record_values", folder)
+
+
+def test_a_job_reads_catalog_tables_and_publishes_a_view_for_other_sessions(spark, tables, output_dir):
+    data_dir = tables(**linked_customer())
+    spark.sql("CREATE DATABASE crm")
+    for name in ("lookups", "record_values"):
+        spark.read.parquet(f"{data_dir}/{name}.parquet").write.saveAsTable(f"crm.{name}")
+    cli.main(["companies", "--data-dir", "catalog:crm", "--output-dir", output_dir, "--view", "crm.companies"])
+    assert rows_of(spark.newSession().table("crm.companies")) == [(2, None, "a.example")]
+    assert Tables(spark, "catalog:crm").location("lookups").size() > 0
