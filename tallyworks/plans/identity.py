@@ -59,11 +59,18 @@ class IdentityChain:
             project_sheet=tables.project_sheet(),
         )
 
+    def people(self) -> DataFrame:
+        """The first half: one row per way from a customer to a ``domain``."""
+        return skew_join(self.customers, self.addresses, "email")
+
+    def accounts(self) -> DataFrame:
+        """The second half: one row per way from a ``domain`` to a project."""
+        on_sheet = skew_join(self.companies, self.company_sheet, "company_id")
+        return skew_join(on_sheet, self.project_sheet, "linear_customer_id")
+
     def paths(self) -> DataFrame:
         """One row per way from a customer to a project. Repeated addresses and sheet rows multiply them."""
-        people = skew_join(self.customers, self.addresses, "email")
-        on_sheet = skew_join(self.companies, self.company_sheet, "company_id")
-        return skew_join(people, skew_join(on_sheet, self.project_sheet, "linear_customer_id"), "domain")
+        return skew_join(self.people(), self.accounts(), "domain")
 
     def portfolios(self) -> Portfolios:
         """Who reaches which projects. Repeats are removed at each step, before they can multiply."""

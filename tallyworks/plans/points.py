@@ -24,10 +24,12 @@ from tallyworks.plans.subscriptions import (
     plan_points,
     running_subscriptions,
 )
+from tallyworks.sources.storage import materialize
 from tallyworks.sources.tables import Tables
 
 # Issues that agree in these columns are charged to the same periods.
 CHARGE_CLASS = ("project_id", "charged_on", "in_progress")
+PERIOD = ("period_start", "period_end")
 
 
 def chargeable_issues(tables: Tables) -> DataFrame:
@@ -56,11 +58,27 @@ def with_points(periods: DataFrame, members: DataFrame, days: DataFrame) -> Data
     return with_idle_periods.agg(total("issues").alias("issues"), total("points").alias("points"))
 
 
-def billed_projects(tables: Tables, chain: IdentityChain, as_of: date, order: Sequence[str]) -> DataFrame:
-    """One row per running subscription, item with a product, and path from its customer to a project."""
+def billed_items(tables: Tables, as_of: date, order: Sequence[str]) -> DataFrame:
+    """One row per running subscription and item with a product."""
     items = tables.subscription_items().join(plan_points(tables), "plan_id")
-    running = skew_join(running_subscriptions(tables, as_of, order), items, "subscription_id")
-    return skew_join(running, chain.paths(), "customer_id")
+    return skew_join(running_subscriptions(tables, as_of, order), items, "subscription_id")
+
+
+def billed_projects(tables: Tables, chain: IdentityChain, as_of: date, order: Sequence[str]) -> DataFrame:
+    """The ``billed_items``, once for each path from their customer to a project."""
+    return skew_join(billed_items(tables, as_of, order), chain.paths(), "customer_id")
+
+
+def ways_to_domains(items: DataFrame, chain: IdentityChain) -> DataFrame:
+    """The number of ``ways`` from billed items to each domain, per period. A calendar has only so many of those."""
+    return skew_join(items, chain.people(), "customer_id").groupBy("domain", *PERIOD).agg(F.count("*").alias("ways"))
+
+
+def paths_from_domains(chain: IdentityChain) -> DataFrame:
+    """The number of ``paths``, and of ``companies`` on them, from each domain to each project."""
+    per_company = chain.accounts().groupBy("domain", "project_id", "company_id").count()
+    per_project = per_company.groupBy("domain", "project_id")
+    return per_project.agg(F.sum("count").alias("paths"), F.count("*").alias("companies"))
 
 
 def tracker_report(tables: Tables, chain: IdentityChain, as_of: date) -> DataFrame:
@@ -122,11 +140,20 @@ def subscription_status(spark: SparkSession, data_dir: str, as_of: date = defaul
 
 
 def points_by_status(spark: SparkSession, data_dir: str, as_of: date = defaults.AS_OF) -> DataFrame:
-    """The points of ``subscription_status`` summed per status, without forming the report's rows."""
+    """The points of ``subscription_status`` summed per status, without forming the report's rows.
+
+    Each half of the identity chain is reduced to counts per domain, and the points are multiplied by both.
+    """
     tables = Tables(spark, data_dir)
-    classes = chargeable_issues(tables).groupBy(*CHARGE_CLASS, F.col("state_name").alias("Issue Status"))
-    periods = billed_projects(tables, IdentityChain.of(tables), as_of, BY_EFFECT)
-    return status_totals(charge(periods, classes.agg(F.sum("estimate").alias("Points Assigned"))))
+    chain = IdentityChain.of(tables)
+    classes = chargeable_issues(tables).groupBy(*CHARGE_CLASS, "state_name").agg(F.sum("estimate").alias("points"))
+    days = (
+        skew_join(classes, chain.accounts().groupBy("domain", "project_id").count(), "project_id")
+        .groupBy("domain", "charged_on", "in_progress", F.col("state_name").alias("Issue Status"))
+        .agg(F.sum(F.col("points") * F.col("count")).alias("points"))
+    )
+    charged = charge(ways_to_domains(billed_items(tables, as_of, BY_EFFECT), chain), days, "domain")
+    return status_totals(charged.withColumn("Points Assigned", F.col("points") * F.col("ways")))
 
 
 def points_allowance_usage(spark: SparkSession, data_dir: str, as_of: date = defaults.AS_OF) -> DataFrame:
@@ -162,18 +189,26 @@ def points_by_billing_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def points_double_counting(spark: SparkSession, data_dir: str, as_of: date = defaults.AS_OF) -> DataFrame:
     """Issues that ``subscription_status`` lists more than once, what multiplies them and the excess points.
 
-    Appearances are counted per class of issues and then handed to its members, so the multiplied report
-    is never formed.
+    Appearances are counted per class of issues, by multiplying the counts of the identity chain's two halves, so
+    customers are never paired with companies. A company has one domain and a subscription one portfolio, which is
+    why their distinct counts simply add up.
     """
     tables = Tables(spark, data_dir)
-    issues = chargeable_issues(tables)
-    periods = billed_projects(tables, IdentityChain.of(tables), as_of, BY_EFFECT)
-    charged = charge(periods, issues.select(*CHARGE_CLASS).distinct())
-    counts = charged.groupBy(*CHARGE_CLASS).agg(
-        F.count("*").alias("appearances"),
+    chain, issues = IdentityChain.of(tables), chargeable_issues(tables)
+    classes, items = issues.select(*CHARGE_CLASS).distinct(), materialize(billed_items(tables, as_of, BY_EFFECT))
+    by_domain = (
+        charge(ways_to_domains(items, chain), skew_join(classes, paths_from_domains(chain), "project_id"), "domain")
+        .groupBy(*CHARGE_CLASS, "domain", "companies")
+        .agg(F.sum(F.col("ways") * F.col("paths")).alias("appearances"))
+    )
+    portfolios = chain.portfolios()
+    periods = skew_join(items, portfolios.members, "customer_id").groupBy("portfolio", *PERIOD).agg(
         F.count_distinct("subscription_id").alias("subscriptions"),
         F.count_distinct("item_id").alias("subscription_items"),
-        F.count_distinct("company_id").alias("companies"),
+    )
+    by_portfolio = charge(periods, skew_join(classes, portfolios.projects, "project_id"), "portfolio")
+    counts = by_domain.unionByName(by_portfolio, allowMissingColumns=True).groupBy(*CHARGE_CLASS).agg(
+        *[F.sum(name).alias(name) for name in ("appearances", "subscriptions", "subscription_items", "companies")]
     )
     return skew_join(issues, counts.where(F.col("appearances") > 1), CHARGE_CLASS).select(
         F.col("id").alias("issue_id"),

@@ -8,13 +8,15 @@ from tallyworks.operators.joins import fan_out_left_join, prefilter, skew_join
 from tallyworks.operators.versions import latest_per_key
 from tallyworks.plans.exports import task_rows
 from tallyworks.plans.issues import team_cycle_issues
+from tallyworks.plans.points import points_by_status, points_double_counting
 from tallyworks.plans.time_tracking import hours_spent
 from tallyworks.plans.time_tracking_sql import HOURS_SPENT
 from tallyworks.session import scoped_settings
 from tallyworks.sources import tables as table_sources
 from tallyworks.sources.pages import listed_pages
 from tallyworks.sources.tables import Tables
-from tests.support import assert_matches_sql, physical_plan
+from tests.builders import attribute, issue, linked_customer, subscription
+from tests.support import assert_matches_sql, physical_plan, rows_made, rows_of
 
 # With these, Spark treats kilobytes as it would treat gigabytes.
 AS_IF_LARGE = {
@@ -84,3 +86,27 @@ def test_lookups_are_broadcast_only_while_they_are_small(spark, messy_dir, monke
     assert physical_plan(team_cycle_issues(spark, messy_dir)).count("BroadcastHashJoin") == 3
     monkeypatch.setattr(table_sources, "MAX_BROADCAST_BYTES", 100)
     assert "Broadcast" not in physical_plan(team_cycle_issues(spark, messy_dir))
+
+
+def test_customers_and_companies_that_share_a_domain_are_not_paired(spark, tables):
+    size, billing, values, sheets = 4000, [], [], []
+    for n in range(size):
+        email = f"{n}@free.example"
+        billing.append({"id": n, "kind": "customer", "email": email})
+        billing.append({"id": n, "kind": "subscription_item", "subscription_id": n, "plan_id": 2})
+        values.append(attribute(-n - 1, "email_addresses", [{"email_address": email, "email_domain": "free"}], 9))
+        values.append(attribute(n, "domains", [{"domain": "free"}]))
+        sheets.append({"sheet": "company_ids", "attio_company_id": n, "linear_customer_id": n})
+        sheets.append({"sheet": "project_ids", "linear_customer_id": n, "linear_project_id": n})
+    data_dir = tables(
+        lookups=linked_customer()["lookups"],
+        billing_objects=billing,
+        record_values=values,
+        id_sheets=sheets,
+        subscription_history=[subscription(n, 1, customer_id=n) for n in range(size)],
+        issues=[issue(n, project_id=n, state_id=4, estimate=2.0) for n in range(size)],
+    )
+    totals, doubled = points_by_status(spark, data_dir), points_double_counting(spark, data_dir)
+    assert rows_of(totals) == [("Done", 2.0 * size * size)]
+    assert sorted(rows_of(doubled)) == [(n, f"I-{n}", size, size, size, 1, 2.0 * (size - 1)) for n in range(size)]
+    assert max(rows_made(totals, "Join") + rows_made(doubled, "Join")) == size
