@@ -1,4 +1,4 @@
-"""Calling a service once per row from the executors. This is the library's only Python that runs there."""
+"""Calling a service once per row from the executors."""
 
 import sys
 import time
@@ -90,21 +90,20 @@ class PacedClient:
         self._refusals = 0
         self._ready_at = clock.monotonic() + limit.backoff(attempt - 1) + self._interval + turn / limit.per_second
 
-    def __call__(self, request: Mapping[str, Any]) -> tuple[int | None, str | None, float]:
-        """Send when it is this worker's turn; return status, body and the time of sending."""
+    def __call__(self, request: Mapping[str, Any]) -> tuple[int | None, str | None, float, float | None]:
+        """Send when it is this worker's turn; return status, body, the time of sending and the end of any pause."""
         wait = self._ready_at - self._clock.monotonic()
         if wait > 0:
             self._clock.sleep(wait)
         sent_at = self._clock.time()
         self._ready_at = self._clock.monotonic() + self._interval
         reply = self._client(request)
-        if reply.http_status == TOO_MANY_REQUESTS:
-            self._refusals += 1
-            pause = max(self._limit.backoff(self._refusals), reply.retry_after or 0.0, self._interval)
-            self._ready_at = self._clock.monotonic() + pause
-        else:
-            self._refusals = 0
-        return reply.http_status, reply.body, sent_at
+        self._refusals = self._refusals + 1 if reply.http_status == TOO_MANY_REQUESTS else 0
+        if not self._refusals and not reply.retry_after:
+            return reply.http_status, reply.body, sent_at, None
+        pause = max(self._limit.backoff(self._refusals), reply.retry_after or 0.0, self._interval)
+        self._ready_at = self._clock.monotonic() + pause
+        return reply.http_status, reply.body, sent_at, self._clock.time() + pause
 
 
 @dataclass(frozen=True)

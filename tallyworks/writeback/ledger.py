@@ -1,21 +1,23 @@
 """The ledger of attempts, which makes sending safe to stop and to run again."""
 
 import math
+import time
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.versions import latest_per_key
 from tallyworks.sources.pages import HTTP_OK
-from tallyworks.sources.storage import Location, empty_table, materialize_measured
+from tallyworks.sources.storage import Location, empty_table, measured, scratch_folder, scratch_table
 from tallyworks.writeback.calls import TOO_MANY_REQUESTS
 from tallyworks.writeback.transport import Transport
 
-REQUEST_KEY = ["request", "page_id", "payload"]
+FIELD_KEY = ["request", "page_id"]
+REQUEST_KEY = [*FIELD_KEY, "payload"]
 ATTEMPT_SCHEMA = """
     request string, page_id string, payload string, attempt int, http_status int, body string,
-    failure string, sent_at double"""
+    failure string, sent_at double, not_before double, delivery int, closing boolean"""
 
 SERVER_ERROR = 500
 
@@ -32,6 +34,9 @@ class Ledger:
     Sending is a side effect, and Spark recomputes a frame for every action on it. So replies go straight to
     this table, everything else reads them from here, and an attempt that is here is never made again.
     Rehearsals have a table of their own, so they do not keep a later live run from sending.
+
+    The values that one run sends for a field of a page make a numbered ``delivery``, of which the last is ``closing``.
+    A value that was sent before is sent again only if it has to close a delivery and is not what the last one left.
     """
 
     def __init__(self, job_folder: Location, transport: Transport):
@@ -40,43 +45,78 @@ class Ledger:
             raise ValueError(f"A rehearsal would overwrite the outcomes of the live run in {job_folder.path}")
         self._folder = job_folder / "rehearsed_attempts" if transport.is_rehearsal else live
         self._transport = transport
+        self._not_before: float | None = None
 
     def attempts(self) -> DataFrame:
-        return self._folder.load(ATTEMPT_SCHEMA)
+        """The attempts of each request's latest delivery."""
+        age = F.rank().over(Window.partitionBy(*REQUEST_KEY).orderBy(F.desc("delivery")))
+        return self._history().withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
     def deliver(self, changes: DataFrame, max_attempts: int = 1) -> None:
         """Send each distinct request among ``changes`` until it is settled or has had ``max_attempts``."""
         addressed = changes.where(F.col("page_id").isNotNull())
         requests = addressed.groupBy(*REQUEST_KEY).agg(F.max("listed").alias("listed"))
-        self._attempt(requests, 1)
+        self._send(self._due(requests), 1)
         for attempt in range(2, max_attempts + 1):
-            unsettled = self.attempts().where((F.col("attempt") == attempt - 1) & is_transient())
+            unsettled = latest_per_key(self._history(), REQUEST_KEY, ["delivery", "attempt"]).where(is_transient())
             if unsettled.isEmpty():
                 break
-            self._attempt(requests.join(unsettled, REQUEST_KEY, "left_semi"), attempt)
+            next_up = unsettled.where(F.col("attempt") == attempt - 1).select(*REQUEST_KEY, "delivery", "closing")
+            self._send(requests.join(next_up, REQUEST_KEY), attempt)
 
     def settlements(self) -> DataFrame:
         """Per request: ``attempts``, the last ``http_status`` and the ``outcome`` that it stands for."""
         accepted = F.col("http_status") == HTTP_OK
         outcome = F.when(accepted, "accepted").when(is_transient(), "exhausted").otherwise("rejected")
-        last = latest_per_key(self.attempts(), REQUEST_KEY, ["attempt"])
+        last = latest_per_key(self._history(), REQUEST_KEY, ["delivery", "attempt"])
         return last.select(*REQUEST_KEY, F.col("attempt").alias("attempts"), "http_status", outcome.alias("outcome"))
 
-    def _attempt(self, requests: DataFrame, attempt: int) -> None:
-        pending = requests.join(self.attempts().where(F.col("attempt") == attempt), REQUEST_KEY, "left_anti")
+    def _history(self) -> DataFrame:
+        return self._folder.load(ATTEMPT_SCHEMA)
+
+    def _due(self, requests: DataFrame) -> DataFrame:
+        """The requests that need a first attempt, with their ``delivery`` and whether they are ``closing`` it."""
+        history, field = self._history(), Window.partitionBy(*FIELD_KEY)
+        sent = history.select(*REQUEST_KEY, F.lit(True).alias("_sent")).distinct()
+        standing = history.where("closing").groupBy(*FIELD_KEY)
+        standing = standing.agg(F.max("delivery").alias("_deliveries"), F.max_by("payload", "delivery").alias("_left"))
+        is_new = F.col("_sent").isNull()
+        known = requests.join(sent, REQUEST_KEY, "left").join(standing, FIELD_KEY, "left").withColumns(
+            {
+                "delivery": F.zeroifnull("_deliveries") + 1,
+                "closing": F.col("listed") == F.max("listed").over(field),
+                "_outdated": F.bool_or(is_new).over(field) | ~F.col("payload").eqNullSafe(F.col("_left")),
+            }
+        )
+        due = known.where(is_new | F.col("closing") & F.col("_outdated"))
+        return due.select(*requests.columns, "delivery", "closing")
+
+    def _send(self, pending: DataFrame, attempt: int) -> None:
+        """Send in waves, each after the longest pause that any worker was asked for, in this run or an earlier one."""
         blank = empty_table(self._folder.spark, ATTEMPT_SCHEMA)
+        if self._not_before is None:
+            self._not_before = self._folder.exists() and self._history().agg(F.max("not_before")).first()[0] or 0.0
         for wave in _waves(pending, self._transport.wave_size):
+            time.sleep(max(self._not_before - time.time(), 0))
             replies = self._transport.send(wave, attempt).withColumn("attempt", F.lit(attempt))
             rows = replies.unionByName(blank, allowMissingColumns=True).select(*blank.columns)
+            rows, seen = measured(rows, not_before=F.max("not_before"))
             rows.write.parquet(self._folder.path, mode="append")
+            self._not_before = max(self._not_before, seen.get["not_before"] or 0.0)
 
 
 def _waves(pending: DataFrame, size: int | None) -> Iterator[DataFrame]:
-    """Split requests into parts of about ``size``, keeping those for one page together."""
+    """Split requests into parts of about ``size``, each in files of its own, keeping those for one page together."""
     if size is None:
         yield pending
         return
-    pending, seen = materialize_measured(pending, requests=F.count("*"))
-    waves = math.ceil(seen["requests"] / size)
-    for wave in range(waves):
-        yield pending.where(F.pmod(F.xxhash64("page_id"), F.lit(waves)) == wave)
+    spark, folder = pending.sparkSession, scratch_folder(pending.sparkSession, "waves")
+    try:
+        with scratch_table(pending) as stored:
+            wave = F.pmod(F.xxhash64("page_id"), F.lit(math.ceil(stored.count() / size) or 1))
+            stored.withColumn("wave", wave).repartition("wave").write.parquet(folder.path, partitionBy="wave")
+        for name in folder.names():
+            if name.startswith("wave="):
+                yield spark.read.schema(pending.schema).parquet((folder / name).path)
+    finally:
+        folder.remove()

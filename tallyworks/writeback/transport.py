@@ -27,6 +27,7 @@ class Transport(Protocol):
         """Answer each ``(request, page_id, payload, listed)`` with one row that adds ``http_status`` and ``body``.
 
         The status is null if no reply came. ``listed`` orders the requests for one page; ``attempt`` counts from 1.
+        Further columns are handed on. A row may add ``not_before``, the time until which nothing more is to be sent.
         """
 
 
@@ -64,7 +65,7 @@ class ClientTransport:
             raise RuntimeError("Turn spark.speculation off: duplicate tasks would break the rate limit")
         connect, limit = self._connect, self._limit
         queues = requests.repartition(limit.workers, "page_id").sortWithinPartitions("listed").drop("listed")
-        results = "http_status int, body string, sent_at double"
+        results = "http_status int, body string, sent_at double, not_before double"
         return apply_capturing_errors(queues, lambda: PacedClient(connect(), limit, attempt), results)
 
 

@@ -1,17 +1,19 @@
 """Sending updates: what is sent, how often and how fast, and what becomes of failures."""
 
 import io
+import time
 import urllib.error
 from unittest.mock import Mock
 
 import pytest
 
 from tallyworks.plans import updates
+from tallyworks.writeback import ledger
 from tallyworks.writeback.calls import HttpClient, PacedClient, RateLimit, Reply
 from tallyworks.writeback.transport import ClientTransport
 from tests.builders import book, listing, reply
 from tests.service import FAST, calls_in, service
-from tests.support import Stop, assert_same_rows, rows_of, stop_at, summary_of
+from tests.support import Stop, arrow_table, assert_same_rows, rows_of, stop_at, summary_of
 
 
 def untitled(*page_ids):
@@ -139,3 +141,41 @@ def test_the_http_client_patches_the_page_and_returns_refusals(monkeypatch):
     (sent,) = opener.call_args.args
     assert (sent.method, sent.full_url, sent.data) == ("PATCH", "https://pages.example/v1/pages/a%2Fb", b"{}")
     assert "made-up" not in repr(client)
+
+
+def test_a_value_that_returns_is_sent_again(spark, tables, tmp_path, output_dir):
+    log, listings = tmp_path / "calls", []
+    for number, title in enumerate("ABAA"):
+        listings.append(listing(number, book("page", title=title)))
+        data_dir, transport = tables(page_responses=listings), ClientTransport(service(log), FAST)
+        assert updates.backfill_titles(spark, data_dir, output_dir, transport).where("success").count() == len(listings)
+    sent = spark.read.parquet(f"{output_dir}/backfill_titles/attempts").orderBy("sent_at").collect()
+    assert ['"A"' in row.payload for row in sent] == [True, False, True] and calls_in(log) == ["page"] * 3
+    assert not spark.read.parquet(f"{output_dir}/backfill_titles/outcomes").first().rehearsed
+
+
+def test_a_pause_that_the_service_asks_for_holds_across_attempts_and_runs(spark, tables, output_dir, monkeypatch):
+    pauses, data_dir = [], tables(page_responses=untitled("page"))
+    monkeypatch.setattr(ledger, "time", Mock(time=time.time, sleep=pauses.append))
+    for attempts in (2, 3):
+        updates.throttled_write_back(spark, data_dir, output_dir, lambda: lambda _: Reply(429, "", 600), FAST, attempts)
+    assert [pause > 500 for pause in pauses] == [False, True, True]
+
+
+def test_each_wave_reads_files_of_its_own(spark):
+    requests = spark.range(40).selectExpr("string(id) AS page_id")
+    waves = [(wave.inputFiles(), wave.count()) for wave in ledger._waves(requests, 10)]
+    assert len({file for files, _ in waves for file in files}) == len(waves) == 4
+    assert sum(count for _, count in waves) == 40
+
+
+def test_a_folder_without_outcomes_does_not_read_as_free_of_failures(spark, tables, output_dir):
+    with pytest.raises(FileNotFoundError):
+        updates.failed_updates(spark, tables(), output_dir)
+
+
+def test_fresh_read_backs_take_the_place_of_logged_ones(spark, tables):
+    responses = [listing(1, book("a", image="new")), reply(2, "set_cover", book("a", cover="new"))]
+    fresh = spark.createDataFrame(arrow_table("page_responses", [reply(3, "get_page", book("a", cover="new"))]))
+    verified = updates.verify_updates(spark, tables(page_responses=responses), read_backs=fresh)
+    assert rows_of(verified) == [("set_cover", "a", "new", "new", True, True)]
