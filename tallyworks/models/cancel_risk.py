@@ -21,10 +21,10 @@ TRAINING_QUARTERS = 4
 RISK_STEPS = 10_000
 
 
-def standings(history: DataFrame, cutoff: date) -> DataFrame:
+def standings(history: DataFrame, cutoff: date, quarters: int = TRAINING_QUARTERS) -> DataFrame:
     """How each running subscription stood at ``cutoff`` and the quarters before, and if it was then ``canceled``."""
     version = [TOOK_EFFECT, "status", "period_start", "period_end"]
-    cutoffs = F.array(*[F.add_months(F.lit(cutoff), -HORIZON_MONTHS * back) for back in range(TRAINING_QUARTERS + 1)])
+    cutoffs = F.array(*[F.add_months(F.lit(cutoff), -HORIZON_MONTHS * back) for back in range(quarters + 1)])
     day, status = day_of(TOOK_EFFECT), F.col("status")
     before, in_horizon = day < F.col("cutoff"), day < F.add_months("cutoff", HORIZON_MONTHS)
     summaries = (
@@ -90,16 +90,19 @@ def predict_subscription_cancel(
     output_dir: str | None = None,
     cutoff: date = defaults.TRAINING_CUTOFF,
     retrain: bool = False,
+    training_quarters: int = TRAINING_QUARTERS,
 ) -> DataFrame:
     """The risk that each subscription running at ``cutoff`` is canceled in the following three months.
 
-    The model learns from the four quarters before. One saved in ``output_dir`` is reused unless ``retrain`` is
-    set. ``canceled`` shows what really happened, and the summary how well the risks rank it.
+    The model learns from how subscriptions stood, by their whole history, at the start of each of the
+    ``training_quarters`` before. One saved in ``output_dir`` is reused unless ``retrain`` is set.
+    ``canceled`` shows what really happened, and the summary how well the risks rank it.
     """
     folder = job_folder(spark, output_dir, "predict_subscription_cancel")
-    with scratch_table(standings(Tables(spark, data_dir).read("subscription_history"), cutoff)) as rows:
+    history = Tables(spark, data_dir).read("subscription_history")
+    with scratch_table(standings(history, cutoff, training_quarters)) as rows:
         past, present = rows.where(F.col("cutoff") < cutoff), rows.where(F.col("cutoff") == cutoff)
-        model = load_or_fit(folder / f"model-{cutoff}", lambda: fit_risk_model(past), retrain)
+        model = load_or_fit(folder / f"model-{cutoff}-{training_quarters}", lambda: fit_risk_model(past), retrain)
         scored = model.transform(present) if model else present
         risk = vector_to_array(F.col("probability"))[1] if model else F.lit(0.5)
         scores = (folder / "scores").store(scored.select("subscription_id", "canceled", risk.alias("risk")))

@@ -1,6 +1,5 @@
 """Forecasting each client's hours for the coming month."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +12,6 @@ from tallyworks.plans.time_tracking import current_entries
 from tallyworks.sources.storage import job_folder, measured, scratch_table
 from tallyworks.sources.tables import Tables
 
-WINDOW_MONTHS = 12
 BACKTEST_MONTHS = 3
 
 # The settings tried: the weight of a month against the one after it, a factor on the weighted mean for growth, and
@@ -25,25 +23,34 @@ PLAIN_MEAN = {"decay": 1.0, "factor": 1.0, "offset": 0.0}
 
 
 def monthly_series(entries: DataFrame, month: date) -> DataFrame:
-    """Per client with earlier entries: ``hours``, an array by months before ``month``, and the ``age`` of its first."""
-    hours = [total("rounded_hours", F.col("back") == back) for back in range(WINDOW_MONTHS + BACKTEST_MONTHS + 1)]
+    """Per client with earlier entries: ``hours``, a map by months before ``month``, and the ``age`` of its first."""
+    hours = F.map_from_entries(F.sort_array(F.collect_list(F.struct("back", "hours"))))
     return (
-        entries.where(F.col("client_id").isNotNull())
-        .withColumn("back", months_apart(F.col("spent_date"), F.lit(month)))
+        entries.withColumn("back", months_apart(F.col("spent_date"), F.lit(month)).cast("int"))
+        .where(F.col("client_id").isNotNull() & (F.col("back") >= 0))
+        .groupBy("client_id", "back")
+        .agg(total("rounded_hours").alias("hours"))
         .groupBy("client_id")
-        .agg(F.array(*hours).alias("hours"), F.max("back").alias("age"))
+        .agg(hours.alias("hours"), F.max("back").alias("age"))
         .where(F.col("age") > 0)
     )
 
 
+def hours_of(back: Column) -> Column:
+    """The client's hours in the month that lies ``back``; 0 without entries."""
+    return F.coalesce(F.try_element_at("hours", back), F.lit(0.0))
+
+
 def smoothed(back: Column, decay: Column) -> Column:
-    """The weighted mean of the client's months before the one that lies ``back``; never negative."""
-    lags = F.sequence(F.lit(1), F.least(F.col("age") - back, F.lit(WINDOW_MONTHS)))
+    """The weighted mean of all the client's months before the one that lies ``back``; never negative."""
 
-    def weighted_sum(value_at: Callable[[Column], Column]) -> Column:
-        return F.aggregate(lags, F.lit(0.0), lambda so_far, lag: so_far + F.pow(decay, lag - 1) * value_at(lag))
+    def add_month(so_far: Column, month: Column) -> Column:
+        weight = F.when(month["key"] > back, F.pow(decay, month["key"] - back - 1))
+        return so_far + F.when(weight > 0, weight * month["value"]).otherwise(0.0)
 
-    mean = weighted_sum(lambda lag: F.get("hours", back + lag)) / weighted_sum(lambda lag: F.lit(1.0))
+    months = F.col("age") - back
+    weights = F.when(decay < 1, (1 - F.pow(decay, months)) / (1 - decay)).otherwise(months)
+    mean = F.aggregate(F.map_entries("hours"), F.lit(0.0), add_month) / weights
     return F.when(is_finite(mean * max(FACTORS)) & (mean > 0), mean).otherwise(0.0)
 
 
@@ -54,7 +61,7 @@ def adjusted(mean: Column, factor: Column | float, offset: Column | float) -> Co
 
 def best_setting(series: DataFrame) -> dict[str, float]:
     """The ``decay``, ``factor`` and ``offset`` that would have forecast the last few months of the history best."""
-    error = F.abs(adjusted(F.col("mean"), F.col("factor"), F.col("offset")) - F.get("hours", F.col("back")))
+    error = F.abs(adjusted(F.col("mean"), F.col("factor"), F.col("offset")) - hours_of(F.col("back")))
     best = (
         series.withColumn("back", F.explode(F.sequence(F.lit(1), F.lit(BACKTEST_MONTHS))))
         .where(F.col("age") > F.col("back"))
@@ -87,8 +94,8 @@ def forecast_client_hours(
         forecasts, quality = measured(
             series.select(
                 "client_id",
-                F.col("hours")[1].alias("last_month_hours"),
-                F.col("hours")[0].alias("actual_hours"),
+                hours_of(F.lit(1)).alias("last_month_hours"),
+                hours_of(F.lit(0)).alias("actual_hours"),
                 adjusted(mean, setting["factor"], setting["offset"]).alias("forecast_hours"),
             ),
             absolute_error=F.sum(F.abs(F.col("forecast_hours") - F.col("actual_hours"))),

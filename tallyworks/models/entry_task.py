@@ -2,44 +2,56 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks import defaults
 from tallyworks.functions.text import has_text, words
-from tallyworks.models.store import load_or_fit
 from tallyworks.operators.joins import skew_join
+from tallyworks.operators.versions import first_per_key
 from tallyworks.plans.time_tracking import current_entries, current_names
-from tallyworks.sources.storage import job_folder, measured, scratch_table
+from tallyworks.sources.storage import job_folder, materialize_measured, measured, scratch_table
 from tallyworks.sources.tables import Tables
 
-# The size of the model, which every executor holds: the commonest task names times the commonest terms.
-MODEL_TASKS = 500
-VOCABULARY_SIZE = 20_000
+COUNT_SCHEMA = "term string, task string, uses bigint"
+
+# A term that every entry has. Its counts are those of the tasks themselves.
+EVERY_ENTRY = "*"
 
 
 def entry_terms() -> Column:
     """The words of an entry's notes, and its hours to the nearest power of two."""
     duration = F.concat_ws(":", F.lit("hours"), F.round(F.log2("rounded_hours")))
-    return F.array_append(F.array_distinct(words("notes")), duration)
+    return F.concat(F.array_distinct(words("notes")), F.array(duration, F.lit(EVERY_ENTRY)))
+
+
+def count_terms(training: DataFrame) -> DataFrame:
+    """The model: how many entries of each task have each term. It is a table, so neither is limited in number."""
+    mentions = training.select(F.explode("terms").alias("term"), "task")
+    return mentions.groupBy("term", "task").agg(F.count("*").alias("uses"))
 
 
-def fit_task_model(training: DataFrame) -> PipelineModel | None:
-    """Naive Bayes from ``terms`` to ``task``. It is fitted by counting, in one pass. Task 0 is the commonest."""
-    commonest = training.groupBy("task").count().orderBy(F.desc("count"), "task").limit(MODEL_TASKS)
-    names = [row.task for row in commonest.collect()]
-    if not names:
-        return None
-    labelled = StringIndexerModel.from_labels(names, "task", "label", handleInvalid="skip").transform(training)
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_task", labels=names),
-    ]
-    return Pipeline(stages=stages).fit(labelled)
+def suggest_tasks(entries: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``predicted_task`` in place of ``terms``, by naive Bayes. It is null only if there are no ``counts``.
+
+    Each known term of an entry nominates the task that uses it most, and only these are scored, on all its terms.
+    """
+    favourites = first_per_key(counts, ["term"], [F.desc("uses"), "task"]).select("term", "task")
+    favourites, seen = materialize_measured(favourites, terms=F.count("*"))
+    if not seen["terms"]:
+        return entries.drop("terms").withColumn("predicted_task", F.lit(None).cast("string"))
+    mentions = entries.select(F.struct(*entries.drop("terms").columns).alias("entry"), F.explode("terms").alias("term"))
+    known = skew_join(mentions, favourites, "term").groupBy("entry")
+    known = known.agg(F.collect_list("term").alias("terms"), F.collect_set("task").alias("tasks"))
+    nominated = known.select("entry", "terms", F.explode("tasks").alias("task"))
+    pairs = nominated.select("entry", "task", (F.size("terms") - 1).alias("length"), F.explode("terms").alias("term"))
+    matched = skew_join(pairs, counts, ["term", "task"]).groupBy("entry", "task", "length")
+    # Decimals add up the same in any order, so ties always go to the first name.
+    evidence = matched.agg(F.sum(F.log1p("uses").cast("decimal(18, 9)")).alias("evidence"))
+    sizes = counts.where(F.col("term") != EVERY_ENTRY).groupBy("task").agg(F.sum("uses").alias("size"))
+    surprise = F.col("length") * F.log(F.col("size") + seen["terms"]) - F.col("evidence")
+    best = F.min(F.struct(surprise.alias("surprise"), "task"))["task"].alias("predicted_task")
+    return skew_join(evidence, sizes, "task").groupBy("entry").agg(best).select("entry.*", "predicted_task")
 
 
 def predict_entry_task(
@@ -62,10 +74,14 @@ def predict_entry_task(
         F.col("id").alias("time_entry_id"), "task", entry_terms().alias("terms"), is_training.alias("trains")
     )
     with scratch_table(entries) as entries:
-        model = load_or_fit(folder / f"model-{cutoff}", lambda: fit_task_model(entries.where("trains")), retrain)
-        others = entries.where(~F.col("trains"))
-        scored = model.transform(others) if model else others.withColumn("predicted_task", F.lit(None).cast("string"))
-        commonest = model.stages[-1].getLabels()[0] if model else None
+        model = folder / f"counts-{cutoff}"
+        if retrain or not (model / "_SAVED").exists():
+            model.store(count_terms(entries.where("trains")))
+            (model / "_SAVED").write_text()
+        counts = model.load(COUNT_SCHEMA)
+        scored = suggest_tasks(entries.where(~F.col("trains")).drop("trains"), counts)
+        top = counts.where(F.col("term") == EVERY_ENTRY).orderBy(F.desc("uses"), "task").first()
+        commonest = top.task if top else None
         predictions, quality = measured(
             scored.select("time_entry_id", "task", "predicted_task"),
             held_out=F.count("task"),

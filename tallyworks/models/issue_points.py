@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,38 +16,42 @@ from tallyworks.plans.issues import live_issues
 from tallyworks.sources.storage import cached, job_folder, measured
 from tallyworks.sources.tables import Tables
 
-# Few enough terms for the regression to be solved in one pass over the issues.
-VOCABULARY_SIZE = 2000
+# Every word and tag is hashed into a slot. These are few enough for the regression to be solved in one pass.
+HASH_SLOTS = {"terms": 2048, "tags": 256}
 # Shrinks the weight of a term as if this many more issues had shown it to have no effect.
 PRIOR_ISSUES = 10
+# Only keeps the exponential of a wild score finite.
 MAX_POINTS = 1e9
 
 
-def issue_terms() -> Column:
-    """The words of an issue's title and description, the size of the latter, its priority and its team."""
+def issue_features() -> dict[str, Column]:
+    """``terms``, the words of an issue's title and description, and ``tags``: the latter's size, priority and team."""
 
     def tagged(tag: str, value: Column | str) -> Column:
         return F.concat_ws(":", F.lit(tag), value)
 
-    description_size = F.round(2 * F.log2(F.length("description") + 1))
-    return F.concat(
-        F.transform(F.array_distinct(words("title")), lambda word: tagged("title", word)),
-        F.array_distinct(words("description")),
-        F.array(tagged("size", description_size), tagged("priority", "priority_label"), tagged("team", "team_id")),
-    )
+    size = F.round(2 * F.log2(F.length("description") + 1))
+    return {
+        "terms": F.concat(F.transform(words("title"), lambda word: tagged("title", word)), words("description")),
+        "tags": F.array(tagged("size", size), tagged("priority", "priority_label"), tagged("team", "team_id")),
+    }
 
 
 def fit_points_model(training: DataFrame) -> PipelineModel | None:
     """Ridge regression on log points, whose mean is near the median that keeps absolute errors small."""
     label = F.log1p(F.greatest("estimate", F.lit(0.0)))
-    examples = training.where(is_finite(F.col("estimate"))).select("terms", label.alias("label"))
+    examples = training.where(is_finite(F.col("estimate"))).select(*HASH_SLOTS, label.alias("label"))
     with cached(examples) as examples:
         size = examples.count()
         if not size:
             return None
-        vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
+        hashers = [
+            HashingTF(inputCol=name, outputCol=f"hashed_{name}", numFeatures=slots, binary=True)
+            for name, slots in HASH_SLOTS.items()
+        ]
+        assembler = VectorAssembler(inputCols=[hasher.getOutputCol() for hasher in hashers], outputCol="features")
         regression = LinearRegression(solver="normal", regParam=PRIOR_ISSUES / size, standardization=False)
-        return Pipeline(stages=[vectorizer, regression]).fit(examples)
+        return Pipeline(stages=[*hashers, assembler, regression]).fit(examples)
 
 
 def predict_issue_points(
@@ -63,7 +67,7 @@ def predict_issue_points(
     error on the later issues that have an estimate, beside that of always guessing the training median.
     """
     folder = job_folder(spark, output_dir, "predict_issue_points")
-    issues = live_issues(Tables(spark, data_dir)).withColumn("terms", issue_terms())
+    issues = live_issues(Tables(spark, data_dir)).withColumns(issue_features())
     is_training = (F.col("created_at") < cutoff) & F.col("estimate").isNotNull()
     training, others = issues.where(is_training), issues.where(~is_training)
     model = load_or_fit(folder / f"model-{cutoff}", lambda: fit_points_model(training), retrain)

@@ -8,11 +8,13 @@ from statistics import fmean
 import pytest
 from pyspark.ml import Pipeline
 
+from tallyworks.models import entry_task
 from tallyworks.models.cancel_risk import predict_subscription_cancel
 from tallyworks.models.client_hours import forecast_client_hours
 from tallyworks.models.entry_task import predict_entry_task
 from tallyworks.models.issue_points import predict_issue_points
 from tallyworks.models.populations_sql import CLIENT_MONTHS, NOTED_ENTRIES, RUNNING_SUBSCRIPTIONS, SPLIT_ISSUES
+from tests.builders import version
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, stop_at, summary_of
 
 CUTOFF = datetime(2025, 4, 1)
@@ -82,6 +84,7 @@ def test_without_a_past_there_are_still_results(spark, messy_rows, tables, job):
 def test_a_later_run_scores_without_training(spark, messy_dir, output_dir, monkeypatch, job):
     first = guesses(job(spark, messy_dir, output_dir))
     stop_at(monkeypatch, Pipeline, "fit", call=1)
+    stop_at(monkeypatch, entry_task, "count_terms", call=1)
     assert_same_rows(guesses(job(spark, messy_dir, output_dir)), first)
 
 
@@ -121,3 +124,13 @@ def test_the_forecast_beats_repeating_the_last_month(spark, large_dir, output_di
     assert error <= 0.95 * baseline
     summary = summary_of(output_dir, "forecast_client_hours")
     assert (summary["absolute_error"], summary["baseline_error"]) == pytest.approx((error, baseline))
+
+
+def test_each_of_thousands_of_tasks_can_be_suggested(spark, tables):
+    names = [version(task, 1, kind="task", name=f"Task {task}") for task in range(2000)]
+    entries = [
+        version(n, 1, task_id=n % 2000, notes=f"work on t{n % 2000}", spent_date=date(2025, 1 + n // 2000, 1))
+        for n in range(8000)
+    ]
+    suggested = predict_entry_task(spark, tables(time_names=names, time_entries=entries))
+    assert suggested.where("task = predicted_task").count() == 2000
