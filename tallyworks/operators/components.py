@@ -6,11 +6,14 @@ factor in each pass whatever its shape, so the number of passes is logarithmic i
 (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
+from collections.abc import Callable
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import skew_join
-from tallyworks.sources.storage import materialize_measured
+from tallyworks.sources.storage import materialize, measured, scratch_table
 
 
 def star_edges(links: DataFrame, node: str, token: str) -> DataFrame:
@@ -20,31 +23,39 @@ def star_edges(links: DataFrame, node: str, token: str) -> DataFrame:
     return skew_join(links, shared, token).select(F.col(node).alias("a"), "b")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` with an edge to another: ``component``, the least node that it reaches, and ``size``."""
-    edges, remaining = _store_edges(edges)
-    merges = []
-    while remaining or not merges:
-        merges.append(_merge_targets(edges, seed=len(merges)))
-        for end in ("a", "b"):
-            moved = skew_join(edges, merges[-1].withColumnRenamed("node", end), end)
-            edges = moved.drop(end).withColumnRenamed("target", end)
-        edges, remaining = _store_edges(edges)
-
-    final = merges.pop()
-    for earlier in reversed(merges):
-        onward = final.select(F.col("node").alias("target"), F.col("target").alias("_final"))
-        final = skew_join(earlier, onward, "target", "left")
-        final = final.select("node", F.coalesce("_final", "target").alias("target"))
+def connected_components(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_edges: int = 0
+) -> DataFrame:
+    """For each ``node`` with an edge to another: ``component``, the least node that it reaches, and ``size``.
+
+    ``finish`` takes over once at most ``finish_edges`` are left, and gives all their connected nodes one ``target``.
+    The tables of the passes are removed when the result is stored.
+    """
+    with ExitStack() as passes:
+        edges, remaining = _store_edges(edges, passes)
+        merges = []
+        while remaining > finish_edges:
+            merges.append(_merge_targets(edges, seed=len(merges)))
+            for end in ("a", "b"):
+                moved = skew_join(edges, merges[-1].withColumnRenamed("node", end), end)
+                edges = moved.drop(end).withColumnRenamed("target", end)
+            edges, remaining = _store_edges(edges, passes)
+
+        final = finish(edges) if remaining else _merge_targets(edges.limit(0), seed=0)
+        for earlier in reversed(merges):
+            onward = final.select(F.col("node").alias("target"), F.col("target").alias("_final"))
+            final = skew_join(earlier, onward, "target", "left")
+            final = final.select("node", F.coalesce("_final", "target").alias("target"))
+        final = materialize(final)
     components = final.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return skew_join(final, components, "target").drop("target")
 
 
-def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+def _store_edges(edges: DataFrame, passes: ExitStack) -> tuple[DataFrame, int]:
     proper = edges.where(F.col("a") != F.col("b"))
     distinct = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    stored, seen = materialize_measured(distinct, edges=F.count("*"))
-    return stored, seen["edges"]
+    distinct, seen = measured(distinct, edges=F.count("*"))
+    return passes.enter_context(scratch_table(distinct)), seen.get["edges"]
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
