@@ -16,6 +16,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A document that repeats a member name is still valid JSON.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A batch on its way to Python is held several times over, and outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 STARTUP_SETTINGS = {
