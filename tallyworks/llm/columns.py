@@ -40,7 +40,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of whole texts with about ``limit`` bytes together."""
     # Once a block this large has been freed, the C library reuses the arrays of a chunk instead of mapping new pages.
-    np.empty(30 << 20, np.uint8)
+    np.empty(16 << 20, np.uint8)
     return portions(pc.binary_length(texts).to_numpy() + 16, limit)
 
 

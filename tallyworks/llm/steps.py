@@ -13,7 +13,6 @@ from tallyworks.sources.storage import NewFolder, measured, scratch_folder
 STEP_SETTINGS = {
     # A stored step is never recomputed, so its shuffle files can go as soon as it is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 
