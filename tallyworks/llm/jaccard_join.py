@@ -32,6 +32,9 @@ from tallyworks.sources.storage import materialize, materialize_measured
 BLOCK_NODES = 128
 NODE_SHINGLES = 4096
 
+# The graph of links is contracted across the cluster until it has at most so many, which take some 20 MB in a task.
+MAX_LINKS_IN_TASK = 200_000
+
 
 class _Candidates(NamedTuple):
     """Stored tables: all ``texts``, the ``sets`` of those in a neighbourhood, and the ``members`` of each pivot."""
@@ -133,11 +136,27 @@ def _nodes(sets: DataFrame, block: int) -> DataFrame:
 
 
 def _merge(work: Workspace, nodes: DataFrame, links: DataFrame) -> DataFrame:
-    merged = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    merged = connected_components(links, _join_up, MAX_LINKS_IN_TASK)
+    merged = merged.select(F.col("node").alias("component"), F.col("component").alias("merged"))
     relabelled = skew_join(nodes, merged, "component", "left")
     return work.store(relabelled.select("text_id", F.coalesce("merged", "component").alias("component"), "load"))
 
 
+def _join_up(links: DataFrame) -> DataFrame:
+    """One ``target`` for all nodes that a bounded number of links connect."""
+
+    def join_up(edges: pa.Table) -> pa.Table:
+        nodes = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
+        ends, roots = nodes.indices.to_numpy().reshape(2, -1), np.arange(len(nodes.dictionary))
+        while np.any(roots[ends[0]] != roots[ends[1]]):
+            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+            while np.any(roots != roots[roots]):
+                roots = roots[roots]
+        return pa.table({"node": nodes.dictionary, "target": nodes.dictionary.take(roots)})
+
+    return links.withColumn("graph", F.lit(0)).groupBy("graph").applyInArrow(join_up, "node binary, target binary")
+
+
 def _unsettled(members: DataFrame) -> DataFrame:
     """The members of neighbourhoods that were more than one tile and still have several components.
 

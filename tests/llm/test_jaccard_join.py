@@ -44,7 +44,8 @@ def rows():
     return [*rows, rows[0], (None, base), (None, "alone"), (-1, "twice over"), (-1, "twice over")]
 
 
-def test_groups_equal_those_of_comparing_all_pairs(frame, rows):
+def test_groups_equal_those_of_comparing_all_pairs(frame, rows, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MAX_LINKS_IN_TASK", 20)
     sets, links = jaccard_links(rows, 3, 90)
     labels = components(len(rows), links)
     named = [(label, doc_id) for label, (doc_id, _) in zip(labels, rows) if doc_id is not None]
