@@ -16,6 +16,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Texts are handed to NumPy in chunks small enough for their working arrays to stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
 
+# Among a hundred billion texts, the odds that any two share so many bytes of a hash are below one in ten million.
+FINGERPRINT_BYTES = 12
+
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
@@ -28,8 +31,8 @@ def utf8(text: Column | str) -> Column:
 
 
 def fingerprint(text: Column | str) -> Column:
-    """Sixteen bytes that stand for a text. They are too many for two texts of any corpus to share by chance."""
-    return F.unhex(F.substring(F.sha2(utf8(text), 256), 1, 32))
+    """``FINGERPRINT_BYTES`` that stand for a text."""
+    return F.unhex(F.substring(F.sha2(utf8(text), 256), 1, 2 * FINGERPRINT_BYTES))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -118,7 +118,8 @@ def _keepers(docs: DataFrame, similarity: Similarity, block: int) -> DataFrame:
 
         unsettled, seen = work.measure(_unsettled(skew_join(members, nodes, "text_id")), rows=F.count("*"))
         if seen["rows"]:
-            nodes = _merge(work, nodes, _links(_all_tiles(unsettled), sets, similarity, spanning=True))
+            needed = prefilter(sets, unsettled, ["text_id"])
+            nodes = _merge(work, nodes, _links(_all_tiles(unsettled), needed, similarity, spanning=True))
 
         labelled = texts.join(nodes, "text_id", "left").where("rows > 1 or component is not null")
         labelled = labelled.withColumn("component", F.coalesce("component", "text_id"))

@@ -12,12 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyworks.llm.arrays import opens_run, run_bounds, scramble
-from tallyworks.llm.columns import chunks, fingerprint, utf8
+from tallyworks.llm.columns import FINGERPRINT_BYTES, chunks, fingerprint, utf8
 from tallyworks.llm.steps import group_count
 
 # The keys of so many bytes of text are sorted at a time, both before and after the shuffle.
 TEXT_BYTES_AT_ONCE = 8 << 20
 
+TEXT_ID = f"V{FINGERPRINT_BYTES}"
 PACKED_COLUMNS = ("text_ids", "runs", "keys", "details", "recurs")
 
 KeyMaker = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -46,7 +47,7 @@ def recurring_keys(docs: DataFrame, make_keys: KeyMaker, details: Sequence[str],
 
 
 def _into_lanes(batch: pa.RecordBatch, make_keys: KeyMaker, lanes: int) -> Iterator[pa.RecordBatch]:
-    text_ids, firsts = np.unique(_joined(batch["text_id"], "V16"), return_index=True)
+    text_ids, firsts = np.unique(_joined(batch["text_id"], TEXT_ID), return_index=True)
     texts = batch["text"].take(firsts)
     made = []
     for chunk in chunks(texts):
@@ -60,7 +61,7 @@ def _into_lanes(batch: pa.RecordBatch, make_keys: KeyMaker, lanes: int) -> Itera
     again = np.flatnonzero(~opens_run(keys[by_key]))
     recurs, route, later = np.zeros(len(keys), bool), keys.copy(), by_key[again]
     recurs[later] = recurs[by_key[again - 1]] = True
-    route[later] += text_ids.view(np.uint64)[2 * owners[later]]
+    route[later] += np.ndarray(len(text_ids), "<u8", text_ids, strides=text_ids.strides)[owners[later]]
     lane_of = (scramble(route) % np.uint64(lanes)).astype(np.min_scalar_type(lanes))
 
     by_lane = np.argsort(lane_of, kind="stable")
@@ -74,7 +75,7 @@ def _into_lanes(batch: pa.RecordBatch, make_keys: KeyMaker, lanes: int) -> Itera
 
 
 def _recurring_in(lane: pa.Table, names: Sequence[str]) -> pa.Table:
-    text_ids, owners = np.unique(_joined(lane["text_ids"], "V16"), return_inverse=True)
+    text_ids, owners = np.unique(_joined(lane["text_ids"], TEXT_ID), return_inverse=True)
     owners = np.repeat(owners, _joined(lane["runs"], np.int32))
     keys, details = _joined(lane["keys"], np.int64), _joined(lane["details"], np.int32).reshape(-1, len(names))
 
