@@ -28,6 +28,7 @@ from tallyworks.operators.joins import MAX_BROADCAST_KEYS, skew_join
 from tallyworks.sources.storage import materialize
 
 BUCKET_BYTES = 1 << 18
+PENDING_BYTES = 1 << 23
 TASK_BYTES = 1 << 25
 
 # ``first_id``, the least id among the documents with the text, ``text_id`` and ``start`` order all bytes of the corpus.
@@ -123,7 +124,7 @@ def _in_chunks(
         for chunk in chunks(batch[column]):
             pending.append(cut(batch[chunk]))
             held += pending[-1].nbytes
-            if held > TASK_BYTES:
+            if held > PENDING_BYTES:
                 yield from pa.concat_tables(_split_off_copies(pa.concat_tables(pending))).to_batches()
                 pending, held = [], 0
     if pending:
@@ -164,15 +165,24 @@ def _pieces(
 
 
 def _split_off_copies(pieces: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """The earliest of each set of identical pieces in corpus order, and the later ones without key and bytes."""
+    """The earliest of each set of identical pieces, and the runs that the later ones cover, without key and bytes."""
     pieces = pieces.sort_by(CORPUS_ORDER).combine_chunks()
     _, earliest, kind = np.unique(_numbered(pieces["data"]), return_index=True, return_inverse=True)
     ages = _ages(pieces)
-    later = pieces.drop_columns(["key", "data"]).filter(ages > ages[earliest][kind])
-    for name in ("key", "data"):
-        field = pieces.schema.field(name)
-        later = later.add_column(pieces.schema.get_field_index(name), field, pa.nulls(len(later), field.type))
-    return pieces.take(earliest), later
+    later = ages > ages[earliest][kind]
+    starts, ends = _covered_runs(ages[later], pieces["size"].to_numpy()[later])
+    runs = pieces.select(["first_id", "text_id", "start"]).take(np.searchsorted(ages, starts))
+    runs = runs.add_column(0, "key", pa.nulls(len(runs), pa.int64()))
+    runs = runs.append_column("size", pa.array(ends - starts, pa.int32()))
+    return pieces.take(earliest), runs.append_column("data", pa.nulls(len(runs), pa.binary()))
+
+
+def _covered_runs(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the maximal runs that spans cover."""
+    starts, ends = np.sort(starts), np.sort(starts + sizes)
+    apart = np.ones(len(starts) + 1, bool)
+    apart[1:-1] = starts[1:] > ends[:-1]
+    return starts[apart[:-1]], ends[apart[1:]]
 
 
 def _numbered(column: pa.ChunkedArray) -> np.ndarray:
@@ -216,10 +226,7 @@ def _cut_out(text: Column, spans: Column) -> Column:
     def cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
         starts, sizes = (column.to_numpy() for column in spans.flatten().flatten())
         starts = np.repeat(np.arange(len(texts)), spans.value_lengths().to_numpy()) << 32 | starts
-        starts, ends = np.sort(starts), np.sort(starts + sizes)
-        apart = np.ones(len(starts) + 1, bool)
-        apart[1:-1] = starts[1:] > ends[:-1]
-        starts, ends = starts[apart[:-1]], ends[apart[1:]]
+        starts, ends = _covered_runs(starts, sizes)
         bounds = np.searchsorted(starts, np.arange(len(texts) + 1) << 32).astype(np.int32)
         starts, ends = starts.astype(np.int32), ends.astype(np.int32)
 
