@@ -65,7 +65,7 @@ class Ftrl:
     def run_shard(
         self, start: np.ndarray, features: int, slopes: Slopes, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        """One pass over a shard. Gives the changes to ``pull``, the adjusted gradient sums, and to their ``squares``."""
+        """What one pass over a shard adds to ``pull``, the adjusted gradient sums, and to their ``squares``."""
         pull, squares = start.copy()
         intercepts = np.arange(features, len(pull))
         for batch in batches:

@@ -85,7 +85,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it gives benchmark items away, and which."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = find_leaks(docs, as_completions(read_table(spark, data_dir, "benchmark")))
-    return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), F.size("leaks").alias("n_items"), "leaks")
+    n_items = F.size("leaks")
+    return found.select("doc_id", (n_items > 0).alias("contaminated"), n_items.alias("n_items"), "leaks")
 
 
 def token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:

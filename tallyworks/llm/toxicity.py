@@ -91,7 +91,7 @@ def _feature_strengths(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The slots, sorted, whose Wilson interval of the toxic share misses ``share``, and by how much in log odds."""
     slots_of = per_text(lambda texts: features.of(texts).distinct().to_arrow(), "array<long>")
-    present = examples.select("label", slots_of("text").alias("slots")).select("label", F.explode("slots").alias("slot"))
+    present = examples.withColumn("slots", slots_of("text")).select("label", F.explode("slots").alias("slot"))
     counts = present.groupBy("slot").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
 
     texts, toxic, square = F.col("texts"), F.col("toxic"), confidence**2

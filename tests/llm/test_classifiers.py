@@ -85,7 +85,8 @@ def graded(rng, count):
     rows = []
     for n in range(count):
         spoiled = [1.0, 0.45, 0.12, 0.0][n % 4]
-        rows.append((" ".join(f"{word}$$" if at < 60 * spoiled else word for at, word in enumerate(words(rng, 60))), n % 4))
+        text = " ".join(f"{word}$$" if at < 60 * spoiled else word for at, word in enumerate(words(rng, 60)))
+        rows.append((text, n % 4))
     return rows
 
 

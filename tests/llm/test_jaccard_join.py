@@ -38,8 +38,8 @@ def rows():
     texts += [drifting := edited(rng, drifting, 1) for _ in range(12)]
     # Sets of 9 and 10 shingles sit exactly on a threshold of 0.9.
     eleven = "a b c d e f g h i j k"
-    texts += [eleven, eleven + " l", eleven + " m n", "One  two", "one\ttwo", "É", "é", long_text, edited(rng, long_text, 90)]
-    texts += [None, None, "", "", " \n"]
+    texts += [eleven, eleven + " l", eleven + " m n", "One  two", "one\ttwo", "É", "é"]
+    texts += [long_text, edited(rng, long_text, 90), None, None, "", "", " \n"]
     rows = list(zip(rng.sample(range(1000), len(texts)), texts))
     return [*rows, rows[0], (None, base), (None, "alone"), (-1, "twice over"), (-1, "twice over")]
 

@@ -26,7 +26,8 @@ def test_sources_reach_their_targets_within_half_a_document(frame, cluttered):
     rng = random.Random(1)
     sources = ["B"] * 5 + ["a"] * 300 + ["é"] * 60 + [None] * 100
     rows = [(n, prose(rng, rng.randint(1, 40)), None, source) for n, source in enumerate(sources)]
-    rows += [(None, "one two", None, "a"), (900, None, None, "void"), (901, " \t", None, "a"), *[(902, "x", None, "é")] * 2]
+    rows += [(None, "one two", None, "a"), (900, None, None, "void"), (901, " \t", None, "a")]
+    rows += [(902, "x", None, "é")] * 2
     docs = cluttered(frame(rows, DOCUMENTS), "rate")
     mix = mix_sources(docs)
     mixed, sizes, targets = mix.documents().collect(), mix.inventory.group_sizes("source"), mix.targets["source"]

@@ -41,7 +41,8 @@ def test_every_stretch_has_the_mixture_and_repeats_are_spread(sharded):
 
 
 def test_only_the_seed_changes_the_order(frame):
-    docs = frame([(n, str(n), None, "s") for n in range(30)], DOCUMENTS).withColumn("tags", F.create_map("text", "text"))
+    docs = frame([(n, str(n), None, "s") for n in range(30)], DOCUMENTS)
+    docs = docs.withColumn("tags", F.create_map("text", "text"))
     first, again, other = (
         sorted(interleave_shards(rows, 4, seed=seed).select("doc_id", "shard", "slot").collect())
         for rows, seed in ((docs, 0), (docs.repartition(5), 0), (docs, 1))

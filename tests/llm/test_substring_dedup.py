@@ -62,7 +62,8 @@ def test_repeats_of_100_bytes_in_odd_documents(frame, cluttered):
     texts += [f"{prose(rng, rng.randint(0, 30))} {passage} {prose(rng, 20)}" for _ in range(60)]
     rows = list(zip(rng.sample(range(-50, 500), len(texts)), texts))
     other = prose(rng, 50, "bb")
-    rows += [rows[2], rows[10], (None, base), (None, other), (None, "+" + other), (-99, passage + "1"), (-99, passage + "2")]
+    rows += [rows[2], rows[10], (None, base), (None, other), (None, "+" + other)]
+    rows += [(-99, passage + "1"), (-99, passage + "2")]
     # Buckets this small make the shared passage too crowded for one.
     result = remove_repeats(cluttered(frame(rows), "kept"), bucket_bytes=2000)
     assert outcome(result) == by_remembering_every_window(rows, 100)

@@ -33,7 +33,8 @@ def test_counts_equal_those_of_greedy_matching(pieces, texts, repeats):
 
 
 def test_counts_equal_those_of_a_word_piece_tokenizer(tmp_path):
-    lines = ["[UNK]", "k", "ka", "kalo", "lo", "mi", "tu", "ren", "##a", "##k", "##lo", "##lomi", "##mi", "##tusa", "##tu"]
+    lines = ["[UNK]", "k", "ka", "kalo", "lo", "mi", "tu", "ren"]
+    lines += ["##a", "##k", "##lo", "##lomi", "##mi", "##tusa", "##tu"]
     (tmp_path / "vocab.txt").write_text("\n".join(lines))
     tokenizer = WordPiece({line: number for number, line in enumerate(lines)}, unk_token="[UNK]")
     text = prose(random.Random(1), 500)
@@ -45,7 +46,8 @@ def test_counts_equal_those_of_a_word_piece_tokenizer(tmp_path):
 @pytest.mark.parametrize("empty", [False, True])
 def test_public_vocabulary_on_odd_texts(frame, cluttered, empty):
     pieces, rng = set(read_vocabulary()), random.Random(2)
-    texts = [None, "", " \n", "漢字🙂\x00", "twice", "twice", "ab" * 100_000, *(prose(rng, 300, name) for name in SYLLABLES)]
+    texts = [None, "", " \n", "漢字🙂\x00", "twice", "twice", "ab" * 100_000]
+    texts += [prose(rng, 300, name) for name in SYLLABLES]
     texts = [] if empty else texts
     docs = cluttered(frame([(None, text) for text in texts]), "n_tokens")
     counted = count_tokens(docs, LongestMatchAutomaton(pieces))

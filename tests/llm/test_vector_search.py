@@ -20,7 +20,8 @@ def by_scoring_all(rows, queries, k):
 @pytest.mark.parametrize("capacity", [2, 16])
 def test_tree_is_exact_and_skips_most_of_clustered_data(capacity):
     rng = np.random.default_rng(1)
-    vectors = (rng.normal(0, 1000, (30, 6))[rng.integers(30, size=1500)] + rng.normal(0, 20, (1500, 6))).astype(np.int64)
+    centres = rng.normal(0, 1000, (30, 6))[rng.integers(30, size=1500)]
+    vectors = (centres + rng.normal(0, 20, (1500, 6))).astype(np.int64)
     ids = np.arange(1500)
     search = BestFirstSearch(bulk_load(ids, vectors, capacity), ids[:20], vectors[:20], 5)
     hits, rows = search.run(), list(zip(ids.tolist(), vectors.tolist()))
@@ -30,8 +31,10 @@ def test_tree_is_exact_and_skips_most_of_clustered_data(capacity):
 
 def test_forest_is_exact_with_ties_repeats_and_odd_vectors(frame, cluttered):
     rng = random.Random(2)
-    rows = [(n, [rng.randint(-2, 2) for _ in range(4)]) for n in range(150)] + [(n, [1, 1, 1, 1]) for n in range(150, 230)]
-    rows += [(300, []), (310, [0, 0, 0, 0]), (320, [5]), (330, [2**29 + 1, 2**29, 3, 0, 9]), (340, [2**30 + 1, -7]), rows[10]]
+    rows = [(n, [rng.randint(-2, 2) for _ in range(4)]) for n in range(150)]
+    rows += [(n, [1, 1, 1, 1]) for n in range(150, 230)]
+    rows += [(300, []), (310, [0, 0, 0, 0]), (320, [5]), (330, [2**29 + 1, 2**29, 3, 0, 9])]
+    rows += [(340, [2**30 + 1, -7]), rows[10]]
     table = cluttered(frame([*rows, (None, [9, 9]), (400, None), (410, [9, None])], VECTORS), "tree", "score")
     found = top_k(build_forest(table, tree_rows=60, page_capacity=4), table.where("vec_id % 10 = 0"), block_rows=12)
     assert sorted(found.collect()) == by_scoring_all(rows, [row for row in rows[:-1] if row[0] % 10 == 0], 10)
