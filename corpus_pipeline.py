@@ -22,7 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the documents linked by 80% of their 5-word shingles, repeated rows included, keep the one with the least id."""
+    """Of the documents linked by 80% of their 5-word shingles, repeated rows included, keep that with the least id."""
     return drop_near_copies(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
