@@ -8,6 +8,7 @@ from tallyworks.plans.crm import companies, crm_value_audit, email_addresses
 from tallyworks.plans.issues import issue_export, team_cycle_issues
 from tallyworks.plans.points import points_allowance_usage, points_tracker, subscription_status
 from tallyworks.plans.time_tracking import hours_spent, restated_hours
+from tallyworks.recipes.selecting import issues_by_status_and_points
 from tests.builders import attribute, day, issue, linked_customer, subscription, version
 from tests.support import rows_of
 
@@ -137,3 +138,10 @@ def test_the_status_report_is_sorted_by_status_and_falling_points(spark, tables)
     issues = [done(1, estimate=None), done(2, estimate=1.0), done(3, estimate=8.0), done(4, state_id=5)]
     data_dir = tables(**linked_customer(), issues=issues, subscription_history=[subscription(1, 1)])
     assert [row[0] for row in subscription_status(spark, data_dir).collect()] == ["I-4", "I-3", "I-2", "I-1"]
+
+
+def test_the_sorted_report_goes_by_status_and_then_by_falling_points(spark, tables):
+    states_and_points = [(4, None), (4, 1.0), (5, 2.0), (4, 3.0), (None, 0.0), (4, 3.0)]
+    issues = [issue(n, state_id=state, estimate=points) for n, (state, points) in enumerate(states_and_points)]
+    report = issues_by_status_and_points(spark, tables(issues=issues, lookups=linked_customer()["lookups"]))
+    assert [row.issue_id for row in report.collect()] == [4, 2, 3, 5, 1, 0]
