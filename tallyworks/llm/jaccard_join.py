@@ -74,15 +74,39 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), block:
     Each text goes by the least id that has it, and the smaller is on the left. The result is quadratic in the size of a
     group of near copies; ``near_copy_groups`` is not.
     """
-    with _candidates(docs, similarity) as (work, texts, sets, members):
-        nodes = skew_join(members, _nodes(sets, block), "text_id").withColumn("settled", F.lit(False))
-        links = _links(_all_tiles(work.store(nodes)), sets, similarity, spanning=False).distinct()
+    with _candidates(docs, similarity) as candidates:
+        texts, links = candidates.texts, _all_links(candidates, similarity, block)
         for end in ("a", "b"):
             links = skew_join(links, texts.select(F.col("text_id").alias(end), F.col("first").alias(f"of_{end}")), end)
         left, right = F.least("of_a", "of_b")["doc_id"], F.greatest("of_a", "of_b")["doc_id"]
         return materialize(links.select(left.alias("left_id"), right.alias("right_id"), "n_shared", "n_union"))
 
 
+def count_links(docs: DataFrame, similarity: Similarity = Similarity(), block: int = BLOCK_NODES) -> DataFrame:
+    """For each row: ``doc_id``, ``representative_id``, by which ``similar_pairs`` names its text, and ``n_links``.
+
+    ``n_links`` counts the other rows that it is linked with, copies and repeated rows included, without pairing the
+    copies. A text that is null or has no word has no link and stands for itself. Null ids count like any other.
+    """
+    with _candidates(docs, similarity) as candidates:
+        texts, links = candidates.texts, _all_links(candidates, similarity, block)
+        both_ways = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("text_id", "partner"))
+        weighed = skew_join(both_ways, texts.select(F.col("text_id").alias("partner"), "rows"), "partner")
+        counted = texts.join(weighed.groupBy("text_id").agg(F.sum("rows").alias("partners")), "text_id", "left")
+        others = F.col("rows") - 1 + F.zeroifnull("partners")
+        counted = materialize(counted.select("text_id", "first", others.alias("others")))
+    rows = skew_join(docs.select("doc_id", fingerprint("text").alias("text_id")), counted, "text_id", "left")
+    representative = F.coalesce("first.doc_id", "doc_id")
+    return rows.select("doc_id", representative.alias("representative_id"), F.zeroifnull("others").alias("n_links"))
+
+
+def _all_links(candidates: _Candidates, similarity: Similarity, block: int) -> DataFrame:
+    """Each link between two texts ``a`` and ``b``, once."""
+    work, _, sets, members = candidates
+    nodes = skew_join(members, _nodes(sets, block), "text_id").withColumn("settled", F.lit(False))
+    return _links(_all_tiles(work.store(nodes)), sets, similarity, spanning=False).distinct()
+
+
 @contextmanager
 def _candidates(docs: DataFrame, similarity: Similarity) -> Iterator[_Candidates]:
     worded = docs.where(F.col("text").rlike(WORD)).select("doc_id", "text", fingerprint("text").alias("text_id"))

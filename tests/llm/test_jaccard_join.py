@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyworks.llm import jaccard_join
-from tallyworks.llm.jaccard_join import drop_near_copies, near_copy_groups, similar_pairs
+from tallyworks.llm.jaccard_join import count_links, drop_near_copies, near_copy_groups, similar_pairs
 from tallyworks.llm.parity import Similarity, bit_sketches
 from tests.llm.corpus import components, edited, jaccard_links, prose
 
@@ -63,6 +63,17 @@ def test_pairs_equal_those_of_comparing_all(frame, rows):
     assert sorted(similar_pairs(frame(distinct), block=5).collect()) == sorted(expected)
 
 
+def test_link_counts_equal_those_of_comparing_all_pairs(frame, cluttered, rows):
+    sets, links = jaccard_links(rows, 3, 90)
+    degrees = Counter(end for link in links for end in link)
+    expected = Counter()
+    for place, (doc_id, text) in enumerate(rows):
+        copies = [other for other, same in rows if same == text and sets[place] and other is not None]
+        expected[doc_id, min(copies, default=doc_id), degrees[place]] += 1
+    found = count_links(cluttered(frame(rows), "others"), Similarity(3, 0.9), block=7)
+    assert Counter(map(tuple, found.collect())) == expected
+
+
 def test_one_row_of_a_large_group_stays_without_comparing_all_its_pairs(frame, cluttered, monkeypatch):
     rng = random.Random(2)
     base = prose(rng, 150)
@@ -75,5 +86,6 @@ def test_one_row_of_a_large_group_stays_without_comparing_all_its_pairs(frame, c
     assert Counter(row[:2] for row in kept.collect()) == Counter([group[0], *others])
 
 
-def test_empty_table(frame):
-    assert near_copy_groups(frame([])).collect() == []
+@pytest.mark.parametrize("operator", [near_copy_groups, similar_pairs, count_links])
+def test_empty_table(frame, operator):
+    assert operator(frame([])).collect() == []
