@@ -1,7 +1,8 @@
 """Looking at neighbouring rows of a key without bringing the whole key to one task.
 
 A window per key sorts all of the key's rows in one place. Here the rows are cut into blocks of the
-ordering column, each block is handled by itself, and only its two ends meet those of the other blocks.
+ordering column, each block is handled by itself, and only its two ends meet those of the other blocks in its
+section. The two ends of each section then meet in turn, so even a key with one row per block is spread over tasks.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,9 @@ from tallyworks.functions.dates import time_slot
 BLOCK_BITS = 16
 BLOCK_SECONDS = 3600
 
+# A section has 1,024 blocks.
+SECTION_BITS = 10
+
 
 def number_block(number: Column | str) -> Column:
     """The block of a whole number: 65,536 consecutive ones share it."""
@@ -30,15 +34,18 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], block: Column
 
     ``block`` must not fall as ``order`` rises; see ``number_block`` and ``time_block``.
     """
-    in_block = Window.partitionBy(key, "_block").orderBy(*order)
-    marked = rows.withColumn("_block", block).withColumns(
-        {name: F.lag(value).over(in_block), "_closes_block": F.lead("_block").over(in_block).isNull()}
-    )
-    opens_block = F.col(name).isNull()
-    block_ends = marked.where(opens_block | F.col("_closes_block"))
-    across = block_ends.withColumn("_before", F.lag(value).over(Window.partitionBy(key).orderBy(*order)))
-    openers = across.where(opens_block).withColumn(name, F.col("_before")).drop("_before")
-    return marked.where(~opens_block).unionByName(openers).drop("_block", "_closes_block")
+
+    def look_back(among: DataFrame, *stretch: Column) -> DataFrame:
+        in_order = Window.partitionBy(key, *stretch).orderBy(*order)
+        previous = F.coalesce(name, F.lag(value).over(in_order))
+        return among.withColumns({name: previous, "_closes": F.lead("_closes").over(in_order).isNull()})
+
+    unknown = F.lit(None).cast(rows.schema[value].dataType)
+    at_end = F.col(name).isNull() | F.col("_closes")
+    in_blocks = look_back(rows.withColumns({"_block": block, name: unknown, "_closes": F.lit(True)}), F.col("_block"))
+    in_sections = look_back(in_blocks.where(at_end), F.shiftright("_block", SECTION_BITS))
+    inner = in_blocks.unionByName(in_sections).where(~at_end)
+    return inner.unionByName(look_back(in_sections.where(at_end))).drop("_block", "_closes")
 
 
 def with_max_before(rows: DataFrame, key: str, number: Column, value: Column, name: str) -> DataFrame:
@@ -60,8 +67,10 @@ def collapse_runs(rows: DataFrame, key: str, time: str, value: str) -> DataFrame
     """
     points = rows.select(key, F.col(time).alias("run_start"), value).distinct()
     runs = _runs_within_blocks(points.withColumn("_value", F.struct(value)), key)
-    at_block_end = F.col("_previous").isNull() | F.col("run_end").isNull()
-    whole = runs.where(~at_block_end).unionByName(_join_block_ends(runs.where(at_block_end), key))
+    at_end = F.col("_previous").isNull() | F.col("run_end").isNull()
+    in_sections = _join_ends(runs.where(at_end), key, F.shiftright(time_block("run_start"), SECTION_BITS))
+    inner = runs.unionByName(in_sections).where(~at_end)
+    whole = inner.unionByName(_join_ends(in_sections.where(at_end), key, F.lit(0)))
     values = {value: F.col("_value")[value], "previous": F.col("_previous")[value]}
     return whole.withColumns(values).drop("_value", "_previous")
 
@@ -88,19 +97,20 @@ def _runs_within_blocks(points: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _join_block_ends(runs: DataFrame, key: str) -> DataFrame:
-    in_order = Window.partitionBy(key).orderBy("run_start")
-    linked = runs.withColumns(
+def _join_ends(runs: DataFrame, key: str, stretch: Column) -> DataFrame:
+    """Link the first and last runs of the parts of each ``stretch``, and merge neighbours of equal value."""
+    in_order = Window.partitionBy(key, "_stretch").orderBy("run_start")
+    linked = runs.withColumn("_stretch", stretch).withColumns(
         {
             "_previous": F.coalesce("_previous", F.lag("_value").over(in_order)),
             "run_end": F.coalesce("run_end", F.lead("run_start").over(in_order)),
         }
     )
     run_number = F.count_if(~F.col("_value").eqNullSafe(F.col("_previous"))).over(in_order)
-    merged = linked.withColumn("_run", run_number).groupBy(key, "_run", "_value")
+    merged = linked.withColumn("_run", run_number).groupBy(key, "_stretch", "_run", "_value")
     return merged.agg(
         F.min_by("_previous", "run_start").alias("_previous"),
         F.min("run_start").alias("run_start"),
         F.max_by("run_end", "run_start").alias("run_end"),
         F.sum("run_length").alias("run_length"),
-    ).drop("_run")
+    ).drop("_stretch", "_run")

@@ -11,7 +11,7 @@ from tallyworks.functions.text import first_non_blank, has_text
 from tallyworks.operators.hierarchy import trace_roots_in_array
 from tallyworks.operators.ordered import time_block, with_previous
 from tallyworks.operators.versions import latest_per_key
-from tallyworks.sources.storage import job_folder, measured
+from tallyworks.sources.storage import job_folder, materialize, measured
 from tallyworks.sources.tables import Tables
 from tallyworks.sources.workflows import exports_from_files, nodes_of, parse_exports, workflows_of
 
@@ -97,7 +97,7 @@ def workflow_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     def first_on(side: str) -> Column:
         return F.min_by("workflow", F.when(F.col("side") == side, F.col("place"))).alias(side)
 
-    exports = _outlines(spark, data_dir, outline)
+    exports = materialize(_outlines(spark, data_dir, outline))
     matched = (
         with_previous(exports, "account_id", EXPORT_ORDER, time_block("exported_at"), "workflows", "before")
         .where(F.col("before").isNotNull())

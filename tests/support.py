@@ -84,14 +84,14 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def rows_made(frame, step):
+def rows_made(frame, step, metric="numOutputRows"):
     """After an action on this very frame: the output rows of each step of its plan whose name holds ``step``."""
     counts, pending = [], [frame._jdf.queryExecution().executedPlan()]
     while pending:
         node = pending.pop()
         name, children = node.nodeName(), node.children()
-        if step in name:
-            counts.append(node.metrics().apply("numOutputRows").value())
+        if step in name and node.metrics().contains(metric):
+            counts.append(node.metrics().apply(metric).value())
         pending += [children.apply(place) for place in range(children.size())]
         pending += [node.plan()] if "QueryStage" in name else [node.executedPlan()] if "Adaptive" in name else []
     return counts

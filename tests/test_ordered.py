@@ -6,12 +6,13 @@ from datetime import timedelta
 from fractions import Fraction
 from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.operators.ordered import collapse_runs, number_block, with_max_before, with_previous
+from tallyworks.operators.ordered import collapse_runs, number_block, time_block, with_max_before, with_previous
 from tallyworks.operators.quantiles import exact_quantiles
 from tests.builders import START
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_made, rows_of
 
 NUMBERS = sorted({*random.Random(1).sample(range(-300_000, 900_000), 60), 65_535, 65_536, 10**9})
 
@@ -30,10 +31,11 @@ def test_running_maxima_are_carried_across_blocks(spark):
     assert_same_rows(rows_of(found.select("number", "best")), expected)
 
 
-def test_runs_that_span_blocks_are_joined(spark):
+@pytest.mark.parametrize("minutes", [7, 7_000])
+def test_runs_that_span_blocks_and_sections_are_joined(spark, minutes):
     chance = random.Random(2)
     values = [value for _ in range(60) for value in [chance.choice(["a", "b", None])] * chance.choice([1, 1, 2, 25])]
-    points = [("k", START + timedelta(minutes=7 * place), value) for place, value in enumerate(values)]
+    points = [("k", START + timedelta(minutes=minutes * place), value) for place, value in enumerate(values)]
     runs = [(value, [time for _, time, _ in run]) for value, run in groupby(points, lambda point: point[2])]
     expected = [
         (value, before[0], times[0], after[1][0], len(times))
@@ -44,6 +46,17 @@ def test_runs_that_span_blocks_are_joined(spark):
     assert_same_rows(rows_of(found.select("value", "previous", "run_start", "run_end", "run_length")), expected)
 
 
+def test_a_history_with_one_row_per_block_does_not_meet_in_one_task(spark):
+    hours = 5_000
+    points = [("k", START + timedelta(hours=hour), hour) for hour in range(hours)]
+    rows = spark.createDataFrame(points, "key string, time timestamp_ntz, value int")
+    previous = with_previous(rows, "key", ["time"], time_block("time"), "value", "previous")
+    for found in (previous, collapse_runs(rows, "key", "time", "value")):
+        found = found.select("value", "previous")
+        assert_same_rows(rows_of(found), zip(range(hours), [None, *range(hours)]))
+        assert min(rows_made(found, "Exchange", "shuffleRecordsWritten")) <= 12
+
+
 def test_quantiles_are_exact_with_ties_and_null_keys(spark):
     chance = random.Random(3)
     sizes = {None: 10, "one": 1, "two": 2, "many": 501}
