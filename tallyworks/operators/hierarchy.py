@@ -6,6 +6,7 @@ per node, whereas a table of all ancestors would grow with the square of the dep
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,19 +15,19 @@ from pyspark.sql import functions as F
 from tallyworks.functions.structs import record
 from tallyworks.operators.joins import skew_join
 from tallyworks.operators.ordered import with_max_before
-from tallyworks.sources.storage import materialize, materialize_measured
+from tallyworks.sources.storage import LoopState, materialize, measured, scratch_table
 
 
 def steps_from_start(links: DataFrame) -> DataFrame:
     """From ``(node, next, is_start)``: every ``node`` that a walk from a start reaches, and in how many ``steps``."""
     state = links.select("node", F.col("next").alias("jump"), F.when(F.col("is_start"), 0).alias("steps"))
-    stride = 1
+    passes, stride = LoopState(), 1
     while True:
         walking = state.where(F.col("steps").isNotNull() & F.col("jump").isNotNull())
         arrivals = walking.select(F.col("jump").alias("node"), (F.col("steps") + stride).alias("steps"))
         merged = _double_jumps(state).unionByName(arrivals, allowMissingColumns=True).groupBy("node")
         merged = merged.agg(F.max("jump").alias("jump"), F.min("steps").alias("steps"))
-        state, seen = materialize_measured(merged, farthest=F.max("steps"))
+        state, seen = passes.store(merged, farthest=F.max("steps"))
         stride *= 2
         if seen["farthest"] != stride - 1:
             return state.where(F.col("steps").isNotNull()).select("node", "steps")
@@ -40,25 +41,24 @@ def roll_up(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     """
     state = nodes.withColumnRenamed("parent", "jump").withColumns({"levels": F.lit(0), "known": F.lit(True)})
     parts, stride, receivers_before = [], 1, None
-    while True:
-        parts.append(state.where(F.col("jump").isNull()))
-        state, seen = materialize_measured(
-            _send_up(state.where(F.col("jump").isNotNull()), measures, stride),
-            senders=F.count("jump"),
-            receivers=F.count("received"),
-        )
-        # The receivers get fewer with every pass until only the nodes on loops are left.
-        if not seen["senders"] or seen["receivers"] == receivers_before:
-            break
-        stride, receivers_before = stride * 2, seen["receivers"]
-
-    everything = reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts, state)
-    totals = everything.groupBy("node").agg(*_merged(measures)).where("known").drop("known")
-    if not seen["senders"]:
-        return totals
-    on_loop = state.where("received").select("node")
-    off_loop = materialize(totals.join(on_loop, "node", "left_anti"))
-    return off_loop.unionByName(_loop_totals(nodes, on_loop, off_loop, measures))
+    with ExitStack() as passes:
+        while True:
+            parts.append(state.where(F.col("jump").isNull()))
+            sent = _send_up(state.where(F.col("jump").isNotNull()), measures, stride)
+            sent, counts = measured(sent, senders=F.count("jump"), receivers=F.count("received"))
+            state, seen = passes.enter_context(scratch_table(sent)), counts.get
+            # The receivers get fewer with every pass until only the nodes on loops are left.
+            if not seen["senders"] or seen["receivers"] == receivers_before:
+                break
+            stride, receivers_before = stride * 2, seen["receivers"]
+
+        everything = reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts, state)
+        totals = everything.groupBy("node").agg(*_merged(measures)).where("known").drop("known")
+        if not seen["senders"]:
+            return materialize(totals)
+        on_loop = state.where("received").select("node")
+        off_loop = materialize(totals.join(on_loop, "node", "left_anti"))
+        return off_loop.unionByName(_loop_totals(nodes, on_loop, off_loop, measures))
 
 
 def _merged(measures: Sequence[str]) -> list[Column]:
@@ -105,7 +105,7 @@ def _loop_totals(nodes: DataFrame, on_loop: DataFrame, off_loop: DataFrame, meas
 def _places_on_loop(loop_nodes: DataFrame) -> DataFrame:
     """For each ``node``: ``head``, the least node of its loop, and ``place``, the steps that lead there."""
     state = loop_nodes.withColumns({"jump": F.col("parent"), "head": F.col("node"), "place": F.lit(0)})
-    stride = 1
+    passes, stride = LoopState(), 1
     while True:
         ahead = state.select(F.col("node").alias("jump"), F.struct("jump", "head", "place").alias("ahead"))
         improves = F.col("ahead.head") < F.col("head")
@@ -116,7 +116,7 @@ def _places_on_loop(loop_nodes: DataFrame) -> DataFrame:
             F.when(improves, F.col("ahead.place") + stride).otherwise(F.col("place")).alias("place"),
             improves.alias("improved"),
         )
-        state, seen = materialize_measured(advanced, improved=F.count_if("improved"))
+        state, seen = passes.store(advanced, improved=F.count_if("improved"))
         if not seen["improved"]:
             return state.select("node", "head", "place")
         stride *= 2

@@ -151,6 +151,22 @@ def scratch_table(rows: DataFrame, spark: SparkSession | None = None) -> Iterato
         folder.remove()
 
 
+class LoopState:
+    """The state of a loop as a scratch table. Storing a pass removes the one before, so only the last stays."""
+
+    def __init__(self) -> None:
+        self._folder: NewFolder | None = None
+
+    def store(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``materialize_measured``."""
+        rows, observation = measured(rows, **measures)
+        superseded, self._folder = self._folder, scratch_folder(rows.sparkSession, "pass")
+        stored = self._folder.store(rows)
+        if superseded:
+            superseded.remove()
+        return stored, observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several writes read them. Lost blocks are recomputed."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.components import connected_components
 from tallyworks.operators.hierarchy import roll_up, steps_from_start, trace_roots_in_array
+from tallyworks.sources import storage
 from tests.support import assert_same_rows, rows_of
 
 
@@ -48,6 +49,16 @@ def test_walks_stop_at_ends_and_loops(spark):
     assert_same_rows(rows_of(reached), [visit for start in starts for visit in walk(parents, start).items()])
 
 
+def test_loops_leave_only_the_table_that_their_result_reads(spark, tmp_path, monkeypatch):
+    scratch = storage.Location(spark, tmp_path)
+    monkeypatch.setattr(storage, "scratch_folder", lambda _, label: storage.NewFolder(scratch, label))
+    chain = spark.range(9).selectExpr("id AS node", "nullif(id + 1, 9) AS next", "id = 0 AS is_start")
+    walked = steps_from_start(chain)
+    summed = roll_up(chain.selectExpr("node", "next AS parent", "1L AS weight"), ["weight"])
+    assert len(scratch.names()) == 2
+    assert max(rows_of(walked)) == (8, 8) and max(rows_of(summed)) == (8, 9, 8)
+
+
 def test_roots_are_traced_within_an_array(spark):
     parents = tangled_parents()
     order = random.Random(6).sample(list(parents), len(parents))
