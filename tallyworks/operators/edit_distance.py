@@ -6,18 +6,23 @@ texts that share one are compared, so the result is exact.
 
 from functools import reduce
 from itertools import combinations
+from math import ceil, comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import skew_join
-from tallyworks.sources.storage import materialize
+from tallyworks.sources.storage import materialize, materialize_measured
 
 MAX_EDITS = 2
 LONG_TEXT = 40
 PIECES = 8
 CROWDED_SIGNATURE = 64
 COPIES_PER_CHUNK = 512
+ROWS_MADE_PER_TASK = 2_000_000
+
+# For each length that the shorter text may have: any two pieces, with three shifts unless they are neighbours.
+PIECE_SIGNATURES = (MAX_EDITS + 1) * (3 * comb(PIECES, 2) - 2 * (PIECES - 1))
 
 
 def near_rows(rows: DataFrame) -> DataFrame:
@@ -28,7 +33,8 @@ def near_rows(rows: DataFrame) -> DataFrame:
     """
     rows = materialize(rows.select("id", "text"))
     texts = rows.groupBy("text").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    texts = materialize(texts.withColumn("chunks", F.ceil(F.col("copies") / COPIES_PER_CHUNK)))
+    texts = texts.withColumn("chunks", F.ceil(F.col("copies") / COPIES_PER_CHUNK))
+    texts, seen = materialize_measured(texts, pairs=F.sum(F.pow("copies", 2)))
     equal = texts.where(F.col("copies") > 1).select("id", F.col("id").alias("other_id"), F.lit(0).alias("distance"))
     text_pairs = _near_texts(texts.select("id", "text")).unionByName(equal)
 
@@ -40,16 +46,22 @@ def near_rows(rows: DataFrame) -> DataFrame:
     return (
         skew_join(copies.select("id", "row"), tiles, "id")
         .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .repartition(_task_count(rows), "other_id", "chunk")
+        .repartition(_task_count(rows, seen["pairs"]), "other_id", "chunk")
         .join(other_copies, ["other_id", "chunk"])
         .where((F.col("distance") > 0) | (F.col("row") < F.col("other_row")))
         .select(F.least("row", "other_row").alias("id"), F.greatest("row", "other_row").alias("other_id"), "distance")
     )
 
 
-def _task_count(rows: DataFrame) -> int:
+def _task_count(rows: DataFrame, rows_made: float | None) -> int:
     """For steps that multiply their input, whose tasks Spark would otherwise size by the input alone."""
-    return rows.sparkSession.sparkContext.defaultParallelism
+    return max(rows.sparkSession.sparkContext.defaultParallelism, ceil((rows_made or 0) / ROWS_MADE_PER_TASK))
+
+
+def _signature_count(length: Column) -> Column:
+    """How many signatures a text of this length gets."""
+    deletions = F.when(length <= LONG_TEXT + MAX_EDITS, length * (length + 1) / 2 + 1).otherwise(0)
+    return deletions + F.when(length > LONG_TEXT, PIECE_SIGNATURES).otherwise(0)
 
 
 def _never_broadcast(signatures: DataFrame) -> DataFrame:
@@ -74,9 +86,11 @@ def _signatures(texts: DataFrame) -> DataFrame:
     """
     parts, work = [], texts.withColumn("context", F.lit(0).cast("bigint"))
     while True:
-        spread = work.repartition(_task_count(work), "id")
+        length = F.length("text").cast("bigint")
+        expected, long_texts = work.agg(F.sum(_signature_count(length)), F.count_if(length > LONG_TEXT)).first()
+        spread = work.repartition(_task_count(work, expected), "id")
         parts.append(_deletion_signatures(spread))
-        if work.where(F.length("text") > LONG_TEXT).isEmpty():
+        if not long_texts:
             return reduce(DataFrame.unionByName, parts)
         pieces = _never_broadcast(_piece_signatures(spread))
         use = pieces.groupBy("signature").agg(F.count("*").alias("texts"), F.bool_or("own_cut").alias("is_cut"))
