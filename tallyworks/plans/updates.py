@@ -111,9 +111,9 @@ class WriteBack:
     changes: Callable[[DataFrame], DataFrame]
     error: Column
 
-    def outcomes(self, changes: DataFrame, ledger: Ledger) -> DataFrame:
+    def outcomes(self, changes: DataFrame, attempts: DataFrame) -> DataFrame:
         """Add ``success``, ``error`` and the gist of the reply. A page listed twice shares one reply."""
-        replies = ledger.attempts().where(F.col("attempt") == 1).select(*REQUEST_KEY, "http_status", "body")
+        replies = attempts.where(F.col("attempt") == 1).select(*REQUEST_KEY, "http_status", "body")
         answered = parse_responses(skew_join(changes, replies, REQUEST_KEY, "left"), "reply")
         return answered.withColumn("error", self.error).select(
             *changes.drop("payload").columns,
@@ -129,7 +129,7 @@ class WriteBack:
         ledger = Ledger(folder, transport)
         with scratch_table(self.changes(books)) as changes:
             ledger.deliver(changes)
-            outcomes, counts = measured(self.outcomes(changes, ledger), **outcome_counts())
+            outcomes, counts = measured(self.outcomes(changes, ledger.attempts()), **outcome_counts())
             stored = (folder / "outcomes").store(outcomes.withColumn("rehearsed", F.lit(transport.is_rehearsal)))
         folder.report(**counts.get)
         return stored

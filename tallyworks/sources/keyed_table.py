@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import prefilter, semi_join_null_safe
 from tallyworks.operators.versions import latest_per_key
+from tallyworks.sources.buckets import Buckets
 from tallyworks.sources.storage import Location, NewFolder, empty_table
 
-BUCKETS = 1024
-
 # A new full copy is written once the changes to it have this share of its size.
 REWRITE_SHARE = 0.25
 
@@ -40,25 +39,36 @@ class KeyedTable:
     A commit writes only the rows that change, into a folder of its own, and counts once its marker exists.
     A stop at any point therefore leaves the previous table readable. Reading lays the changes over the
     last full copy. Every ``compact_after`` changes are merged, and with the full copy too once they have grown to a
-    share of it. Files are sorted by a hash bucket of the key, so a read for some keys skips the other buckets' pages.
+    share of it. Files are laid out in ``Buckets`` of the key, or of the part of it that rows are ``looked_up_by``.
     Commits carry a label, such as the name of a load, by which a restarted job tells what is done.
     """
 
-    def __init__(self, folder: Location, keys: Sequence[str], schema: str, compact_after: int = 16):
+    def __init__(
+        self,
+        folder: Location,
+        keys: Sequence[str],
+        schema: str,
+        compact_after: int = 16,
+        looked_up_by: Sequence[str] | None = None,
+    ):
         self._folder = folder
         self._keys = list(keys)
         self._schema = schema
         self._compact_after = compact_after
         self._empty = empty_table(folder.spark, schema)
+        self._buckets = Buckets(looked_up_by or keys, self._empty.schema)
         self.columns = self._empty.columns
         self._commits = [Commit.from_marker(name) for name in (folder / "commits").names()]
         self._written: dict[int, NewFolder] = {}
 
+    def exists(self) -> bool:
+        return bool(self._commits)
+
     def has(self, label: str) -> bool:
         return any(commit.label == label for commit in self._commits)
 
-    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
-        """The current rows, of all buckets or of the given ones."""
+    def read(self, buckets: Column | None = None) -> DataFrame:
+        """The current rows, of all buckets or of those that pass the given filter."""
         if not self._commits:
             return self._empty
         full, *changes = self._since_full_copy()
@@ -79,11 +89,10 @@ class KeyedTable:
             self._compact(label)
 
     def read_for(self, batch: DataFrame) -> DataFrame:
-        """At least the stored rows that have a key of ``batch``; see ``prefilter``."""
+        """At least the stored rows that match a row of ``batch`` in the look-up columns; see ``prefilter``."""
         if not self._commits:
             return self._empty
-        buckets = batch.agg(F.collect_set(self._bucket())).first()[0]
-        return prefilter(self.read(buckets), batch, self._keys)
+        return prefilter(self.read(self._buckets.touched_by(batch)), batch, self._buckets.keys)
 
     def newer_rows(self, versions: DataFrame, order: Sequence[str], batch: DataFrame | None = None) -> DataFrame:
         """The newest of ``versions`` per key, less those for which the table holds a row at least as new.
@@ -103,18 +112,12 @@ class KeyedTable:
         merged = [place for place, commit in enumerate(changes) if commit.kind == "merged"]
         return [full, *changes[max(merged, default=0) :]]
 
-    def _bucket(self) -> Column:
-        keys = [F.col(key).cast(self._empty.schema[key].dataType) for key in self._keys]
-        return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
-
-    def _load(self, commits: Sequence[Commit], buckets: Sequence[int] | None) -> DataFrame:
+    def _load(self, commits: Sequence[Commit], buckets: Column | None) -> DataFrame:
         reader = self._folder.spark.read.schema(f"{self._schema}, _removed boolean, _commit bigint, _bucket int")
         rows = reader.parquet(*[(self._folder / commit.folder).path for commit in commits])
-        if buckets is not None:
-            rows = rows.where(f"_bucket IS NULL OR _bucket IN ({', '.join(map(str, buckets or [-1]))})")
-        return rows.drop("_bucket")
+        return (rows if buckets is None else rows.where(buckets)).drop("_bucket")
 
-    def _last_changes(self, changes: Sequence[Commit], buckets: Sequence[int] | None = None) -> DataFrame:
+    def _last_changes(self, changes: Sequence[Commit], buckets: Column | None = None) -> DataFrame:
         changed = self._load(changes, buckets)
         if len(changes) == 1:
             return changed
@@ -124,8 +127,8 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         folder = NewFolder(self._folder, "rows")
         commit = Commit(len(self._commits), kind, folder.name, label)
-        rows = rows.withColumns({"_commit": F.lit(commit.number).cast("bigint"), "_bucket": self._bucket()})
-        rows.sortWithinPartitions("_bucket").write.parquet(folder.path)
+        numbered = rows.withColumn("_commit", F.lit(commit.number).cast("bigint"))
+        self._buckets.lay_out(numbered).write.parquet(folder.path)
         (self._folder / "commits" / commit.marker()).write_text()
         self._commits.append(commit)
         self._written[commit.number] = folder

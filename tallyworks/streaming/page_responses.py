@@ -9,6 +9,7 @@ from tallyworks.functions.page_values import image_url, property_count, title_te
 from tallyworks.operators.joins import join_next_within, semi_join_null_safe
 from tallyworks.operators.versions import latest_per_key
 from tallyworks.plans.updates import title_backfill
+from tallyworks.sources.buckets import BucketedLog
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.pages import (
     GET_PAGE,
@@ -95,19 +96,22 @@ def stream_backfill_titles(
     transport = transport or LoggedReplies(tables.read("page_responses"))
     if transport.is_rehearsal:
         folder = folder / "rehearsal"
-    backfill, ledger, outcomes = title_backfill(), Ledger(folder, transport), folder / "outcomes"
+    backfill, ledger = title_backfill(), Ledger(folder, transport)
+    outcomes = BucketedLog(folder / "outcomes", ["page_id"], TITLE_OUTCOME_SCHEMA)
 
     def send(changes: DataFrame, _: str) -> None:
         keys = ["page_id", "book_title"]
         distinct = latest_per_key(changes.withColumn("book_title", F.col("new_value")), keys, ["listed"])
-        with scratch_table(distinct.join(outcomes.load(TITLE_OUTCOME_SCHEMA), keys, "left_anti"), spark) as fresh:
+        with (
+            scratch_table(distinct, spark) as wanted,
+            scratch_table(wanted.join(outcomes.read_for(wanted), keys, "left_anti")) as fresh,
+        ):
             ledger.deliver(fresh)
-            judged = backfill.outcomes(fresh, ledger).select(*keys, "success", "error")
-            judged.write.parquet(outcomes.path, mode="append")
+            outcomes.append(backfill.outcomes(fresh, ledger.attempts(fresh)).select(*keys, "success", "error"))
 
     pages = listed_pages(arrivals or table_stream(tables, "page_responses", folder), defaults.BOOK_PAGES)
     catch_up(backfill.changes(pages.where(F.col("page_id").isNotNull())), folder, send)
-    return outcomes.load(TITLE_OUTCOME_SCHEMA)
+    return outcomes.read()
 
 
 def stream_call_health(

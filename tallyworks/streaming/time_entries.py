@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import total
-from tallyworks.operators.joins import prefilter, semi_join_null_safe
+from tallyworks.operators.joins import semi_join_null_safe
 from tallyworks.operators.versions import VERSION_ORDER, filter_live, join_dimensions
 from tallyworks.plans.time_tracking import current_names, hours_report, issue_details, with_identifier
 from tallyworks.session import concurrently
@@ -18,7 +18,8 @@ REPORT_SCHEMA = f"""
     time_entry_id bigint, client string, task string, rounded_hours double, linear_identifier string,
     estimate double, title string, issue_status string, issue_created date, issue_started date,
     issue_completed date, {VERSION_SCHEMA}"""
-ENTRY_SCHEMA = f"id bigint, client_id bigint, spent_date date, rounded_hours double, {VERSION_SCHEMA}"
+MEMBER_SCHEMA = "id bigint, client_id bigint, spent_date date, rounded_hours double"
+ENTRY_SCHEMA = f"{MEMBER_SCHEMA}, {VERSION_SCHEMA}"
 TOTAL_SCHEMA = "client_id bigint, spent_date date, entries bigint, hours double"
 
 
@@ -51,22 +52,28 @@ def stream_daily_client_hours(
     """Keep the ``totals`` of entries and hours per client and day current as versions of entries arrive.
 
     A correction touches the group that the entry leaves and the one that it joins. Those groups are added
-    up anew from the stored ``entries`` rather than adjusted, so no rounding error builds up.
+    up anew rather than adjusted, so no rounding error builds up. The entries are stored twice, as ``entries`` by id
+    and as ``members`` by group, so that a batch reads neither table whole.
     """
     folder = job_folder(spark, output_dir, "stream_daily_client_hours")
     group = ["client_id", "spent_date"]
     entries = KeyedTable(folder / "entries", ["id"], ENTRY_SCHEMA)
+    members = KeyedTable(folder / "members", [*group, "id"], MEMBER_SCHEMA, looked_up_by=group)
     totals = KeyedTable(folder / "totals", group, TOTAL_SCHEMA)
+    if entries.exists() and not members.exists():
+        members.replace("rebuilt", entries.read())
 
     def update(versions: DataFrame, label: str) -> None:
         with scratch_table(entries.newer_rows(versions, VERSION_ORDER)) as newer:
             replaced = entries.read_for(newer).join(newer, "id", "left_semi")
-            with scratch_table(newer.unionByName(replaced).select(*group).distinct()) as touched:
-                in_groups = semi_join_null_safe(prefilter(entries.read(), touched, group), touched, group)
-                sums = newer.unionByName(in_groups.join(newer, "id", "left_anti")).groupBy(*group)
+            with scratch_table(newer.unionByName(replaced).select(*group, "id")) as changed:
+                touched = changed.select(*group).distinct()
+                staying = semi_join_null_safe(members.read_for(changed), touched, group).join(newer, "id", "left_anti")
+                sums = newer.select(*members.columns).unionByName(staying).groupBy(*group)
                 sums = sums.agg(F.count("*").alias("entries"), total("rounded_hours").alias("hours"))
                 # Totals go first: until the entries are stored too, a repeat of the batch finds the same changes.
                 totals.replace(label, sums, keys=touched)
+            members.replace(label, newer, keys=replaced)
             entries.replace(label, newer)
 
     live = filter_live(arrivals or table_stream(Tables(spark, data_dir), "time_entries", folder))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.versions import latest_per_key
+from tallyworks.sources.buckets import BucketedLog
 from tallyworks.sources.pages import HTTP_OK
 from tallyworks.sources.storage import Location, empty_table, measured, scratch_folder, scratch_table
 from tallyworks.writeback.calls import TOO_MANY_REQUESTS
@@ -44,21 +45,23 @@ class Ledger:
         if transport.is_rehearsal and live.exists():
             raise ValueError(f"A rehearsal would overwrite the outcomes of the live run in {job_folder.path}")
         self._folder = job_folder / "rehearsed_attempts" if transport.is_rehearsal else live
+        self._history = BucketedLog(self._folder, ["page_id"], ATTEMPT_SCHEMA)
         self._transport = transport
         self._not_before: float | None = None
 
-    def attempts(self) -> DataFrame:
-        """The attempts of each request's latest delivery."""
+    def attempts(self, batch: DataFrame | None = None) -> DataFrame:
+        """The attempts of each request's latest delivery: all, or at least those on the pages of ``batch``."""
+        history = self._history.read() if batch is None else self._history.read_for(batch)
         age = F.rank().over(Window.partitionBy(*REQUEST_KEY).orderBy(F.desc("delivery")))
-        return self._history().withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return history.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
     def deliver(self, changes: DataFrame, max_attempts: int = 1) -> None:
         """Send each distinct request among ``changes`` until it is settled or has had ``max_attempts``."""
         addressed = changes.where(F.col("page_id").isNotNull())
         requests = addressed.groupBy(*REQUEST_KEY).agg(F.max("listed").alias("listed"))
-        self._send(self._due(requests), 1)
+        self._send(_due(requests, self._history.read_for(addressed)), 1)
         for attempt in range(2, max_attempts + 1):
-            unsettled = latest_per_key(self._history(), REQUEST_KEY, ["delivery", "attempt"]).where(is_transient())
+            unsettled = self._last_attempts().where(is_transient())
             if unsettled.isEmpty():
                 break
             next_up = unsettled.where(F.col("attempt") == attempt - 1).select(*REQUEST_KEY, "delivery", "closing")
@@ -68,43 +71,44 @@ class Ledger:
         """Per request: ``attempts``, the last ``http_status`` and the ``outcome`` that it stands for."""
         accepted = F.col("http_status") == HTTP_OK
         outcome = F.when(accepted, "accepted").when(is_transient(), "exhausted").otherwise("rejected")
-        last = latest_per_key(self._history(), REQUEST_KEY, ["delivery", "attempt"])
+        last = self._last_attempts()
         return last.select(*REQUEST_KEY, F.col("attempt").alias("attempts"), "http_status", outcome.alias("outcome"))
 
-    def _history(self) -> DataFrame:
-        return self._folder.load(ATTEMPT_SCHEMA)
-
-    def _due(self, requests: DataFrame) -> DataFrame:
-        """The requests that need a first attempt, with their ``delivery`` and whether they are ``closing`` it."""
-        history, field = self._history(), Window.partitionBy(*FIELD_KEY)
-        sent = history.select(*REQUEST_KEY, F.lit(True).alias("_sent")).distinct()
-        standing = history.where("closing").groupBy(*FIELD_KEY)
-        standing = standing.agg(F.max("delivery").alias("_deliveries"), F.max_by("payload", "delivery").alias("_left"))
-        is_new = F.col("_sent").isNull()
-        known = requests.join(sent, REQUEST_KEY, "left").join(standing, FIELD_KEY, "left").withColumns(
-            {
-                "delivery": F.zeroifnull("_deliveries") + 1,
-                "closing": F.col("listed") == F.max("listed").over(field),
-                "_outdated": F.bool_or(is_new).over(field) | ~F.col("payload").eqNullSafe(F.col("_left")),
-            }
-        )
-        due = known.where(is_new | F.col("closing") & F.col("_outdated"))
-        return due.select(*requests.columns, "delivery", "closing")
+    def _last_attempts(self) -> DataFrame:
+        return latest_per_key(self._history.read(), REQUEST_KEY, ["delivery", "attempt"])
 
     def _send(self, pending: DataFrame, attempt: int) -> None:
         """Send in waves, each after the longest pause that any worker was asked for, in this run or an earlier one."""
         blank = empty_table(self._folder.spark, ATTEMPT_SCHEMA)
         if self._not_before is None:
-            self._not_before = self._folder.exists() and self._history().agg(F.max("not_before")).first()[0] or 0.0
+            self._not_before = self._folder.exists() and self._history.read().agg(F.max("not_before")).first()[0] or 0.0
         for wave in _waves(pending, self._transport.wave_size):
             time.sleep(max(self._not_before - time.time(), 0))
             replies = self._transport.send(wave, attempt).withColumn("attempt", F.lit(attempt))
             rows = replies.unionByName(blank, allowMissingColumns=True).select(*blank.columns)
             rows, seen = measured(rows, not_before=F.max("not_before"))
-            rows.write.parquet(self._folder.path, mode="append")
+            self._history.append(rows)
             self._not_before = max(self._not_before, seen.get["not_before"] or 0.0)
 
 
+def _due(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """The requests that need a first attempt, with their ``delivery`` and whether they are ``closing`` it."""
+    field = Window.partitionBy(*FIELD_KEY)
+    sent = history.select(*REQUEST_KEY, F.lit(True).alias("_sent")).distinct()
+    standing = history.where("closing").groupBy(*FIELD_KEY)
+    standing = standing.agg(F.max("delivery").alias("_deliveries"), F.max_by("payload", "delivery").alias("_left"))
+    is_new = F.col("_sent").isNull()
+    known = requests.join(sent, REQUEST_KEY, "left").join(standing, FIELD_KEY, "left").withColumns(
+        {
+            "delivery": F.zeroifnull("_deliveries") + 1,
+            "closing": F.col("listed") == F.max("listed").over(field),
+            "_outdated": F.bool_or(is_new).over(field) | ~F.col("payload").eqNullSafe(F.col("_left")),
+        }
+    )
+    due = known.where(is_new | F.col("closing") & F.col("_outdated"))
+    return due.select(*requests.columns, "delivery", "closing")
+
+
 def _waves(pending: DataFrame, size: int | None) -> Iterator[DataFrame]:
     """Split requests into parts of about ``size``, each in files of its own, keeping those for one page together."""
     if size is None:

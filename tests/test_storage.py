@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyworks import cli
+from tallyworks.sources.buckets import BucketedLog
 from tallyworks.sources.csv_files import write_csv
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.storage import Location, scratch_folder, scratch_table
@@ -106,6 +107,26 @@ def test_a_small_batch_reads_and_rewrites_little_of_a_large_table(spark, tmp_pat
     assert rows_of(found) == [("7", -7)] and sum(rows_made(found, "Scan parquet")) < 100_000
 
 
+def test_rows_can_be_looked_up_by_a_part_of_their_key(spark, tmp_path):
+    rows = spark.range(400_000, numPartitions=1).selectExpr("string(nullif(id div 2, 0)) AS key", "int(id) AS value")
+    table = KeyedTable(Location(spark, tmp_path), ["key", "value"], SCHEMA, looked_up_by=["key"])
+    table.replace("all", rows)
+    table.replace("removal", rows.limit(0), keys=rows.where("value = 15"))
+    found = table.read_for(spark.createDataFrame([("7",), (None,)], "key string"))
+    assert_same_rows(rows_of(found), [("7", 14), (None, 0), (None, 1)])
+    assert sum(rows_made(found, "Scan parquet")) < 100_000
+
+
+def test_a_small_batch_reads_little_of_a_long_log(spark, tmp_path):
+    log = BucketedLog(Location(spark, tmp_path / "log"), ["key"], SCHEMA)
+    batch = spark.createDataFrame([("7", -7)], SCHEMA)
+    assert rows_of(log.read_for(batch)) == []
+    log.append(spark.range(400_000, numPartitions=1).selectExpr("string(id) AS key", "int(id) AS value"))
+    log.append(batch)
+    found = log.read_for(batch)
+    assert sorted(rows_of(found)) == [("7", -7), ("7", 7)] and sum(rows_made(found, "Scan parquet")) < 50_000
+
+
 def test_a_single_file_that_changed_under_a_stream_is_refused(spark, tables, tmp_path):
     data_dir, folder = tables(record_values=[attribute(1, "name", [])]), Location(spark, tmp_path)
     for _ in range(2):

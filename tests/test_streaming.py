@@ -36,6 +36,8 @@ def feed(spark, tmp_path, output_dir):
         ("stream_hours_spent", KeyedTable, "replace", 2),
         ("stream_daily_client_hours", KeyedTable, "replace", 3),
         ("stream_daily_client_hours", KeyedTable, "replace", 4),
+        ("stream_daily_client_hours", KeyedTable, "replace", 5),
+        ("stream_daily_client_hours", KeyedTable, "replace", 6),
         ("stream_allowance_alerts", KeyedTable, "replace", 2),
         ("stream_issue_chat_links", KeyedTable, "replace", 2),
         ("stream_page_snapshot", KeyedTable, "replace", 2),
