@@ -1,15 +1,19 @@
 """Every job and recipe that SQL can state returns exactly the columns and rows of that SQL."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyworks.catalog import JOBS
 from tallyworks.recipes.catalog import RECIPES
+from tallyworks.sources.storage import Location
 from tests.support import assert_matches_sql, physical_plan, sql_of, write_tables
 
 STATED = {name: job for name, job in {**JOBS, **RECIPES}.items() if sql_of(job)}
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
+
+# Python runs on rows only to call the page service.
+UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow(?! call_all)")
 
 # Jobs that loop, keep state, or return rows even without input.
 SENSITIVE_TO_NO_INPUT = """
@@ -23,11 +27,22 @@ CASES = [
 ]
 
 
+def scalable(rows):
+    assert not UNSCALABLE_STEPS.findall(physical_plan(rows))
+    return rows
+
+
 def compare(spark, job, data_dir):
-    result = job(spark, data_dir)
-    plan = physical_plan(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    assert_matches_sql(result, data_dir, sql_of(job))
+    assert_matches_sql(scalable(job(spark, data_dir)), data_dir, sql_of(job))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def stored_plans_are_checked():
+    """A stored result is a mere scan, so its plan has to be looked at on the way in."""
+    store = Location.store
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Location, "store", lambda at, rows, *more, **options: store(at, scalable(rows), *more, **options))
+        yield
 
 
 @pytest.fixture(scope="module")
