@@ -7,9 +7,10 @@ from tallyworks.functions.json_values import ANY_OBJECT, json_elements
 from tallyworks.functions.numbers import total
 from tallyworks.functions.text import folded
 from tallyworks.operators.components import connected_components, star_edges
-from tallyworks.operators.documents import explode_json, pivot_attributes, with_json
+from tallyworks.operators.documents import explode_json, extract, pivot_attributes, with_json
 from tallyworks.operators.edit_distance import near_rows
-from tallyworks.sources.storage import job_folder, materialize
+from tallyworks.operators.joins import skew_join
+from tallyworks.sources.storage import job_folder, materialize, scratch_table
 from tallyworks.sources.tables import Tables
 from tallyworks.sources.views import replace_view
 
@@ -103,6 +104,34 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def identifying_values(values: DataFrame) -> DataFrame:
+    """Distinct ``record_id``, ``attribute`` and ``value`` for names, trimmed, and addresses and domains, folded."""
+    members = {"full_name": "value"} | {name: name for name in ("first_name", "last_name", "email_address", "domain")}
+    attribute = F.col("name")
+    elements = explode_json(values.where(attribute.isin("name", "email_addresses", "domains")), "value", members)
+    name = F.nullif(F.trim(F.coalesce("full_name", F.concat_ws(" ", "first_name", "last_name"))), F.lit(""))
+    address = folded(F.when(attribute == "domains", F.col("domain")).otherwise(F.col("email_address")))
+    value = F.when(attribute == "name", name).otherwise(address)
+    return extract(elements, "record_id", attribute.alias("attribute"), value.alias("value")).dropna().distinct()
+
+
+def merge_crm_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge each of the ``identity_clusters`` into one record that keeps all their names, addresses and domains.
+
+    The primary value of an attribute is the one that most records hold, and of those the greatest. The records go to
+    ``merged``, and ``survivors`` maps every record to its own. The CRM's table is only read.
+    """
+    folder = job_folder(spark, output_dir, "merge_crm_records")
+    clusters = identity_clusters(spark, data_dir)
+    survivors = (folder / "survivors").store(clusters.select("record_id", F.col("cluster_id").alias("survivor_id")))
+    held = skew_join(identifying_values(Tables(spark, data_dir).read("record_values")), survivors, "record_id")
+    key = ["survivor_id", "attribute"]
+    with scratch_table(held.groupBy(*key, "value").agg(F.count("*").alias("records"))) as values:
+        primary = values.groupBy(*key).agg(F.max(F.struct("records", "value"))["value"].alias("primary"))
+        merged = skew_join(values, primary, key).withColumn("is_primary", F.col("value") == F.col("primary"))
+        return (folder / "merged").store(merged.drop("primary"))
+
+
 def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of companies whose names are at most two edits apart, ignoring case and outer spaces."""
     names = companies(spark, data_dir).select(F.col("company_id").alias("id"), folded("company_name").alias("text"))

@@ -45,3 +45,18 @@ WITH RECURSIVE tokens AS MATERIALIZED (
 )
 SELECT record_id, min(reached) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY record_id
 """
+
+MERGE_CRM_RECORDS = f"""
+WITH held AS (
+    SELECT record_id, name AS attribute, CASE name
+        WHEN 'domains' THEN {folded(scalar("element", "$.domain"))}
+        WHEN 'email_addresses' THEN {folded(scalar("element", "$.email_address"))}
+        WHEN 'name' THEN trim(coalesce(
+            {scalar("element", "$.value")},
+            concat_ws(' ', {scalar("element", "$.first_name")}, {scalar("element", "$.last_name")})), ' ') END AS value
+    FROM ({ATTRIBUTE_ELEMENTS})
+)
+SELECT cluster_id AS survivor_id, attribute, value, count(DISTINCT record_id) AS records,
+       row_number() OVER (PARTITION BY cluster_id, attribute ORDER BY records DESC, value DESC) = 1 AS is_primary
+FROM held JOIN ({IDENTITY_CLUSTERS}) USING (record_id) WHERE value <> '' GROUP BY cluster_id, attribute, value
+"""
