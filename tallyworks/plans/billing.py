@@ -23,6 +23,12 @@ def billed_periods(tables: Tables) -> DataFrame:
     return amortization_schedule(tables.read("contracts")).where(F.col("status") == OK)
 
 
+def billed_to_date(tables: Tables, as_of: date) -> DataFrame:
+    """What each ``customer_id`` was ``billed`` for the periods that have begun."""
+    periods = billed_periods(tables).where(F.col("customer_id").isNotNull() & (F.col("period_start") <= as_of))
+    return periods.groupBy("customer_id").agg(F.sum("amount").alias("billed"))
+
+
 def amortize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread every contract's total over monthly billing periods, prorating the first.
 
@@ -78,8 +84,7 @@ def customer_hourly_rate(spark: SparkSession, data_dir: str, as_of: date = defau
     Customers that share a project are each credited with all of its hours.
     """
     tables = Tables(spark, data_dir)
-    periods = billed_periods(tables).where(F.col("customer_id").isNotNull() & (F.col("period_start") <= as_of))
-    billed = periods.groupBy("customer_id").agg(F.sum("amount").alias("billed"))
+    billed = billed_to_date(tables, as_of)
     projects = project_hours(tables, where=F.col("spent_date") <= as_of)
     portfolios = IdentityChain.of(tables).portfolios()
     linked = skew_join(portfolios.projects, projects, "project_id")
