@@ -5,10 +5,11 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 from typing import Any
 
 from tallyworks.catalog import JOBS, Job
+from tallyworks.functions.dates import as_date
 from tallyworks.recipes.catalog import RECIPES
 from tallyworks.session import build_session
 from tallyworks.sources.csv_files import write_csv
@@ -20,11 +21,7 @@ SHOWN_ROWS = 20
 # "none" suits jobs that keep tables of their own, of which the result would be one more copy.
 RESULT_FORMATS = ("parquet", "csv", "none")
 
-
-def day(text: str) -> date:
-    """An ISO date, or ``today`` in UTC."""
-    return datetime.now(UTC).date() if text == "today" else date.fromisoformat(text)
-
+DATE_STYLE = {"type": as_date, "metavar": "YYYY-MM-DD|today"}
 
 # How to read a job parameter, by its type. Any other is given as the ``module:name`` of an object.
 OPTION_STYLES: dict[Any, dict[str, Any]] = {
@@ -32,9 +29,10 @@ OPTION_STYLES: dict[Any, dict[str, Any]] = {
     str | None: {},
     int: {"type": int},
     bool: {"action": "store_true"},
-    date: {"type": day, "metavar": "YYYY-MM-DD|today"},
+    date: DATE_STYLE,
+    date | str: DATE_STYLE,
     Sequence[str]: {"nargs": "+"},
-    Sequence[date]: {"nargs": "+", "type": day, "metavar": "YYYY-MM-DD|today"},
+    Sequence[date]: {"nargs": "+", **DATE_STYLE},
 }
 OBJECT_STYLE = {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"}
 
@@ -51,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("--data-dir", required=True, help="folder of the source tables, or catalog:DATABASE")
+        command.add_argument("--data-dir", required=True, help="a folder, catalog:DATABASE or namespaces:[RENAMES]")
         command.add_argument("--output-dir", help="where to write; without it, the first rows are shown")
         command.add_argument("--format", choices=RESULT_FORMATS, default="parquet", help="of the stored result")
         command.add_argument("--view", help="publish the stored Parquet result in the catalog under this name")

@@ -1,5 +1,7 @@
 """Date expressions over ``timestamp_ntz`` columns that hold UTC. None depends on the session's time zone."""
 
+from datetime import UTC, date, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,13 @@ ISO_DATE_LENGTH = len("2025-06-30")
 ISO_MINUTE_LENGTH = len("2025-06-30T12:00")
 
 
+def as_date(day: date | str) -> date:
+    """A parameter that is given as a date, as ISO text, or as ``today``, which goes by UTC."""
+    if isinstance(day, date):
+        return day
+    return datetime.now(UTC).date() if day == "today" else date.fromisoformat(day)
+
+
 def _epoch() -> Column:
     return F.expr("timestamp_ntz'1970-01-01 00:00:00'")
 
