@@ -66,14 +66,18 @@ def task_rows(pages: DataFrame) -> DataFrame:
     )
 
 
-def _export(
-    tables: Tables,
-    output_dir: str | None,
-    pages_dir: str | None,
-    job: str,
-    page_set: str,
-    rows_of: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
+# The page set of each export, and what it makes of those pages.
+EXPORTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
+    "export_companies": ("companies", company_rows),
+    "export_invoices": ("invoices", invoice_rows),
+    "export_contact_emails": ("contacts", contact_email_rows),
+    "export_meetings": ("meetings", meeting_rows),
+    "export_tasks": ("tasks", task_rows),
+}
+
+
+def _export(tables: Tables, output_dir: str | None, pages_dir: str | None, job: str) -> DataFrame:
+    page_set, rows_of = EXPORTS[job]
     folder = job_folder(tables.spark, output_dir, job)
     if pages_dir:
         return write_csv(rows_of(stored_pages(tables, page_set, pages_dir)), folder / "csv")
@@ -88,37 +92,32 @@ def export_companies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pages_dir: str | None = None
 ) -> DataFrame:
     """Export the company pages with their name, website and ``COM-`` number."""
-    tables = Tables(spark, data_dir)
-    return _export(tables, output_dir, pages_dir, "export_companies", "companies", company_rows)
+    return _export(Tables(spark, data_dir), output_dir, pages_dir, "export_companies")
 
 
 def export_invoices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pages_dir: str | None = None
 ) -> DataFrame:
     """Export the invoice pages with their invoice numbers."""
-    tables = Tables(spark, data_dir)
-    return _export(tables, output_dir, pages_dir, "export_invoices", "invoices", invoice_rows)
+    return _export(Tables(spark, data_dir), output_dir, pages_dir, "export_invoices")
 
 
 def export_contact_emails(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pages_dir: str | None = None
 ) -> DataFrame:
     """Export one row per email address of a contact page, labelled ``Primary`` or ``Secondary``."""
-    tables = Tables(spark, data_dir)
-    return _export(tables, output_dir, pages_dir, "export_contact_emails", "contacts", contact_email_rows)
+    return _export(Tables(spark, data_dir), output_dir, pages_dir, "export_contact_emails")
 
 
 def export_meetings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pages_dir: str | None = None
 ) -> DataFrame:
     """Export the meeting pages that have a calendar event id, with their start and end as written."""
-    tables = Tables(spark, data_dir)
-    return _export(tables, output_dir, pages_dir, "export_meetings", "meetings", meeting_rows)
+    return _export(Tables(spark, data_dir), output_dir, pages_dir, "export_meetings")
 
 
 def export_tasks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pages_dir: str | None = None
 ) -> DataFrame:
     """Export all task pages with the identifier and id of the issue that they refer to."""
-    tables = Tables(spark, data_dir)
-    return _export(tables, output_dir, pages_dir, "export_tasks", "tasks", task_rows)
+    return _export(Tables(spark, data_dir), output_dir, pages_dir, "export_tasks")

@@ -43,6 +43,16 @@ BOOK_SNAPSHOT_SCHEMA = """
     position int"""
 
 
+def land_pages(responses: DataFrame, folder: Location) -> DataFrame:
+    """Parse the listings once to replace the tables ``pages``, which is returned, and ``quarantine`` in a folder."""
+    with cached(read_batches(responses)) as batches:
+        pages = (folder / "pages").store(pages_of(batches), partition_by=["page_set"])
+        rejects, counts = measured(unreadable(batches), unreadable=F.count("*"))
+        (folder / "quarantine").store(rejects)
+    folder.report(**counts.get)
+    return pages
+
+
 def scan_page_batches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, json_dir: str | None = None
 ) -> DataFrame:
@@ -53,11 +63,7 @@ def scan_page_batches(
     """
     tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir, "scan_page_batches")
     responses = responses_from_files(spark, json_dir) if json_dir else tables.read("page_responses")
-    with cached(read_batches(responses)) as batches:
-        pages = (folder / "pages").store(pages_of(batches), partition_by=["page_set"])
-        rejects, counts = measured(unreadable(batches), unreadable=F.count("*"))
-        (folder / "quarantine").store(rejects)
-    folder.report(**counts.get)
+    pages = land_pages(responses, folder)
     # The name of a partition folder cannot hold an empty page set, which therefore reads back as null.
     return pages.fillna({"page_set": ""}).select(
         "response_id",
@@ -202,15 +208,11 @@ def merge_page_updates(
     )
 
 
-def cursor_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the cursors of each paginated read to tell whether it landed completely.
-
-    For an incomplete read, ``resume_cursor`` is where to go on. ``stranded_batches`` landed but cannot be
-    reached from the start. Of batches that landed twice, the earlier one counts.
-    """
+def walk_pulls(responses: DataFrame) -> DataFrame:
+    """The rows of ``cursor_chain_check`` for any responses in the shape of the log."""
     is_listing = (F.col("request") == QUERY) & F.col("pull_id").isNotNull()
     outline = f"struct<results: array<{ANY_OBJECT}>, next_cursor: variant, has_more: variant>"
-    responses = parse_responses(Tables(spark, data_dir).read("page_responses").where(is_listing), "batch", outline)
+    responses = parse_responses(responses.where(is_listing), "batch", outline)
     responses = responses.select(
         "pull_id",
         *RESPONSE_ORDER,
@@ -236,3 +238,12 @@ def cursor_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = F.col("last.has_more").eqNullSafe(False)
     resume_cursor = F.when(~complete, F.col("last.cursor")).alias("resume_cursor")
     return pulls.select("pull_id", complete.alias("complete"), "batches", "pages", "stranded_batches", resume_cursor)
+
+
+def cursor_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the cursors of each paginated read to tell whether it landed completely.
+
+    For an incomplete read, ``resume_cursor`` is where to go on. ``stranded_batches`` landed but cannot be
+    reached from the start. Of batches that landed twice, the earlier one counts.
+    """
+    return walk_pulls(Tables(spark, data_dir).read("page_responses"))

@@ -1,6 +1,5 @@
 """The scheduled run that rebuilds the CRM views and the six standing reports."""
 
-import hashlib
 from collections.abc import Callable
 from datetime import date
 
@@ -14,7 +13,8 @@ from tallyworks.plans.issues import issue_export, team_cycle_issues
 from tallyworks.plans.points import status_report, status_totals, tracker_report
 from tallyworks.plans.time_tracking import hours_spent
 from tallyworks.session import concurrently
-from tallyworks.sources.storage import Location, job_folder
+from tallyworks.sources.runs import FINISHED, current_run, once
+from tallyworks.sources.storage import job_folder
 from tallyworks.sources.tables import Tables
 
 SOURCES = (
@@ -29,18 +29,6 @@ SOURCES = (
     "id_sheets",
 )
 VIEWS = ("email_addresses", "companies")
-FINISHED = "finished"
-
-
-def current_run(runs: Location, *parameters: object) -> Location:
-    """The folder in which a run ticks off its steps: that of the last run if it stopped and was the same."""
-    fingerprint = hashlib.sha256(repr(parameters).encode()).hexdigest()[:16]
-    earlier = runs.names()
-    if earlier and earlier[-1].endswith(fingerprint) and not (runs / earlier[-1] / FINISHED).exists():
-        return runs / earlier[-1]
-    run = runs / f"{len(earlier):08d}-{fingerprint}"
-    (run / "parameters").write_text(" ".join(map(str, parameters)))
-    return run
 
 
 def refresh_reports(
@@ -74,9 +62,8 @@ def refresh_reports(
     }
 
     def publish(name: str) -> Column:
-        if name in reports and not (run / name).exists():
-            (folder / name).store(reports[name]())
-            (run / name).write_text()
+        if name in reports:
+            once(run / name, lambda: (folder / name).store(reports[name]()))
         return record(
             output_name=name,
             output_kind="table" if name in reports else "view",

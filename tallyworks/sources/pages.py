@@ -36,6 +36,7 @@ def responses_from_files(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(QUERY).alias("request"),
         F.col("folder_name").alias("page_set"),
         F.lit(None).cast("bigint").alias("pull_id"),
+        F.lit(None).cast("string").alias("start_cursor"),
         F.lit(HTTP_OK).alias("http_status"),
         F.col("modified_at").alias("received_at"),
         "body",

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.session import prepare
+from tallyworks.sources.namespaces import Namespaces
 from tallyworks.sources.schemas import TABLE_SCHEMAS
 from tallyworks.sources.storage import Location
 
 MAX_BROADCAST_BYTES = 4 << 20
 
 CATALOG_PREFIX = "catalog:"
+NAMESPACES_PREFIX = "namespaces:"
 
 
 class SchemaMismatch(ValueError):
@@ -23,7 +25,9 @@ class SchemaMismatch(ValueError):
 class Tables:
     """The tables of one data folder, each a Parquet file or folder called ``<name>.parquet``.
 
-    Given ``catalog:<database>`` in place of a folder, they are the tables of that database in Spark's catalog.
+    Given ``catalog:<database>`` in place of a folder, they are the tables of that database in Spark's catalog. Given
+    ``namespaces:``, perhaps with renames such as ``linear=tracker,stripe=billing``, they are put together from the
+    separate tables in the ``Namespaces`` of the source systems.
 
     Nothing is filtered on reading: the jobs differ in whether deleted rows and old versions count.
     Small tables are renamed so that their key has the name by which other tables refer to it.
@@ -33,33 +37,46 @@ class Tables:
         self.spark = prepare(spark)
         self._folder = Location(spark, data_dir)
         self._database = data_dir.removeprefix(CATALOG_PREFIX) if str(data_dir).startswith(CATALOG_PREFIX) else None
+        self._namespaces = None
+        if str(data_dir).startswith(NAMESPACES_PREFIX):
+            self._namespaces = Namespaces(spark, filter(None, data_dir.removeprefix(NAMESPACES_PREFIX).split(",")))
+        self._in_catalog = bool(self._database or self._namespaces)
 
     def location(self, name: str) -> Location:
         """Where a table's files are. In the catalog, that needs a table that is kept as files."""
-        if not self._database:
+        if not self._in_catalog:
             return self._folder / f"{name}.parquet"
-        details = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [f"{self._database}.{name}"])
+        table = self._namespaces.whole_table(name) if self._namespaces else f"{self._database}.{name}"
+        details = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [table])
         return Location(self.spark, {row[0]: row[1] for row in details.collect()}["Location"])
 
-    def read(self, name: str) -> DataFrame:
+    def has(self, name: str) -> bool:
+        if self._namespaces:
+            return self._namespaces.has(name)
         if self._database:
-            return self.spark.table(f"{self._database}.{name}").to(StructType.fromDDL(TABLE_SCHEMAS[name]))
+            return self.spark.catalog.tableExists(f"{self._database}.{name}")
+        return self.location(name).exists()
+
+    def read(self, name: str) -> DataFrame:
+        if self._in_catalog:
+            return self._as_stored(name).to(StructType.fromDDL(TABLE_SCHEMAS[name]))
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.location(name).path)
 
-    def _as_stored(self, name: str) -> DataFrame | None:
+    def _as_stored(self, name: str) -> DataFrame:
+        if self._namespaces:
+            return self._namespaces.read(name)
         if self._database:
-            table = f"{self._database}.{name}"
-            return self.spark.table(table) if self.spark.catalog.tableExists(table) else None
-        return self.spark.read.parquet(self.location(name).path) if self.location(name).exists() else None
+            return self.spark.table(f"{self._database}.{name}")
+        return self.spark.read.parquet(self.location(name).path)
 
     def check(self, names: Iterable[str]) -> None:
         """Raise ``SchemaMismatch`` listing every declared column that the files lack or type otherwise."""
         problems = []
         for name in names:
-            if (stored := self._as_stored(name)) is None:
+            if not self.has(name):
                 problems.append(f"{name} is missing")
                 continue
-            found = dict(stored.dtypes)
+            found = dict(self._as_stored(name).dtypes)
             for field in StructType.fromDDL(TABLE_SCHEMAS[name]):
                 declared, actual = field.dataType.simpleString(), found.get(field.name, "missing")
                 if actual != declared:
@@ -72,7 +89,7 @@ class Tables:
 
     @cached_property
     def _lookups_fit_in_memory(self) -> bool:
-        return not self._database and self.location("lookups").size() <= MAX_BROADCAST_BYTES
+        return not self._in_catalog and self.location("lookups").size() <= MAX_BROADCAST_BYTES
 
     def small(self, rows: DataFrame) -> DataFrame:
         """Mark rows made from ``lookups`` alone for broadcast if that table's files are small enough."""

@@ -5,6 +5,11 @@ from pyspark.sql import DataFrame
 from tallyworks.sources.storage import Location
 
 
+def sql_name(name: str) -> str:
+    """A dotted name in the catalog, with each part quoted for SQL."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+
+
 def replace_view(rows: DataFrame, name: str) -> DataFrame:
     """Publish ``rows`` in the session under ``name``, in place of any earlier view, and read that view."""
     rows.createOrReplaceTempView(name)
@@ -14,5 +19,4 @@ def replace_view(rows: DataFrame, name: str) -> DataFrame:
 def publish_view(stored: Location, name: str) -> None:
     """Name a stored Parquet table in the catalog, in place of any earlier view, so that other sessions can read it."""
     path = stored.path.replace("`", "``")
-    view = ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
-    stored.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
+    stored.spark.sql(f"CREATE OR REPLACE VIEW {sql_name(name)} AS SELECT * FROM parquet.`{path}`")

@@ -13,6 +13,7 @@ from tallyworks.plans import refresh
 from tallyworks.plans.replication import merge_load, reference_audit, upsert_time_entries
 from tallyworks.plans.replication_sql import UPSERT_TIME_ENTRIES
 from tallyworks.sources.keyed_table import KeyedTable
+from tallyworks.sources.runs import FINISHED, current_run
 from tallyworks.sources.schemas import TABLE_SCHEMAS
 from tallyworks.sources.storage import Location
 from tallyworks.sources.tables import SchemaMismatch, Tables
@@ -37,12 +38,12 @@ def test_a_stopped_refresh_resumes_without_redoing_finished_reports(spark, messy
 
 def test_only_the_last_run_is_resumed_and_only_if_unfinished_and_alike(spark, tmp_path):
     runs = Location(spark, tmp_path)
-    stopped = refresh.current_run(runs, "june")
-    assert refresh.current_run(runs, "june").path == stopped.path
-    other = refresh.current_run(runs, "may")
-    again = refresh.current_run(runs, "june")
-    (again / refresh.FINISHED).write_text()
-    assert len({stopped.path, other.path, again.path, refresh.current_run(runs, "june").path}) == 4
+    stopped = current_run(runs, "june")
+    assert current_run(runs, "june").path == stopped.path
+    other = current_run(runs, "may")
+    again = current_run(runs, "june")
+    (again / FINISHED).write_text()
+    assert len({stopped.path, other.path, again.path, current_run(runs, "june").path}) == 4
 
 
 def test_a_refresh_writes_nothing_if_a_source_has_drifted(spark, tables, output_dir):
