@@ -26,6 +26,7 @@ from tallyworks.functions.page_values import (
 )
 from tallyworks.functions.structs import record
 from tallyworks.functions.text import has_text, quoted
+from tallyworks.operators.documents import extract
 from tallyworks.operators.flatten import flatten, property_column
 from tallyworks.operators.joins import skew_join
 from tallyworks.operators.versions import first_per_key, latest_per_key
@@ -164,6 +165,22 @@ def flat_cover_update(url_property: str = defaults.COVER_PROPERTY) -> WriteBack:
     return WriteBack("set_covers_flat", lambda pages: _changes(flatten(pages, columns), [candidate]), error)
 
 
+def latest_book_updates() -> WriteBack:
+    """``title_backfill`` and ``cover_update`` together, for the last listing of each page that has an id."""
+    candidates = {
+        "title": _title_candidate(defaults.NAME_PROPERTY, defaults.BOOK_TITLE_PROPERTY),
+        "image": _cover_candidate(defaults.COVER_PROPERTY),
+    }
+
+    def changes(pages: DataFrame) -> DataFrame:
+        listings = extract(pages.withColumns(candidates), "page_id", *LISTING_ORDER, *candidates)
+        latest = latest_per_key(listings.dropna(subset="page_id"), ["page_id"], LISTING_ORDER)
+        return _changes(latest, [F.col(name) for name in candidates])
+
+    error = F.when(F.col("request") == SET_TITLE, title_backfill().error).otherwise(cover_update().error)
+    return WriteBack("sync_book_pages", changes, error)
+
+
 def _run_and_export(
     write_back: WriteBack,
     tables: Tables,

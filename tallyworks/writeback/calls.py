@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyworks.sources.pages import GET_PAGE
+
 TOO_MANY_REQUESTS = 429
 
 # This module travels with the tasks, so executors need no installed copy of the library.
@@ -108,18 +110,19 @@ class PacedClient:
 
 @dataclass(frozen=True)
 class HttpClient:
-    """Sends a request's payload with ``PATCH <pages_url>/<page id>``. Credentials go in ``headers``."""
+    """Sends an update with ``PATCH <pages_url>/<page id>``, a read-back with ``GET``. Credentials go in ``headers``."""
 
     pages_url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout: float = 30.0
 
     def __call__(self, request: Mapping[str, Any]) -> Reply:
+        is_read = request.get("request") == GET_PAGE
         message = urllib.request.Request(
             f"{self.pages_url}/{urllib.parse.quote(request['page_id'], safe='')}",
-            data=request["payload"].encode(),
+            data=None if is_read else request["payload"].encode(),
             headers={"Content-Type": "application/json", **self.headers},
-            method="PATCH",
+            method="GET" if is_read else "PATCH",
         )
         try:
             response = urllib.request.urlopen(message, timeout=self.timeout)

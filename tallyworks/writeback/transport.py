@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import skew_join
 from tallyworks.operators.versions import first_per_key
-from tallyworks.sources.pages import RESPONSE_ORDER, SET_COVER, SET_TITLE
+from tallyworks.sources.pages import GET_PAGE, RESPONSE_ORDER, SET_COVER, SET_TITLE
 from tallyworks.writeback.calls import Client, PacedClient, RateLimit, Reply, apply_capturing_errors
 
 SECONDS_PER_WAVE = 300
@@ -46,6 +46,26 @@ class LoggedReplies:
         return skew_join(requests, replies.select(*keys, "http_status", "body"), keys, "left")
 
 
+class LoggedRoundTrips(LoggedReplies):
+    """Answers read-backs too, each with the first logged read of the page after the first reply to its update.
+
+    The ``payload`` of a read-back is the kind of update that it follows.
+    """
+
+    def __init__(self, responses: DataFrame):
+        super().__init__(responses)
+        self._reads = responses.where(F.col("request") == GET_PAGE)
+
+    def send(self, requests: DataFrame, attempt: int) -> DataFrame:
+        keys, moment, is_read = ["page_id", "payload"], F.struct(*RESPONSE_ORDER), F.col("request") == GET_PAGE
+        updates = self._updates.withColumnRenamed("request", "payload")
+        replies = updates.groupBy(*keys).agg(F.min(moment).alias("replied"))
+        later = skew_join(self._reads, replies, "page_id", condition=moment > F.col("replied"))
+        answers = first_per_key(later, keys, RESPONSE_ORDER).select(*keys, "http_status", "body")
+        read = skew_join(requests.where(is_read), answers, keys, "left")
+        return super().send(requests.where(~is_read), attempt).unionByName(read)
+
+
 class ClientTransport:
     """Sends from ``limit.workers`` tasks at once, each with its own client from ``connect``, within the limit.
 
