@@ -8,16 +8,21 @@ from tallyworks.models import cancel_risk, client_hours, entry_task, issue_point
 from tallyworks.plans import (
     activity,
     billing,
+    book_sync,
     crm,
     exports,
     identity,
     issues,
+    overview,
+    page_refresh,
     pages,
     points,
+    publishing,
     reconciliation,
     refresh,
     replication,
     sheet_links,
+    snapshots,
     subscriptions,
     time_tracking,
     updates,
@@ -28,7 +33,13 @@ from tallyworks.streaming import attachments, page_responses, subscription_histo
 Job = Callable[..., DataFrame]
 
 SUBJECTS: dict[str, tuple[Job, ...]] = {
-    "Scheduled refresh": (refresh.refresh_reports,),
+    "Scheduled refresh": (
+        publishing.publish_catalog,
+        refresh.refresh_reports,
+        page_refresh.refresh_page_exports,
+        book_sync.sync_book_pages,
+        snapshots.daily_points_snapshots,
+    ),
     "Time tracking": (
         time_tracking.hours_spent,
         time_tracking.current_time_names,
@@ -56,11 +67,13 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         crm.companies,
         crm.crm_value_audit,
         crm.identity_clusters,
+        crm.merge_crm_records,
         crm.similar_company_names,
         identity.customer_projects,
         identity.identity_chain_gaps,
         identity.shadowed_domains,
         sheet_links.suggest_sheet_links,
+        overview.company_overview,
     ),
     "Subscriptions and points": (
         subscriptions.active_subscriptions,

@@ -10,7 +10,8 @@ from tallyworks.recipes.catalog import RECIPES
 from tallyworks.sources.storage import Location
 from tests.support import assert_matches_sql, physical_plan, sql_of, write_tables
 
-STATED = {name: job for name, job in {**JOBS, **RECIPES}.items() if sql_of(job)}
+# All sessions share one catalog, so its publication cannot run side by side. It is compared in test_catalog.py.
+STATED = {name: job for name, job in {**JOBS, **RECIPES}.items() if sql_of(job) and name != "publish_catalog"}
 
 # Python runs on rows only to call the page service.
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow(?! call_all)")
@@ -19,7 +20,8 @@ UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPyth
 SENSITIVE_TO_NO_INPUT = """
     client_hours_rollup issue_tree_points identity_clusters cursor_chain_check flatten_pages export_tasks
     scan_page_batches summarize_outcomes throttled_write_back reference_audit upsert_time_entries
-    stream_daily_client_hours stream_call_health subscription_monthly_movement""".split()
+    stream_daily_client_hours stream_call_health subscription_monthly_movement refresh_page_exports sync_book_pages
+    daily_points_snapshots merge_crm_records""".split()
 
 CASES = [
     *[(name, kind) for name in STATED for kind in ("generated", "messy")],
