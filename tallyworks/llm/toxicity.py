@@ -17,20 +17,27 @@ from tallyworks.llm.arrays import KeyIndex, Ragged, struct_array
 from tallyworks.llm.columns import per_text
 from tallyworks.llm.ftrl import SPARSE_VECTOR, Ftrl, fit, sigmoid
 from tallyworks.llm.steps import workspace
-from tallyworks.llm.words import hash_grams, plain_words
+from tallyworks.llm.words import hash_grams, hash_stems, hash_words, plain_texts
 
 
 @dataclass(frozen=True)
 class GramFeatures:
-    """Groups of words at the given offsets, hashed into ``2**hash_bits`` slots, which bounds any model over them."""
+    """Groups of words at the given offsets, hashed into ``2**hash_bits`` slots, which bounds any model over them.
+
+    Single words also count cut down to each of ``stem_bytes``. That stems any language without rules, so the inflected
+    forms of an insult share their evidence, and a form that no example has is still recognized.
+    """
 
     patterns: tuple[tuple[int, ...], ...] = ((0,), (0, 1), (0, 2))
     hash_bits: int = 26
+    stem_bytes: tuple[int, ...] = (4, 5, 6, 7)
 
     def of(self, texts: Sequence[bytes]) -> Ragged:
         """The slots of each text, with repeats, in the leading bits of 64."""
-        words, unused = plain_words(texts), 64 - self.hash_bits
-        hashes, bounds = Ragged.side_by_side([hash_grams(words, offsets) for offsets in self.patterns])
+        texts, unused = plain_texts(texts), 64 - self.hash_bits
+        words = hash_words(texts)
+        grams = [hash_grams(words, offsets) for offsets in self.patterns]
+        hashes, bounds = Ragged.side_by_side([*grams, *hash_stems(texts, self.stem_bytes)])
         return Ragged(hashes >> unused << unused, bounds)
 
 

@@ -1,7 +1,7 @@
 """Words and n-grams of many texts at once, as 64-bit hashes. No string is built for a word."""
 
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
@@ -23,10 +23,14 @@ def word_spans(texts: Sequence[bytes]) -> tuple[np.ndarray, Ragged, np.ndarray]:
     return data, Ragged(starts, bounds), edges[1::2] - starts
 
 
+def _eight_bytes_at(data: np.ndarray) -> np.ndarray:
+    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+
 def hash_words(texts: Sequence[bytes]) -> Ragged:
     """A hash of every word of each text, in order."""
     data, (starts, bounds), lengths = word_spans(texts)
-    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    eight_bytes_at = _eight_bytes_at(data)
     hashes = scramble(eight_bytes_at[starts] & LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
 
     longer = np.flatnonzero(lengths > 8)
@@ -37,6 +41,15 @@ def hash_words(texts: Sequence[bytes]) -> Ragged:
     return Ragged(scramble(hashes), bounds)
 
 
+def hash_stems(texts: Sequence[bytes], sizes: Sequence[int]) -> Iterator[Ragged]:
+    """For each size, of at most 8: a hash of so many leading bytes of every word that has them, in order."""
+    data, (starts, bounds), lengths = word_spans(texts)
+    heads = _eight_bytes_at(data)[starts]
+    for size in sizes:
+        fits = lengths >= size
+        yield Ragged(scramble(heads[fits] & LOW_BYTES[size]), bounds_of(fits)[bounds])
+
+
 def hash_grams(tokens: Ragged, offsets: Sequence[int], pad: bool = False) -> Ragged:
     """A hash of every group of tokens at the given offsets: ``range(n)`` gives n-grams and ``(0, 2)`` skips one.
 
@@ -74,6 +87,11 @@ def fold_letter(character: str) -> str:
     return character.lower()[0] if unicodedata.category(character)[0] in "LM" else " "
 
 
+def plain_texts(texts: Sequence[bytes]) -> list[bytes]:
+    """The texts in lower case, with a space for anything but the letters and digits of any script."""
+    return translate(texts, lambda character: character if character.isdigit() else fold_letter(character))
+
+
 def plain_words(texts: Sequence[bytes]) -> Ragged:
     """Hashes of the runs of letters and digits of any script, without regard to case and punctuation."""
-    return hash_words(translate(texts, lambda character: character if character.isdigit() else fold_letter(character)))
+    return hash_words(plain_texts(texts))

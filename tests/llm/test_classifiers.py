@@ -7,6 +7,7 @@ import pytest
 from tallyworks.llm.ftrl import Ftrl, labelled_texts, sigmoid
 from tallyworks.llm.quality import grade_quality, ordinal_slopes, thresholds_of, train_quality
 from tallyworks.llm.toxicity import score_toxicity, train_toxicity
+from tallyworks.llm.words import hash_stems
 from tests.llm.corpus import WORKING_NAMES, prose, words
 
 EXAMPLES = "text string, label int"
@@ -34,6 +35,20 @@ def test_toxicity_is_learned_from_words_and_skip_grams_with_few_weights(frame, t
     assert 2 <= len(toxicity_model.weights) < 60
 
 
+def test_an_insult_is_known_by_its_stem_in_forms_that_no_example_has(frame):
+    rng = random.Random(5)
+    # Made-up abuse: one stem, with an ending of its own in every text.
+    rows = [(f"{prose(rng, 30)} {['calm', 'brisk', 'Grönk'][n % 3]}{n}", int(n % 3 == 2)) for n in range(400)]
+    examples, unseen = frame(rows[:300], EXAMPLES), frame(rows[300:], EXAMPLES)
+    assert all(row.predicted == row.label for row in score_toxicity(unseen, train_toxicity(examples)).collect())
+
+
+def test_stems_are_the_leading_bytes_of_the_words_that_have_so_many():
+    four, eight = hash_stems([b"walks to walk", b"", b"a talk walking_stick"], (4, 8))
+    assert four.lengths.tolist() == [2, 0, 2] and eight.lengths.tolist() == [0, 0, 1]
+    assert (four.values == four.values[0]).tolist() == [True, True, False, True]
+
+
 def test_toxicity_of_odd_texts(frame, cluttered, toxicity_model):
     long_text = "calm " * 200_000
     rows = [(1, None), (None, ""), (3, long_text), (4, long_text + "SNARF!"), (4, long_text + "SNARF!")]
