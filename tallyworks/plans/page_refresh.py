@@ -11,8 +11,7 @@ from tallyworks.session import concurrently
 from tallyworks.sources.csv_files import read_csv, write_csv
 from tallyworks.sources.pages import QUERY, read_batches, responses_from_files, stored_pages, unreadable
 from tallyworks.sources.runs import FINISHED, current_run, once
-from tallyworks.sources.schemas import TABLE_SCHEMAS
-from tallyworks.sources.storage import empty_table, job_folder
+from tallyworks.sources.storage import job_folder
 from tallyworks.sources.tables import Tables
 
 COUNTS = ["listed_pages", "row_count", "exported_pages", "unreadable_responses", "incomplete_pulls"]
@@ -41,10 +40,8 @@ def refresh_page_exports(
     tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir, "refresh_page_exports")
     if json_dir:
         responses = responses_from_files(spark, json_dir)
-    elif pages_dir and not tables.has("page_responses"):
-        responses = empty_table(spark, TABLE_SCHEMAS["page_responses"])
     else:
-        responses = tables.read("page_responses")
+        responses = tables.read_if_present("page_responses") if pages_dir else tables.read("page_responses")
     run = current_run(folder / "runs", data_dir, pages_dir, json_dir)
     quarantine, pulls = folder / "quarantine", folder / "incomplete_pulls"
 

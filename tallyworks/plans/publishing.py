@@ -21,7 +21,7 @@ def _member(name: str) -> str:
 
 
 def crm_view_queries(namespaces: Namespaces) -> dict[str, str]:
-    """The rows of the jobs ``email_addresses`` and ``companies`` as Spark SQL, the only form that a catalog can keep."""
+    """The rows of the jobs ``email_addresses`` and ``companies`` as Spark SQL, which a catalog can keep."""
     elements = f"""
         (SELECT record_id, record_object_id, name, try_parse_json('[' || value || ',"{END_MARK}"]') AS framed
          FROM {namespaces.qualified(CRM, "record_value")})

@@ -114,14 +114,16 @@ class WriteBack:
 
     def outcomes(self, changes: DataFrame, attempts: DataFrame) -> DataFrame:
         """Add ``success``, ``error`` and the gist of the reply. A page listed twice shares one reply."""
-        replies = attempts.where(F.col("attempt") == 1).select(*REQUEST_KEY, "http_status", "body")
-        answered = parse_responses(skew_join(changes, replies, REQUEST_KEY, "left"), "reply")
+        replies = parse_responses(attempts.where(F.col("attempt") == 1), "reply").select(
+            *REQUEST_KEY, "http_status", "reply", F.left("body", F.lit(PREVIEW_CHARACTERS)).alias("preview")
+        )
+        answered = skew_join(changes, replies, REQUEST_KEY, "left")
         return answered.withColumn("error", self.error).select(
             *changes.drop("payload").columns,
             F.col("error").isNull().alias("success"),
             "error",
             "http_status",
-            F.when(F.col("error").isNotNull(), F.left("body", F.lit(PREVIEW_CHARACTERS))).alias("response_preview"),
+            F.when(F.col("error").isNotNull(), F.col("preview")).alias("response_preview"),
         )
 
     def run(self, tables: Tables, books: DataFrame, folder: Location, transport: Transport | None = None) -> DataFrame:
@@ -378,5 +380,6 @@ def throttled_write_back(
     if connect:
         transport = ClientTransport(connect, limit or RateLimit())
     else:
-        transport = PacedReplay(tables.read("page_responses"), limit or REHEARSAL_LIMIT)
+        headers = tables.read_if_present("response_headers")
+        transport = PacedReplay(tables.read("page_responses"), headers, limit or REHEARSAL_LIMIT)
     return _deliver_plan(tables, job_folder(spark, output_dir, "throttled_write_back"), transport, max_attempts)

@@ -72,7 +72,7 @@ SYSTEM_TABLES = (
 
 
 class Namespaces:
-    """The systems' namespaces in a session's catalog. Each is named like its system, unless ``system=name`` is given."""
+    """The systems' namespaces in the catalog. Each is named like its system, unless ``system=name`` is given."""
 
     def __init__(self, spark: SparkSession, renames: Iterable[str] = ()):
         self._spark = spark

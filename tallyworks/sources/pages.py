@@ -17,6 +17,9 @@ SET_COVER = "set_cover"
 
 HTTP_OK = 200
 
+# A usable value of the header Retry-After. A longer number is a fault, which would halt a write-back for good.
+PAUSE_SECONDS = r" *([0-9]{1,5}(?:\.[0-9]+)?) *"
+
 # Properties are a map, so a new one needs neither a schema change nor a pass to infer it.
 PAGE_SCHEMA = """struct<
     id: variant, last_edited_time: variant, cover: variant, icon: variant, properties: map<string, variant>>"""
@@ -58,6 +61,13 @@ def response_fault(parsed: str) -> Column:
     )
 
 
+def with_retry_after(responses: DataFrame, headers: DataFrame) -> DataFrame:
+    """Add ``retry_after``: the longest pause, in seconds, that a usable header of the response asks for; else null."""
+    seconds = F.regexp_extract("value", rf"\A{PAUSE_SECONDS}\z", 1).try_cast("double")
+    asked = headers.where(F.lower("name") == "retry-after").groupBy("response_id")
+    return responses.join(asked.agg(F.max(seconds).alias("retry_after")), "response_id", "left")
+
+
 def read_batches(responses: DataFrame, page_set: str | None = None) -> DataFrame:
     """The responses that list pages, of one page set or all, parsed as ``batch``. Unreadable ones keep ``body``."""
     listings = responses.where(F.col("request") == QUERY)

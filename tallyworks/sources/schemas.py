@@ -34,5 +34,6 @@ TABLE_SCHEMAS = {
     "page_responses": """
         response_id bigint, request string, page_set string, pull_id bigint, start_cursor string,
         page_id string, http_status int, received_at timestamp_ntz, body string""",
+    "response_headers": "response_id bigint, name string, value string",
     "workflow_exports": "export_id bigint, account_id bigint, exported_at timestamp_ntz, body string",
 }

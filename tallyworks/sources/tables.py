@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tallyworks.session import prepare
 from tallyworks.sources.namespaces import Namespaces
 from tallyworks.sources.schemas import TABLE_SCHEMAS
-from tallyworks.sources.storage import Location
+from tallyworks.sources.storage import Location, empty_table
 
 MAX_BROADCAST_BYTES = 4 << 20
 
@@ -62,6 +62,10 @@ class Tables:
             return self._as_stored(name).to(StructType.fromDDL(TABLE_SCHEMAS[name]))
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.location(name).path)
 
+    def read_if_present(self, name: str) -> DataFrame:
+        """Like ``read`` for a table that a job can do without: a missing one has no rows."""
+        return self.read(name) if self.has(name) else empty_table(self.spark, TABLE_SCHEMAS[name])
+
     def _as_stored(self, name: str) -> DataFrame:
         if self._namespaces:
             return self._namespaces.read(name)

@@ -1,5 +1,6 @@
 """Calling a service once per row from the executors."""
 
+import re
 import sys
 import time
 import urllib.error
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyworks.sources.pages import GET_PAGE
+from tallyworks.sources.pages import GET_PAGE, PAUSE_SECONDS
 
 TOO_MANY_REQUESTS = 429
 
@@ -129,6 +130,6 @@ class HttpClient:
         except urllib.error.HTTPError as refusal:
             response = refusal
         with response:
-            pause = response.headers.get("Retry-After", "")
+            pause = re.fullmatch(PAUSE_SECONDS, response.headers.get("Retry-After", ""))
             body = response.read().decode(errors="replace")
-            return Reply(response.status, body, float(pause) if pause.isdecimal() else None)
+            return Reply(response.status, body, float(pause[1]) if pause else None)

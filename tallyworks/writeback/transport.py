@@ -1,14 +1,14 @@
 """Transports: what turns a table of requests into a table of replies."""
 
-from collections.abc import Callable
-from typing import Protocol
+from collections.abc import Callable, Mapping
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import skew_join
 from tallyworks.operators.versions import first_per_key
-from tallyworks.sources.pages import GET_PAGE, RESPONSE_ORDER, SET_COVER, SET_TITLE
+from tallyworks.sources.pages import GET_PAGE, RESPONSE_ORDER, SET_COVER, SET_TITLE, with_retry_after
 from tallyworks.writeback.calls import Client, PacedClient, RateLimit, Reply, apply_capturing_errors
 
 SECONDS_PER_WAVE = 300
@@ -37,13 +37,14 @@ class LoggedReplies:
     wave_size = None
     is_rehearsal = True
 
-    def __init__(self, responses: DataFrame):
+    def __init__(self, responses: DataFrame, answer: tuple[str, ...] = ("http_status", "body")):
         self._updates = responses.where(F.col("request").isin(SET_TITLE, SET_COVER))
+        self._answer = answer
 
     def send(self, requests: DataFrame, attempt: int) -> DataFrame:
         keys = ["request", "page_id"]
         replies = first_per_key(self._updates, keys, RESPONSE_ORDER, attempt, "place").where(F.col("place") == attempt)
-        return skew_join(requests, replies.select(*keys, "http_status", "body"), keys, "left")
+        return skew_join(requests, replies.select(*keys, *self._answer), keys, "left")
 
 
 class LoggedRoundTrips(LoggedReplies):
@@ -61,7 +62,7 @@ class LoggedRoundTrips(LoggedReplies):
         updates = self._updates.withColumnRenamed("request", "payload")
         replies = updates.groupBy(*keys).agg(F.min(moment).alias("replied"))
         later = skew_join(self._reads, replies, "page_id", condition=moment > F.col("replied"))
-        answers = first_per_key(later, keys, RESPONSE_ORDER).select(*keys, "http_status", "body")
+        answers = first_per_key(later, keys, RESPONSE_ORDER).select(*keys, *self._answer)
         read = skew_join(requests.where(is_read), answers, keys, "left")
         return super().send(requests.where(~is_read), attempt).unionByName(read)
 
@@ -90,15 +91,22 @@ class ClientTransport:
 
 
 class PacedReplay(ClientTransport):
-    """A rehearsal: goes through the workers, pacing and backoff of a live run, but is answered from the log."""
+    """A rehearsal: goes through the workers, pacing and backoff of a live run, but is answered from the log.
+
+    The pauses that the logged ``headers`` ask for are kept, but cut to ``limit.max_backoff``, as no service is waiting.
+    """
 
     is_rehearsal = True
 
-    def __init__(self, responses: DataFrame, limit: RateLimit):
-        super().__init__(lambda: lambda request: Reply(request["logged_status"], request["logged_body"]), limit)
-        self._log = LoggedReplies(responses)
+    def __init__(self, responses: DataFrame, headers: DataFrame, limit: RateLimit):
+        def answer(request: Mapping[str, Any]) -> Reply:
+            pause = request["logged_pause"] and min(request["logged_pause"], limit.max_backoff)
+            return Reply(request["logged_status"], request["logged_body"], pause)
+
+        super().__init__(lambda: answer, limit)
+        self._log = LoggedReplies(with_retry_after(responses, headers), Reply._fields)
 
     def send(self, requests: DataFrame, attempt: int) -> DataFrame:
-        logged = {"http_status": "logged_status", "body": "logged_body"}
+        logged = {"http_status": "logged_status", "body": "logged_body", "retry_after": "logged_pause"}
         answered = self._log.send(requests, attempt).withColumnsRenamed(logged)
         return super().send(answered, attempt).drop(*logged.values())

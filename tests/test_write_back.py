@@ -143,6 +143,29 @@ def test_the_http_client_patches_the_page_and_returns_refusals(monkeypatch):
     assert "made-up" not in repr(client)
 
 
+@pytest.mark.parametrize("header, pause", [(" 1.5 ", 1.5), ("0", 0.0), ("-3", None), ("9" * 20, None), ("soon", None)])
+def test_the_http_client_reads_a_page_back_and_ignores_unusable_pauses(monkeypatch, header, pause):
+    opener = Mock(side_effect=urllib.error.HTTPError("", 503, "", {"Retry-After": header}, io.BytesIO()))
+    monkeypatch.setattr("urllib.request.urlopen", opener)
+    read_back = {"request": "get_page", "page_id": "a", "payload": "set_title"}
+    assert HttpClient("https://pages.example/v1/pages")(read_back) == Reply(503, "", pause)
+    (sent,) = opener.call_args.args
+    assert (sent.method, sent.data) == ("GET", None)
+
+
+def test_a_rehearsal_keeps_the_longest_usable_pause_of_the_logged_headers(spark, tables, monkeypatch):
+    pauses, page = [], book("page", "Title")
+    monkeypatch.setattr(ledger, "time", Mock(time=time.time, sleep=pauses.append))
+    lines = [("Retry-After", "5"), ("RETRY-AFTER", " 600"), ("retry-after", "9" * 20), ("X-RateLimit-Remaining", "900")]
+    data_dir = tables(
+        page_responses=[*untitled("page"), reply(2, "set_title", page, 503), reply(3, "set_title", page)],
+        response_headers=[{"response_id": 2, "name": name, "value": value} for name, value in lines],
+    )
+    settled = updates.throttled_write_back(spark, data_dir, limit=RateLimit(1000, 2, 0.001, max_backoff=1000))
+    assert rows_of(settled.select("attempts", "outcome")) == [(2, "accepted")]
+    assert pauses[0] == 0 and 500 < pauses[1] <= 600
+
+
 def test_a_value_that_returns_is_sent_again(spark, tables, tmp_path, output_dir):
     log, listings = tmp_path / "calls", []
     for number, title in enumerate("ABAA"):
