@@ -102,4 +102,5 @@ def allocate_prorated(periods: DataFrame, key: str) -> DataFrame:
         F.max(F.when(index == 1, days)).alias("second_days"),
     )
     amounts = with_instalments(outline, F.col("first_days"), F.col("second_days")).drop("total_amount")
-    return skew_join(periods, amounts, key).select(*periods.columns, instalment(index).alias("amount"))
+    # Spark takes exploded periods to be as small as the contracts they came from, and would broadcast them all.
+    return skew_join(periods, amounts.hint("merge"), key).select(*periods.columns, instalment(index).alias("amount"))

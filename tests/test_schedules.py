@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tallyworks.functions.billing_dates import billing_date
 from tallyworks.plans.billing import amortize
 from tallyworks.plans.billing_sql import AMORTIZE
+from tallyworks.recipes.scheduling import allocated_periods
+from tallyworks.recipes.scheduling_sql import ALLOCATED_PERIODS
+from tallyworks.session import scoped_settings
 from tests.support import assert_matches_sql, physical_plan, rows_of
 
 
@@ -85,3 +88,11 @@ def test_periods_are_contiguous_and_amounts_add_up(spark, messy_rows, messy_dir)
 
 def test_amortizing_needs_no_shuffle(spark, messy_dir):
     assert "Exchange" not in physical_plan(amortize(spark, messy_dir))
+
+
+def test_periods_are_not_broadcast_however_small_the_file_of_contracts(spark, tables):
+    data_dir = tables(contracts=[contract("2025-01-15", "2035-01-10", f"{key}.07", key) for key in range(50)])
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        allocated = allocated_periods(spark, data_dir)
+        assert_matches_sql(allocated, data_dir, ALLOCATED_PERIODS)
+    assert "Broadcast" not in physical_plan(allocated)
