@@ -8,6 +8,18 @@ from tallyworks.functions.dates import instant_as_utc
 from tallyworks.session import prepare
 from tallyworks.sources.storage import Location
 
+# Spark counts a file as 4 MB at least, and so would start a task for every 32 small ones.
+FILES_PER_TASK = 1000
+
+PATHS_PER_CALL = 10_000
+
+
+def _input_files(files: DataFrame) -> list[str]:
+    """Like ``files.inputFiles()``, which calls the JVM for every single path. Paths are URIs, so hold no spaces."""
+    paths = files.sparkSession._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles())
+    parts = (paths.slice(start, start + PATHS_PER_CALL) for start in range(0, paths.length(), PATHS_PER_CALL))
+    return [path for part in parts for path in part.mkString(" ").split(" ")]
+
 
 def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file at any depth: ``file_id``, ``folder_name``, ``modified_at`` and ``body``.
@@ -19,19 +31,23 @@ def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
     gets a row without a body, so that it is counted and set aside like any other that cannot be read.
     """
     reader = prepare(spark).read.option("recursiveFileLookup", True)
-    texts = reader.text(folder, wholetext=True)
+    files = reader.format("binaryFile").load(folder)
+    listed, top = _input_files(files), Location(spark, folder)
+    tasks = max(spark.sparkContext.defaultParallelism, len(listed) // FILES_PER_TASK)
+    # Other files may be compressed. The text reader unpacks those, at the price of listing the folder again.
+    all_plain = all(name.endswith(".json") for name in listed)
+    texts = files.withColumnRenamed("content", "value") if all_plain else reader.text(folder, wholetext=True)
     path = F.col("_metadata.file_path").alias("path")
     modified_at = instant_as_utc(F.col("_metadata.file_modification_time")).alias("modified_at")
-    read = texts.select(path, modified_at, F.col("value").alias("body"))
+    read = texts.select(path, modified_at, F.col("value").cast("string").alias("body")).coalesce(tasks)
 
-    listed, top = texts.inputFiles(), Location(spark, folder)
     depths = {name.count("/") for name in listed} or {0}
     for depth in range(max(depths) - min(depths) + 2):
         listed += top.glob("*/" * depth + "[_.]*.json")
     names = pa.table({"path": pa.array([name for name in listed if name.endswith(".json")], pa.string())})
     # The two listings differ in how they spell a URI without a host.
     same_spelling = F.replace("path", F.lit(":///"), F.lit(":/")).alias("path")
-    scanned = reader.format("binaryFile").load(folder).select(path).select(same_spelling)
+    scanned = files.select(path).select(same_spelling).coalesce(tasks).hint("merge")
     skipped = spark.createDataFrame(names).select(same_spelling).join(scanned, "path", "left_anti")
 
     encoded_folder = F.replace(F.element_at(F.split("path", "/"), -2), F.lit("+"), F.lit("%2B"))

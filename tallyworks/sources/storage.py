@@ -33,6 +33,12 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def mounted_path(self) -> str | None:
+        """The path by which the operating system knows this location; None if it is in a store such as HDFS."""
+        file_system, path = self._resolve()
+        uri = file_system.makeQualified(path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
