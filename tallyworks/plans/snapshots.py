Unroll daily_points_snapshots after its shuffles

Symptom: daily_points_snapshots shuffled 269 MB for 0.04 GB of input.
Evidence: Rows were multiplied before they were moved. 5.3 M subscription days went through a join (87 MB) and again through the rebalance for writing (96 MB), and issues were cut into phases before the project join (29 MB).
Fix: Join issues before cutting them, join subscription spans to runs of days with unchanged points, and make the days in the writing task. That task takes one week of a share of the subscriptions, so the tasks grow in number with the data. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1050 -> 722 s, shuffle 3.84 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.99 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 633 -> 197 MB; at 6 GB of input CPU 3536 -> 2436 s, shuffle 23.10 -> 6.78 GB, spill 0.84 -> 0.00 GB, read 5.98 -> 6.09 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 2500 -> 940 MB; with hot keys, at 1 GB of input CPU 1006 -> 728 s, shuffle 3.30 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.95 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 455 -> 193 MB.

@@ -1,5 +1,6 @@
 """The daily record of the points that each active subscription had used."""
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -7,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tallyworks import defaults
 from tallyworks.functions.dates import as_date, day_of
+from tallyworks.functions.structs import record
 from tallyworks.operators.joins import skew_join
 from tallyworks.operators.versions import latest_per_key
 from tallyworks.plans.identity import IdentityChain
 from tallyworks.plans.points import PERIOD, chargeable_issues
 from tallyworks.plans.subscriptions import BY_EFFECT, TOOK_EFFECT, is_active, subscription_versions
 from tallyworks.sources.daily_table import DailyTable
-from tallyworks.sources.storage import job_folder, scratch_table
+from tallyworks.sources.storage import job_folder, measured, scratch_table
 from tallyworks.sources.tables import Tables
 
 SNAPSHOT_SCHEMA = """
@@ -23,6 +25,14 @@ SNAPSHOT_SCHEMA = """
 # A span of days that includes both ends.
 SPAN = ("since", "until")
 
+# Subscriptions that agree in these columns have used the same points on any day.
+USAGE_KEY = ("portfolio", "period_start")
+
+WEEK_DAYS = 7
+
+# The task that writes snapshots sorts them by day, which takes about 100 bytes a row.
+MAX_TASK_ROWS = 500_000
+
 
 def _add_up(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("issues").alias("issues"), F.sum("points_used").alias("points_used"))
@@ -48,7 +58,7 @@ def active_spans(history: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def issue_phases(issues: DataFrame, first: date, last: date) -> DataFrame:
-    """Cut the life of each issue, from ``first`` to ``last``, at its start and its completion.
+    """Cut the life of each issue of a ``portfolio``, from ``first`` to ``last``, at its start and its completion.
 
     Throughout the ``SPAN`` of a phase, the issue was known to be ``charged_on`` one day and ``in_progress`` or not.
     """
@@ -58,7 +68,7 @@ def issue_phases(issues: DataFrame, first: date, last: date) -> DataFrame:
     phases = phases.select("*", F.posexplode("turns").alias("place", "since"))
     since = F.col("since")
     return phases.where(since <= last).select(
-        "project_id",
+        "portfolio",
         "since",
         F.least(F.get("turns", F.col("place") + 1) - 1, F.lit(last)).alias("until"),
         F.when(completed <= since, completed).when(started <= since, started).otherwise(created).alias("charged_on"),
@@ -68,24 +78,62 @@ def issue_phases(issues: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
-def points_by_day(spans: DataFrame, phases: DataFrame, projects: DataFrame) -> DataFrame:
-    """The snapshots of ``active_spans`` that carry their customer's ``portfolio``.
+def period_charges(spans: DataFrame, phases: DataFrame) -> DataFrame:
+    """What is charged to each ``USAGE_KEY`` throughout a ``SPAN``. ``from`` and ``to`` bound the key's active days.
 
-    Subscriptions never meet issues. On a day, all with the same portfolio and start of period have used the same
-    points, so those are worked out once, and a calendar has only so many starts. Nothing is ever subtracted, which
-    keeps a huge estimate from blurring the days after it has dropped out.
+    Equal spans are added up, so however many issues a key has, it has a row per pair of days at most.
     """
-    phase = (*SPAN, "charged_on", "in_progress")
-    phases = _add_up(skew_join(_add_up(phases, "project_id", *phase), projects, "project_id"), "portfolio", *phase)
-    periods = spans.groupBy("portfolio", "period_start").agg(F.min("since").alias("from"), F.max("until").alias("to"))
+    phases = _add_up(phases, "portfolio", *SPAN, "charged_on", "in_progress")
+    periods = spans.groupBy(*USAGE_KEY).agg(F.min("since").alias("from"), F.max("until").alias("to"))
     since, until = F.greatest("since", "from"), F.least("until", "to")
     is_charged = F.col("in_progress") | (F.col("charged_on") >= F.col("period_start"))
     charged = skew_join(phases, periods, "portfolio", condition=is_charged & (since <= until))
-    charged = _add_up(charged, "portfolio", "period_start", since.alias("since"), until.alias("until"))
-    key = ["portfolio", "period_start", "day"]
-    days = skew_join(_by_day(spans), _add_up(_by_day(charged), *key), key, "left")
+    return _add_up(charged, *USAGE_KEY, "from", "to", since.alias("since"), until.alias("until"))
+
+
+def usage_steps(charges: DataFrame) -> DataFrame:
+    """Sum ``period_charges`` for each run of days, ``step_start`` to ``step_end``, in which none begins or ends.
+
+    Nothing is ever subtracted, which keeps a huge estimate from blurring the days after it has dropped out.
+    """
+    # An empty charge over the key's whole range gives it steps for the days without issues too.
+    nothing = record(since=F.col("from"), until=F.col("to"), issues=0, points_used=0.0)
+    listed = F.array_append(F.collect_list(F.struct(*SPAN, "issues", "points_used")), nothing)
+    # Left where the join put them, all periods of a large portfolio would be summed by one task.
+    keys = charges.repartition(*USAGE_KEY).groupBy(*USAGE_KEY, "from", "to").agg(listed.alias("charges"))
+    turns = F.sort_array(F.array_union("charges.since", F.transform("charges.until", lambda day: day + 1)))
+    steps = keys.withColumn("turns", turns).select("*", F.posexplode("turns").alias("place", "step_start"))
+    steps = steps.withColumn("step_end", F.get("turns", F.col("place") + 1) - 1).select("*", F.inline("charges"))
+    return _add_up(steps.where(F.col("step_start").between(*map(F.col, SPAN))), *USAGE_KEY, "step_start", "step_end")
+
+
+def deal_out_by_week(spans: DataFrame, first: date, last: date, subscriptions: int) -> DataFrame:
+    """Cut spans into weeks counted from ``first``, and give each task one week of a share of the ``subscriptions``.
+
+    The shares go by the rows that the spans will become. Spark would size them by the far fewer bytes that it shuffles.
+    """
+    days = (last - first).days + 1
+    shares = max(1, math.ceil(subscriptions * min(days, WEEK_DAYS) / MAX_TASK_ROWS))
+    weeks = F.sequence(*[(F.datediff(day, F.lit(first)) / WEEK_DAYS).cast("int") for day in SPAN])
+    week_start = F.date_add(F.lit(first), F.col("week") * WEEK_DAYS)
+    pieces = spans.withColumn("week", F.explode(weeks)).withColumns(
+        {"since": F.greatest("since", week_start), "until": F.least("until", week_start + (WEEK_DAYS - 1))}
+    )
+    task = F.col("week") * shares + F.pmod(F.hash("subscription_id"), F.lit(shares))
+    return pieces.repartitionById(math.ceil(days / WEEK_DAYS) * shares, task).drop("week")
+
+
+def points_by_day(spans: DataFrame, phases: DataFrame, first: date, last: date, subscriptions: int) -> DataFrame:
+    """The snapshots of ``active_spans`` that carry their customer's ``portfolio``, with each day in few partitions.
+
+    Subscriptions never meet issues, only the ``usage_steps`` that are worked out once for their key, and a calendar has
+    only so many starts of periods. Spans become days after the last shuffle.
+    """
+    since, until = F.greatest("since", "step_start"), F.least("until", "step_end")
+    usage = skew_join(spans, usage_steps(period_charges(spans, phases)), USAGE_KEY, "left", condition=since <= until)
     used = [F.zeroifnull(name).alias(name) for name in ("issues", "points_used")]
-    return days.select("day", "subscription_id", "customer_id", *PERIOD, *used)
+    usage = usage.select(since.alias("since"), until.alias("until"), "subscription_id", "customer_id", *PERIOD, *used)
+    return _by_day(deal_out_by_week(usage, first, last, subscriptions))
 
 
 def daily_points_snapshots(
@@ -108,9 +156,11 @@ def daily_points_snapshots(
         snapshots.reopen(first, last)
     if due := snapshots.missing(first, last):
         portfolios = IdentityChain.of(tables).portfolios()
-        phases = issue_phases(chargeable_issues(tables), due[0], due[-1])
+        phases = issue_phases(skew_join(chargeable_issues(tables), portfolios.projects, "project_id"), due[0], due[-1])
         active = active_spans(tables.read("subscription_history"), due[0], due[-1])
-        with scratch_table(skew_join(active, portfolios.members, "customer_id", "left")) as spans:
-            snapshots.fill(due, points_by_day(spans, phases, portfolios.projects))
+        active = skew_join(active, portfolios.members, "customer_id", "left")
+        active, seen = measured(active, subscriptions=F.approx_count_distinct("subscription_id"))
+        with scratch_table(active) as spans:
+            snapshots.fill(due, points_by_day(spans, phases, due[0], due[-1], seen.get["subscriptions"]))
     folder.report(first_day=first, last_day=last, days_written=len(due))
     return snapshots.read(first, last)

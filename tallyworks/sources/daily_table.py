@@ -45,8 +45,11 @@ class DailyTable:
         self._note(OPEN, first, last)
 
     def fill(self, days: Sequence[date], rows: DataFrame) -> None:
-        """Store the ``missing`` days of a range from ``rows``. Other days are left as they are."""
-        rows, seen = measured(rows.where(F.col("day").isin(*days)).hint("rebalance", "day"), days=F.collect_set("day"))
+        """Store the ``missing`` days of a range from ``rows``. Other days are left as they are.
+
+        A day gets a file from every partition that has rows of it, so each day should lie in few partitions.
+        """
+        rows, seen = measured(rows.where(F.col("day").isin(*days)), days=F.collect_set("day"))
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._rows.path, mode="overwrite", partitionBy="day")
         # Spark replaces only the days that it has rows for.

@@ -4,11 +4,13 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyworks.plans import snapshots as snapshot_plans
 from tallyworks.plans.snapshots import daily_points_snapshots
 from tallyworks.sources.daily_table import DailyTable
 from tests.builders import day, issue, linked_customer, subscription
-from tests.support import Stop, rows_made, rows_of, stop_at, summary_of
+from tests.support import Stop, assert_same_rows, rows_made, rows_of, stop_at, summary_of
 
 DONE, DOING = 4, 5
 
@@ -48,6 +50,49 @@ def test_a_day_shows_only_what_had_happened_by_then(snapshots):
     assert snapshots(issues, 3, 10, versions) == {5: (1, 2.0), 6: (2, 3.0), 7: (3, 7.0), 8: (5, 23.0)}
 
 
+def test_days_before_a_charge_show_nothing_and_a_huge_estimate_leaves_no_trace(snapshots):
+    issues = [
+        work(1, 1e18, created_at=day(1), started_at=day(6), completed_at=day(20)),
+        work(2, 0.25, DOING, created_at=day(1), started_at=day(7)),
+    ]
+    versions = [subscription(1, 1), subscription(1, 21, current_period_start=day(21))]
+    used = snapshots(issues, 5, 22, versions)
+    assert [used[number] for number in (5, 6, 7, 20, 21)] == [(0, 0.0), (1, 1e18), (2, 1e18), (2, 1e18), (1, 0.25)]
+    assert sorted(used) == list(range(5, 23))
+
+
+def test_null_keys_match_nothing_and_repeated_rows_stay_repeated(spark, tables):
+    linked = linked_customer()
+    linked["billing_objects"] *= 2
+    issues = [*[work(1, 2.0, created_at=day(6))] * 2, issue(2, state_id=DONE, estimate=4.0, created_at=day(5))]
+    versions = [subscription(1, 1), subscription(2, 1, customer_id=None), subscription(None, 1, customer_id=9)]
+    data_dir = tables(**linked, issues=issues, subscription_history=versions)
+    rows = daily_points_snapshots(spark, data_dir, first_day=june(5), last_day=june(6))
+    unlinked = [(june(number), key, 0, 0.0) for number in (5, 6) for key in (2, None)]
+    assert_same_rows(
+        rows_of(rows.select("day", "subscription_id", "issues", "points_used")),
+        [(june(5), 1, 0, 0.0), (june(6), 1, 2, 4.0)] * 2 + unlinked,
+    )
+
+
+def test_no_subscriptions_give_no_snapshots(snapshots):
+    assert snapshots([work(1, 1.0)], 5, 20, versions=[]) == {}
+
+
+def test_days_are_not_shuffled_and_more_subscriptions_get_more_tasks(spark, tables, monkeypatch):
+    def fill(_, days, rows):
+        assert len(rows.collect()) == 100 * len(days) == 2600
+        assert max(rows_made(rows, "Exchange", "shuffleRecordsWritten")) <= 500
+        tasks = rows.groupBy(F.spark_partition_id().alias("task")).count().collect()
+        assert len(tasks) == 8 and max(task["count"] for task in tasks) <= 500
+
+    monkeypatch.setattr(DailyTable, "fill", fill)
+    monkeypatch.setattr(snapshot_plans, "MAX_TASK_ROWS", 500)
+    versions = [subscription(key, 1) for key in range(100)]
+    data_dir = tables(**linked_customer(), issues=[work(1, 1.0)], subscription_history=versions)
+    daily_points_snapshots(spark, data_dir, first_day=june(5), last_day=june(30))
+
+
 def test_later_runs_add_missing_days_and_a_redo_replaces_only_its_own(spark, snapshots, output_dir):
     assert snapshots([], 4, 5) == {5: (0, 0.0)}
     assert snapshots([], 7, 7) == {7: (0, 0.0)}
