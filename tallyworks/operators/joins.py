@@ -57,13 +57,15 @@ def semi_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(right.withColumnsRenamed(renamed), same_key, how)
 
 
-def prefilter(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def prefilter(rows: DataFrame, batch: DataFrame, keys: Sequence[str], size: int | None = None) -> DataFrame:
     """Thin out a large table before it is joined with a batch, so that a small batch does not shuffle all of it.
 
     If the batch has few rows, hashes of its keys are broadcast and only the rows that match one are kept. Otherwise
     all rows are. Either way the result has every row with a key of the batch, and may have others.
+
+    The batch is counted unless its ``size``, the most rows that it can have, is given.
     """
-    if batch.count() > MAX_BROADCAST_KEYS:
+    if (batch.count() if size is None else size) > MAX_BROADCAST_KEYS:
         return rows
     wanted = F.broadcast(batch.select(F.xxhash64(*keys).alias("_wanted")))
     return rows.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

@@ -67,13 +67,19 @@ class KeyedTable:
     def has(self, label: str) -> bool:
         return any(commit.label == label for commit in self._commits)
 
-    def read(self, buckets: Column | None = None) -> DataFrame:
-        """The current rows, of all buckets or of those that pass the given filter."""
+    def read(self, buckets: Column | None = None, superseded: bool = False) -> DataFrame:
+        """The current rows, of all buckets or of those that pass the given filter.
+
+        With ``superseded``, rows that were since replaced or removed may be among them. That spares a caller who can
+        tell them apart a join, a ranking and a second scan of the changes.
+        """
         if not self._commits:
             return self._empty
         full, *changes = self._since_full_copy()
         rows = self._load([full], buckets)
-        if changes:
+        if changes and superseded:
+            rows = rows.unionByName(self._load(changes, buckets))
+        elif changes:
             kept = semi_join_null_safe(rows, self._load(changes, buckets), self._keys, how="left_anti")
             rows = kept.unionByName(self._last_changes(changes, buckets))
         return rows.where(~F.col("_removed")).drop("_commit", "_removed")
@@ -88,11 +94,11 @@ class KeyedTable:
         if len(self._since_full_copy()) > self._compact_after:
             self._compact(label)
 
-    def read_for(self, batch: DataFrame) -> DataFrame:
+    def read_for(self, batch: DataFrame, size: int | None = None, superseded: bool = False) -> DataFrame:
         """At least the stored rows that match a row of ``batch`` in the look-up columns; see ``prefilter``."""
         if not self._commits:
             return self._empty
-        return prefilter(self.read(self._buckets.touched_by(batch)), batch, self._buckets.keys)
+        return prefilter(self.read(self._buckets.touched_by(batch), superseded), batch, self._buckets.keys, size)
 
     def newer_rows(self, versions: DataFrame, order: Sequence[str], batch: DataFrame | None = None) -> DataFrame:
         """The newest of ``versions`` per key, less those for which the table holds a row at least as new.

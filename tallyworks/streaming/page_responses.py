@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyworks import defaults
 from tallyworks.functions.dates import time_slot
+from tallyworks.functions.numbers import total
 from tallyworks.functions.page_values import image_url, property_count, title_text
-from tallyworks.operators.joins import join_next_within, semi_join_null_safe
+from tallyworks.operators.joins import MAX_BROADCAST_KEYS, join_next_within, semi_join_null_safe
 from tallyworks.operators.versions import latest_per_key
 from tallyworks.plans.updates import title_backfill
 from tallyworks.sources.buckets import BucketedLog
@@ -61,13 +62,21 @@ def stream_page_snapshot(
         if snapshot.has(label):
             return
         with cached(batches) as batches:
-            (folder / "quarantine" / f"load={label}").store(unreadable(batches))
-            listings = pages_of(batches).where(F.col("page_id").isNotNull()).withColumn("listings", F.lit(1))
-            known = snapshot.read_for(listings).join(listings.select("page_id").distinct(), "page_id", "left_semi")
-            merged = listings.select(*snapshot.columns).unionByName(known).groupBy("page_id").agg(
-                F.sum("listings").alias("listings"), F.max_by(page, F.struct(*LISTING_ORDER)).alias("page")
+            counted, seen = measured(batches, size=total(F.array_size("batch.results")))
+            (folder / "quarantine" / f"load={label}").store(unreadable(counted))
+            listings = pages_of(batches).where(F.col("page_id").isNotNull())
+            known = snapshot.read_for(listings, seen.get["size"], superseded=True)
+            # Only a large batch leaves the stored rows unfiltered.
+            if seen.get["size"] > MAX_BROADCAST_KEYS:
+                known = known.join(listings.select("page_id").distinct(), "page_id", "left_semi")
+            # A page's count and last listing never go back, so its current row outranks the superseded ones.
+            merged = listings.unionByName(known, allowMissingColumns=True).groupBy("page_id").agg(
+                F.count_if(F.col("listings").isNull()).alias("new"),
+                F.zeroifnull(F.max("listings")).alias("earlier"),
+                F.max_by(page, F.struct(*LISTING_ORDER, "listings")).alias("page"),
             )
-            snapshot.replace(label, merged.select("page_id", "listings", "page.*"))
+            changed = merged.where(F.col("new") > 0).withColumn("listings", F.col("earlier") + F.col("new"))
+            snapshot.replace(label, changed.select("page_id", "listings", "page.*"))
 
     catch_up(read_batches(arrivals or table_stream(Tables(spark, data_dir), "page_responses", folder)), folder, upsert)
     return snapshot.read().select(

@@ -7,13 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyworks.catalog import JOBS
+from tallyworks.operators import joins
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.schemas import TABLE_SCHEMAS
+from tallyworks.streaming import page_responses
 from tallyworks.writeback.ledger import Ledger
 from tallyworks.writeback.transport import ClientTransport
 from tests.builders import book, day, issue, linked_customer, listing, reply, response, subscription, version
 from tests.service import FAST, calls_in, service
-from tests.support import arrow_table, assert_matches_sql, rows_of, sql_of, stop_at
+from tests.support import arrow_table, assert_matches_sql, physical_plan, rows_of, sql_of, stop_at
 
 
 @pytest.fixture
@@ -113,3 +115,45 @@ def test_unreadable_listings_are_quarantined(spark, tables, feed, output_dir):
     feed("stream_page_snapshot", tables(), "page_responses", listing(1, book("a")), response(2, "query", None, 502))
     quarantine = spark.read.parquet(f"{output_dir}/stream_page_snapshot/quarantine")
     assert rows_of(quarantine.select("response_id", "reason")) == [(2, "HTTP 502")]
+
+
+@pytest.fixture
+def land_pages(tables, feed):
+    """Lands responses, and gives the last response and the number of listings of every page in the snapshot."""
+
+    def land(*responses):
+        pages = feed("stream_page_snapshot", tables(), "page_responses", *responses)
+        return sorted((page_id, response_id, listings) for page_id, _, response_id, *_, listings in pages)
+
+    return land
+
+
+@pytest.mark.parametrize("large_batches", [False, True])
+def test_repeated_late_and_empty_listings_are_counted_once_each(land_pages, monkeypatch, large_batches):
+    if large_batches:
+        for module in (joins, page_responses):
+            monkeypatch.setattr(module, "MAX_BROADCAST_KEYS", 0)
+    assert land_pages(*[listing(2, book("a"), book("b"), book(None), None)] * 2) == [("a", 2, 2), ("b", 2, 2)]
+    assert land_pages(listing(4, book("a"), book("a"))) == [("a", 4, 4), ("b", 2, 2)]
+    final = [("a", 4, 5), ("b", 2, 2), ("c", 3, 1)]
+    assert land_pages(listing(3, book("a"), book("c"))) == final
+    assert land_pages(listing(5), response(6, "query", None)) == final
+    assert land_pages(reply(7, "get_page", book("a"))) == final
+    assert land_pages() == final
+
+
+def test_a_batch_scans_the_stored_pages_once_and_writes_only_its_own(land_pages, monkeypatch):
+    replace, writes = KeyedTable.replace, []
+
+    def recording(table, label, rows):
+        plan = physical_plan(rows)
+        written = "".join(sorted(row.page_id for row in rows.select("page_id").collect()))
+        writes.append((written, plan.count("FileScan parquet [page_id"), "BroadcastExchange" in plan))
+        replace(table, label, rows)
+
+    monkeypatch.setattr(KeyedTable, "replace", recording)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 1)
+    for number, page_ids in enumerate(["a", "b", "c", "ad"]):
+        land_pages(listing(number, *map(book, page_ids)))
+    # One scan is of the full copy and one of all changes. The last batch is too large to be broadcast.
+    assert writes == [("a", 0, False), ("b", 1, True), ("c", 2, True), ("ad", 2, False)]
