@@ -154,20 +154,19 @@ def client_hours_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     entries = reported_entries(tables.read("time_entries"), tables)
-    finest = entries.groupBy("client_id", "client", month_of("spent_date").alias("month"), "task").agg(
-        F.count("*").alias("entries"), total("rounded_hours").alias("hours")
-    )
+    entries = entries.withColumn("month", month_of("spent_date"))
     level = (
         F.when(F.grouping("task") == 0, "task")
         .when(F.grouping("month") == 0, "month")
         .when(F.grouping("client_id") == 0, "client")
         .otherwise("total")
     )
-    keys = ["client_id", "client", "month", "task"]
-    totals = finest.groupingSets([keys, keys[:3], keys[:2], []], *keys).agg(
-        level.alias("level"), F.sum("entries").alias("entries"), F.sum("hours").alias("hours")
+    totals = entries.rollup("client_id", "month", "task").agg(
+        level.alias("level"), F.count("*").alias("entries"), total("rounded_hours").alias("hours")
     )
-    return totals.select("level", "client_id", "month", "task", "client", "entries", "hours")
+    # Naming the sums keeps the clients' names out of the shuffles that rank and add up the entries.
+    named = skew_join(totals, current_names(tables)["client_id"], "client_id", "left")
+    return named.select("level", "client_id", "month", "task", "client", "entries", "hours")
 
 
 def issue_hours_vs_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """What the plans must look like to hold up on large and skewed tables."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,14 +11,14 @@ from tallyworks.operators.versions import latest_per_key
 from tallyworks.plans.exports import task_rows
 from tallyworks.plans.issues import team_cycle_issues
 from tallyworks.plans.points import points_by_status, points_double_counting
-from tallyworks.plans.time_tracking import hours_spent
+from tallyworks.plans.time_tracking import client_hours_rollup, hours_spent
 from tallyworks.plans.time_tracking_sql import HOURS_SPENT
 from tallyworks.session import scoped_settings
 from tallyworks.sources import tables as table_sources
 from tallyworks.sources.pages import listed_pages
 from tallyworks.sources.tables import Tables
-from tests.builders import attribute, issue, linked_customer, subscription
-from tests.support import assert_matches_sql, physical_plan, rows_made, rows_of
+from tests.builders import attribute, issue, linked_customer, subscription, version
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_made, rows_of
 
 # With these, Spark treats kilobytes as it would treat gigabytes.
 AS_IF_LARGE = {
@@ -77,6 +79,32 @@ def test_scans_skip_unused_columns_and_dead_rows(spark, messy_dir):
     assert plan.count("EqualNullSafe(_fivetran_deleted,false)") == 3
 
 
+def test_the_rollup_adds_up_in_one_shuffle_and_without_client_names(spark, messy_dir):
+    plan = physical_plan(client_hours_rollup(spark, messy_dir))
+    sums = [step for step in plan.splitlines() if "partial_sum" in step]
+    assert len(sums) == 1 and "client#" not in sums[0]
+
+
+def test_the_rollup_counts_repeats_once_and_keeps_null_groups_apart_from_subtotals(spark, tables):
+    def entry(key, number, client=1, task=1, **columns):
+        return version(key, number, client_id=client, task_id=task, **columns)
+
+    names = [version(1, 1, kind="client", name="Old"), version(1, 2, kind="client"), version(1, 1, kind="task")]
+    entries = [
+        entry(1, 1, spent_date=date(2025, 6, 9), rounded_hours=2.0),
+        entry(1, 2, client=None, rounded_hours=4.0),
+        entry(2, 1),
+        entry(3, 1, task=None, rounded_hours=8.0),
+        entry(4, 1, client=9, rounded_hours=16.0),
+    ]
+    rollup = client_hours_rollup(spark, tables(time_entries=entries * 2, time_names=names * 2))
+    months = [(date(2025, 6, 1), 2.0), (None, 0.0)]
+    groups = [(level, 1, month, None, None, 1, hours) for level in ("task", "month") for month, hours in months]
+    totals = [("client", 1, None, None, None, 2, 2.0), ("total", None, None, None, None, 2, 2.0)]
+    assert_same_rows(rows_of(rollup), groups + totals)
+    assert rows_of(client_hours_rollup(spark, tables(time_names=names))) == []
+
+
 def test_an_export_reads_only_its_page_set_and_does_not_shuffle(spark, messy_dir):
     plan = physical_plan(task_rows(listed_pages(Tables(spark, messy_dir).read("page_responses"), "tasks")))
     assert "EqualTo(page_set,tasks)" in plan and "EqualTo(request,query)" in plan and "Exchange" not in plan
